@@ -1,0 +1,20 @@
+WITH key_trigrams AS (
+    SELECT DISTINCT strain, substr(strain, unnest(range(1, length(strain) - 1)), 3) AS trigram
+    FROM unmatched
+),
+term_trigrams AS (
+    SELECT *, count(*) OVER (PARTITION BY master_strain) AS size
+    FROM (
+        SELECT DISTINCT master_strain,
+               substr(master_strain, unnest(range(1, length(master_strain) - 1)), 3) AS trigram
+        FROM terms
+        WHERE length(master_strain) >= 8
+    )
+)
+SELECT strain, master_strain, count(*) / size AS score
+FROM key_trigrams JOIN term_trigrams USING (trigram)
+GROUP BY strain, master_strain, size
+HAVING score >= 0.6
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY strain ORDER BY score DESC, length(master_strain) DESC, master_strain
+)
