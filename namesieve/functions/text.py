@@ -10,6 +10,7 @@ ColumnOrName = Column | str
 # The only characters outside ASCII whose lower case is an ASCII letter.
 DOTTED_CAPITAL_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 KELVIN_SIGN = "\N{KELVIN SIGN}"
+_KEY_CHARACTERS = rf"\p{{Alnum}}{DOTTED_CAPITAL_I}{KELVIN_SIGN}"
 
 # Unicode's White_Space characters and the information separators U+001C to U+001F.
 WHITE_SPACE = (
@@ -18,6 +19,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+VOWELS = "aeiou"
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -52,7 +55,7 @@ def to_key(name: ColumnOrName) -> Column:
 def has_key(name: ColumnOrName) -> Column:
     """Whether a name gives a non-empty key; far cheaper than computing the key to find out."""
     name = as_column(name)
-    return name.isNotNull() & name.rlike(rf"[\p{{Alnum}}{DOTTED_CAPITAL_I}{KELVIN_SIGN}]")
+    return name.isNotNull() & name.rlike(f"[{_KEY_CHARACTERS}]")
 
 
 def is_key_form(text: ColumnOrName) -> Column:
@@ -86,11 +89,27 @@ def words(name: ColumnOrName) -> Column:
     return F.array_remove(F.split(spaced_words(name), " "), "")
 
 
+def words_with_gaps(name: ColumnOrName) -> Column:
+    """A name's `words` as written, each with whatever stands between it and the next."""
+    return F.regexp_extract_all(name, F.lit(f"([{_KEY_CHARACTERS}]+[^{_KEY_CHARACTERS}]*)"))
+
+
+def consonants(key: ColumnOrName) -> Column:
+    """A key without its vowels and with repeated characters once, which most typos leave intact."""
+    return F.regexp_replace(F.regexp_replace(key, f"[{VOWELS}]+", ""), r"(.)\1++", "$1")
+
+
 def grams(text: ColumnOrName, size: int) -> Column:
     """The distinct substrings of `size` characters, in order of first occurrence."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}})).")))
 
 
+def gram_coverage(part: ColumnOrName, text: ColumnOrName, size: int) -> Column:
+    """The share of the `grams` of `part` that occur in `text`; null if it has none."""
+    found = F.filter(grams(part, size), lambda gram: F.contains(text, gram))
+    return F.try_divide(F.size(found), F.size(grams(part, size)))
+
+
 def phrases(spaced: ColumnOrName, n_words: int) -> Column:
     """Each run of `n_words` consecutive words of a `spaced_words` text, blanks included."""
     return F.regexp_extract_all(spaced, F.lit(rf"(?=(\w++(?: \w++){{{n_words - 1}}}))\w+"))

@@ -37,7 +37,9 @@ def distinct_keys(rows: DataFrame) -> DataFrame:
 
     Names repeat heavily, so removing the repeats first is cheaper than normalising every row.
     """
-    return keyed(rows.select(NAME).distinct()).distinct()
+    # The optimizer would drop a plain distinct below another one; the filter on the count keeps it.
+    names = rows.groupBy(NAME).count().where(F.col("count") > 0)
+    return keyed(names.select(NAME)).distinct()
 
 
 def key_row_counts(rows: DataFrame) -> DataFrame:

@@ -5,16 +5,13 @@ number of occurrences. Both work on UTF-8 bytes, in which one text occurs inside
 it does as characters. `namesieve.operators.dictionary` chooses between them.
 """
 
-import itertools
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
 from namesieve.functions.hits import HITS_TYPE
+from namesieve.functions.kernels import build_automaton, scan
 from namesieve.functions.text import fingerprint
 from namesieve.operators.joins import lookup, spread
 from namesieve.operators.keys import union_all
@@ -33,33 +30,15 @@ class AutomatonSearch:
     """
 
     def __init__(self, terms: DataFrame):
-        vocabulary = terms.toArrow()[TERM].unique()
-        shared = terms.sparkSession.sparkContext.broadcast({"terms": vocabulary})
+        # Only the terms travel. Each worker builds the much larger automaton once and keeps it.
+        shared = terms.sparkSession.sparkContext.broadcast({"terms": terms.toArrow()[TERM].unique()})
 
-        # Self-contained, so that executors need only the third-party packages, not this one.
         @F.arrow_udf(HITS_TYPE)
         def find_terms(texts: pa.Array) -> pa.Array:
-            import ahocorasick
-
             worker = shared.value
             if "automaton" not in worker:
-                automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-                for number, term in enumerate(np.asarray(worker["terms"].cast(pa.binary()))):
-                    automaton.add_word(term.decode("latin-1"), number)
-                automaton.make_automaton()
-                worker["automaton"] = automaton
-
-            # One scan covers the whole batch; occurrences that straddle two texts are discarded.
-            bounds = np.concatenate(([0], np.cumsum(pc.binary_length(texts), dtype=np.int64)))
-            scan = worker["automaton"].iter(b"".join(np.asarray(texts)).decode("latin-1"))
-            last, number = np.fromiter(itertools.chain.from_iterable(scan), np.int64).reshape(-1, 2).T
-            row = np.searchsorted(bounds, last, side="right") - 1
-            term = worker["terms"].take(number)
-            start = (last + 1 - np.asarray(pc.binary_length(term)) - bounds[row]).astype(np.int32)
-            inside = start >= 0
-            hits = pa.StructArray.from_arrays([start, term], ["start", "term"]).filter(inside)
-            offsets = np.searchsorted(row[inside], np.arange(len(texts) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, hits)
+                worker["automaton"] = build_automaton(worker["terms"])
+            return scan(texts, worker["terms"], worker["automaton"])
 
         # The flag stops the optimizer from copying the scan into every filter on its result.
         self._find_terms = find_terms.asNondeterministic()

@@ -71,5 +71,7 @@ def validate_source_names(
     counts = Observation()
     rejected = checked.observe(counts, *tallies).where(verdicts["rejected"])
     quarantine = publish(rejected, "name-quarantine", output)
-    log.info("source rows: %s", counts.get)
+    for source in sources:
+        passed_and_rejected = [counts.get[f"{source}_{verdict}"] for verdict in verdicts]
+        log.info("%s: %d rows passed, %d rejected", source, *passed_and_rejected)
     return quarantine

@@ -4,6 +4,8 @@ The main job tries a key once and never looks at it again. These jobs do: they f
 erased results, apply changes of the master list, and retire keys that nobody sells any more.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from namesieve.columns import KEY, MAPPING_SCHEMA, NO_MATCH, TERM
 from namesieve.functions.text import is_key_form
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup
-from namesieve.sources.stored import StoredTable, working_copy
-from namesieve.sources.tables import Tables
+from namesieve.operators.keys import distinct_keys, stack_sources
+from namesieve.sources.stored import StoredTable, mapping_table, working_copy
+from namesieve.sources.tables import Tables, read_sources
 from namesieve.workspace import materialize, new_folder
 
 
@@ -60,6 +63,12 @@ def prune(store: StoredTable, keys: DataFrame, archive: StoredTable) -> None:
     store.replace(pairs.where("on_sale"))
 
 
+def run_prune(spark: SparkSession, sources: Sequence[str], mapping: str, archive: str) -> None:
+    """Run `prune` on the tables at these locations."""
+    keys = distinct_keys(stack_sources(read_sources(spark, sources)))
+    prune(mapping_table(spark, mapping), keys, archive_table(spark, archive))
+
+
 def repair_erased_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the erased results in a copy of the mapping, and return the whole copy."""
     tables = Tables(spark, data_dir)

@@ -35,14 +35,18 @@ def current_list_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, f"{TERM} string, strain_type string, changed_at timestamp_ntz")
 
 
-def merge_edits(store: StoredTable, edits: DataFrame, quarantine: str | None = None) -> None:
-    """Apply a whole log to a `current_list_table`, and set the invalid edits aside with a reason."""
+def merge_edits(store: StoredTable, edits: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Apply a whole log to a `current_list_table`.
+
+    The invalid edits are stored with their ``problem`` at `quarantine` and returned.
+    """
     invalid = edits.withColumn("problem", edit_problem()).dropna(subset="problem")
-    publish(invalid.distinct(), "edit-quarantine", quarantine)
+    quarantined = publish(invalid.distinct(), "edit-quarantine", quarantine)
     decisions = deciding_edits(edits).withColumnRenamed("edited_at", "changed_at")
     untouched = store.read().join(decisions, TERM, "left_anti")
     upserted = decisions.where(F.col("edit_kind") == UPSERT).select(*untouched.columns)
     store.replace(untouched.unionByName(upserted))
+    return quarantined
 
 
 def apply_master_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

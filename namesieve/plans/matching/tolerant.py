@@ -8,7 +8,8 @@ from namesieve.functions.text import decompose, is_ascii, is_key_form, to_key
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.edit_distance import one_edit_matches
 from namesieve.operators.keys import raw_names
-from namesieve.operators.trigrams import best_covered_terms
+from namesieve.operators.ranking import first_per_group
+from namesieve.operators.trigrams import covered_terms
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 
@@ -67,4 +68,5 @@ def nearest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     keys = tables.dictionary().unmatched(tables.keys())
     terms = tables.terms().where(F.length(TERM) >= MIN_FUZZY_LENGTH)
-    return best_covered_terms(keys, terms, MIN_TRIGRAM_COVERAGE).select(KEY, TERM, "score")
+    covered = covered_terms(keys, terms, MIN_TRIGRAM_COVERAGE)
+    return first_per_group(covered, KEY, [F.desc("score"), F.length(TERM).desc(), TERM])

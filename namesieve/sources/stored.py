@@ -62,10 +62,6 @@ class StoredTable:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether any write has succeeded."""
-        return bool(self._current_versions())
-
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the frame."""
         versions = self._current_versions()
@@ -90,10 +86,15 @@ class StoredTable:
         self._write(rows, "merge", label)
 
     def superseded(self) -> list[str]:
-        """Folders older than the newest snapshot, which a retention policy may remove."""
-        current = self._current_versions()
-        oldest_needed = current[0].number if current else 0
-        return [version.path for version in self._versions() if version.number < oldest_needed]
+        """The folders that a retention policy may remove once running readers are done with them.
+
+        These are the versions before the newest snapshot, except the last labelled one, by which a
+        resumed stream recognises its last batch.
+        """
+        versions, current = self._versions(), self._current_versions()
+        needed = current[:1] + [version for version in versions if version.label][-1:]
+        oldest_needed = min((version.number for version in needed), default=0)
+        return [version.path for version in versions if version.number < oldest_needed]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         versions = self._versions()

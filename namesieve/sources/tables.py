@@ -1,5 +1,7 @@
 """The input tables of the jobs, read from Parquet or from a Spark catalog."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,16 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return require_text(frame, location, NAME)
 
 
+def read_sources(spark: SparkSession, locations: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables by their locations."""
+    return {location: read_table(spark, location) for location in locations}
+
+
+def term_column(master_list: DataFrame) -> DataFrame:
+    """The terms of a master list as it is stored, renamed so that they can stand beside keys."""
+    return master_list.select(F.col(NAME).alias(TERM))
+
+
 class Tables:
     """The tables in a folder of ``<table>.parquet`` paths, or in a ``catalog:database``.
 
@@ -103,7 +115,7 @@ class Tables:
 
     def entries(self) -> EntryList:
         """The master list's term column as written, repeated and empty terms included."""
-        return EntryList(self.master_list().select(TERM))
+        return EntryList(term_column(self.read(MASTER_LIST)))
 
     def master_edits(self) -> DataFrame:
         """The log of edits to the master list, with its terms in ``master_strain``."""
