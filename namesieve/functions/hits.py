@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from namesieve.columns import NO_MATCH
 from namesieve.functions.text import ColumnOrName, as_column
 
+# The columns that hold the hits of a text and its distinct terms.
+HITS = "hits"
+TERMS = "terms"
+
 HITS_TYPE = "array<struct<start:int,term:string>>"
 
 _PIECES_TYPE = "array<struct<pos:bigint,piece:string,is_term:boolean>>"

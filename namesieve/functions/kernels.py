@@ -5,6 +5,7 @@ They are sent to the executors with the job, so these need only the third-party
 
 import itertools
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bounds a task's memory while it contracts links: a million of them at Spark's usual batch size.
+_BATCHES_CONTRACTED_TOGETHER = 100
+
 
 def build_automaton(terms: pa.StringArray):
     """An automaton over bytes that finds all terms in one pass (Aho and Corasick, 1975)."""
@@ -58,6 +62,21 @@ def minhash_bands(keys: pa.BinaryArray, band_size: int, n_bands: int) -> pa.List
     return pa.ListArray.from_arrays(offsets, hashes.view(np.int64).ravel())
 
 
+def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace (high, low) links by links from each node to the smallest that these connect it to."""
+    for chunk in itertools.batched(batches, _BATCHES_CONTRACTED_TOGETHER):
+        links = pa.Table.from_batches(chunk)
+        nodes = pa.chunked_array(links["high"].chunks + links["low"].chunks).unique().sort()
+        ends = np.stack([np.asarray(pc.index_in(side, nodes)) for side in links.columns])
+        least = np.arange(len(nodes))
+        while np.ptp(roots := least[ends], axis=0).any():
+            np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+        stars = pa.record_batch([nodes, nodes.take(least)], schema=links.schema)
+        yield stars.filter(least != np.arange(len(nodes)))
+
+
 def rewrites(term: str, key: str) -> tuple[tuple[str, str], ...] | None:
     """The fewest (meant, typed) rewrites that turn a term into some part of a key.
 

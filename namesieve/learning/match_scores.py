@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, TERM
-from namesieve.functions.hits import distinct_terms, is_outermost, longest_term
+from namesieve.functions.hits import HITS, TERMS, distinct_terms, is_outermost, longest_term
 from namesieve.functions.text import find
 from namesieve.learning.models import Classifier, area_under_roc, keys_with_reviewed, split_votes
-from namesieve.operators.dictionary import TERMS, Dictionary
-from namesieve.operators.term_search import HITS
+from namesieve.operators.dictionary import Dictionary
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, RAW_NAME, TERM
-from namesieve.functions.hits import longest_term
 from namesieve.functions.text import fingerprint, strip, to_key, words_with_gaps
 from namesieve.learning.models import Classifier
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup
-from namesieve.operators.term_search import HITS
 from namesieve.operators.word_runs import whole_word_mentions
 from namesieve.sources.tables import PRODUCT, Tables
 from namesieve.workspace import materialize, materialize_with_totals
@@ -78,8 +76,7 @@ def learned_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     brands = tables.read(PRODUCT).select("brand").distinct().select(to_key("brand").alias(TERM))
     strains = tables.terms().union(tables.verdicts().where("accepted").select(TERM)).distinct()
     fields = split_names(names, Dictionary(materialize(brands)), Dictionary(materialize(strains)))
-    found = tables.dictionary().with_hits(fields.withColumn(KEY, to_key("strain_text")))
-    return found.select(*fields.columns, longest_term(HITS).alias(TERM))
+    return tables.dictionary().with_longest(fields.withColumn(KEY, to_key("strain_text"))).drop(KEY)
 
 
 def _in_name() -> Window:

@@ -34,7 +34,7 @@ def with_known_type(products: DataFrame, master_list: DataFrame) -> DataFrame:
     types = typed.groupBy(TERM).agg(F.min("strain_type").alias("known_type"))
     candidates = lookup(Dictionary(typed).matches(distinct_keys(products)), types, TERM)
     known = first_per_group(candidates, KEY, [F.length(TERM).desc(), "known_type"]).drop(TERM)
-    return lookup(products.withColumn(KEY, to_key(NAME)), known, KEY, "left")
+    return lookup(products.withColumn(KEY, to_key(NAME)), known, KEY, "left", rescan=True)
 
 
 def with_predicted_type(products: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from namesieve.frames import small_frame
 from namesieve.workspace import materialize_with_totals
 
 
 def greedy_cover(items: DataFrame, options: str, n_picks: int) -> DataFrame:
-    """Repeatedly pick the option that covers the most items not covered yet; ties go to the smallest.
+    """Repeatedly pick the option that covers the most uncovered items; ties go to the smallest.
 
     `options` is an array column of the distinct strings that would cover the row's item. The result
     has one row per pick: (pick from 1, option, n_covered, n_left). It ends early when no option
@@ -20,9 +21,10 @@ def greedy_cover(items: DataFrame, options: str, n_picks: int) -> DataFrame:
         for option, gain in chosen:
             n_left -= gain
             picks.append((len(picks) + 1, option, gain, n_left))
-        groups = groups.where(~F.arrays_overlap("options", F.lit([pick.option for pick in chosen])))
+        is_covered = F.arrays_overlap("options", F.lit([pick.option for pick in chosen]))
+        groups = groups.where(~is_covered)
     schema = "pick int, option string, n_covered bigint, n_left bigint"
-    return items.sparkSession.createDataFrame(picks, schema)
+    return small_frame(items.sparkSession, picks, schema)
 
 
 def _certain_picks(groups: DataFrame, most: int) -> list[Row]:

@@ -10,30 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NO_MATCH, TERM
-from namesieve.functions.hits import distinct_terms, terms_or_marker
+from namesieve.frames import small_frame
+from namesieve.functions.hits import HITS, TERMS, distinct_terms, longest_term, terms_or_marker
 from namesieve.operators.joins import Measured, lookup, total_bytes
-from namesieve.operators.term_search import HITS, AutomatonSearch, EmptySearch, JoinSearch
+from namesieve.operators.term_search import AutomatonSearch, EmptySearch, JoinSearch
 from namesieve.settings import automaton_limit
 
-TERMS = "terms"
-
 
 def usable_terms(entries: DataFrame) -> DataFrame:
     """The distinct non-null, non-empty terms of a list, as written."""
     return entries.select(TERM).where(F.col(TERM) != "").distinct()
 
 
+def _text_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(TERM)), F.lit(0))
+
+
 class Dictionary:
     """The distinct non-empty terms of a frame's ``master_strain`` column, ready to be searched for.
 
-    The terms are measured first. If they fit `settings.automaton_limit` and ``pyahocorasick`` is
-    installed, texts are scanned in place; otherwise the search runs as joins. The results are the
-    same. Every method keeps the other columns and the repeated rows of the frame it is given.
+    The terms are measured first, unless the caller knows their `text_bytes`. If they fit
+    `settings.automaton_limit` and ``pyahocorasick`` is installed, texts are scanned in place;
+    otherwise the search runs as joins. The results are the same. Every method keeps the other
+    columns and the repeated rows of the frame it is given.
     """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, text_bytes: int | None = None):
         terms = entries.select(TERM).where(F.col(TERM) != "")
-        text_bytes = terms.agg(F.sum(F.octet_length(TERM))).first()[0]
+        if text_bytes is None:
+            text_bytes = terms.agg(_text_bytes()).first()[0]
         if not text_bytes:
             self.search = EmptySearch()
         elif text_bytes <= automaton_limit(terms.sparkSession) and find_spec("ahocorasick"):
@@ -45,9 +50,13 @@ class Dictionary:
         """Add ``hits``, every (start, term) occurrence in the row's text, in no fixed order."""
         return self.search.with_hits(frame, text)
 
-    def with_terms(self, frame: DataFrame, text: str = KEY, alias: str = TERMS) -> DataFrame:
-        """Add the array of distinct terms that the row's text contains."""
-        return self.with_hits(frame, text).withColumn(alias, distinct_terms(HITS)).drop(HITS)
+    def with_terms(self, frame: DataFrame, text: str = KEY) -> DataFrame:
+        """Add ``terms``, the array of distinct terms that the row's text contains."""
+        return self.with_hits(frame, text).withColumn(TERMS, distinct_terms(HITS)).drop(HITS)
+
+    def with_longest(self, frame: DataFrame, text: str = KEY) -> DataFrame:
+        """Add the text's longest term, the earliest among equals, or else the no-match marker."""
+        return self.with_hits(frame, text).withColumn(TERM, longest_term(HITS)).drop(HITS)
 
     def with_matched(self, frame: DataFrame, text: str = KEY) -> DataFrame:
         """Add ``matched``, whether the row's text contains any term."""
@@ -76,12 +85,16 @@ class EntryList:
 
     def __init__(self, entries: DataFrame):
         entries = entries.where(F.isnotnull(TERM))
-        size, n_empty = entries.agg(total_bytes(entries), F.count_if(F.col(TERM) == "")).first()
-        counted = entries.groupBy(*entries.columns).agg(F.count("*").alias("_copies"))
-        self._columns = entries.columns
-        self._counted = Measured(counted, size)
+        size, text_bytes, n_empty = entries.agg(
+            total_bytes(entries), _text_bytes(), F.count_if(F.col(TERM) == "")
+        ).first()
+        self._dictionary = Dictionary(entries, text_bytes)
         self._matches_everything = n_empty > 0
-        self._dictionary = Dictionary(entries)
+        if not self._matches_everything:
+            # With an entry for the marker, an inner join will do, which can be split on both sides.
+            marker = small_frame(entries.sparkSession, [(NO_MATCH,)], f"{TERM} string")
+            entries = entries.unionByName(marker, allowMissingColumns=True)
+        self._entries = Measured(entries, size)
 
     def matches(self, keys: DataFrame) -> DataFrame:
         """Inner join: one row per key and entry whose term it contains."""
@@ -100,9 +113,4 @@ class EntryList:
         if self._matches_everything:
             terms = F.array_append(TERMS, "")
         pairs = self._dictionary.with_terms(keys).select(KEY, F.explode(terms).alias(TERM))
-        copies = F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))
-        return (
-            lookup(pairs, self._counted, TERM, "left")
-            .withColumn("_copy", F.explode(copies))
-            .select(KEY, *self._columns)
-        )
+        return lookup(pairs, self._entries, TERM).select(KEY, *self._entries.frame.columns)

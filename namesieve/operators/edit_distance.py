@@ -9,51 +9,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, TERM
-from namesieve.functions.text import fingerprint
+from namesieve.frames import prefixed
+from namesieve.functions.hits import HITS
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, spread
-from namesieve.operators.term_search import HITS
-from namesieve.workspace import materialize
+from namesieve.operators.joins import lookup, measure, self_join, spread
+from namesieve.workspace import materialize_with_ids
 
-# Texts longer than this have too many deletion variants and are signed by segments instead.
-_LONG_TEXT = 96
+# Shorter texts resemble too many others for a near miss to mean anything.
+MIN_FUZZY_LENGTH = 8
 
-# Terms sharing one half are checked one by one up to this number, and told apart by signature beyond.
+# Terms that share a half are checked one by one up to this number, and by signature beyond it.
 _CROWDED_HALF = 16
 
 
-def close_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
-    """All pairs (a, b, n_edits) of a one-column frame of distinct texts within `max_edits`, a < b."""
-    texts = spread(texts.toDF("text"), "text")
-    length = F.length("text")
+def close_pairs(texts: DataFrame, max_edits: int, most_variants: int = 10_000) -> DataFrame:
+    """All pairs (a, b, n_edits), a < b, of a one-column frame of distinct texts within `max_edits`.
+
+    Texts so long that they could have over `most_variants` deletion variants are signed by their
+    segments instead. That finds the same pairs, with fewer signatures but more chance meetings.
+    """
+    texts = materialize_with_ids(spread(texts.toDF("text"), "text"), "id")
+    length, longest_short = F.length("text"), round(most_variants ** (1 / max_edits))
     # The two ranges overlap, so that both texts of any close pair fall into one of them.
-    short = _deletion_signatures(texts.where(length <= _LONG_TEXT + max_edits), max_edits)
-    long = _segment_signatures(texts.where(length > _LONG_TEXT), max_edits)
-    signed = short.unionByName(long)
+    short = _deletion_signatures(texts.where(length <= longest_short + max_edits), max_edits)
+    long = _segment_signatures(texts.where(length > longest_short), max_edits)
     candidates = (
-        signed.withColumnRenamed("text", "a")
-        .join(signed.withColumnRenamed("text", "b").hint("merge"), "signature")
-        .where(F.col("a") < F.col("b"))
+        self_join(short.unionByName(long), "signature")
+        .where(F.col("a_id") < F.col("b_id"))
+        .select("a_id", "b_id")
+        .distinct()
+        .join(prefixed(texts, "a"), "a_id")
+        .join(prefixed(texts, "b"), "b_id")
+    )
+    pairs = candidates.select(
+        F.least("a_text", "b_text").alias("a"),
+        F.greatest("a_text", "b_text").alias("b"),
+        F.levenshtein("a_text", "b_text", max_edits).alias("n_edits"),
     )
-    n_edits = F.levenshtein("a", "b", max_edits)
-    return candidates.where(n_edits > 0).select("a", "b").distinct().withColumn("n_edits", n_edits)
+    return pairs.where(F.col("n_edits") > 0)
 
 
 def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     """Sign each text with all that is left of it after up to `max_edits` deletions."""
-    variants = texts.select("text", F.col("text").alias("variant"), F.lit(1).alias("last_cut"))
-    cut = F.col("cut")
+    variants = texts.withColumn("last_cut", F.lit(1))
+    text, cut = F.col("text"), F.col("cut")
     repeats_previous_cut = (cut > F.col("last_cut")) & (
-        F.substring("variant", cut, 1) == F.substring("variant", cut - 1, 1)
+        F.substring(text, cut, 1) == F.substring(text, cut - 1, 1)
     )
     for _ in range(max_edits):
         # Cuts go from left to right; a cut just past the end deletes nothing.
         variants = (
-            variants.withColumn("cut", F.explode(F.sequence("last_cut", F.length("variant") + 1)))
+            variants.withColumn("cut", F.explode(F.sequence("last_cut", F.length(text) + 1)))
             .where(~repeats_previous_cut)
-            .select("text", _delete_at(F.col("variant"), cut).alias("variant"), cut.alias("last_cut"))
+            .select("id", _delete_at(text, cut).alias("text"), cut.alias("last_cut"))
         )
-    return variants.select("text", F.xxhash64("variant").alias("signature"))
+    return variants.select("id", F.xxhash64(text).alias("signature"))
 
 
 def _segment_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -71,7 +81,7 @@ def _segment_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
         .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
         .withColumn("shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
         .where(start >= 0)
-        .select("text", signature.alias("signature"))
+        .select("id", signature.alias("signature"))
     )
 
 
@@ -82,15 +92,16 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
     leaves one half of a term intact, so the halves are searched for literally, and only the text
     beside each hit is compared with the term's other half, its *rest*.
     """
-    keys = materialize(spread(keys, KEY).withColumn("key_id", fingerprint(KEY)))
-    halves = materialize(_halves(terms))
-    blocks = halves.groupBy("half", "forward").agg((F.count("*") > _CROWDED_HALF).alias("crowded"))
-    index = lookup(halves, blocks, ["half", "forward"]).select(
+    keys = materialize_with_ids(spread(keys, KEY), "key_id")
+    halves = measure(_halves(terms))
+    is_crowded = (F.count("*") > _CROWDED_HALF).alias("crowded")
+    blocks = halves.narrowed(halves.frame.groupBy("half", "forward").agg(is_crowded))
+    index = lookup(halves.frame, blocks, ["half", "forward"], rescan=True).select(
         F.explode(_block_signatures(F.col("rest"))).alias("signature"), "rest", TERM
     )
 
     hits = (
-        Dictionary(halves.select(F.col("half").alias(TERM)).distinct())
+        Dictionary(halves.frame.select(F.col("half").alias(TERM)))
         .with_hits(keys)
         .select("key_id", F.col(KEY).cast("binary"), F.inline(HITS).alias("start", "half"))
     )
@@ -98,7 +109,8 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
         lookup(hits, blocks, "half")
         .withColumn("beside", _text_beside_half())
         .where(F.length("beside") >= F.length("half") - 2)
-        .select("key_id", "beside", F.explode(_block_signatures(F.col("beside"))).alias("signature"))
+        .withColumn("signature", F.explode(_block_signatures(F.col("beside"))))
+        .select("key_id", "beside", "signature")
     )
     near = lookup(probes, index, "signature").where(_opens_with_typo("beside", "rest"))
     pairs = near.select("key_id", TERM).distinct().join(keys, "key_id")
@@ -122,11 +134,12 @@ def _text_beside_half() -> Column:
     start, reach = F.col("start"), F.length("half") + 2
     after = F.substring(KEY, start + F.length("half") + 1, reach)
     before = F.substring(KEY, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, reach))
-    return F.when(F.col("forward"), after.cast("string")).otherwise(F.reverse(before.cast("string")))
+    backwards = F.reverse(before.cast("string"))
+    return F.when(F.col("forward"), after.cast("string")).otherwise(backwards)
 
 
 def _block_signatures(text: Column) -> Column:
-    """One signature for a half that few terms share; one per deletion variant for a crowded half."""
+    """One signature for a half that few terms share, and one per deletion variant otherwise."""
     shortest_rest = F.length("half") - 1
     variants = F.transform(
         F.sequence(F.lit(1), shortest_rest + 1),
@@ -137,10 +150,11 @@ def _block_signatures(text: Column) -> Column:
 
 
 def _opens_with_typo(text: str, rest: str) -> Column:
-    """Whether `text` begins with something one edit away from `rest`, but not with `rest` itself."""
+    """Whether `text` begins with something one edit away from `rest`, but not with `rest`."""
     length = F.length(rest)
     middle = F.floor(length / 2).cast("int")
-    plausible = F.startswith(text, F.left(rest, middle)) | F.contains(text, F.substr(rest, middle + 1))
+    head, tail = F.left(rest, middle), F.substr(rest, middle + 1)
+    plausible = F.startswith(text, head) | F.contains(text, tail)
     deleted, replaced, inserted = (
         F.levenshtein(F.left(text, length + change), rest, 1) == 1 for change in (-1, 0, 1)
     )

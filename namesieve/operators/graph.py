@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.operators.joins import Measured, lookup, total_bytes
-from namesieve.workspace import materialize_with_totals, write_scratch
+from namesieve.functions.kernels import contract_links
+from namesieve.operators.joins import Measured, lookup, measure, total_bytes
+from namesieve.workspace import materialize_with_totals, write_scratch, write_scratch_with_totals
+
+RESOLVED = "resolved"
+DANGLING = "dangling"
+CYCLE = "cycle"
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -12,39 +17,37 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` has two columns and no direction. Large-star and small-star steps alternate until every
     component is a star around its smallest node (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). A node's neighbours are never gathered, only their minimum.
+    MapReduce and Beyond", 2014). A node's neighbours are never gathered, only their minimum. Ahead
+    of each pass, the links that happen to lie in one task are turned into stars on the spot.
     """
     (node,) = nodes.columns
     edges = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     while True:
-        edges = write_scratch(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = write_scratch(edges.distinct().mapInArrow(contract_links, edges.schema))
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        around = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
-        is_inner_node = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
+        around = ends.groupBy("node").agg(
+            F.min("low").alias("least"), (F.min("low") != F.max("low")).alias("in_several_stars")
+        )
         around, totals = materialize_with_totals(
-            around, size=total_bytes(around), inner_nodes=F.count_if(is_inner_node)
+            around, size=total_bytes(around), unsettled=F.count_if("in_several_stars")
         )
-        if not totals["inner_nodes"]:
+        if not totals["unsettled"]:
             break
-        edges = _small_star(_large_star(edges, around, totals["size"]), totals["size"])
-    labelled = nodes.join(edges.withColumnRenamed("high", node), node, "left")
+        edges = _star_steps(edges, Measured(around.select("node", "least"), totals["size"]))
+    labelled = nodes.join(edges.distinct().withColumnRenamed("high", node), node, "left")
     return labelled.select(node, F.coalesce("low", node).alias("component"))
 
 
-def _large_star(edges: DataFrame, around: DataFrame, node_bytes: int) -> DataFrame:
-    """Link each node's larger neighbours to the least node around it."""
-    least = around.select(F.col("node").alias("low"), "least")
-    moved = lookup(edges, Measured(least, node_bytes), "low")
-    return moved.select("high", F.col("least").alias("low"))
-
-
-def _small_star(edges: DataFrame, node_bytes: int) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = lookup(edges, Measured(least, node_bytes), "high")
-    return moved.select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+def _star_steps(edges: DataFrame, least_around: Measured) -> DataFrame:
+    """Link first each node's larger neighbours and then its smaller ones to the least around it."""
+    around_low = Measured(least_around.frame.toDF("low", "least"), least_around.size)
+    moved = lookup(edges, around_low, "low", rescan=True).select("high", F.col("least").alias("low"))
+    below_high = least_around.narrowed(moved.groupBy("high").agg(F.min("low").alias("least")))
+    return lookup(moved, below_high, "high").select(
+        F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")
+    )
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -53,30 +56,38 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every node has one row, with a null target if it points nowhere. The result has ``node``,
     ``target``, ``hops`` and ``outcome``: 'resolved' if the chain ends at the node ``target`` after
     ``hops`` pointers, 'dangling' if it reaches a value that is no node, 'cycle' if it never ends.
+    Only the nodes that point somewhere take part in the passes.
     """
-    is_end = F.isnull("target")
-    walks = pointers.select(
+    nodes = measure(pointers)
+    targets = nodes.frame.select("node", F.isnull("target")).toDF("target", "is_end")
+    walks = lookup(nodes.frame.dropna(), nodes.narrowed(targets), "target", "left").select(
         "node",
-        F.coalesce("target", "node").alias("target"),
-        F.when(is_end, 0).otherwise(1).cast("bigint").alias("hops"),
-        F.when(is_end, "resolved").alias("outcome"),
+        "target",
+        F.lit(1).cast("bigint").alias("hops"),
+        F.when(F.isnull("is_end"), DANGLING).when(F.col("is_end"), RESOLVED).alias("outcome"),
     )
-    is_open = F.isnull("outcome")
     open_before = None
     while True:
-        walks = write_scratch(walks)
-        n_open, size = walks.agg(F.count_if(is_open), total_bytes(walks)).first()
-        # While any open walk has an end, the one nearest to it closes in the next pass.
-        if n_open in (0, open_before):
-            return walks.fillna({"outcome": "cycle"})
-        open_before = n_open
-        ahead = Measured(walks.toDF("target", "next_target", "next_hops", "next_outcome"), size)
-        extended = lookup(walks.where(is_open), ahead, "target", "left").select(
-            "node",
-            F.col("next_target").alias("target"),
-            (F.col("hops") + F.col("next_hops")).alias("hops"),
-            F.when(F.isnull("next_target"), "dangling")
-            .otherwise(F.col("next_outcome"))
-            .alias("outcome"),
+        walks, totals = write_scratch_with_totals(
+            walks, size=total_bytes(walks), open=F.count_if(F.isnull("outcome"))
         )
-        walks = walks.where(~is_open).unionByName(extended)
+        # While any open walk has an end, the one nearest to it closes in the next pass.
+        if totals["open"] in (0, open_before):
+            break
+        open_before = totals["open"]
+        walks = _doubled(Measured(walks, totals["size"]))
+    ends = nodes.frame.where(F.isnull("target")).withColumns(
+        {"target": F.col("node"), "hops": F.lit(0), "outcome": F.lit(RESOLVED)}
+    )
+    return walks.fillna({"outcome": CYCLE}).unionByName(ends)
+
+
+def _doubled(walks: Measured) -> DataFrame:
+    """Extend each open walk by the walk that starts at its target."""
+    is_open = F.isnull("outcome")
+    ahead = Measured(walks.frame.toDF("via", "target", "more_hops", "outcome"), walks.size)
+    so_far = walks.frame.where(is_open).select("node", F.col("target").alias("via"), "hops")
+    extended = lookup(so_far, ahead, "via", "left", rescan=True).select(
+        "node", "target", (F.col("hops") + F.col("more_hops")).alias("hops"), "outcome"
+    )
+    return walks.frame.where(~is_open).unionByName(extended)

@@ -1,23 +1,27 @@
 """Equi-joins that stay balanced when one join value holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from namesieve.frames import prefixed, small_frame
 from namesieve.settings import broadcast_limit, shuffle_partitions
 from namesieve.workspace import materialize, materialize_with_totals
 
 # Hot values are looked for in a sample; all rows take part in the join itself.
-_SAMPLE_FRACTION = 0.02
-_MOST_HOT_VALUES = 10_000
+SAMPLE_FRACTION = 0.02
 
 # What a row and each of its fields cost in a broadcast hash table, beyond their content.
 _ROW_BYTES = 32
 _FIELD_BYTES = 12
 
+# The number of salts for each hot join value, by the value's hash.
+_Salts = dict[int, int]
+
 
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate that measures how much memory a frame would take when broadcast."""
@@ -38,9 +42,14 @@ class Measured:
     frame: DataFrame
     size: int
 
+    @property
+    def fits(self) -> bool:
+        """Whether the frame is within `settings.broadcast_limit`."""
+        return self.size <= broadcast_limit(self.frame.sparkSession)
+
     def narrowed(self, frame: DataFrame) -> "Measured":
-        """Carry the bound over to a frame that is derived from this one and no larger."""
-        return Measured(frame, self.size)
+        """A frame that is no larger than this one; it is measured only if this one does not fit."""
+        return Measured(frame, self.size) if self.fits else measure(frame)
 
 
 def measure(frame: DataFrame) -> Measured:
@@ -50,52 +59,100 @@ def measure(frame: DataFrame) -> Measured:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    rescan: bool = False,
 ) -> DataFrame:
-    """Join `rows`, in which a value may be very frequent, to a table with few rows per value.
+    """Join `rows` to a table by broadcast if its measured size allows, or else by `salted_join`.
 
-    The table is broadcast if its measured size is within `settings.broadcast_limit`, and joined
-    through `salted_join` otherwise.
+    Salting reads the rows twice, so they are stored first, unless `rescan` says that they are
+    cheaper to compute again, as a scan or an explode is.
     """
     on = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
-    if table.size <= broadcast_limit(rows.sparkSession):
+    if table.fits:
         return rows.join(F.broadcast(table.frame), on, how)
-    return salted_join(rows, table.frame, on, how)
+    return salted_join(rows if rescan else materialize(rows), table.frame, on, how)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """A shuffled inner, left, semi or anti join that splits the hot values of `rows` over tasks.
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A shuffled inner, left, semi or anti join that splits hot values over several tasks.
 
-    A value gets as many salts as it fills average partitions, and its rows in `other` are repeated
-    once per salt. The salt depends only on a row and the partition it is in, so a retried task
-    routes its rows as before, while identical rows still spread out.
+    A value gets as many salts as it fills average partitions on one side, and its rows on the other
+    side are repeated once per salt. Only an inner join can repeat left rows, so in the others the
+    right side must have few rows per value.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = F.broadcast(_hot_values(rows, on))
+    right_salts = _hot_values(right, on) if how == "inner" else {}
+    return _join_with_salts(left, right, on, how, _hot_values(left, on), right_salts)
 
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_value", F.xxhash64(*on)).join(hot, "_value", "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    spread_rows = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    repeated = with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+def self_join(rows: DataFrame, on: str) -> DataFrame:
+    """Join a frame without hot values to itself; the sides' columns start with ``a_`` and ``b_``.
+
+    Both sides read one and the same shuffle.
+    """
+    return prefixed(rows, "a", on).join(prefixed(rows, "b", on).hint("merge"), on)
+
+
+def salted_self_join(rows: DataFrame, on: str) -> DataFrame:
+    """Like `self_join`, splitting hot values on both sides as `salted_join` does."""
+    salts = _hot_values(rows, [on])
+    a, b = prefixed(rows, "a", on), prefixed(rows, "b", on)
+    return _join_with_salts(a, b, [on], "inner", salts, salts)
 
 
 def spread(frame: DataFrame, column: str) -> DataFrame:
     """Use all shuffle tasks ahead of a step that multiplies rows, however few bytes go in."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), column)
-
-
-def _hot_values(rows: DataFrame, on: list[str]) -> DataFrame:
-    """Hashes of the values that overfill a partition, with the number of salts each needs."""
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("_value"))
-    # The rollup's grand total is the largest count, so it is always among the rows kept.
-    frequent = sample.rollup("_value").count().orderBy(F.desc("count")).limit(_MOST_HOT_VALUES)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
-    hot = frequent.select("_value", salts.alias("_salts"))
-    return materialize(hot.where(F.col("_value").isNotNull() & (F.col("_salts") > 1)))
+    # By the column itself, Spark would reuse an earlier shuffle on it, which it may have coalesced.
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(column))
+
+
+def _hot_values(rows: DataFrame, on: list[str]) -> _Salts:
+    """The values that overfill a partition, of which there must be fewer than partitions."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("value"))
+    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(partitions + 1))
+    share = counts.pop(None, 0) / partitions
+    return {value: math.ceil(count / share) for value, count in counts.items() if count > share + 1}
+
+
+def _join_with_salts(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str,
+    left_salts: _Salts,
+    right_salts: _Salts,
+) -> DataFrame:
+    added = []
+    if left_salts:
+        left, right = _split_and_repeat(left, right, on, left_salts, "_left_salt")
+        added.append("_left_salt")
+    if right_salts:
+        right, left = _split_and_repeat(right, left, on, right_salts, "_right_salt")
+        added.append("_right_salt")
+    return left.join(right.hint("merge"), on + added, how).drop(*added)
+
+
+def _split_and_repeat(
+    split: DataFrame, repeated: DataFrame, on: list[str], salts: _Salts, alias: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `split` one of its value's salts, and each row of `repeated` all of them.
+
+    A salt depends only on a row and the partition it is in, so a retried task routes its rows as
+    before, while identical rows still spread out.
+    """
+    hot = F.broadcast(small_frame(split.sparkSession, salts.items(), "_value bigint, _salts int"))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_value", F.xxhash64(*on)).join(hot, "_value", "left")
+        return marked.select(*frame.columns, salt.alias(alias))
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    one = F.pmod(F.hash(F.spark_partition_id(), *split.columns), n_salts)
+    return with_salt(split, one), with_salt(repeated, F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -1,20 +1,15 @@
 """Collect names from any number of tables and turn them into keys."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, RAW_NAME, SOURCE
+from namesieve.frames import union_all
 from namesieve.functions.text import has_key, to_key
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def stack_sources(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """Every source row as (source, name, *columns); the sources' other columns need not agree."""
     return union_all(

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
-from namesieve.functions.hits import HITS_TYPE
+from namesieve.frames import union_all
+from namesieve.functions.hits import HITS, HITS_TYPE
 from namesieve.functions.kernels import build_automaton, scan
 from namesieve.functions.text import fingerprint
-from namesieve.operators.joins import lookup, spread
-from namesieve.operators.keys import union_all
+from namesieve.operators.joins import Measured, lookup, spread, total_bytes
 from namesieve.workspace import materialize
 
-HITS = "hits"
-
-# A term is anchored by its first bytes, as many as the widest of these that it can fill.
-_ANCHOR_WIDTHS = (1, 4, 8, 64)
+# The term lengths at which the tiers of a `JoinSearch` begin. Few terms are short, so the tiers in
+# which most offsets of a text find an anchor stay small enough to be broadcast.
+_TIER_STARTS = (1, 4, 8, 64)
 
 
 class AutomatonSearch:
@@ -31,7 +30,8 @@ class AutomatonSearch:
 
     def __init__(self, terms: DataFrame):
         # Only the terms travel. Each worker builds the much larger automaton once and keeps it.
-        shared = terms.sparkSession.sparkContext.broadcast({"terms": terms.toArrow()[TERM].unique()})
+        context = terms.sparkSession.sparkContext
+        shared = context.broadcast({"terms": terms.toArrow()[TERM].unique()})
 
         @F.arrow_udf(HITS_TYPE)
         def find_terms(texts: pa.Array) -> pa.Array:
@@ -52,59 +52,65 @@ class AutomatonSearch:
 class JoinSearch:
     """Finds terms with equi-joins alone, for any number of terms.
 
-    Each offset of a text is looked up among the terms' anchors. An anchor gives the *lengths* of
-    the terms that start with it rather than the terms, and the substrings of these lengths are then
-    looked up among the terms. Both joins are many-to-one, so a beginning that millions of terms and
+    Each offset of a text is looked up among the terms' *anchors*, their first few bytes. An anchor
+    gives the lengths of the terms that start with it rather than the terms, and the substrings of
+    these lengths are then looked up among the terms. So a beginning that millions of terms and
     texts share multiplies nothing.
     """
 
     def __init__(self, terms: DataFrame):
-        length = F.octet_length(TERM)
-        width = F.greatest(*[F.when(length >= width, width) for width in _ANCHOR_WIDTHS])
-        self._terms = materialize(
-            terms.distinct().select(
-                F.col(TERM).cast("binary").alias("term"),
-                length.alias("length"),
-                width.alias("width"),
-            )
-        )
-        self._longest_by_width = dict(self._terms.groupBy("width").max("length").collect())
+        terms = materialize(terms.distinct().select(F.col(TERM).cast("binary").alias("term")))
+        length = F.length("term")
+        tier = F.greatest(*[F.when(length >= start, start) for start in _TIER_STARTS])
+        tiers = terms.groupBy(tier).agg(F.min(length), F.max(length), total_bytes(terms)).collect()
+        self._tiers = [
+            _Tier(Measured(terms.where(length.between(shortest, longest)), size), shortest, longest)
+            for _, shortest, longest, size in tiers
+        ]
 
     def with_hits(self, frame: DataFrame, text: str) -> DataFrame:
         """Add the hits of each row's text, searching every distinct text once."""
         frame = materialize(frame.withColumn("_text_id", fingerprint(text)))
         texts = frame.select("_text_id", F.col(text).cast("binary").alias("content"))
         texts = materialize(spread(texts.dropna().distinct(), "_text_id"))
-        found = union_all(self._occurrences(texts, width) for width in self._longest_by_width)
+        found = union_all(tier.occurrences(texts) for tier in self._tiers)
         hit = F.struct("start", F.col("term").cast("string").alias("term"))
         hits = found.groupBy("_text_id").agg(F.collect_list(hit).alias(HITS))
-        joined = lookup(frame, hits, "_text_id", "left").drop("_text_id")
+        joined = lookup(frame, hits, "_text_id", "left", rescan=True).drop("_text_id")
         return joined.withColumn(HITS, F.coalesce(HITS, F.array().cast(HITS_TYPE)))
 
-    def _occurrences(self, texts: DataFrame, width: int) -> DataFrame:
-        """(text id, start, term) for the terms whose anchors have one width."""
-        terms = self._terms.where(F.col("width") == width)
-        anchors = terms.groupBy(F.xxhash64(F.substring("term", 1, width)).alias("anchor")).agg(
-            F.collect_set("length").alias("lengths")
+
+class _Tier:
+    """Terms of a range of lengths, anchored by as many bytes as the shortest of them has."""
+
+    def __init__(self, terms: Measured, shortest: int, longest: int):
+        anchors = terms.frame.select(
+            F.xxhash64(F.substring("term", 1, shortest)).alias("anchor"),
+            F.length("term").alias("length"),
         )
+        self._terms, self._anchors = terms, terms.narrowed(anchors.distinct())
+        self._shortest, self._longest = shortest, longest
+
+    def occurrences(self, texts: DataFrame) -> DataFrame:
+        """The (text id, start, term) of this tier's terms in the texts' ``content``."""
+        last_start = F.length("content") - self._shortest
         first = F.col("start") + 1
         windows = (
-            texts.where(F.length("content") >= width)
-            .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("content") - width)))
+            texts.where(last_start >= 0)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
             .select(
                 "_text_id",
                 "start",
-                F.xxhash64(F.substring("content", first, width)).alias("anchor"),
-                F.substring("content", first, self._longest_by_width[width]).alias("window"),
+                F.xxhash64(F.substring("content", first, self._shortest)).alias("anchor"),
+                F.substring("content", first, self._longest).alias("window"),
             )
         )
         candidates = (
-            lookup(windows, anchors, "anchor")
-            .withColumn("length", F.explode("lengths"))
+            lookup(windows, self._anchors, "anchor", rescan=True)
             .where(F.col("length") <= F.length("window"))
             .select("_text_id", "start", F.substring("window", 1, "length").alias("term"))
         )
-        return lookup(candidates, terms.select("term"), "term")
+        return lookup(candidates, self._terms, "term", "left_semi", rescan=self._anchors.fits)
 
 
 class EmptySearch:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
-from namesieve.functions.hits import spans_whole_words, word_edges, words_before
-from namesieve.functions.text import fingerprint, spaced_words, to_key, words
+from namesieve.functions.hits import HITS, spans_whole_words, word_edges, words_before
+from namesieve.functions.text import spaced_words, to_key, words
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import Measured, lookup, spread, total_bytes
-from namesieve.operators.term_search import HITS
+from namesieve.workspace import materialize_with_ids
 
 
 def whole_word_mentions(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
@@ -41,17 +41,18 @@ def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """
     (text,) = texts.columns
     longest, term_bytes = terms.agg(F.max(F.length(TERM)), total_bytes(terms)).first()
-    texts = spread(texts, text).withColumn("text_id", fingerprint(text))
-    beginnings = terms.select(
-        TERM, F.explode(F.sequence(F.lit(1), F.length(TERM))).alias("length")
-    ).select(F.xxhash64(F.left(TERM, "length")).alias("beginning"))
+    texts = materialize_with_ids(spread(texts, text).withColumn("words", words(text)), "text_id")
+    beginnings = (
+        spread(terms, TERM)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length(TERM))))
+        .select(F.xxhash64(F.left(TERM, "length")).alias("beginning"))
+    )
 
     place = F.col("place")
     # Every word has a character, so no term spans more words than the longest has characters.
     reach = F.least(place, F.lit(longest or 1))
     last_words = (
-        texts.withColumn("words", words(text))
-        .select("text_id", "words", F.posexplode("words").alias("place", "word"))
+        texts.select("text_id", "words", F.posexplode("words").alias("place", "word"))
         .where(place > 0)
         .select(
             "text_id",
@@ -62,9 +63,9 @@ def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
     rotated = F.concat("word", F.array_join(F.slice("before", -F.col("n"), "n"), ""))
     candidates = (
-        lookup(last_words, beginnings.distinct(), "beginning", "left_semi")
+        lookup(last_words, beginnings.distinct(), "beginning", "left_semi", rescan=True)
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.size("before"))))
         .select("text_id", rotated.alias(TERM))
     )
-    found = lookup(candidates, Measured(terms, term_bytes), TERM).distinct()
+    found = lookup(candidates, Measured(terms, term_bytes), TERM, "left_semi").distinct()
     return found.join(texts, "text_id").where(~F.contains(to_key(text), TERM)).select(text, TERM)

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, RAW_NAME, TERM
+from namesieve.functions.hits import TERMS
 from namesieve.functions.text import fingerprint, phrases, spaced_words
 from namesieve.operators.coverage import greedy_cover
-from namesieve.operators.dictionary import TERMS, Dictionary
-from namesieve.operators.edit_distance import close_pairs
+from namesieve.operators.dictionary import Dictionary
+from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, close_pairs
 from namesieve.operators.graph import connected_components
 from namesieve.operators.joins import lookup
 from namesieve.operators.keys import key_row_counts, raw_names
 from namesieve.operators.ranking import with_position
 from namesieve.operators.trigrams import similar_pairs
 from namesieve.plans.master.edits import UPSERT
-from namesieve.plans.matching.tolerant import MIN_FUZZY_LENGTH
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 
@@ -44,7 +44,7 @@ def unmatched_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     rows_to_here = F.col("rows_to_last") - (F.col("last") - F.col("position")) * F.col("n_rows")
-    return lookup(queue, tiers, "n_rows").select(
+    return lookup(queue, tiers, "n_rows", rescan=True).select(
         KEY,
         "n_rows",
         (F.col("position") + 1).alias("place"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from namesieve.columns import KEY, MAPPING_SCHEMA, NO_MATCH, TERM
 from namesieve.functions.text import is_key_form
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup
+from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import distinct_keys, stack_sources
 from namesieve.sources.stored import StoredTable, mapping_table, working_copy
 from namesieve.sources.tables import Tables, read_sources
@@ -33,18 +33,20 @@ def refresh(store: StoredTable, dictionary: Dictionary) -> DataFrame:
     """
     stored = store.read().where(F.col(KEY) != "")
     wanted = dictionary.mapping(stored.select(KEY).distinct())
-    pairs = materialize(
+    changes = measure(
         stored.withColumn("wanted", F.lit(False))
         .unionByName(wanted.withColumn("wanted", F.lit(True)))
         .groupBy(KEY, TERM)
-        .agg(F.bool_or("wanted").alias("wanted"), F.count_if(~F.col("wanted")).alias("n_stored"))
+        .agg(F.bool_and("wanted").alias("insert"), (~F.bool_or("wanted")).alias("delete"))
+        .where(F.col("insert") | F.col("delete"))
     )
-    change_kind = F.when(F.col("n_stored") == 0, "insert").when(~F.col("wanted"), "delete")
-    changes = pairs.select(KEY, TERM, change_kind.alias("change_kind")).dropna(subset="change_kind")
-    rewritten = pairs.where("wanted").join(changes.select(KEY).distinct(), KEY, "left_semi")
-    copies = F.sequence(F.lit(1), F.greatest("n_stored", F.lit(1)))
-    store.merge(rewritten.withColumn("copy", F.explode(copies)))
-    return changes
+    changed_keys = changes.narrowed(changes.frame.select(KEY).distinct())
+    touched = lookup(stored, changed_keys, KEY, "left_semi", rescan=True)
+    # A null result is never wanted, and no join would find it among the deletes.
+    kept = lookup(touched.dropna(), changes, [KEY, TERM], "left_anti")
+    store.merge(kept.unionByName(changes.frame.where(F.col("insert")).select(KEY, TERM)))
+    change_kind = F.when(F.col("insert"), "insert").otherwise("delete")
+    return changes.frame.select(KEY, TERM, change_kind.alias("change_kind"))
 
 
 def archive_table(spark: SparkSession, path: str) -> StoredTable:

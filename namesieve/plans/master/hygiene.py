@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
 from namesieve.functions.text import has_key, is_key_form, to_key
-from namesieve.operators.edit_distance import close_pairs
+from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, close_pairs
 from namesieve.operators.joins import lookup
-from namesieve.plans.matching.tolerant import MIN_FUZZY_LENGTH
 from namesieve.sources.tables import Tables
 
 

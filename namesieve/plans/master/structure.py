@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
-from namesieve.functions.hits import is_outermost
-from namesieve.operators.dictionary import TERMS, Dictionary
-from namesieve.operators.graph import connected_components, follow_pointers
+from namesieve.functions.hits import TERMS, is_outermost
+from namesieve.operators.dictionary import Dictionary
+from namesieve.operators.graph import RESOLVED, connected_components, follow_pointers
 from namesieve.operators.joins import lookup
 from namesieve.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def resolve_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     pointers = entries.groupBy(F.col(TERM).alias("node")).agg(
         F.min(F.nullif("alias_of", F.lit(""))).alias("target")
     )
-    resolved = F.col("outcome") == "resolved"
+    resolved = F.col("outcome") == RESOLVED
     return follow_pointers(pointers).select(
         F.col("node").alias(TERM),
         "outcome",
@@ -54,7 +54,7 @@ def term_families(spark: SparkSession, data_dir: str) -> DataFrame:
     family_words = Dictionary(entries.where(F.length(TERM) >= MIN_FAMILY_WORD_LENGTH))
     nestings = family_words.matches(terms.toDF("other"), "other")
     aliases = entries.select(F.col("alias_of").alias("other"), TERM).where(F.col(TERM) != "").dropna()
-    listed_aliases = lookup(aliases, terms.toDF("other"), "other", "left_semi")
+    listed_aliases = lookup(aliases, terms.toDF("other"), "other", "left_semi", rescan=True)
 
     members = connected_components(terms, nestings.unionByName(listed_aliases))
     families = members.groupBy("component").agg(

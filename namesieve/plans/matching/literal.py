@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, TERM
-from namesieve.functions.hits import distinct_terms, is_outermost, longest_term, segments, starts_of
-from namesieve.operators.dictionary import TERMS, EntryList
+from namesieve.functions.hits import (
+    HITS,
+    TERMS,
+    distinct_terms,
+    is_outermost,
+    longest_term,
+    segments,
+    starts_of,
+)
+from namesieve.operators.dictionary import EntryList
 from namesieve.operators.ranking import with_position
-from namesieve.operators.term_search import HITS
 from namesieve.sources.tables import Tables
 
 

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from namesieve.columns import KEY, RAW_NAME, TERM
 from namesieve.functions.text import decompose, is_ascii, is_key_form, to_key
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.edit_distance import one_edit_matches
+from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, one_edit_matches
 from namesieve.operators.keys import raw_names
 from namesieve.operators.ranking import first_per_group
 from namesieve.operators.trigrams import covered_terms
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 
-# Shorter texts resemble too many others for a near miss to mean anything.
-MIN_FUZZY_LENGTH = 8
+# Shorter keys lie inside too many terms to tell which one was cut off.
 MIN_TRUNCATED_LENGTH = 6
 
 MIN_TRIGRAM_COVERAGE = 0.6

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, NO_MATCH, RAW_NAME, SOURCE, TERM
+from namesieve.functions.hits import TERMS
 from namesieve.functions.text import has_key, to_key
-from namesieve.operators.dictionary import TERMS
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed
 from namesieve.operators.ranking import first_per_group
@@ -26,9 +26,10 @@ def attach_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     states = matched.withColumn("match_state", F.lit("matched"))
     states = states.unionByName(termless, allowMissingColumns=True)
 
-    tagged = lookup(rows.withColumn(KEY, F.when(has_key(NAME), to_key(NAME))), states, KEY, "left")
-    unstored = F.when(F.isnull(KEY), "no_key").otherwise("pending")
-    return tagged.select(*rows.columns, TERM, F.coalesce("match_state", unstored).alias("match_state"))
+    with_keys = rows.withColumn(KEY, F.when(has_key(NAME), to_key(NAME)))
+    state = F.coalesce("match_state", F.when(F.isnull(KEY), "no_key").otherwise("pending"))
+    tagged = lookup(with_keys, states, KEY, "left", rescan=True)
+    return tagged.select(*rows.columns, TERM, state.alias("match_state"))
 
 
 def tag_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

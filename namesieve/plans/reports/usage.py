@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, SOURCE, TERM
+from namesieve.functions.hits import TERMS
 from namesieve.functions.text import to_key
 from namesieve.functions.time import month_of
-from namesieve.operators.dictionary import TERMS
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed
 from namesieve.operators.ranking import top_per_group

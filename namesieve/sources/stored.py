@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesieve.columns import KEY, MAPPING_SCHEMA
+from namesieve.frames import small_frame, union_all
 from namesieve.operators.joins import lookup
-from namesieve.operators.keys import union_all
 from namesieve.workspace import new_folder
 
 # Turns the rows of all current versions into the table's rows. Beside the table's columns they have
@@ -66,12 +66,20 @@ class StoredTable:
         """The table's rows as of now; later writes do not change the frame."""
         versions = self._current_versions()
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         rows = union_all(self._scan(version) for version in versions)
         if any(version.kind == "merge" for version in versions):
             rows = self._required_merge_rule()(rows)
         return rows.select(*self.schema.names)
 
+    def appended(self) -> DataFrame:
+        """All rows that `append` has added, as far as their versions are still kept."""
+        added = [version for version in self._versions() if version.kind == "append"]
+        paths = [version.path for version in added if self._succeeded(version)]
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
         self._write(rows, "snapshot", None)
@@ -152,7 +160,7 @@ def upsert_by(column: str) -> MergeRule:
 
     def newest(rows: DataFrame) -> DataFrame:
         merged_in = rows.where(IS_MERGE).groupBy(column).agg(F.max(VERSION).alias("_newest"))
-        dated = lookup(rows, merged_in, column, "left")
+        dated = lookup(rows, merged_in, column, "left", rescan=True)
         return dated.where(F.isnull("_newest") | (F.col(VERSION) >= F.col("_newest")))
 
     return newest

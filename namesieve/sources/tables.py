@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from namesieve.columns import KEY, NAME, SOURCE, TERM
+from namesieve.columns import KEY, MAPPING_SCHEMA, NAME, SOURCE, TERM
+from namesieve.frames import small_frame
 from namesieve.operators.dictionary import Dictionary, EntryList, usable_terms
 from namesieve.operators.keys import distinct_keys, stack_sources
 
@@ -23,6 +25,8 @@ SOURCE_TABLES = (*LISTING_TABLES, PRODUCT)
 
 CATALOG_SCHEME = "catalog:"
 
+_TABLE_MISSING = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class SchemaError(ValueError):
     """A table lacks a column that a job depends on."""
@@ -85,6 +89,10 @@ class Tables:
         """The tables that names come from."""
         return {table: self.read(table) for table in SOURCE_TABLES}
 
+    def source_locations(self) -> list[str]:
+        """Where the `sources` are."""
+        return [self.location(table) for table in SOURCE_TABLES]
+
     def source_list(self) -> DataFrame:
         """One row per source table, for reports that also list a source without rows."""
         return self.spark.tvf.explode(F.lit(list(SOURCE_TABLES))).toDF(SOURCE)
@@ -122,8 +130,14 @@ class Tables:
         return self.read(MASTER_EDITS).withColumnRenamed(NAME, TERM)
 
     def mapping(self) -> DataFrame:
-        """The mapping as earlier runs left it."""
-        return require_text(self.read(MAPPING), MAPPING, TERM).select(KEY, TERM)
+        """The mapping as earlier runs left it; it is empty if there is no such table yet."""
+        try:
+            stored = self.read(MAPPING)
+        except AnalysisException as error:
+            if error.getCondition() not in _TABLE_MISSING:
+                raise
+            return small_frame(self.spark, [], MAPPING_SCHEMA)
+        return require_text(stored, MAPPING, TERM).select(KEY, TERM)
 
     def verdicts(self) -> DataFrame:
         """Each decided review once, however often it was delivered."""

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.columns import KEY, NAME, RAW_NAME, TERM
-from namesieve.functions.hits import longest_term
 from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.keys import keyed
 from namesieve.operators.ranking import first_per_group
-from namesieve.operators.term_search import HITS
 from namesieve.sources.stored import StoredTable, upsert_by
 from namesieve.sources.tables import RETAIL, RETAIL_HISTORICAL, Tables
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, replay
@@ -39,8 +37,8 @@ def start_tagging(
     """Upsert each listing with its longest term: '' without a match, null without a key."""
 
     def tag(batch: DataFrame, label: str) -> None:
-        found = dictionary.with_hits(_latest_versions(batch).withColumn(KEY, to_key(RAW_NAME)))
-        table.merge(found.withColumn(TERM, F.when(F.col(KEY) != "", longest_term(HITS))), label)
+        found = dictionary.with_longest(_latest_versions(batch).withColumn(KEY, to_key(RAW_NAME)))
+        table.merge(found.withColumn(TERM, F.when(F.col(KEY) != "", F.col(TERM))), label)
 
     versions = listings.select("listing_id", F.col(NAME).alias(RAW_NAME), "price_cents", "loaded_at")
     return schedule.start(versions.dropna(subset="listing_id"), tag)

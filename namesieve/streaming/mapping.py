@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.columns import KEY, NAME, NO_MATCH, TERM
-from namesieve.functions.hits import terms_or_marker
-from namesieve.operators.dictionary import TERMS, Dictionary, EntryList
+from namesieve.functions.hits import TERMS, terms_or_marker
+from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import distinct_keys, without_stored
 from namesieve.plans.master.edits import UPSERT, deciding_edits
@@ -27,7 +27,7 @@ def start_matching(
     def match_new_keys(batch: DataFrame, label: str) -> None:
         keys = measure(distinct_keys(batch))
         # Narrowing the mapping to the batch's keys first spares it a shuffle in every batch.
-        known = lookup(mapping.read().select(KEY), keys, KEY, "left_semi")
+        known = lookup(mapping.read().select(KEY), keys, KEY, "left_semi", rescan=True)
         mapping.append(entries.mapping(without_stored(keys.frame, known)), label)
 
     return schedule.start(listings.select(NAME), match_new_keys)
@@ -72,7 +72,7 @@ def stream_incremental_match(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = working_copy(tables.mapping())
     listings = replay(tables, RETAIL, LISTING_SCHEMA)
     start_matching(listings, tables.entries(), mapping, Schedule.once(spark)).awaitTermination()
-    return mapping.read().exceptAll(tables.mapping())
+    return mapping.appended()
 
 
 def stream_master_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,17 @@ Intermediate results kept here survive the loss of any executor.
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
+Totals = dict[str, int]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder.
@@ -39,12 +43,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialize_with_ids(frame: DataFrame, alias: str) -> DataFrame:
+    """Like `materialize`, giving each row a unique number that can stand in for it in shuffles."""
+    return materialize(frame.withColumn(alias, F.monotonically_increasing_id()))
+
+
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Totals]:
     """Like `materialize`, also computing the given counts and sums in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    rows = materialize(frame.observe(observation, *named))
-    return rows, {name: observation.get[name] or 0 for name in totals}
+    return _observed(materialize, frame, totals)
 
 
 def write_scratch(frame: DataFrame) -> DataFrame:
@@ -57,3 +63,17 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_scratch_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Totals]:
+    """Like `write_scratch`, also computing the given counts and sums in the same pass."""
+    return _observed(write_scratch, frame, totals)
+
+
+def _observed(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, Totals]:
+    # The totals are taken in the stage that stores the rows, where a retried task counts once.
+    observation = Observation()
+    rows = store(frame.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return rows, {name: value or 0 for name, value in observation.get.items()}

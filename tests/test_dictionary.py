@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from namesieve import settings
 from namesieve.columns import KEY, TERM
+from namesieve.functions.hits import HITS
 from namesieve.operators import dictionary
 from namesieve.operators.dictionary import Dictionary, EntryList
-from namesieve.operators.term_search import HITS, AutomatonSearch, JoinSearch
+from namesieve.operators.term_search import AutomatonSearch, JoinSearch
 from tests.support import bag, random_texts, session_settings, texts
 
 
