@@ -39,7 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("namesieve").config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName("namesieve")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def _match(args: argparse.Namespace) -> None:
@@ -88,6 +93,13 @@ def _prune(args: argparse.Namespace) -> None:
     upkeep.run_prune(_session(), args.source, args.mapping, args.archive)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the mapping as one snapshot, and list the folders that it no longer needs."""
+    mapping = mapping_table(_session(), args.mapping)
+    mapping.compact()
+    print(*mapping.superseded(), sep="\n")
+
+
 def _import_mapping(args: argparse.Namespace) -> None:
     """Make an existing table the content of the stored mapping."""
     spark = _session()
@@ -150,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("prune", _prune, "--source", "--mapping")
     options.add_argument("--archive", required=True, help="the folder of the archive")
 
+    command("compact", _compact, "--mapping")
+
     options = command("import-mapping", _import_mapping, "--mapping")
     options.add_argument("--table", required=True, help=_LOCATION)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from namesieve.columns import NO_MATCH
 from namesieve.functions.text import ColumnOrName, as_column
 
-# The columns that hold the hits of a text and its distinct terms.
+# The columns that hold a text's hits, its distinct terms and its `word_edges`.
 HITS = "hits"
 TERMS = "terms"
+EDGES = "edges"
 
 HITS_TYPE = "array<struct<start:int,term:string>>"
 
@@ -42,6 +43,22 @@ def starts_of(hits: ColumnOrName, term: ColumnOrName) -> Column:
     return F.filter(hits, lambda hit: hit.term == as_column(term))["start"]
 
 
+def end_of(hit: Column) -> Column:
+    """The offset just after a hit."""
+    return hit.start + F.octet_length(hit.term)
+
+
+def encloses(outer: Column, inner: Column) -> Column:
+    """Whether one hit lies within another, longer one."""
+    within = (outer.start <= inner.start) & (end_of(inner) <= end_of(outer))
+    return within & (outer.term != inner.term)
+
+
+def covers(hits: ColumnOrName, offset: Column) -> Column:
+    """Whether an offset lies within any hit."""
+    return F.exists(hits, lambda hit: (hit.start <= offset) & (offset < end_of(hit)))
+
+
 def is_outermost(term: ColumnOrName, terms: ColumnOrName) -> Column:
     """Whether no other of the terms contains this one."""
     term = as_column(term)
@@ -54,12 +71,19 @@ def word_edges(spaced: ColumnOrName) -> Column:
     return marked.cast("binary")
 
 
-def spans_whole_words(edges: ColumnOrName, start: Column, term: ColumnOrName) -> Column:
-    """Whether a hit both starts and ends on one of the `word_edges`."""
-    edge = F.lit(b"|")
-    opens = F.substring(edges, start + 1, 1) == edge
-    closes = F.substring(edges, start + F.length(term) + 1, 1) == edge
-    return opens & closes
+def on_word_edges(hits: ColumnOrName, edges: ColumnOrName) -> Column:
+    """The hits that both start and end on one of the `word_edges`."""
+
+    def is_edge(offset: Column) -> Column:
+        return F.substring(edges, offset + 1, 1) == F.lit(b"|")
+
+    return F.filter(hits, lambda hit: is_edge(hit.start) & is_edge(end_of(hit)))
+
+
+def word_start(edges: ColumnOrName, number: Column) -> Column:
+    """The offset at which the word with this zero-based number starts."""
+    marks = as_column(edges).cast("string")
+    return F.length(F.call_function("substring_index", marks, F.lit("|"), number + 1))
 
 
 def words_before(edges: ColumnOrName, offset: Column) -> Column:
@@ -83,10 +107,7 @@ def segments(key: ColumnOrName, hits: ColumnOrName) -> Column:
 
     def take(read: Column, hit: Column) -> Column:
         added = F.array(leftover(read.end, hit.start), piece(hit.start, hit.term, True))
-        advanced = F.struct(
-            (hit.start + F.length(hit.term)).alias("end"),
-            F.concat(read.pieces, added).alias("pieces"),
-        )
+        advanced = F.struct(end_of(hit).alias("end"), F.concat(read.pieces, added).alias("pieces"))
         return F.when(hit.start >= read.end, advanced).otherwise(read)
 
     def finish(read: Column) -> Column:

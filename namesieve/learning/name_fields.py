@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, RAW_NAME, TERM
-from namesieve.functions.text import fingerprint, strip, to_key, words_with_gaps
+from namesieve.functions.hits import EDGES, HITS, covers, on_word_edges, word_start
+from namesieve.functions.text import strip, to_key, words_with_gaps
 from namesieve.learning.models import Classifier
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup
-from namesieve.operators.word_runs import whole_word_mentions
-from namesieve.sources.tables import PRODUCT, Tables
-from namesieve.workspace import materialize, materialize_with_totals
+from namesieve.operators.joins import lookup, spread
+from namesieve.operators.word_runs import with_word_edges
+from namesieve.sources.tables import Tables
+from namesieve.workspace import materialize, materialize_with_ids, materialize_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +44,16 @@ _HOLD_OUT_EVERY = 10
 
 def split_names(names: DataFrame, brands: Dictionary, strains: Dictionary) -> DataFrame:
     """Give each (raw_name, category) row of distinct names the text of each field, or null."""
-    names = materialize(names.withColumn("name_id", fingerprint(RAW_NAME)))
+    names = materialize_with_ids(spread(names, RAW_NAME), "name_id")
     labelled = _with_labels(materialize(_words(names, brands, strains)))
     features = _features()
     described = materialize(labelled.withColumns(features))
 
-    is_held_out = F.pmod(F.xxhash64("name_id"), _HOLD_OUT_EVERY) == 0
+    is_held_out = F.col("held_out")
     examples = described.where(~is_held_out).dropna(subset="label").withColumn("weight", F.lit(1))
     tagger = Classifier.fit(examples, ["symbol", "gap", *features], len(FIELDS))
     tagged, totals = materialize_with_totals(
-        tagger.with_class(described, "field").select("name_id", "place", "piece", "label", "field"),
+        tagger.with_class(described, "field").drop("symbol", "gap", *features),
         held_out=F.count_if(is_held_out & F.isnotnull("label")),
         right=F.count_if(is_held_out & (F.col("label") == F.col("field"))),
     )
@@ -71,11 +72,10 @@ def learned_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     ``master_strain`` is the longest term in that text, or the no-match marker.
     """
     tables = Tables(spark, data_dir)
-    rows = tables.source_rows("category").dropna(subset=NAME)
-    names = rows.groupBy(F.col(NAME).alias(RAW_NAME)).agg(to_key(F.max("category")).alias("category"))
-    brands = tables.read(PRODUCT).select("brand").distinct().select(to_key("brand").alias(TERM))
+    rows = tables.source_rows("category").dropna(subset=NAME).withColumnRenamed(NAME, RAW_NAME)
+    names = rows.groupBy(RAW_NAME).agg(to_key(F.max("category")).alias("category"))
     strains = tables.terms().union(tables.verdicts().where("accepted").select(TERM)).distinct()
-    fields = split_names(names, Dictionary(materialize(brands)), Dictionary(materialize(strains)))
+    fields = split_names(names, tables.brands(), Dictionary(materialize(strains)))
     return tables.dictionary().with_longest(fields.withColumn(KEY, to_key("strain_text"))).drop(KEY)
 
 
@@ -84,34 +84,28 @@ def _in_name() -> Window:
 
 
 def _words(names: DataFrame, brands: Dictionary, strains: Dictionary) -> DataFrame:
-    """One row per word, with the field it is ``known`` to belong to and a strain known in its name."""
-
-    def mentioned(dictionary: Dictionary, field: int) -> DataFrame:
-        places = F.sequence("first_word", F.col("first_word") + F.col("n_words") - 1)
-        return whole_word_mentions(names, RAW_NAME, dictionary).select(
-            "name_id", F.explode(places).alias("place"), F.lit(field).alias("field"), TERM
-        )
-
-    known = (
-        mentioned(brands, BRAND)
-        .union(mentioned(strains, STRAIN))
-        .groupBy("name_id", "place")
-        .agg(
-            F.min("field").alias("known"),
-            F.min(F.when(F.col("field") == STRAIN, F.xxhash64(TERM))).alias("strain_id"),
-        )
-    )
-    pieces = names.select(
-        "name_id", "category", F.posexplode(words_with_gaps(RAW_NAME)).alias("place", "piece")
-    )
-    name = Window.partitionBy("name_id")
-    return pieces.join(known.hint("merge"), ["name_id", "place"], "left").withColumns(
-        {
-            "word": F.regexp_replace(to_key("piece"), "[0-9]", "0"),
-            "gap": F.regexp_replace("piece", r"[\p{L}\p{N}\p{Z}\s]+", ""),
-            "strain_id": F.min("strain_id").over(name),
-            "has_brand": F.bool_or(F.col("known") == BRAND).over(name),
-        }
+    """One row per word, with the field it is ``known`` to belong to and a strain of its name."""
+    names = with_word_edges(names, RAW_NAME)
+    for alias, dictionary in {"brands": brands, "strains": strains}.items():
+        names = dictionary.with_hits(names).withColumn(alias, on_word_edges(HITS, EDGES)).drop(HITS)
+    per_name = {
+        "held_out": F.pmod(F.crc32(RAW_NAME), _HOLD_OUT_EVERY) == 0,
+        "has_brand": F.size("brands") > 0,
+        "strain_id": F.array_min(F.transform("strains", lambda hit: F.xxhash64(hit.term))),
+    }
+    start = F.col("start")
+    known = F.when(covers("brands", start), BRAND).when(covers("strains", start), STRAIN)
+    per_word = {
+        "word": F.regexp_replace(to_key("piece"), "[0-9]", "0"),
+        "gap": F.regexp_replace("piece", r"[\p{L}\p{N}\p{Z}\s]+", ""),
+        "known": known,
+    }
+    return (
+        names.withColumns(per_name)
+        .select("*", F.posexplode(words_with_gaps(RAW_NAME)).alias("place", "piece"))
+        .withColumn("start", word_start(EDGES, F.col("place")))
+        .withColumns(per_word)
+        .select("name_id", "category", "place", "piece", *per_name, *per_word)
     )
 
 
@@ -133,20 +127,22 @@ def _common_words(words: DataFrame) -> DataFrame:
     )
     field = F.when(F.col("purity") >= _FORM_PURITY, FORM).otherwise(OTHER)
     common = usage.where(F.col("strains") >= _COMMON_STRAINS).join(purity, "word", "left")
-    return common.select("word", F.col("word").alias("symbol"), F.when(is_filler, field).alias("filler"))
+    return common.select("word", "word", F.when(is_filler, field)).toDF("word", "symbol", "filler")
 
 
 def _with_labels(words: DataFrame) -> DataFrame:
     """Add each word's ``label`` where the tables suggest one, and its ``symbol`` for the tagger."""
 
     def ahead(n: int) -> Column:
-        return F.coalesce(F.lead(F.concat("word", "gap", F.lit(" ")), n).over(_in_name()), F.lit(""))
+        written = F.concat("word", "gap", F.lit(" "))
+        return F.lead(written, n, "").over(_in_name()) if n else written
 
     opens_size = F.concat(ahead(0), ahead(1), ahead(2)).rlike(rf"^(0+[./] )?(0+ ?)?({_UNITS})\b")
-    label = F.coalesce("known", F.when(opens_size, SIZE), "filler")
+    label = F.coalesce("known", F.when(opens_size, SIZE), "filler").cast("double")
     symbol = F.coalesce("symbol", F.lit("?"))
-    return lookup(words, _common_words(words), "word", "left").select(
-        "name_id", "place", "piece", "gap", symbol.alias("symbol"), label.cast("double").alias("label")
+    words = lookup(words, _common_words(words), "word", "left", rescan=True)
+    return words.select(
+        "name_id", "place", "piece", "gap", "held_out", symbol.alias("symbol"), label.alias("label")
     )
 
 

@@ -22,6 +22,12 @@ def usable_terms(entries: DataFrame) -> DataFrame:
     return entries.select(TERM).where(F.col(TERM) != "").distinct()
 
 
+def listed_since(entries: DataFrame) -> DataFrame:
+    """Each term with ``listed_at``, its first ``added_at``, or null if any of its rows has none."""
+    is_dated = F.bool_and(F.isnotnull("added_at"))
+    return entries.groupBy(TERM).agg(F.when(is_dated, F.min("added_at")).alias("listed_at"))
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(TERM)), F.lit(0))
 

@@ -87,8 +87,16 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    left_salts = _hot_values(left, on)
     right_salts = _hot_values(right, on) if how == "inner" else {}
-    return _join_with_salts(left, right, on, how, _hot_values(left, on), right_salts)
+    added = []
+    if left_salts:
+        left, right = _split_and_repeat(left, right, on, left_salts, "_left_salt")
+        added.append("_left_salt")
+    if right_salts:
+        right, left = _split_and_repeat(right, left, on, right_salts, "_right_salt")
+        added.append("_right_salt")
+    return left.join(right.hint("merge"), on + added, how).drop(*added)
 
 
 def self_join(rows: DataFrame, on: str) -> DataFrame:
@@ -99,13 +107,6 @@ def self_join(rows: DataFrame, on: str) -> DataFrame:
     return prefixed(rows, "a", on).join(prefixed(rows, "b", on).hint("merge"), on)
 
 
-def salted_self_join(rows: DataFrame, on: str) -> DataFrame:
-    """Like `self_join`, splitting hot values on both sides as `salted_join` does."""
-    salts = _hot_values(rows, [on])
-    a, b = prefixed(rows, "a", on), prefixed(rows, "b", on)
-    return _join_with_salts(a, b, [on], "inner", salts, salts)
-
-
 def spread(frame: DataFrame, column: str) -> DataFrame:
     """Use all shuffle tasks ahead of a step that multiplies rows, however few bytes go in."""
     # By the column itself, Spark would reuse an earlier shuffle on it, which it may have coalesced.
@@ -121,24 +122,6 @@ def _hot_values(rows: DataFrame, on: list[str]) -> _Salts:
     return {value: math.ceil(count / share) for value, count in counts.items() if count > share + 1}
 
 
-def _join_with_salts(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    how: str,
-    left_salts: _Salts,
-    right_salts: _Salts,
-) -> DataFrame:
-    added = []
-    if left_salts:
-        left, right = _split_and_repeat(left, right, on, left_salts, "_left_salt")
-        added.append("_left_salt")
-    if right_salts:
-        right, left = _split_and_repeat(right, left, on, right_salts, "_right_salt")
-        added.append("_right_salt")
-    return left.join(right.hint("merge"), on + added, how).drop(*added)
-
-
 def _split_and_repeat(
     split: DataFrame, repeated: DataFrame, on: list[str], salts: _Salts, alias: str
 ) -> tuple[DataFrame, DataFrame]:

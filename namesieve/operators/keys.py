@@ -43,6 +43,13 @@ def key_row_counts(rows: DataFrame) -> DataFrame:
     return keyed(per_name).groupBy(KEY).agg(F.sum("count").alias("n_rows"))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each key with the earliest ``arrived_at`` of its rows; rows without that time are ignored."""
+    earliest = F.min("arrived_at").alias("arrived_at")
+    per_name = rows.dropna(subset="arrived_at").groupBy(NAME).agg(earliest)
+    return keyed(per_name).groupBy(KEY).agg(earliest)
+
+
 def without_stored(keys: DataFrame, mapping: DataFrame) -> DataFrame:
     """The rows whose key the mapping does not hold yet, whatever result it holds for the others."""
     return keys.join(mapping.select(KEY).distinct(), KEY, "left_anti")

@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.columns import TERM
-from namesieve.functions.hits import HITS, spans_whole_words, word_edges, words_before
+from namesieve.columns import KEY, TERM
+from namesieve.functions.hits import EDGES, HITS, on_word_edges, word_edges
 from namesieve.functions.text import spaced_words, to_key, words
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import Measured, lookup, spread, total_bytes
 from namesieve.workspace import materialize_with_ids
 
 
-def whole_word_mentions(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
-    """Each row once per run of consecutive words that, written together, is a term.
-
-    Adds the term, the zero-based ``first_word`` of the run and its ``n_words``. Rather than trying
-    every run, this searches the words written together and keeps the hits that lie on word edges.
-    """
-    prepared = frame.withColumn("_spaced", spaced_words(text)).select(
+def with_word_edges(frame: DataFrame, text: str) -> DataFrame:
+    """Add the key of a raw text and ``edges``, which marks where in the key its words begin."""
+    return frame.withColumn("_spaced", spaced_words(text)).select(
         *frame.columns,
-        F.replace("_spaced", F.lit(" ")).alias("_joined"),
-        word_edges("_spaced").alias("_edges"),
-    )
-    hits = dictionary.with_hits(prepared, "_joined").select(
-        *frame.columns, "_edges", F.inline(HITS).alias("_start", TERM)
-    )
-    start = F.col("_start")
-    first_word = words_before("_edges", start)
-    n_words = words_before("_edges", start + F.length(TERM)) - first_word
-    return hits.where(spans_whole_words("_edges", start, TERM)).select(
-        *frame.columns, TERM, first_word.alias("first_word"), n_words.alias("n_words")
+        F.replace("_spaced", F.lit(" ")).alias(KEY),
+        word_edges("_spaced").alias(EDGES),
     )
 
 
+def with_whole_word_hits(frame: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
+    """Like `with_word_edges`, also adding the hits in the key that consist of whole words.
+
+    Rather than trying every run of words, this searches the key and discards the other hits.
+    """
+    found = dictionary.with_hits(with_word_edges(frame, text))
+    return found.withColumn(HITS, on_word_edges(HITS, EDGES))
+
+
 def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs of a text and a term that only appears when a run of words has its last put first.
 

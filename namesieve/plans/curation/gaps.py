@@ -78,8 +78,7 @@ def new_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster unmatched keys that chains of single typos connect, so one decision settles them all."""
-    tables = Tables(spark, data_dir)
-    unmatched = tables.dictionary().unmatched(tables.keys())
+    unmatched = Tables(spark, data_dir).unmatched_keys()
     keys = materialize(unmatched.where(F.length(KEY) >= MIN_FUZZY_LENGTH))
     members = connected_components(keys, close_pairs(keys, max_edits=1).select("a", "b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
@@ -89,8 +88,7 @@ def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of unmatched keys that share most of their trigrams and probably mean one strain."""
-    tables = Tables(spark, data_dir)
-    pairs = similar_pairs(tables.dictionary().unmatched(tables.keys()), MIN_SIMILARITY)
+    pairs = similar_pairs(Tables(spark, data_dir).unmatched_keys(), MIN_SIMILARITY)
     return pairs.toDF("strain_a", "strain_b", "similarity")
 
 
@@ -98,5 +96,5 @@ def greedy_term_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose, one after another, the twenty proposed terms that rescue the most unmatched keys."""
     tables = Tables(spark, data_dir)
     proposals = Dictionary(tables.master_edits().where(F.col("edit_kind") == UPSERT))
-    open_keys = proposals.with_terms(tables.dictionary().unmatched(tables.keys()))
+    open_keys = proposals.with_terms(tables.unmatched_keys())
     return greedy_cover(open_keys, TERMS, ADDITIONS).toDF("round_no", TERM, "n_rescued", "n_open")

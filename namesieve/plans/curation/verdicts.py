@@ -68,3 +68,19 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = top_per_group(lots, TERM, ["lot"], SAMPLES_PER_TERM)
     n_open = open_pairs.groupBy(TERM).agg(F.count("*").alias("n_open"))
     return sample.join(n_open, TERM).select(TERM, KEY, "n_open")
+
+
+def disputed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of key and term that people both accepted and rejected, to be settled.
+
+    The times of the last verdicts of each kind tell a change of mind from a standing disagreement.
+    """
+    verdicts = keyed(Tables(spark, data_dir).verdicts()).where(F.col(TERM) != "")
+    accepted, moment = F.col("accepted"), F.col("reviewed_at")
+    tallies = verdicts.groupBy(KEY, TERM).agg(
+        F.count_if(accepted).alias("n_accepted"),
+        F.count_if(~accepted).alias("n_rejected"),
+        F.max(F.when(accepted, moment)).alias("last_accepted_at"),
+        F.max(F.when(~accepted, moment)).alias("last_rejected_at"),
+    )
+    return tallies.where(F.least("n_accepted", "n_rejected") > 0)

@@ -2,17 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from namesieve.columns import NAME, RAW_NAME, SOURCE
+from namesieve.columns import KEY, NAME, RAW_NAME, SOURCE
 from namesieve.functions.text import has_key, to_key
+from namesieve.functions.time import month_of
 from namesieve.operators.keys import key_ledger, stack_sources
 from namesieve.sources.stored import publish
 from namesieve.sources.tables import PRODUCT, RETAIL, RETAIL_HISTORICAL, Tables
 
 log = logging.getLogger(__name__)
 
+STANDARD_ERRORS_FOR_DROP = 3
+
 _ROW_IDS = {RETAIL: "listing_id", RETAIL_HISTORICAL: "listing_id", PRODUCT: "product_id"}
 _OVERLAP_FLAGS = {RETAIL: "in_retail", RETAIL_HISTORICAL: "in_historical", PRODUCT: "in_product"}
 
@@ -75,3 +78,38 @@ def validate_source_names(
         passed_and_rejected = [counts.get[f"{source}_{verdict}"] for verdict in verdicts]
         log.info("%s: %d rows passed, %d rejected", source, *passed_and_rejected)
     return quarantine
+
+
+def store_match_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the share of each shop's listings that match, and flag the months in which it drops.
+
+    A drop usually means that the shop changed how it writes names. A load month ``is_drop`` if its
+    share lies more than three standard errors below that of all the shop's earlier months.
+    """
+    tables = Tables(spark, data_dir)
+    per_name = (
+        tables.listings("store_id", "loaded_at")
+        .dropna(subset=["store_id", "loaded_at"])
+        .groupBy("store_id", month_of("loaded_at").alias("load_month"), NAME)
+        .count()
+    )
+    months = (
+        tables.dictionary()
+        .with_matched(per_name.withColumn(KEY, to_key(NAME)))
+        .groupBy("store_id", "load_month")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.col("count") * F.col("matched").cast("int")).alias("n_matched_rows"),
+        )
+    )
+    earlier = Window.partitionBy("store_id").orderBy("load_month")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    rows, matched = F.col("n_rows"), F.col("n_matched_rows")
+    earlier_rows, earlier_matched = F.sum(rows).over(earlier), F.sum(matched).over(earlier)
+    rate, earlier_rate = matched / rows, earlier_matched / earlier_rows
+    pooled = (matched + earlier_matched) / (rows + earlier_rows)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / earlier_rows))
+    is_drop = F.coalesce(earlier_rate - rate > STANDARD_ERRORS_FOR_DROP * error, F.lit(False))
+    return months.withColumns(
+        {"match_rate": rate, "earlier_rate": earlier_rate, "is_drop": is_drop}
+    )

@@ -6,13 +6,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.columns import KEY, MAPPING_SCHEMA, NAME, NO_MATCH, TERM
+from namesieve.columns import KEY, MAPPING_SCHEMA, NO_MATCH, TERM
 from namesieve.functions.time import month_of
-from namesieve.operators.dictionary import Dictionary
+from namesieve.operators.dictionary import Dictionary, listed_since
 from namesieve.operators.joins import lookup, measure
-from namesieve.operators.keys import keyed, without_stored
+from namesieve.operators.keys import first_arrivals, without_stored
 from namesieve.sources.stored import StoredTable
-from namesieve.sources.tables import PRODUCT, Tables
+from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize, new_folder
 
 
@@ -30,31 +30,26 @@ def backfill(
     once. A stopped backfill goes on with the keys that are not stored yet. A term without an
     ``added_at`` has always been listed.
     """
-    per_name = arrivals.dropna(subset="arrived_at").groupBy(NAME).agg(F.min("arrived_at").alias("at"))
-    first_arrivals = keyed(per_name).groupBy(KEY).agg(month_of(F.min("at")).alias("run_month"))
-    pending = materialize(without_stored(first_arrivals, store.read()))
+    keys = first_arrivals(arrivals).select(KEY, month_of("arrived_at").alias("run_month"))
+    pending = materialize(without_stored(keys, store.read()))
     months = sorted(row.run_month for row in pending.select("run_month").distinct().collect())
-
-    dictionary = Dictionary(master_list)
-    always_listed = F.bool_or(F.isnull("added_at"))
-    listed_in = F.when(~always_listed, month_of(F.min("added_at")))
-    listed = measure(master_list.groupBy(TERM).agg(listed_in.alias("listed_in")))
+    dictionary, listed = Dictionary(master_list), measure(listed_since(master_list))
+    was_listed = F.isnull("listed_at") | (month_of("listed_at") <= F.col("run_month"))
 
     def mapping_between(first: date, last: date) -> DataFrame:
-        keys = pending.where(F.col("run_month").between(first, last))
-        dated = lookup(dictionary.matches(keys), listed, TERM)
-        known = dated.where(F.isnull("listed_in") | (F.col("listed_in") <= F.col("run_month")))
-        return keys.join(known.select(KEY, TERM), KEY, "left").fillna({TERM: NO_MATCH})
+        tried = pending.where(F.col("run_month").between(first, last))
+        known = lookup(dictionary.matches(tried), listed, TERM).where(was_listed)
+        return tried.join(known.select(KEY, TERM), KEY, "left").fillna({TERM: NO_MATCH})
 
     for chunk in batched(months, months_per_write):
         store.append(mapping_between(chunk[0], chunk[-1]).hint("rebalance", "run_month"))
 
 
-def backfill_monthly_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_monthly_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Backfill the mapping by the months in which listings were loaded and products saved."""
     tables = Tables(spark, data_dir)
-    listings = tables.listings("loaded_at").select(NAME, F.col("loaded_at").alias("arrived_at"))
-    products = tables.read(PRODUCT).select(NAME, F.col("updated_at").alias("arrived_at"))
     store = monthly_mapping_table(spark, output or new_folder(spark, "monthly-mapping"))
-    backfill(listings.unionByName(products), tables.master_list(), store)
+    backfill(tables.arrivals(), tables.master_list(), store)
     return store.read()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
 from namesieve.functions.text import has_key, is_key_form, to_key
+from namesieve.operators.dictionary import listed_since
 from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, close_pairs
 from namesieve.operators.joins import lookup
+from namesieve.operators.keys import first_arrivals
 from namesieve.sources.tables import Tables
 
 
@@ -41,3 +43,20 @@ def near_duplicate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of terms one or two edits apart, of which one is probably a misspelling."""
     terms = Tables(spark, data_dir).terms().where(F.length(TERM) >= MIN_FUZZY_LENGTH)
     return close_pairs(terms, max_edits=2).toDF("term_a", "term_b", "n_edits")
+
+
+def late_term_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the terms that were listed only after keys containing them had arrived.
+
+    A key is tried once, so these ``n_earlier_keys`` lack the term until the mapping is refreshed.
+    ``days_late`` counts the calendar days from the first of them to the term's listing.
+    """
+    tables = Tables(spark, data_dir)
+    matches = tables.dictionary().matches(first_arrivals(tables.arrivals()))
+    dated = lookup(matches, listed_since(tables.master_list()).dropna(), TERM)
+    return (
+        dated.where(F.col("arrived_at") < F.col("listed_at"))
+        .groupBy(TERM, "listed_at")
+        .agg(F.min("arrived_at").alias("first_arrival"), F.count("*").alias("n_earlier_keys"))
+        .withColumn("days_late", F.date_diff(F.to_date("listed_at"), F.to_date("first_arrival")))
+    )

@@ -28,15 +28,16 @@ def nested_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each term's chain of aliases to its canonical term, or report why it has none.
+def resolve_aliases(master_list: DataFrame) -> DataFrame:
+    """Each term with the ``canonical_term`` that its chain of aliases reaches in ``n_hops``.
 
     A term with several aliases points to the smallest. The ``outcome`` is 'resolved', 'dangling' if
     the chain leaves the list, or 'cycle'.
     """
-    entries = Tables(spark, data_dir).master_list().where(F.col(TERM) != "")
-    pointers = entries.groupBy(F.col(TERM).alias("node")).agg(
-        F.min(F.nullif("alias_of", F.lit(""))).alias("target")
+    pointers = (
+        master_list.where(F.col(TERM) != "")
+        .groupBy(F.col(TERM).alias("node"))
+        .agg(F.min(F.nullif("alias_of", F.lit(""))).alias("target"))
     )
     resolved = F.col("outcome") == RESOLVED
     return follow_pointers(pointers).select(
@@ -47,6 +48,11 @@ def resolve_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resolve_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each term's chain of aliases to its canonical term, or report why it has none."""
+    return resolve_aliases(Tables(spark, data_dir).master_list())
+
+
 def term_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the terms that nesting or aliases connect; a family is named for its shortest member."""
     tables = Tables(spark, data_dir)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, RAW_NAME, TERM
-from namesieve.functions.text import decompose, is_ascii, is_key_form, to_key
+from namesieve.frames import union_all
+from namesieve.functions.text import decompose, has_key, is_ascii, is_key_form, to_key
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, one_edit_matches
 from namesieve.operators.keys import raw_names
 from namesieve.operators.ranking import first_per_group
 from namesieve.operators.trigrams import covered_terms
+from namesieve.operators.word_runs import rotated_word_matches
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 
@@ -19,41 +21,34 @@ MIN_TRUNCATED_LENGTH = 6
 MIN_TRIGRAM_COVERAGE = 0.6
 
 
-def match_normalized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mapping with terms normalised like names, so that an entry 'OG Kush' matches too."""
-    tables = Tables(spark, data_dir)
-    return Dictionary(tables.master_list().select(to_key(TERM).alias(TERM))).mapping(tables.keys())
+def normalized_dictionary(master_list: DataFrame) -> Dictionary:
+    """The terms of a master list, normalised like names."""
+    return Dictionary(master_list.select(to_key(TERM).alias(TERM)))
 
 
-def match_folded_accents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that a name only contains once accented and full-width letters are folded.
+def folded_matches(names: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each name once per term that its ``folded_key`` contains and its plain key does not.
 
-    Normalising deletes such letters. Only names outside ASCII can gain anything, and only they are
-    decomposed.
+    Only names outside ASCII can gain anything, and only they are decomposed.
     """
-    tables = Tables(spark, data_dir)
-    names = raw_names(tables.source_rows()).where(~is_ascii(RAW_NAME))
-    folded = names.withColumn("folded_key", to_key(decompose(RAW_NAME)))
-    found = tables.dictionary().matches(folded, "folded_key")
-    return found.where(~F.contains(to_key(RAW_NAME), TERM)).select(RAW_NAME, TERM, "folded_key")
+    accented = names.where(~is_ascii(RAW_NAME))
+    folded = accented.withColumn("folded_key", to_key(decompose(RAW_NAME)))
+    return dictionary.matches(folded, "folded_key").where(~F.contains(to_key(RAW_NAME), TERM))
 
 
-def match_with_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that a key misses by one inserted, deleted or replaced character."""
-    tables = Tables(spark, data_dir)
-    terms = tables.terms().where(is_key_form(TERM) & (F.length(TERM) >= MIN_FUZZY_LENGTH))
-    return one_edit_matches(tables.keys(), terms)
+def typo_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pairs of a key and a long, well-formed term that it misses by a single character."""
+    long_enough = F.length(TERM) >= MIN_FUZZY_LENGTH
+    return one_edit_matches(keys, terms.where(is_key_form(TERM) & long_enough))
 
 
-def match_truncated_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete cut-off names: count the terms that contain an unmatched key and give the shortest.
+def completions(keys: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each key that lies inside a term, with the shortest such term and their number ``n_terms``.
 
     This is the containment join with its sides exchanged: the keys are searched for in the terms.
     """
-    tables = Tables(spark, data_dir)
-    full_terms = tables.terms().withColumnRenamed(TERM, "full_term")
+    full_terms = terms.withColumnRenamed(TERM, "full_term")
     longest = full_terms.agg(F.max(F.length("full_term"))).scalar()
-    keys = tables.dictionary().unmatched(tables.keys())
     fragments = keys.where(F.length(KEY).between(MIN_TRUNCATED_LENGTH, longest))
     found = Dictionary(materialize(fragments.toDF(TERM))).matches(full_terms, "full_term")
     shortest = F.min(F.struct(F.length("full_term"), "full_term"))["full_term"]
@@ -62,10 +57,61 @@ def match_truncated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_normalized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mapping with terms normalised like names, so that an entry 'OG Kush' matches."""
+    tables = Tables(spark, data_dir)
+    return normalized_dictionary(tables.master_list()).mapping(tables.keys())
+
+
+def match_folded_accents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the terms that a name loses because its accented or full-width letters are deleted."""
+    tables = Tables(spark, data_dir)
+    found = folded_matches(raw_names(tables.source_rows()), tables.dictionary())
+    return found.select(RAW_NAME, TERM, "folded_key")
+
+
+def match_with_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the terms that a key misses by one inserted, deleted or replaced character."""
+    tables = Tables(spark, data_dir)
+    return typo_matches(tables.keys(), tables.terms())
+
+
+def match_truncated_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete cut-off names: count the terms that contain an unmatched key, give the shortest."""
+    tables = Tables(spark, data_dir)
+    return completions(tables.unmatched_keys(), tables.terms())
+
+
 def nearest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each unmatched key the term with the largest share of its trigrams in the key."""
     tables = Tables(spark, data_dir)
-    keys = tables.dictionary().unmatched(tables.keys())
     terms = tables.terms().where(F.length(TERM) >= MIN_FUZZY_LENGTH)
-    covered = covered_terms(keys, terms, MIN_TRIGRAM_COVERAGE)
+    covered = covered_terms(tables.unmatched_keys(), terms, MIN_TRIGRAM_COVERAGE)
     return first_per_group(covered, KEY, [F.desc("score"), F.length(TERM).desc(), TERM])
+
+
+def recover_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give unmatched keys one term each, by the safest tolerant ``method`` that finds any.
+
+    The methods, safest first, are 'normalized_term', 'folded_accents', 'swapped_words', 'typo' and
+    'truncated', which counts only if a single term completes the key. Within a method the longest
+    term wins, and then the smallest. A key gets what any of its spellings finds.
+    """
+    tables = Tables(spark, data_dir)
+    dictionary, terms = tables.dictionary(), tables.terms()
+    names = raw_names(tables.source_rows()).where(has_key(RAW_NAME))
+    spellings = materialize(dictionary.unmatched(names.withColumn(KEY, to_key(RAW_NAME))))
+    keys = spellings.select(KEY).distinct()
+    swapped = rotated_word_matches(spellings.select(RAW_NAME), terms)
+    methods = {
+        "normalized_term": normalized_dictionary(tables.master_list()).matches(keys),
+        "folded_accents": folded_matches(spellings, dictionary),
+        "swapped_words": swapped.withColumn(KEY, to_key(RAW_NAME)),
+        "typo": typo_matches(keys, terms),
+        "truncated": completions(keys, terms).where(F.col("n_terms") == 1),
+    }
+    found = union_all(
+        pairs.select(KEY, TERM, F.lit(method).alias("method"), F.lit(risk).alias("risk"))
+        for risk, (method, pairs) in enumerate(methods.items())
+    )
+    return first_per_group(found, KEY, ["risk", F.length(TERM).desc(), TERM]).drop("risk")

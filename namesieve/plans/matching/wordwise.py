@@ -3,11 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.columns import RAW_NAME, TERM
+from namesieve.columns import NAME, NO_MATCH, RAW_NAME, TERM
+from namesieve.functions.hits import (
+    EDGES,
+    HITS,
+    distinct_terms,
+    end_of,
+    longest_term,
+    starts_of,
+    word_start,
+    words_before,
+)
+from namesieve.functions.text import words
 from namesieve.operators.keys import raw_names
-from namesieve.operators.word_runs import rotated_word_matches, whole_word_mentions
+from namesieve.operators.word_runs import rotated_word_matches, with_whole_word_hits
 from namesieve.sources.tables import PRODUCT, Tables
 
+# The word that stands between the two parents of a cross.
+CROSS_WORD = "x"
+
 
 def match_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match terms only as whole words, so that 'Pink Ox-Tail' gets ox and oxtail but not ink.
@@ -15,9 +29,14 @@ def match_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     ``first_word`` and ``n_words`` locate the term's earliest run of words in the name.
     """
     tables = Tables(spark, data_dir)
-    mentions = whole_word_mentions(raw_names(tables.source_rows()), RAW_NAME, tables.dictionary())
-    return mentions.groupBy(RAW_NAME, TERM).agg(
-        F.min("first_word").alias("first_word"), F.min_by("n_words", "first_word").alias("n_words")
+    found = with_whole_word_hits(raw_names(tables.source_rows()), RAW_NAME, tables.dictionary())
+    start = F.col("start")
+    first_word = words_before(EDGES, start)
+    n_words = words_before(EDGES, start + F.length(TERM)) - first_word
+    return (
+        found.withColumn(TERM, F.explode(distinct_terms(HITS)))
+        .withColumn("start", F.array_min(starts_of(HITS, TERM)))
+        .select(RAW_NAME, TERM, first_word.alias("first_word"), n_words.alias("n_words"))
     )
 
 
@@ -31,5 +50,38 @@ def description_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each term stands, as whole words, in a product's distinct descriptions."""
     tables = Tables(spark, data_dir)
     descriptions = tables.read(PRODUCT).select("product_id", "description").dropna().distinct()
-    mentions = whole_word_mentions(descriptions, "description", tables.dictionary())
+    found = with_whole_word_hits(descriptions, "description", tables.dictionary())
+    mentions = found.select("product_id", F.explode(F.col(HITS)["term"]).alias(TERM))
     return mentions.groupBy("product_id", TERM).agg(F.count("*").alias("n_mentions"))
+
+
+def strain_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the crosses that names spell out as 'A x B', with their distinct names and rows.
+
+    The parents are the longest terms that stand as whole words right before and right after the x,
+    in either order. Unlike `term_cooccurrence`, this is not fooled by a brand named after a strain.
+    """
+    tables = Tables(spark, data_dir)
+    signs = (
+        tables.source_rows()
+        .groupBy(F.col(NAME).alias(RAW_NAME))
+        .count()
+        .select("*", F.posexplode(words(RAW_NAME)).alias("place", "word"))
+        .where(F.col("word") == CROSS_WORD)
+    )
+    found = with_whole_word_hits(signs, RAW_NAME, tables.dictionary())
+    sign = word_start(EDGES, F.col("place"))
+    before = longest_term(F.filter(HITS, lambda hit: end_of(hit) == sign))
+    after = longest_term(F.filter(HITS, lambda hit: hit.start == sign + len(CROSS_WORD)))
+    crosses = found.select(
+        RAW_NAME,
+        "count",
+        F.least(before, after).alias("term_a"),
+        F.greatest(before, after).alias("term_b"),
+    )
+    return (
+        crosses.where(F.col("term_a") != NO_MATCH)
+        .distinct()
+        .groupBy("term_a", "term_b")
+        .agg(F.count("*").alias("n_names"), F.sum("count").alias("n_rows"))
+    )

@@ -8,7 +8,6 @@ from namesieve.functions.hits import TERMS
 from namesieve.functions.text import has_key, to_key
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed
-from namesieve.operators.ranking import first_per_group
 from namesieve.sources.stored import publish
 from namesieve.sources.tables import PRODUCT, Tables
 
@@ -42,12 +41,7 @@ def tag_listings(spark: SparkSession, data_dir: str, output: str | None = None)
 def tag_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the latest version of each product with the sorted list of terms in its name."""
     tables = Tables(spark, data_dir)
-    versions = tables.read(PRODUCT).dropna(subset="product_id")
-    latest_first = [F.desc_nulls_last("updated_at"), F.asc_nulls_last(NAME)]
-    products = first_per_group(versions, "product_id", latest_first).select(
-        "product_id", F.col(NAME).alias(RAW_NAME), to_key(NAME).alias(KEY)
-    )
-    found = tables.dictionary().with_terms(products)
+    found = tables.dictionary().with_terms(tables.current_products())
     tagged = found.select("product_id", RAW_NAME, F.sort_array(TERMS).alias("master_strains"))
     return publish(tagged, "tagged-products", output)
 

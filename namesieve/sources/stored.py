@@ -93,16 +93,21 @@ class StoredTable:
         self._required_merge_rule()
         self._write(rows, "merge", label)
 
+    def compact(self) -> None:
+        """Store the table's rows as one snapshot. Writes do so when versions have piled up."""
+        self.replace(self.read())
+
     def superseded(self) -> list[str]:
         """The folders that a retention policy may remove once running readers are done with them.
 
         These are the versions before the newest snapshot, except the last labelled one, by which a
         resumed stream recognises its last batch.
         """
-        versions, current = self._versions(), self._current_versions()
-        needed = current[:1] + [version for version in versions if version.label][-1:]
-        oldest_needed = min((version.number for version in needed), default=0)
-        return [version.path for version in versions if version.number < oldest_needed]
+        versions = self._versions()
+        first_current = min((version.number for version in self._current_versions()), default=0)
+        last_labelled = [version for version in versions if version.label][-1:]
+        older = [version for version in versions if version.number < first_current]
+        return [version.path for version in older if version not in last_labelled]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         versions = self._versions()
@@ -116,7 +121,7 @@ class StoredTable:
             .parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)
         )
         if kind != "snapshot" and len(self._current_versions()) > MAX_OPEN_VERSIONS:
-            self.replace(self.read())
+            self.compact()
 
     def _scan(self, version: _Version) -> DataFrame:
         origin = {VERSION: F.lit(version.number), IS_MERGE: F.lit(version.kind == "merge")}

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from namesieve.columns import KEY, MAPPING_SCHEMA, NAME, SOURCE, TERM
+from namesieve.columns import KEY, MAPPING_SCHEMA, NAME, RAW_NAME, SOURCE, TERM
 from namesieve.frames import small_frame
+from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary, EntryList, usable_terms
 from namesieve.operators.keys import distinct_keys, stack_sources
+from namesieve.operators.ranking import first_per_group
+from namesieve.workspace import materialize
 
 RETAIL = "retail"
 RETAIL_HISTORICAL = "retail_historical"
@@ -109,6 +112,28 @@ class Tables:
         """The distinct keys of all sources."""
         return distinct_keys(self.source_rows())
 
+    def unmatched_keys(self) -> DataFrame:
+        """The `keys` that contain none of the `terms`."""
+        return self.dictionary().unmatched(self.keys())
+
+    def arrivals(self) -> DataFrame:
+        """Every source row's name with ``arrived_at``, when it was loaded or saved."""
+        listings = self.listings("loaded_at").select(NAME, "loaded_at")
+        products = self.read(PRODUCT).select(NAME, "updated_at")
+        return listings.union(products).toDF(NAME, "arrived_at")
+
+    def current_products(self) -> DataFrame:
+        """The id, raw name and key of each product's latest version; ties go to the least name."""
+        versions = self.read(PRODUCT).dropna(subset="product_id")
+        latest_first = [F.desc_nulls_last("updated_at"), F.asc_nulls_last(NAME)]
+        latest = first_per_group(versions, "product_id", latest_first)
+        return latest.select("product_id", F.col(NAME).alias(RAW_NAME), to_key(NAME).alias(KEY))
+
+    def brands(self) -> Dictionary:
+        """The keys of the catalogue's brands, ready to be searched for."""
+        brands = self.read(PRODUCT).select("brand").distinct()
+        return Dictionary(materialize(brands.select(to_key("brand").alias(TERM))))
+
     def master_list(self) -> DataFrame:
         """The master list as written, with its terms in ``master_strain``."""
         return self.read(MASTER_LIST).withColumnRenamed(NAME, TERM)

@@ -16,6 +16,9 @@ NAMES = [
     "OG Kush #18",
     "OG \N{KELVIN SIGN}ush",
     "Kush Kush",
+    "Kush Farms | Mystery",
+    "Kush Farms OG Kush",
+    "x Blue Dream X OG Kush x Dream",
     "Pink Ox-Tail",
     "P\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}NK OX",
     "Piña Colada",

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.definitions import shared_relations
+from namesieve.definitions import shared_relations, sql_definition
 from namesieve.sources.stored import StoredTable
 
 _TEXT, _ID, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
@@ -93,6 +93,11 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return list(bag(run_sql(data_dir, shared_relations() + statement)).elements())
 
 
+def defined(job, data_dir: str) -> Counter:
+    """The rows of a job's SQL definition."""
+    return bag(run_sql(data_dir, sql_definition(job)))
+
+
 def bag(rows) -> Counter:
     """The rows of a frame, an Arrow table or a list as a multiset of comparable tuples."""
     if isinstance(rows, DataFrame):

@@ -21,7 +21,8 @@ def data(spark, tmp_path):
 
 
 def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
-    source, master = f"--source={data}/retail.parquet", f"--master={data}/master_strain_list.parquet"
+    source = f"--source={data}/retail.parquet"
+    master = f"--master={data}/master_strain_list.parquet"
 
     def mapping_after(command: str, *options: str) -> dict:
         mapping, output = f"--mapping={tmp_path}/mapping", f"{tmp_path}/after-{command}"
@@ -44,6 +45,10 @@ def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
     stream = f"--folder={tmp_path}/arrivals", f"--checkpoint={tmp_path}/checkpoint"
     assert mapping_after("follow", master, *stream) == expected | {"mystery": ""}
     assert mapping_after("rebuild", source, master) == expected
+    versions = sorted(str(folder) for folder in (tmp_path / "mapping").iterdir())
+    *earlier, _last_streamed, rebuilt = versions
+    assert mapping_after("compact") == expected
+    assert capsys.readouterr().out.split() == [*earlier, rebuilt]
 
 
 def test_matching_in_a_database(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every job with a SQL definition returns exactly its rows, columns and types."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -9,6 +11,7 @@ from tests.odd_rows import odd_tables
 from tests.support import bag, run_sql, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(job)}
+JOBS_AT_ONCE = 5
 
 
 def column_types(table: pa.Table) -> list[tuple]:
@@ -23,19 +26,24 @@ def check(spark, name: str, data_dir: str) -> int:
     return len(actual)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark) -> dict[tuple[str, str], Future]:
+    """The `check` of each selected job and folder. Small jobs mostly wait, so they run together."""
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(
+                check, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_a_job_agrees_with_its_definition(checks, name, tables):
+    n_rows = checks[name, tables].result()
+    assert n_rows > 0 or tables == "empty_dir"
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,13 @@
 """Edit distance, trigram and word order joins against brute force. All texts are made up."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
 
 from namesieve.columns import KEY, TERM
+from namesieve.operators import trigrams
 from namesieve.operators.edit_distance import close_pairs, one_edit_matches
 from namesieve.operators.trigrams import covered_terms, similar_pairs
 from namesieve.operators.word_runs import rotated_word_matches
@@ -31,7 +33,9 @@ def test_close_pairs_of_short_and_long_texts(spark, max_edits):
         for a, b in combinations(sorted(values), 2)
         if abs(len(a) - len(b)) <= max_edits and (distance := edit_distance(a, b)) <= max_edits
     ]
-    assert bag(close_pairs(texts(spark, "text", values), max_edits)) == bag(expected)
+    frame = texts(spark, "text", values)
+    assert bag(close_pairs(frame, max_edits)) == bag(expected)
+    assert bag(close_pairs(frame, max_edits, most_variants=96**max_edits)) == bag(expected)
 
 
 def test_one_edit_matches_also_where_many_terms_share_a_half(spark, either_plan):
@@ -39,28 +43,34 @@ def test_one_edit_matches_also_where_many_terms_share_a_half(spark, either_plan)
     stems = random_texts(generator, 90, "abc", 5, 7)
     terms = random_texts(generator, 40, "abc", 4, 11)
     terms += [f"velvet{stem}" for stem in stems] + [f"{stem}orvail" for stem in stems]
-    keys = {
-        generator.choice(["", "a", "farms"]) + with_typo(generator, term) + generator.choice(["", "1g"])
-        for term in generator.sample(terms, 120)
-    } | {*terms[::9], "velvet", "x"}
+    keys = {*terms[::9], "velvet", "x"}
+    for term in generator.sample(terms, 120):
+        brand = generator.choice(["", "a", "farms"])
+        keys.add(brand + with_typo(generator, term) + generator.choice(["", "1g"]))
     expected = [
-        (key, term) for key in keys for term in terms if edit_distance(term, key, anywhere_in_b=True) == 1
+        (key, term)
+        for key in keys
+        for term in terms
+        if edit_distance(term, key, anywhere_in_b=True) == 1
     ]
-    assert bag(one_edit_matches(texts(spark, KEY, keys), texts(spark, TERM, terms))) == bag(expected)
+    found = one_edit_matches(texts(spark, KEY, keys), texts(spark, TERM, terms))
+    assert bag(found) == bag(expected)
 
 
-def test_covered_terms_misses_nothing(spark, either_plan):
+@pytest.mark.parametrize("min_score", [0.3, 0.6])
+def test_covered_terms_misses_nothing(spark, either_plan, min_score):
     generator = random.Random(6)
-    keys = random_texts(generator, 200, "abcd", 1, 25) + random_texts(generator, 1, "abcd", 900, 900)
+    keys = random_texts(generator, 200, "abcd", 1, 25)
+    keys += random_texts(generator, 1, "abcd", 900, 900)
     terms = random_texts(generator, 200, "abcd", 2, 14) + ["a" * 15, "ab" * 8, "Abcdabcd ñ"]
-    expected = [
-        (key, term, score)
+    scores = [
+        (key, term, len(trigrams_of(term) & trigrams_of(key)) / len(trigrams_of(term)))
         for key in keys
         for term in terms
         if len(term) >= 3
-        and (score := len(trigrams_of(term) & trigrams_of(key)) / len(trigrams_of(term))) >= 0.6
     ]
-    assert bag(covered_terms(texts(spark, KEY, keys), texts(spark, TERM, terms), 0.6)) == bag(expected)
+    found = covered_terms(texts(spark, KEY, keys), texts(spark, TERM, terms), min_score)
+    assert bag(found) == bag(row for row in scores if row[2] >= min_score)
 
 
 def assert_nearly_all_similar_pairs(found, keys):
@@ -74,11 +84,20 @@ def assert_nearly_all_similar_pairs(found, keys):
     assert found.total() >= 0.98 * expected.total()
 
 
-def test_similar_pairs_among_keys_that_share_a_long_part(spark):
+@pytest.mark.parametrize("crowd", [1000, 50], ids=["whole buckets", "split buckets"])
+def test_similar_pairs_among_keys_that_share_a_long_part(spark, crowd):
     generator = random.Random(7)
     keys = [f"velvetzumbrellot{lot}" for lot in random_texts(generator, 400, "0123456789", 1, 5)]
     keys += random_texts(generator, 200, "abc", 1, 40)
-    assert_nearly_all_similar_pairs(bag(similar_pairs(texts(spark, KEY, keys), 0.7)), keys)
+    found = similar_pairs(texts(spark, KEY, keys), 0.7, crowd=crowd)
+    assert_nearly_all_similar_pairs(bag(found), keys)
+
+
+def test_the_keys_of_one_large_brand_do_not_all_meet(spark, monkeypatch):
+    stems = random_texts(random.Random(12), 3000, string.ascii_lowercase, 10, 10)
+    keys = texts(spark, KEY, [f"greatplainsbotanicalcompanyreserve{stem}" for stem in stems])
+    monkeypatch.setattr(trigrams, "_similar_among", lambda met, threshold: met)
+    assert similar_pairs(keys, 0.7, crowd=100).count() < len(stems) ** 2 / 4
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

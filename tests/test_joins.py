@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from namesieve import settings
-from namesieve.operators.joins import lookup, measure, salted_join
+from namesieve.frames import prefixed
+from namesieve.operators.joins import lookup, measure, salted_join, self_join, spread
 from tests.support import bag, final_plan, session_settings
 
 
@@ -29,14 +30,30 @@ def test_salting_does_not_change_the_result(skewed_rows, table, how):
     )
 
 
-def test_copies_of_one_row_are_split_over_tasks(spark, skewed_rows, table):
+@pytest.mark.parametrize(("how", "hot_side"), [("left", "left"), ("inner", "right")])
+def test_copies_of_one_row_are_split_over_tasks(spark, skewed_rows, table, how, hot_side):
+    sides = (skewed_rows, table) if hot_side == "left" else (table, skewed_rows)
     plain_shuffle = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
     with session_settings(spark, plain_shuffle):
-        joined = salted_join(skewed_rows, table, ["value"], "left")
+        joined = salted_join(*sides, ["value"], how)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_a_value_that_is_hot_on_both_sides_gives_each_pair_once(spark):
+    number = F.col("id")
+    rows = spark.range(1500).withColumn("value", F.when(number % 3 == 0, 0).otherwise(number % 400))
+    summary = F.count("*"), F.bit_xor(F.xxhash64("a_id", "b_id"))
+    sides = prefixed(rows, "a", "value"), prefixed(rows, "b", "value")
+    salted = salted_join(*sides, ["value"]).agg(*summary)
+    assert "_right_salt" in final_plan(salted)
+    assert salted.first() == self_join(rows, "value").agg(*summary).first()
+
+
+def test_spreading_survives_an_earlier_shuffle_on_the_same_column(table):
+    assert spread(table.select("value").distinct(), "value").rdd.getNumPartitions() == 8
+
+
 def test_a_join_that_keeps_the_repeated_side_is_refused(skewed_rows, table):
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(skewed_rows, table, ["value"], "full")

@@ -4,16 +4,17 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from namesieve import RunReport, SchemaError, Tables, mapping_table, run_incremental, run_rebuild
-from namesieve.definitions import sql_definition
 from namesieve.plans.intake.quality import validate_source_names
 from namesieve.plans.mapping import backfill, upkeep
+from namesieve.plans.mapping.runs import incremental_match
 from namesieve.plans.master import edits
 from namesieve.plans.matching.literal import contains_left_join
 from namesieve.sources.stored import working_copy
 from namesieve.sources.tables import MASTER_LIST, SOURCE_TABLES
-from tests.support import bag, run_sql, select, stopped_at_write, write_tables
+from tests.support import bag, defined, select, stopped_at_write, write_rows, write_tables
 
 FIRST_DAY = {
     "retail": ["Blue Dream", "Blue Dream", "OG Kush #18", "***"],
@@ -124,11 +125,21 @@ def test_an_unreadable_mapping_fails_the_run(spark, locations):
         run_incremental(spark, **locations)
 
 
+def test_only_a_missing_input_mapping_counts_as_empty(spark, tmp_path):
+    for table, rows in FIRST_DAY.items():
+        write_rows(tmp_path / f"{table}.parquet", table, rows)
+    assert bag(incremental_match(spark, tmp_path)) == bag(FIRST_MAPPING)
+    (tmp_path / "strain_matches.parquet").mkdir()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        incremental_match(spark, tmp_path)
+
+
 def test_tables_can_come_from_a_catalog(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path, **FIRST_DAY))
     for table in FIRST_DAY:
         tables.read(table).createOrReplaceGlobalTempView(table)
-    assert bag(contains_left_join(spark, "catalog:global_temp")) == bag(FIRST_MAPPING)
+    for job in (contains_left_join, incremental_match):
+        assert bag(job(spark, "catalog:global_temp")) == bag(FIRST_MAPPING)
 
 
 def test_passed_and_rejected_rows_are_reported_per_source(spark, tmp_path, caplog):
@@ -146,8 +157,8 @@ def test_a_stopped_backfill_resumes_with_the_missing_months(spark, sample_dir, t
         backfill.backfill_monthly_runs(spark, sample_dir, tmp_path)
     months_done = backfill.monthly_mapping_table(spark, tmp_path).read().select("run_month")
     assert months_done.distinct().count() == 12
-    expected = run_sql(sample_dir, sql_definition(backfill.backfill_monthly_runs))
-    assert bag(backfill.backfill_monthly_runs(spark, sample_dir, tmp_path)) == bag(expected)
+    expected = defined(backfill.backfill_monthly_runs, sample_dir)
+    assert bag(backfill.backfill_monthly_runs(spark, sample_dir, tmp_path)) == expected
 
 
 def test_a_second_repair_changes_nothing(spark, odd_dir):

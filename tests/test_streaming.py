@@ -5,13 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from namesieve.definitions import sql_definition
 from namesieve.sources.stored import mapping_table
 from namesieve.sources.tables import Tables
 from namesieve.streaming import alerts, listings, mapping
 from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, replay, watch_folder
 from tests.odd_rows import odd_tables
-from tests.support import bag, run_sql, stopped_at_write, write_rows
+from tests.support import bag, defined, stopped_at_write, write_rows
 
 
 @pytest.fixture
@@ -45,10 +44,6 @@ def run_with_a_stop(start, *arguments, after_write: int = 2):
     start(*arguments).awaitTermination()
 
 
-def defined(job, data_dir):
-    return bag(run_sql(data_dir, sql_definition(job)))
-
-
 def test_a_single_file_is_replayed_in_several_batches(tables, schedule):
     batches = []
     stream = replay(tables, "retail", LISTING_SCHEMA)

@@ -1,15 +1,13 @@
 """Normalising names."""
 
 import sys
-import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from namesieve.functions import text
-from namesieve.plans.matching.tolerant import match_folded_accents
 from tests.odd_rows import NAMES
-from tests.support import bag, key_of, select, texts
+from tests.support import key_of, texts
 
 EVERY_CHARACTER = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
 
@@ -77,18 +75,3 @@ def test_strip_removes_exactly_the_white_space_characters(spark):
 )
 def test_fragments(spark, expression, expected):
     assert applied(spark, expression, expected) == expected
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_folded_accents_against_brute_force(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    terms = [term for (term,) in select(data_dir, "FROM terms")]
-    expected = [
-        (name, term, folded)
-        for name, key in select(data_dir, "SELECT raw_name, strain FROM name_words")
-        for folded in [key_of(unicodedata.normalize("NFKD", name))]
-        for term in terms
-        if term in folded and term not in key
-    ]
-    assert expected
-    assert bag(match_folded_accents(spark, data_dir)) == bag(expected)
