@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +26,7 @@ _SHARED_OPTIONS = {
     "--source": {"required": True, "action": "append", "help": f"{_LOCATION}; may be repeated"},
     "--master": {"required": True, "help": f"the master list: {_LOCATION}"},
     "--mapping": {"required": True, "help": "the folder of the stored mapping"},
-    "--erase-old-results": {"action": "store_true", "help": "leave earlier keys a null result only"},
+    "--erase-old-results": {"action": "store_true", "help": "leave earlier keys a null result"},
 }
 
 
@@ -49,13 +49,16 @@ def _session() -> SparkSession:
 
 def _match(args: argparse.Namespace) -> None:
     """Match the keys that no run has tried yet and add them to the mapping."""
-    report = run_incremental(_session(), args.source, args.master, args.mapping, args.erase_old_results)
+    report = run_incremental(
+        _session(), args.source, args.master, args.mapping, args.erase_old_results
+    )
     print(json.dumps(asdict(report)))
 
 
 def _match_database(args: argparse.Namespace) -> None:
     """Like match, with all tables in a SQL database."""
-    database = Database.from_settings(_session(), args.settings, args.profile, args.split_at)
+    database = Database.from_settings(_session(), args.settings, args.profile)
+    database = replace(database, readers=args.readers, split_at=args.split_at)
     layout = DatabaseLayout(args.source_tables, args.master_table, args.mapping_table)
     print(json.dumps(asdict(run_in_database(database, layout, args.erase_old_results))))
 
@@ -70,8 +73,8 @@ def _follow(args: argparse.Namespace) -> None:
     spark = _session()
     listings = watch_folder(spark, args.folder, LISTING_SCHEMA, args.files_per_batch)
     entries = EntryList(term_column(read_table(spark, args.master)))
-    schedule = Schedule(args.checkpoint, args.interval)
-    start_matching(listings, entries, mapping_table(spark, args.mapping), schedule).awaitTermination()
+    mapping, schedule = mapping_table(spark, args.mapping), Schedule(args.checkpoint, args.interval)
+    start_matching(listings, entries, mapping, schedule).awaitTermination()
 
 
 def _repair(args: argparse.Namespace) -> None:
@@ -141,12 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     command("match", _match, "--source", "--master", "--mapping", "--erase-old-results")
 
     options = command("match-database", _match_database, "--erase-old-results")
-    options.add_argument("--settings", required=True, nargs="+", help="INI files with the connection")
+    options.add_argument("--settings", required=True, nargs="+", help="INI files with the profile")
     options.add_argument("--profile", required=True, help="the section to use, such as prod or dev")
     options.add_argument("--source-tables", nargs="+", default=DatabaseLayout.sources)
     options.add_argument("--master-table", default=DatabaseLayout.master_list)
     options.add_argument("--mapping-table", default=DatabaseLayout.mapping)
-    options.add_argument("--split-at", nargs="+", default=(), help="names that split parallel reads")
+    options.add_argument("--readers", type=int, default=Database.readers, help="tasks per table")
+    options.add_argument("--split-at", nargs="+", default=(), help="read the ranges between these")
 
     command("rebuild", _rebuild, "--source", "--master", "--mapping")
 

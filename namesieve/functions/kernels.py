@@ -45,7 +45,7 @@ def scan(texts: pa.BinaryArray, terms: pa.StringArray, automaton) -> pa.ListArra
 
 
 def minhash_bands(keys: pa.BinaryArray, band_size: int, n_bands: int) -> pa.ListArray:
-    """For each key of three or more characters, one hash per band of its trigrams' MinHash values."""
+    """For each key of three or more characters, one hash per MinHash band of its trigrams."""
     generator = np.random.default_rng(0)
     multipliers = generator.integers(2**64, size=(n_bands, band_size), dtype=np.uint64) | 1
     lengths = np.asarray(pc.binary_length(keys), np.int64)
@@ -63,7 +63,7 @@ def minhash_bands(keys: pa.BinaryArray, band_size: int, n_bands: int) -> pa.List
 
 
 def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace (high, low) links by links from each node to the smallest that these connect it to."""
+    """Replace (high, low) links by one from each node to the smallest that they connect it to."""
     for chunk in itertools.batched(batches, _BATCHES_CONTRACTED_TOGETHER):
         links = pa.Table.from_batches(chunk)
         nodes = pa.chunked_array(links["high"].chunks + links["low"].chunks).unique().sort()

@@ -99,9 +99,14 @@ def consonants(key: ColumnOrName) -> Column:
     return F.regexp_replace(F.regexp_replace(key, f"[{VOWELS}]+", ""), r"(.)\1++", "$1")
 
 
+def substrings(text: ColumnOrName, size: int) -> Column:
+    """Every substring of `size` characters, from left to right."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."))
+
+
 def grams(text: ColumnOrName, size: int) -> Column:
-    """The distinct substrings of `size` characters, in order of first occurrence."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}})).")))
+    """The distinct `substrings`, in order of first occurrence."""
+    return F.array_distinct(substrings(text, size))
 
 
 def gram_coverage(part: ColumnOrName, text: ColumnOrName, size: int) -> Column:

@@ -35,7 +35,7 @@ def score_matches(keys: DataFrame, dictionary: Dictionary, votes: DataFrame) ->
 
 
 def learned_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every literal match by how likely curators are to accept it, and log the held-out AUC."""
+    """Score every match by how likely curators are to accept it, and log the held-out AUC."""
     tables = Tables(spark, data_dir)
     training, held_out = split_votes(tables.verdicts())
     scores = materialize(score_matches(keys_with_reviewed(tables), tables.dictionary(), training))

@@ -2,7 +2,7 @@
 
 Nobody has labelled any words, so the tables do it in part: the catalogue knows brands, the master
 list and accepted verdicts know strains, and a form is a word that goes with one category. A tagger
-trained on these words learns their contexts and so also places brands and strains it has never seen.
+trained on these words learns their contexts and so also places unknown brands and strains.
 """
 
 import logging

@@ -38,10 +38,12 @@ def with_known_type(products: DataFrame, master_list: DataFrame) -> DataFrame:
 
 
 def with_predicted_type(products: DataFrame) -> DataFrame:
-    """Add ``predicted_type``, learned by naive Bayes from the words of the rows marked ``trains``."""
+    """Add ``predicted_type``, learned by naive Bayes from the words of rows marked ``trains``."""
     # Every description gets the empty word, so that the vocabulary is never empty.
-    worded = products.withColumn("words", F.array_append(words("description"), "")).drop("description")
-    worded, totals = materialize_with_totals(worded, n_training=F.count_if("trains"))
+    worded = products.withColumn("words", F.array_append(words("description"), ""))
+    worded, totals = materialize_with_totals(
+        worded.drop("description"), n_training=F.count_if("trains")
+    )
     if not totals["n_training"]:
         return worded.withColumn("predicted_type", F.lit(None).cast("string"))
     stages = [
@@ -57,7 +59,7 @@ def with_predicted_type(products: DataFrame) -> DataFrame:
 
 
 def learned_strain_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every described product a type, also if the master list misses it, and log the accuracy."""
+    """Predict every described product's type, matched or not, and log the held-out accuracy."""
     tables = Tables(spark, data_dir)
     products = tables.read(PRODUCT).select("product_id", "updated_at", NAME, "description")
     products = with_known_type(products.dropna(subset="description"), tables.master_list())

@@ -43,7 +43,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _star_steps(edges: DataFrame, least_around: Measured) -> DataFrame:
     """Link first each node's larger neighbours and then its smaller ones to the least around it."""
     around_low = Measured(least_around.frame.toDF("low", "least"), least_around.size)
-    moved = lookup(edges, around_low, "low", rescan=True).select("high", F.col("least").alias("low"))
+    moved = lookup(edges, around_low, "low", rescan=True)
+    moved = moved.select("high", F.col("least").alias("low"))
     below_high = least_around.narrowed(moved.groupBy("high").agg(F.min("low").alias("least")))
     return lookup(moved, below_high, "high").select(
         F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")

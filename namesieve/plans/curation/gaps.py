@@ -28,7 +28,7 @@ ADDITIONS = 20
 
 
 def unmatched_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all unmatched keys by their rows, with the share of those rows settled down to each place.
+    """Rank all unmatched keys by their rows, with the running share of those rows.
 
     The running sum is taken over the distinct row counts, of which N rows allow at most sqrt(2N),
     and within one count it follows from the place.
@@ -36,7 +36,9 @@ def unmatched_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     unmatched = tables.dictionary().unmatched(key_row_counts(tables.source_rows()))
     queue = with_position(unmatched, [F.desc("n_rows"), KEY], "position")
-    tiers = queue.groupBy("n_rows").agg(F.sum("n_rows").alias("rows"), F.max("position").alias("last"))
+    tiers = queue.groupBy("n_rows").agg(
+        F.sum("n_rows").alias("rows"), F.max("position").alias("last")
+    )
     tiers = tiers.withColumns(
         {
             "rows_to_last": F.sum("rows").over(Window.orderBy(F.desc("n_rows"))),
@@ -53,10 +55,10 @@ def unmatched_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine phrases of up to three words that recur in unmatched names and seldom in matched ones."""
+    """Mine phrases of up to three words that recur in unmatched names and seldom in others."""
     tables = Tables(spark, data_dir)
-    wordings = raw_names(tables.source_rows()).select(spaced_words(RAW_NAME).alias("spaced")).distinct()
-    wordings = wordings.withColumn(KEY, F.replace("spaced", F.lit(" ")))
+    wordings = raw_names(tables.source_rows()).select(spaced_words(RAW_NAME).alias("spaced"))
+    wordings = wordings.distinct().withColumn(KEY, F.replace("spaced", F.lit(" ")))
     all_phrases = F.concat(*[phrases("spaced", n + 1) for n in range(MAX_PHRASE_WORDS)])
     uses = (
         tables.dictionary()
@@ -77,7 +79,7 @@ def new_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster unmatched keys that chains of single typos connect, so one decision settles them all."""
+    """Cluster unmatched keys that chains of single typos connect, to be settled together."""
     unmatched = Tables(spark, data_dir).unmatched_keys()
     keys = materialize(unmatched.where(F.length(KEY) >= MIN_FUZZY_LENGTH))
     members = connected_components(keys, close_pairs(keys, max_edits=1).select("a", "b"))
@@ -87,7 +89,7 @@ def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of unmatched keys that share most of their trigrams and probably mean one strain."""
+    """Find pairs of unmatched keys that share most trigrams and probably mean one strain."""
     pairs = similar_pairs(Tables(spark, data_dir).unmatched_keys(), MIN_SIMILARITY)
     return pairs.toDF("strain_a", "strain_b", "similarity")
 

@@ -14,7 +14,9 @@ from namesieve.workspace import materialize
 SAMPLES_PER_TERM = 3
 
 
-def apply_review_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def apply_review_verdicts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish a mapping in which a majority of verdicts overrules literal matching either way.
 
     ``basis`` is 'review' for a pair with more votes for than against, 'match' for a match on which
@@ -34,7 +36,7 @@ def apply_review_verdicts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def term_review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score literal matching against the verdicts, to find terms that match too much or too little."""
+    """Score matching against the verdicts, to find terms that match too much or too little."""
     verdicts = keyed(Tables(spark, data_dir).verdicts()).where(F.col(TERM) != "")
     hit, accepted = F.col("hit"), F.col("accepted")
     counts = (

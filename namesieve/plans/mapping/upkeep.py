@@ -21,7 +21,8 @@ from namesieve.workspace import materialize, new_folder
 
 def repair_erased(store: StoredTable, dictionary: Dictionary) -> None:
     """Match again the stored keys whose results are all null; all other rows stay as they are."""
-    results = store.read().where(F.col(KEY) != "").groupBy(KEY).agg(F.count(TERM).alias("n_results"))
+    stored = store.read().where(F.col(KEY) != "")
+    results = stored.groupBy(KEY).agg(F.count(TERM).alias("n_results"))
     erased = results.where(F.col("n_results") == 0).select(KEY)
     store.merge(dictionary.mapping(erased))
 
@@ -86,7 +87,7 @@ def refresh_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_departed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the keys that have left all sources from a copy of the mapping, and return the rest."""
+    """Archive the keys that left all sources from a copy of the mapping, and return the rest."""
     tables = Tables(spark, data_dir)
     store = working_copy(tables.mapping())
     prune(store, tables.keys(), archive_table(spark, new_folder(spark, "mapping-archive")))

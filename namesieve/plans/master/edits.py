@@ -64,7 +64,7 @@ def apply_master_edits(spark: SparkSession, data_dir: str, output: str | None =
 def master_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the edit log: the keys that each added or removed term touches.
 
-    ``n_flipped`` counts those of them that have no term before (added) or after (removed) the edits.
+    ``n_flipped`` counts those that have no term before (added) or after (removed) the edits.
     """
     tables = Tables(spark, data_dir)
     decisions = deciding_edits(tables.master_edits())

@@ -15,8 +15,8 @@ from namesieve.sources.tables import Tables
 def validate_master_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report entries that never match, match everything or multiply matches.
 
-    An entry that is not in key form gets its key as ``suggested_term``, and ``already_listed`` tells
-    whether correcting it would only repeat another entry.
+    An entry that is not in key form gets its key as ``suggested_term``, and ``already_listed``
+    tells whether correcting it would only repeat another entry.
     """
     tables = Tables(spark, data_dir)
     problem = (

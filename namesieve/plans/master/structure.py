@@ -54,12 +54,12 @@ def resolve_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the terms that nesting or aliases connect; a family is named for its shortest member."""
+    """Group the terms that nesting or aliases connect, each group under its shortest member."""
     tables = Tables(spark, data_dir)
     terms, entries = tables.terms(), tables.master_list()
     family_words = Dictionary(entries.where(F.length(TERM) >= MIN_FAMILY_WORD_LENGTH))
     nestings = family_words.matches(terms.toDF("other"), "other")
-    aliases = entries.select(F.col("alias_of").alias("other"), TERM).where(F.col(TERM) != "").dropna()
+    aliases = entries.where(F.col(TERM) != "").select("alias_of", TERM).dropna().toDF("other", TERM)
     listed_aliases = lookup(aliases, terms.toDF("other"), "other", "left_semi", rescan=True)
 
     members = connected_components(terms, nestings.unionByName(listed_aliases))

@@ -61,7 +61,9 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / FREQUENT_SHARE)))
     # With a constant group, empty sources give no row instead of a sketch without a type.
-    summary = sketches.groupBy(F.lit("all")).agg(leaders.alias("leaders"), F.sum("rows").alias("rows"))
+    summary = sketches.groupBy(F.lit("all")).agg(
+        leaders.alias("leaders"), F.sum("rows").alias("rows")
+    )
     return (
         summary.select("rows", F.inline("leaders").alias(KEY, "est_rows"))
         .where(F.col("est_rows") >= F.col("rows") * FREQUENT_SHARE)

@@ -47,7 +47,7 @@ def tag_products(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def listing_product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find listings that are probably linked to the wrong product: both have terms, but share none."""
+    """Find listings that seem linked to the wrong product: both have terms, but share none."""
     tables = Tables(spark, data_dir)
     dictionary = tables.dictionary()
     products = keyed(tables.read(PRODUCT).select("product_id", NAME).dropna().distinct())

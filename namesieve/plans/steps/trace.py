@@ -98,7 +98,7 @@ def union_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name_padded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a run that erases old results would write: old keys padded with null, and the new rows."""
+    """What a run that erases old results would write: old keys padded with null, and new rows."""
     return after_erased_keys(Tables(spark, data_dir).mapping(), union_all_results(spark, data_dir))
 
 

@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesieve.columns import KEY, MAPPING_SCHEMA
-from namesieve.frames import small_frame, union_all
+from namesieve.frames import small_frame
 from namesieve.operators.joins import lookup
 from namesieve.workspace import new_folder
 
 # Turns the rows of all current versions into the table's rows. Beside the table's columns they have
-# VERSION, their version's number, and IS_MERGE, whether `StoredTable.merge` wrote them.
+# VERSION, a name that sorts in the order of writing.
 MergeRule = Callable[[DataFrame], DataFrame]
 VERSION = "_version"
-IS_MERGE = "_is_merge"
 
-# A new snapshot is taken once reading would have to open more versions than this.
-MAX_OPEN_VERSIONS = 16
+# After every so many writes, a table is compacted if it has doubled in size, so that the rewriting
+# stays in proportion to the rows added. It always is once reading would have to list too much.
+WRITES_BETWEEN_COMPACTIONS = 16
+_MOST_OPEN_VERSIONS = 512
 
-_VERSION_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>snapshot|append|merge)(-(?P<label>.+))?")
+_VERSION_FOLDER = re.compile(
+    rf"{VERSION}=(?P<number>\d+)-(?P<kind>snapshot|append|merge)(-(?P<label>.+))?"
+)
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not change the frame."""
         versions = self._current_versions()
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        rows = union_all(self._scan(version) for version in versions)
+        rows = self._scan(versions)
         if any(version.kind == "merge" for version in versions):
             rows = self._required_merge_rule()(rows)
         return rows.select(*self.schema.names)
@@ -75,10 +76,7 @@ class StoredTable:
     def appended(self) -> DataFrame:
         """All rows that `append` has added, as far as their versions are still kept."""
         added = [version for version in self._versions() if version.kind == "append"]
-        paths = [version.path for version in added if self._succeeded(version)]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(list(filter(self._succeeded, added))).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
@@ -114,18 +112,28 @@ class StoredTable:
         if label and any(old.label == label and self._succeeded(old) for old in versions):
             return
         number = versions[-1].number + 1 if versions else 1
-        folder = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        folder = f"{VERSION}={number:010d}-{kind}" + (f"-{label}" if label else "")
         (
             rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)
         )
-        if kind != "snapshot" and len(self._current_versions()) > MAX_OPEN_VERSIONS:
+        if kind != "snapshot" and self._is_due_for_compaction():
             self.compact()
 
-    def _scan(self, version: _Version) -> DataFrame:
-        origin = {VERSION: F.lit(version.number), IS_MERGE: F.lit(version.kind == "merge")}
-        return self.spark.read.schema(self.schema).parquet(version.path).withColumns(origin)
+    def _is_due_for_compaction(self) -> bool:
+        first, *later = self._current_versions()
+        if not later or len(later) % WRITES_BETWEEN_COMPACTIONS:
+            return False
+        has_doubled = sum(map(self._bytes, later)) >= self._bytes(first)
+        return has_doubled or len(later) >= _MOST_OPEN_VERSIONS
+
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField(VERSION, T.StringType())])
+        if not versions:
+            return small_frame(self.spark, [], schema)
+        paths = [version.path for version in versions]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _required_merge_rule(self) -> MergeRule:
         if self._merge_rule is None:
@@ -159,14 +167,19 @@ class StoredTable:
     def _succeeded(self, version: _Version) -> bool:
         return self._files.exists(self._to_path(f"{version.path}/_SUCCESS"))
 
+    def _bytes(self, version: _Version) -> int:
+        return self._files.getContentSummary(self._to_path(version.path)).getLength()
+
 
 def upsert_by(column: str) -> MergeRule:
     """The merge rule in which merged rows replace all earlier rows with the same non-null value."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        merged_in = rows.where(IS_MERGE).groupBy(column).agg(F.max(VERSION).alias("_newest"))
+        number = F.substring_index(VERSION, "-", 1).cast("bigint")
+        merged = rows.where(F.substring_index(VERSION, "-", 2).endswith("merge"))
+        merged_in = merged.groupBy(column).agg(F.max(number).alias("_newest"))
         dated = lookup(rows, merged_in, column, "left", rescan=True)
-        return dated.where(F.isnull("_newest") | (F.col(VERSION) >= F.col("_newest")))
+        return dated.where(F.isnull("_newest") | (number >= F.col("_newest")))
 
     return newest
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Each ``start_*`` function takes any streaming frame, so a Kafka topic serves as well as a folder, and
-keeps a `namesieve.sources.stored.StoredTable` current. A batch is written under its own label and
-is skipped when it is delivered again, so a job can be stopped anywhere and resumed from its
+Each ``start_*`` function takes any streaming frame, so a Kafka topic serves as well as a folder,
+and keeps a `namesieve.sources.stored.StoredTable` current. A batch is written under its own label
+and is skipped when it is delivered again, so a job can be stopped anywhere and resumed from its
 checkpoint. No job uses a watermark: rows count however late they arrive.
 
 The functions of ``(spark, data_dir)`` replay stored tables through these jobs in several batches.

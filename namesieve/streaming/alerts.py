@@ -24,7 +24,7 @@ def _first_sightings(sightings: DataFrame) -> DataFrame:
 def sightings_table(spark: SparkSession, path: str) -> StoredTable:
     """When each shop first listed each unmatched key.
 
-    One row per key and shop, rather than a set of shops per key, lets a key be in any number of them.
+    One row per key and shop, rather than a set of shops per key, suits a key that every shop sells.
     """
     schema = f"{KEY} string, store_id bigint, seen_at timestamp_ntz"
     return StoredTable(spark, path, schema, _first_sightings)
@@ -58,7 +58,8 @@ def start_alerting(
         spread = known.groupBy(KEY).agg(F.count("seen_at").alias("n_stores"))
         alerts.merge(reached.join(spread, KEY), label)
 
-    return schedule.start(keyed(listings.select(NAME, "store_id", "seen_at").dropna()), update_alerts)
+    complete = listings.select(NAME, "store_id", "seen_at").dropna()
+    return schedule.start(keyed(complete), update_alerts)
 
 
 def stream_unmatched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ class Schedule:
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(tables: Tables, table: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:

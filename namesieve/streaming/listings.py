@@ -40,7 +40,9 @@ def start_tagging(
         found = dictionary.with_longest(_latest_versions(batch).withColumn(KEY, to_key(RAW_NAME)))
         table.merge(found.withColumn(TERM, F.when(F.col(KEY) != "", F.col(TERM))), label)
 
-    versions = listings.select("listing_id", F.col(NAME).alias(RAW_NAME), "price_cents", "loaded_at")
+    versions = listings.select(
+        "listing_id", F.col(NAME).alias(RAW_NAME), "price_cents", "loaded_at"
+    )
     return schedule.start(versions.dropna(subset="listing_id"), tag)
 
 
@@ -120,7 +122,7 @@ def stream_daily_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_key_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream current and archived listings into a registry of keys with first and last sightings."""
+    """Stream current and archived listings into a registry of keys and when they were seen."""
     tables = Tables(spark, data_dir)
     table = registry_table(spark, new_folder(spark, "key-registry"))
     current = replay(tables, RETAIL, LISTING_SCHEMA)

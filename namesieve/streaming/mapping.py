@@ -34,7 +34,7 @@ def start_matching(
 
 
 def decisions_table(spark: SparkSession, path: str) -> StoredTable:
-    """The deciding edit of each term so far, deletes included, which late edits are held against."""
+    """Each term's deciding edit so far, deletes included, which late edits are held against."""
     schema = f"{TERM} string, edit_kind string, edited_at timestamp_ntz, edit_id bigint"
     return StoredTable(spark, path, schema, deciding_edits)
 
@@ -60,14 +60,15 @@ def start_following_edits(
 def _rematch(mapping: DataFrame, edited: Dictionary, still_listed: Dictionary) -> DataFrame:
     """All new rows of the keys that contain an edited term."""
     touched = edited.with_terms(mapping).where(F.size(TERMS) > 0)
-    unedited = F.when((F.col(TERM) != NO_MATCH) & ~F.array_contains(TERMS, F.col(TERM)), F.col(TERM))
+    term = F.col(TERM)
+    unedited = F.when((term != NO_MATCH) & ~F.array_contains(TERMS, term), term)
     keys = touched.groupBy(KEY).agg(F.collect_set(unedited).alias("kept"))
     terms = terms_or_marker(F.concat("kept", TERMS))
     return still_listed.with_terms(keys).select(KEY, F.explode(terms).alias(TERM))
 
 
 def stream_incremental_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the current listings into a copy of the mapping, and return the rows that were added."""
+    """Stream the current listings into a copy of the mapping, and return the added rows."""
     tables = Tables(spark, data_dir)
     mapping = working_copy(tables.mapping())
     listings = replay(tables, RETAIL, LISTING_SCHEMA)

@@ -104,10 +104,12 @@ def odd_tables() -> dict[str, list[dict]]:
             loaded_at=MOMENTS,
         )
 
-    descriptions = ["<p>Blue\nDream</p> meets blue dream queen", "a a a pink ox", "", None, *NAMES[-3:]]
+    descriptions = ["<p>Blue\nDream</p> meets blue dream queen", "a a a pink ox", "", None]
+    descriptions += NAMES[-3:]
     stored_keys = ["bluedream", "kushkush", "ogkush", "mystery", "na", "gone", "OG kush", "", None]
     edited_terms = [*TERMS[:8], "sourdiesel", "diesel1g", "mystery", "blu", "", None]
-    entry = {"strain_type": TYPES, "alias_of": [*TERMS, *[None] * 15, "", "gone"], "added_at": MOMENTS}
+    aliases = [*TERMS, *[None] * 15, "", "gone"]
+    entry = {"strain_type": TYPES, "alias_of": aliases, "added_at": MOMENTS}
     return {
         "retail": listings(),
         "retail_historical": listings(),

@@ -29,7 +29,8 @@ def check(spark, name: str, data_dir: str) -> int:
 @pytest.fixture(scope="module")
 def checks(request, spark) -> dict[tuple[str, str], Future]:
     """The `check` of each selected job and folder. Small jobs mostly wait, so they run together."""
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "checks" in test.fixturenames]
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         return {
             (case["name"], case["tables"]): pool.submit(

@@ -54,7 +54,7 @@ def test_a_term_does_not_match_across_neighbouring_rows(spark):
 
 
 def test_rows_without_a_text_or_a_match_are_kept(spark, either_plan):
-    rows = spark.createDataFrame([(1, "ox"), (1, "ox"), (2, "o"), (3, None)], f"id int, {KEY} string")
+    rows = spark.createDataFrame([(1, "ox"), (1, "ox"), (2, "o"), (3, None)], ["id", KEY])
     mapping = Dictionary(texts(spark, TERM, ["ox"])).mapping(rows)
     assert bag(mapping) == bag([(1, "ox", "ox"), (1, "ox", "ox"), (2, "o", ""), (3, None, "")])
 

@@ -61,7 +61,8 @@ def test_match_rate(spark, data_dir):
             USING (source)
         GROUP BY ALL"""
     found = sorted(estimates.approx_match_rate(spark, data_dir).collect())
-    for row, (source, n_pending, rate) in zip(found, sorted(select(data_dir, statement)), strict=True):
+    exact = sorted(select(data_dir, statement))
+    for row, (source, n_pending, rate) in zip(found, exact, strict=True):
         assert tuple(row) == (source, n_pending, pytest.approx(rate, abs=0.01))
 
 

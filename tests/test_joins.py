@@ -20,7 +20,7 @@ def skewed_rows(spark):
 @pytest.fixture
 def table(spark):
     """Two rows for each of most join values."""
-    return spark.range(8000).select((F.col("id") % 4000).alias("value"), F.col("id").alias("detail"))
+    return spark.range(8000).select(F.col("id") % 4000, "id").toDF("value", "detail")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

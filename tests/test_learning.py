@@ -53,8 +53,8 @@ def reported(caplog):
 
 def scores_of(spark, data_dir) -> dict:
     rows = learned_match_scores(spark, data_dir).collect()
-    matches = select(data_dir, f"FROM {KEYS_WITH_REVIEWED} JOIN terms ON contains(strain, master_strain)")
-    assert bag(row[:2] for row in rows) == bag(matches)
+    matches = f"FROM {KEYS_WITH_REVIEWED} JOIN terms ON contains(strain, master_strain)"
+    assert bag(row[:2] for row in rows) == bag(select(data_dir, matches))
     assert all(0 <= row.score <= 1 for row in rows)
     return {row[:2]: row.score for row in rows}
 
@@ -62,7 +62,8 @@ def scores_of(spark, data_dir) -> dict:
 def test_match_scores_rank_held_out_verdicts(spark, sample_dir, flipped_dir, reported):
     scores = scores_of(spark, sample_dir)
     votes = [(scores[row[:2]], row[2]) for row in select(sample_dir, HELD_OUT) if row[:2] in scores]
-    accepted, rejected = ([score for score, vote in votes if vote is kind] for kind in (True, False))
+    accepted = [score for score, vote in votes if vote]
+    rejected = [score for score, vote in votes if not vote]
     auc = (np.sign(np.subtract.outer(accepted, rejected)).mean() + 1) / 2
     assert auc >= 0.93
     assert reported() == pytest.approx(auc)
@@ -169,7 +170,8 @@ def test_spelling_rules_recover_the_rates_of_planted_mistakes(spark, tmp_path, r
 
 
 def test_spelling_rules_on_awkward_tables(spark, awkward_dir):
-    assert all(0 < rule.probability <= 1 for rule in learned_spelling_rules(spark, awkward_dir).collect())
+    rules = learned_spelling_rules(spark, awkward_dir).collect()
+    assert all(0 < rule.probability <= 1 for rule in rules)
 
 
 def test_name_fields_of_brands_and_strains_that_no_table_knows(spark, tmp_path):
@@ -178,12 +180,18 @@ def test_name_fields_of_brands_and_strains_that_no_table_knows(spark, tmp_path):
     generator.shuffle(words)
     brands = [f"{word} {generator.choice(['Farms', 'Labs'])}" for word in words[:100]]
     strains = [generator.choice(["", "Velvet ", "Amber "]) + word for word in words[100:]]
-    products = [("flower", "Buds", "3.5g"), ("flower", "Jar", "1/8 oz"), ("edible", "Chews", "50mg")]
+    products = [
+        ("flower", "Buds", "3.5g"),
+        ("flower", "Jar", "1/8 oz"),
+        ("edible", "Chews", "50mg"),
+    ]
     rows, fields = [], {}
     for _ in range(900):
         brand, strain = generator.choice(brands), generator.choice(strains)
         category, form, size = generator.choice(products)
-        name = generator.choice([f"{brand} | {strain} {form} {size}", f"{strain} {form} ({size}) by {brand}"])
+        name = generator.choice(
+            [f"{brand} | {strain} {form} {size}", f"{strain} {form} ({size}) by {brand}"]
+        )
         rows.append({"strain": name, "category": category})
         if brand in brands[75:] and strain in strains[220:]:
             fields[name] = (brand, strain, form, size)

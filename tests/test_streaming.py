@@ -74,13 +74,15 @@ def test_following_edits_resumes(spark, tmp_path, odd_dir, tables, shuffled, sch
 
 def test_tagging_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     table = listings.live_listings_table(spark, tmp_path / "table")
-    run_with_a_stop(listings.start_tagging, shuffled("retail"), tables.dictionary(), table, schedule)
+    arguments = shuffled("retail"), tables.dictionary(), table, schedule
+    run_with_a_stop(listings.start_tagging, *arguments)
     assert bag(table.read()) == defined(listings.stream_tag_listings, odd_dir)
 
 
 def test_counting_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     table = listings.daily_counts_table(spark, tmp_path / "table")
-    run_with_a_stop(listings.start_counting, shuffled("retail"), tables.dictionary(), table, schedule)
+    arguments = shuffled("retail"), tables.dictionary(), table, schedule
+    run_with_a_stop(listings.start_counting, *arguments)
     assert bag(table.read()) == defined(listings.stream_daily_term_counts, odd_dir)
 
 
