@@ -65,20 +65,34 @@ def lookup(
     how: str = "inner",
     *,
     rescan: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a table by broadcast if its measured size allows, or else by `salted_join`.
 
-    Salting reads the rows twice, so they are stored first, unless `rescan` says that they are
-    cheaper to compute again, as a scan or an explode is.
+    Salting needs a sample of the rows, so they are stored first. That is skipped if the caller has
+    a `sample`, or says by `rescan` that they are cheap to compute again, like a scan or an explode.
     """
     on = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
     if table.fits:
         return rows.join(F.broadcast(table.frame), on, how)
-    return salted_join(rows if rescan else materialize(rows), table.frame, on, how)
+    if sample is None and not rescan:
+        rows = materialize(rows)
+    return salted_join(rows, table.frame, on, how, sample)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which values are hot."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    left_sample: DataFrame | None = None,
+) -> DataFrame:
     """A shuffled inner, left, semi or anti join that splits hot values over several tasks.
 
     A value gets as many salts as it fills average partitions on one side, and its rows on the other
@@ -87,8 +101,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    left_salts = _hot_values(left, on)
-    right_salts = _hot_values(right, on) if how == "inner" else {}
+    left_salts = _hot_values(sample_of(left) if left_sample is None else left_sample, on)
+    right_salts = _hot_values(sample_of(right), on) if how == "inner" else {}
     added = []
     if left_salts:
         left, right = _split_and_repeat(left, right, on, left_salts, "_left_salt")
@@ -113,11 +127,11 @@ def spread(frame: DataFrame, column: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(column))
 
 
-def _hot_values(rows: DataFrame, on: list[str]) -> _Salts:
+def _hot_values(sample: DataFrame, on: list[str]) -> _Salts:
     """The values that overfill a partition, of which there must be fewer than partitions."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*on).alias("value"))
-    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(partitions + 1))
+    partitions = shuffle_partitions(sample.sparkSession)
+    with_total = sample.select(F.xxhash64(*on).alias("value")).rollup("value").count()
+    counts = dict(with_total.orderBy(F.desc("count")).take(partitions + 1))
     share = counts.pop(None, 0) / partitions
     return {value: math.ceil(count / share) for value, count in counts.items() if count > share + 1}
 

@@ -32,36 +32,20 @@ def with_whole_word_hits(frame: DataFrame, text: str, dictionary: Dictionary) ->
 def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs of a text and a term that only appears when a run of words has its last put first.
 
-    `texts` is one column of distinct values. The word that was moved is the term's beginning, so
-    only runs whose last word begins some term are built and looked up.
+    `texts` is one column of distinct values. No run is longer than the longest term, so the number
+    of runs grows with the length of a text and not with its square.
     """
     (text,) = texts.columns
     longest, term_bytes = terms.agg(F.max(F.length(TERM)), total_bytes(terms)).first()
-    texts = materialize_with_ids(spread(texts, text).withColumn("words", words(text)), "text_id")
-    beginnings = (
-        spread(terms, TERM)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length(TERM))))
-        .select(F.xxhash64(F.left(TERM, "length")).alias("beginning"))
-    )
-
-    place = F.col("place")
-    # Every word has a character, so no term spans more words than the longest has characters.
-    reach = F.least(place, F.lit(longest or 1))
-    last_words = (
-        texts.select("text_id", "words", F.posexplode("words").alias("place", "word"))
-        .where(place > 0)
-        .select(
-            "text_id",
-            "word",
-            F.xxhash64("word").alias("beginning"),
-            F.slice("words", place - reach + 1, reach).alias("before"),
-        )
-    )
-    rotated = F.concat("word", F.array_join(F.slice("before", -F.col("n"), "n"), ""))
+    texts = materialize_with_ids(spread(texts, text), "text_id")
+    place, n_before = F.col("place"), F.col("n_before")
+    rotated = F.concat("word", F.array_join(F.slice("words", place - n_before + 1, n_before), ""))
     candidates = (
-        lookup(last_words, beginnings.distinct(), "beginning", "left_semi", rescan=True)
-        .withColumn("n", F.explode(F.sequence(F.lit(1), F.size("before"))))
+        texts.withColumn("words", words(text))
+        .select("text_id", "words", F.posexplode_outer("words").alias("place", "word"))
+        .where(place > 0)
+        .withColumn("n_before", F.explode(F.sequence(F.lit(1), F.least(place, F.lit(longest)))))
         .select("text_id", rotated.alias(TERM))
     )
-    found = lookup(candidates, Measured(terms, term_bytes), TERM, "left_semi").distinct()
+    found = lookup(candidates, Measured(terms, term_bytes), TERM, rescan=True).distinct()
     return found.join(texts, "text_id").where(~F.contains(to_key(text), TERM)).select(text, TERM)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, NO_MATCH, RAW_NAME, SOURCE, TERM
 from namesieve.functions.hits import TERMS
-from namesieve.functions.text import has_key, to_key
-from namesieve.operators.joins import lookup, measure
+from namesieve.functions.text import to_key
+from namesieve.operators.joins import lookup, measure, sample_of
 from namesieve.operators.keys import keyed
 from namesieve.sources.stored import publish
 from namesieve.sources.tables import PRODUCT, Tables
@@ -25,9 +25,11 @@ def attach_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     states = matched.withColumn("match_state", F.lit("matched"))
     states = states.unionByName(termless, allowMissingColumns=True)
 
-    with_keys = rows.withColumn(KEY, F.when(has_key(NAME), to_key(NAME)))
+    def with_keys(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(KEY, F.nullif(to_key(NAME), F.lit("")))
+
+    tagged = lookup(with_keys(rows), states, KEY, "left", sample=with_keys(sample_of(rows)))
     state = F.coalesce("match_state", F.when(F.isnull(KEY), "no_key").otherwise("pending"))
-    tagged = lookup(with_keys, states, KEY, "left", rescan=True)
     return tagged.select(*rows.columns, TERM, state.alias("match_state"))
 
 

@@ -11,9 +11,9 @@ _MIB = 1 << 20
 def automaton_limit(spark: SparkSession) -> int:
     """Most bytes of term text to hold in an automaton.
 
-    Each Python worker needs about 50 bytes of memory for every byte of text.
+    Each Python worker needs 25 to 50 bytes of memory for every byte of text.
     """
-    return int(spark.conf.get(AUTOMATON_BYTES, str(8 * _MIB)))
+    return int(spark.conf.get(AUTOMATON_BYTES, str(16 * _MIB)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
