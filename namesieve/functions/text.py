@@ -21,6 +21,9 @@ WHITE_SPACE = (
 
 VOWELS = "aeiou"
 
+# The word that stands between the two parents of a cross.
+CROSS_WORD = "x"
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, RAW_NAME, TERM
 from namesieve.functions.hits import EDGES, HITS, covers, on_word_edges, word_start
-from namesieve.functions.text import strip, to_key, words_with_gaps
+from namesieve.functions.text import CROSS_WORD, strip, to_key, words_with_gaps
 from namesieve.learning.models import Classifier
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup, spread
@@ -28,11 +28,15 @@ BRAND, STRAIN, FORM, SIZE, OTHER = range(len(FIELDS))
 
 _UNITS = "g|mg|ml|oz|pk"
 
-# A word that stands beside this many different strains is common; the tagger knows it by name.
+# A word is common, and known to the tagger by name, if it stands beside this many different strains
+# in names of known brands. Elsewhere it takes more, or an unknown brand would pass for common too.
 _COMMON_STRAINS = 5
+_COMMON_STRAINS_WITHOUT_BRAND = 25
 
-# A common word is a filler if it is hardly ever part of a brand or strain and its strains vary.
+# A common word is a filler if it is hardly ever part of a brand or strain, and is usually found
+# beside a known strain, which varies.
 _FILLER_KNOWN_SHARE = 0.05
+_FILLER_ACCOMPANIED_SHARE = 0.4
 _FILLER_STRAINS_PER_USE = 0.2
 
 # A filler is a form if this share of its uses lies in one category.
@@ -49,20 +53,22 @@ def split_names(names: DataFrame, brands: Dictionary, strains: Dictionary) -> Da
     features = _features()
     described = materialize(labelled.withColumns(features))
 
-    is_held_out = F.col("held_out")
-    examples = described.where(~is_held_out).dropna(subset="label").withColumn("weight", F.lit(1))
+    trains = F.isnotnull("label") & ~F.col("held_out")
+    examples = described.where(trains).withColumn("weight", F.lit(1))
     tagger = Classifier.fit(examples, ["symbol", "gap", *features], len(FIELDS))
-    tagged, totals = materialize_with_totals(
-        tagger.with_class(described, "field").drop("symbol", "gap", *features),
-        held_out=F.count_if(is_held_out & F.isnotnull("label")),
-        right=F.count_if(is_held_out & (F.col("label") == F.col("field"))),
+    predicted, totals = materialize_with_totals(
+        tagger.with_class(described.where(~trains), "predicted").drop("symbol", "gap", *features),
+        held_out=F.count("label"),
+        right=F.count_if(F.col("label") == F.col("predicted")),
     )
     accuracy = totals["right"] / totals["held_out"] if totals["held_out"] else None
     log.info("held-out share of rightly tagged words: %s", accuracy)
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "piece", "field")))
+    tagged = predicted.unionByName(examples, allowMissingColumns=True)
+    field = F.coalesce("label", "predicted").alias("field")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "piece", field)))
     per_name = tagged.groupBy("name_id").agg(in_order.alias("pieces"))
-    texts = [_text_of(field).alias(FIELDS[field]) for field in (BRAND, STRAIN, FORM, SIZE)]
+    texts = [_text_of(number).alias(FIELDS[number]) for number in (BRAND, STRAIN, FORM, SIZE)]
     return names.join(per_name, "name_id", "left").select(RAW_NAME, *texts)
 
 
@@ -110,24 +116,28 @@ def _words(names: DataFrame, brands: Dictionary, strains: Dictionary) -> DataFra
 
 
 def _common_words(words: DataFrame) -> DataFrame:
-    """The common words, the fillers among them with the ``filler`` field that they belong to.
-
-    Only names with a known brand count. In the others, an unknown brand would pass for a filler.
-    """
-    words = words.where("has_brand")
+    """The common words, the fillers among them with the ``filler`` field that they belong to."""
     by_category = words.dropna(subset="category").groupBy("word", "category").count()
     purity = by_category.groupBy("word").agg((F.max("count") / F.sum("count")).alias("purity"))
-    usage = words.groupBy("word").agg(
+    by_strain = words.groupBy("word", "strain_id").agg(
         F.count("*").alias("uses"),
         F.count("known").alias("known_uses"),
-        F.count_distinct("strain_id").alias("strains"),
+        F.bool_or("has_brand").alias("has_brand"),
     )
-    is_filler = (F.col("known_uses") < F.col("uses") * _FILLER_KNOWN_SHARE) & (
-        F.col("strains") >= F.col("uses") * _FILLER_STRAINS_PER_USE
+    uses, strains, has_strain = F.sum("uses"), F.count("strain_id"), F.isnotnull("strain_id")
+    is_common = (F.count_if(has_strain & F.col("has_brand")) >= _COMMON_STRAINS) | (
+        strains >= _COMMON_STRAINS_WITHOUT_BRAND
     )
+    is_filler = (
+        (F.sum("known_uses") < uses * _FILLER_KNOWN_SHARE)
+        & (F.sum(F.when(has_strain, F.col("uses"))) >= uses * _FILLER_ACCOMPANIED_SHARE)
+        & (strains >= uses * _FILLER_STRAINS_PER_USE)
+    )
+    usage = by_strain.groupBy("word").agg(is_common.alias("common"), is_filler.alias("is_filler"))
+    common = usage.where("common").join(purity, "word", "left")
     field = F.when(F.col("purity") >= _FORM_PURITY, FORM).otherwise(OTHER)
-    common = usage.where(F.col("strains") >= _COMMON_STRAINS).join(purity, "word", "left")
-    return common.select("word", "word", F.when(is_filler, field)).toDF("word", "symbol", "filler")
+    filler = F.when(F.col("is_filler"), field)
+    return common.select("word", F.col("word").alias("symbol"), filler.alias("filler"))
 
 
 def _with_labels(words: DataFrame) -> DataFrame:
@@ -138,7 +148,12 @@ def _with_labels(words: DataFrame) -> DataFrame:
         return F.lead(written, n, "").over(_in_name()) if n else written
 
     opens_size = F.concat(ahead(0), ahead(1), ahead(2)).rlike(rf"^(0+[./] )?(0+ ?)?({_UNITS})\b")
-    label = F.coalesce("known", F.when(opens_size, SIZE), "filler").cast("double")
+    by_pattern = (
+        F.when(opens_size, SIZE)
+        .when(F.col("word") == CROSS_WORD, STRAIN)
+        .when(F.col("gap").startswith("%"), OTHER)
+    )
+    label = F.coalesce("known", by_pattern, "filler").cast("double")
     symbol = F.coalesce("symbol", F.lit("?"))
     words = lookup(words, _common_words(words), "word", "left", rescan=True)
     return words.select(

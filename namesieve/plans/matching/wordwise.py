@@ -14,14 +14,11 @@ from namesieve.functions.hits import (
     word_start,
     words_before,
 )
-from namesieve.functions.text import words
+from namesieve.functions.text import CROSS_WORD, words
 from namesieve.operators.keys import raw_names
 from namesieve.operators.word_runs import rotated_word_matches, with_whole_word_hits
 from namesieve.sources.tables import PRODUCT, Tables
 
-# The word that stands between the two parents of a cross.
-CROSS_WORD = "x"
-
 
 def match_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match terms only as whole words, so that 'Pink Ox-Tail' gets ox and oxtail but not ink.

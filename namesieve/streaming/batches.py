@@ -68,4 +68,4 @@ def replay(tables: Tables, table: str, schema: str, batches: int = REPLAY_BATCHE
         folder = new_folder(tables.spark, f"{table}-replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         n_files = len(tables.spark.read.schema(schema).parquet(folder).inputFiles())
-    return watch_folder(tables.spark, folder, schema, max(math.ceil(n_files / batches), 1))
+    return watch_folder(tables.spark, folder, schema, max(n_files // batches, 1))
