@@ -26,8 +26,8 @@ def distinct_terms(hits: ColumnOrName) -> Column:
 
 
 def terms_or_marker(terms: ColumnOrName) -> Column:
-    """The terms, or the no-match marker alone if there are none."""
-    return F.when(F.size(terms) > 0, as_column(terms)).otherwise(F.array(F.lit(NO_MATCH)))
+    """Each of the terms once, or the no-match marker alone if there are none."""
+    return F.when(F.size(terms) > 0, F.array_distinct(terms)).otherwise(F.array(F.lit(NO_MATCH)))
 
 
 def longest_term(hits: ColumnOrName) -> Column:

@@ -70,12 +70,16 @@ class Dictionary:
 
     def matches(self, frame: DataFrame, text: str = KEY) -> DataFrame:
         """Inner join: each row once per term that its text contains."""
-        return self.with_terms(frame, text).withColumn(TERM, F.explode(TERMS)).drop(TERMS)
+        return self.exploded(frame, distinct_terms(HITS), text)
 
     def mapping(self, frame: DataFrame, text: str = KEY) -> DataFrame:
         """Left join: like `matches`, with the no-match marker for rows that contain no term."""
-        found = self.with_terms(frame, text)
-        return found.withColumn(TERM, F.explode(terms_or_marker(TERMS))).drop(TERMS)
+        return self.exploded(frame, terms_or_marker(F.col(HITS)["term"]), text)
+
+    def exploded(self, frame: DataFrame, terms: Column, text: str = KEY) -> DataFrame:
+        """Each row once per element of `terms`, an array computed from the row's ``hits``."""
+        # Exploding a named column would make Spark compute it twice more, for a filter it infers.
+        return self.with_hits(frame, text).withColumn(TERM, F.explode(terms)).drop(HITS)
 
     def unmatched(self, frame: DataFrame, text: str = KEY) -> DataFrame:
         """Anti join: the rows whose text contains no term."""
@@ -104,11 +108,11 @@ class EntryList:
 
     def matches(self, keys: DataFrame) -> DataFrame:
         """Inner join: one row per key and entry whose term it contains."""
-        return self._joined(keys, F.col(TERMS))
+        return self._joined(keys, distinct_terms(HITS))
 
     def mapping(self, keys: DataFrame) -> DataFrame:
         """Left join: like `matches`, with the no-match marker for keys that contain no term."""
-        return self._joined(keys, terms_or_marker(TERMS))
+        return self._joined(keys, terms_or_marker(F.col(HITS)["term"]))
 
     def unmatched(self, keys: DataFrame) -> DataFrame:
         """Anti join: the keys that contain no term, each with the no-match marker."""
@@ -117,6 +121,6 @@ class EntryList:
 
     def _joined(self, keys: DataFrame, terms: Column) -> DataFrame:
         if self._matches_everything:
-            terms = F.array_append(TERMS, "")
-        pairs = self._dictionary.with_terms(keys).select(KEY, F.explode(terms).alias(TERM))
+            terms = F.array_append(distinct_terms(HITS), "")
+        pairs = self._dictionary.exploded(keys.select(KEY), terms)
         return lookup(pairs, self._entries, TERM).select(KEY, *self._entries.frame.columns)

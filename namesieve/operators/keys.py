@@ -68,8 +68,21 @@ def key_ledger(sources: Mapping[str, DataFrame], mapping: DataFrame) -> DataFram
     ledger = (
         names.unionByName(stored)
         .groupBy(KEY)
-        .agg(spellings.alias("spellings"), F.count_if(F.isnull(SOURCE)).alias("stored_rows"))
+        .agg(
+            spellings.alias("spellings"),
+            F.count_if(F.isnull(SOURCE)).alias("stored_rows"),
+            (F.count_if(F.isnotnull(SOURCE) & (F.col(KEY) != "")) > 0).alias("is_key"),
+        )
+    )
+    return ledger.withColumn("is_pending", F.col("is_key") & (F.col("stored_rows") == 0))
+
+
+def pending_by_source(sources: Mapping[str, DataFrame], mapping: DataFrame) -> DataFrame:
+    """The keys that the mapping does not hold yet, as (source, key) for each source with them."""
+    return (
+        key_ledger(sources, mapping)
+        .where("is_pending")
+        .select(KEY, F.posexplode("spellings").alias("place", "spellings"))
+        .where(F.col("spellings") > 0)
+        .select(F.lit(list(sources))[F.col("place")].alias(SOURCE), KEY)
     )
-    is_key = F.isnotnull(KEY) & (F.col(KEY) != "") & (F.array_max("spellings") > 0)
-    is_pending = is_key & (F.col("stored_rows") == 0)
-    return ledger.withColumns({"is_key": is_key, "is_pending": is_pending})

@@ -10,13 +10,18 @@ from namesieve.functions.hits import (
     distinct_terms,
     end_of,
     longest_term,
+    on_word_edges,
     starts_of,
     word_start,
     words_before,
 )
 from namesieve.functions.text import CROSS_WORD, words
 from namesieve.operators.keys import raw_names
-from namesieve.operators.word_runs import rotated_word_matches, with_whole_word_hits
+from namesieve.operators.word_runs import (
+    rotated_word_matches,
+    with_whole_word_hits,
+    with_word_edges,
+)
 from namesieve.sources.tables import PRODUCT, Tables
 
 
@@ -47,8 +52,8 @@ def description_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each term stands, as whole words, in a product's distinct descriptions."""
     tables = Tables(spark, data_dir)
     descriptions = tables.read(PRODUCT).select("product_id", "description").dropna().distinct()
-    found = with_whole_word_hits(descriptions, "description", tables.dictionary())
-    mentions = found.select("product_id", F.explode(F.col(HITS)["term"]).alias(TERM))
+    mentioned = on_word_edges(HITS, EDGES)["term"]
+    mentions = tables.dictionary().exploded(with_word_edges(descriptions, "description"), mentioned)
     return mentions.groupBy("product_id", TERM).agg(F.count("*").alias("n_mentions"))
 
 
@@ -70,14 +75,11 @@ def strain_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     sign = word_start(EDGES, F.col("place"))
     before = longest_term(F.filter(HITS, lambda hit: end_of(hit) == sign))
     after = longest_term(F.filter(HITS, lambda hit: hit.start == sign + len(CROSS_WORD)))
-    crosses = found.select(
-        RAW_NAME,
-        "count",
-        F.least(before, after).alias("term_a"),
-        F.greatest(before, after).alias("term_b"),
-    )
     return (
-        crosses.where(F.col("term_a") != NO_MATCH)
+        found.withColumn("parents", F.sort_array(F.array(before, after)))
+        .where(~F.array_contains("parents", NO_MATCH))
+        .select(RAW_NAME, "count", F.get("parents", 0), F.get("parents", 1))
+        .toDF(RAW_NAME, "count", "term_a", "term_b")
         .distinct()
         .groupBy("term_a", "term_b")
         .agg(F.count("*").alias("n_names"), F.sum("count").alias("n_rows"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, SOURCE, TERM
 from namesieve.functions.time import month_of
-from namesieve.operators.keys import key_ledger, keyed
+from namesieve.operators.keys import keyed, pending_by_source
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize_with_totals
 
@@ -78,15 +78,9 @@ def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     sources = tables.sources()
-    pending = (
-        key_ledger(sources, tables.mapping())
-        .where("is_pending")
-        .select(KEY, F.posexplode("spellings").alias("place", "spellings"))
-        .where(F.col("spellings") > 0)
-        .select(KEY, "place", F.lit(list(sources))[F.col("place")].alias(SOURCE))
-    )
     pending, n_pending = materialize_with_totals(
-        pending, **{source: F.count_if(F.col(SOURCE) == source) for source in sources}
+        pending_by_source(sources, tables.mapping()),
+        **{source: F.count_if(F.col(SOURCE) == source) for source in sources},
     )
     sizes = F.map_from_arrays(F.lit(list(n_pending)), F.lit(list(n_pending.values())))
     size = sizes[F.col(SOURCE)].cast("bigint")

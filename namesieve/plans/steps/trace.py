@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, TERM
 from namesieve.functions.text import find, keep_alnum, lower, strip, to_key
-from namesieve.operators.keys import keyed, without_stored
+from namesieve.operators.keys import keyed, pending_by_source
 from namesieve.plans.intake.names import pending_keys, union_sources
 from namesieve.plans.mapping.runs import after_erased_keys
 from namesieve.sources.stored import working_copy
@@ -59,7 +59,7 @@ def scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the mapping does not hold yet, once per source that brings them."""
     tables = Tables(spark, data_dir)
-    return without_stored(keyed(tables.source_rows().distinct()).distinct(), tables.mapping())
+    return pending_by_source(tables.sources(), tables.mapping())
 
 
 def gate_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:

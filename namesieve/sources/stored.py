@@ -152,7 +152,10 @@ class StoredTable:
                 number, path = int(parts["number"]), f"{self.path}/{name}"
                 versions.append(_Version(number, parts["kind"], parts["label"], path))
             elif not name.startswith((".", "_")):
-                raise ValueError(f"{self.path} is not a stored table: it holds {name!r}")
+                raise ValueError(
+                    f"{self.path} is not a stored table: it holds {name!r}."
+                    " Import plain Parquet files into a new folder."
+                )
         return sorted(versions, key=lambda version: version.number)
 
     def _current_versions(self) -> list[_Version]:

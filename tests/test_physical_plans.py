@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from namesieve.operators.joins import self_join
+from namesieve.plans.intake.quality import source_overlap
 from namesieve.plans.matching.literal import contains_left_join, longest_match, unmatched_keys
+from namesieve.plans.matching.wordwise import description_mentions
 from namesieve.plans.reports.estimates import approx_term_prices
+from namesieve.plans.reports.usage import term_usage
 from tests.support import final_plan
 
 
@@ -28,3 +33,15 @@ def test_matching_reads_only_the_names(spark, odd_dir):
 
 def test_filters_reach_the_parquet_scans(spark, odd_dir):
     assert final_plan(approx_term_prices(spark, odd_dir)).count("GreaterThan(price_cents,0)") == 2
+
+
+@pytest.mark.parametrize("job", [source_overlap, term_usage, description_mentions])
+def test_costly_expressions_are_not_repeated_in_filters(spark, odd_dir, job):
+    filters = re.findall(r"\) Filter .*|- Filter .*", final_plan(job(spark, odd_dir)))
+    assert filters
+    assert not re.search("regexp_replace|array_distinct|lambdafunction", "".join(filters))
+
+
+def test_a_self_join_shuffles_its_rows_once(spark):
+    rows = spark.range(100).withColumn("signature", F.xxhash64("id"))
+    assert "ReusedExchange" in final_plan(self_join(rows, "signature"))

@@ -72,6 +72,13 @@ def test_three_consecutive_runs(spark, tmp_path, locations):
     assert stored_rows(spark, locations) == bag(SECOND_MAPPING)
 
 
+def test_spreading_the_sources_over_several_runs_gives_the_same_mapping(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    for source in tables.source_locations():
+        run_incremental(spark, [source], tables.location(MASTER_LIST), tmp_path)
+    assert bag(mapping_table(spark, tmp_path).read()) == defined(contains_left_join, odd_dir)
+
+
 @pytest.mark.parametrize("erase", [False, True])
 def test_an_idle_run_neither_reads_the_master_list_nor_writes(spark, tmp_path, locations, erase):
     run_incremental(spark, **locations)
