@@ -71,13 +71,16 @@ def word_edges(spaced: ColumnOrName) -> Column:
     return marked.cast("binary")
 
 
-def on_word_edges(hits: ColumnOrName, edges: ColumnOrName) -> Column:
-    """The hits that both start and end on one of the `word_edges`."""
+def is_word_edge(edges: ColumnOrName, offset: Column) -> Column:
+    """Whether an offset is one of the `word_edges`."""
+    return F.substring(edges, offset + 1, 1) == F.lit(b"|")
 
-    def is_edge(offset: Column) -> Column:
-        return F.substring(edges, offset + 1, 1) == F.lit(b"|")
 
-    return F.filter(hits, lambda hit: is_edge(hit.start) & is_edge(end_of(hit)))
+def on_word_edges(hits: ColumnOrName, edges: ColumnOrName) -> Column:
+    """The hits that both start and end on one of the `word_edges`."""
+    return F.filter(
+        hits, lambda hit: is_word_edge(edges, hit.start) & is_word_edge(edges, end_of(hit))
+    )
 
 
 def word_start(edges: ColumnOrName, number: Column) -> Column:

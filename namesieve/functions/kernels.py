@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bounds a task's memory while it contracts links: a million of them at Spark's usual batch size.
-_BATCHES_CONTRACTED_TOGETHER = 100
+# Bounds a task's memory while it collapses links: a million of them at Spark's usual batch size.
+_BATCHES_COLLAPSED_TOGETHER = 100
 
 
 def build_automaton(terms: pa.StringArray):
@@ -62,9 +62,9 @@ def minhash_bands(keys: pa.BinaryArray, band_size: int, n_bands: int) -> pa.List
     return pa.ListArray.from_arrays(offsets, hashes.view(np.int64).ravel())
 
 
-def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace (high, low) links by one from each node to the smallest that they connect it to."""
-    for chunk in itertools.batched(batches, _BATCHES_CONTRACTED_TOGETHER):
+    for chunk in itertools.batched(batches, _BATCHES_COLLAPSED_TOGETHER):
         links = pa.Table.from_batches(chunk)
         nodes = pa.chunked_array(links["high"].chunks + links["low"].chunks).unique().sort()
         ends = np.stack([np.asarray(pc.index_in(side, nodes)) for side in links.columns])

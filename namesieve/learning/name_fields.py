@@ -81,7 +81,7 @@ def learned_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.source_rows("category").dropna(subset=NAME).withColumnRenamed(NAME, RAW_NAME)
     names = rows.groupBy(RAW_NAME).agg(to_key(F.max("category")).alias("category"))
     strains = tables.terms().union(tables.verdicts().where("accepted").select(TERM)).distinct()
-    fields = split_names(names, tables.brands(), Dictionary(materialize(strains)))
+    fields = split_names(names, tables.brand_dictionary(), Dictionary(materialize(strains)))
     return tables.dictionary().with_longest(fields.withColumn(KEY, to_key("strain_text"))).drop(KEY)
 
 

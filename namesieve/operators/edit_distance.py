@@ -12,7 +12,7 @@ from namesieve.columns import KEY, TERM
 from namesieve.frames import prefixed
 from namesieve.functions.hits import HITS
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, measure, self_join, spread
+from namesieve.operators.joins import lookup, measure, salted_join, self_join, spread
 from namesieve.workspace import materialize_with_ids
 
 # Shorter texts resemble too many others for a near miss to mean anything.
@@ -28,14 +28,19 @@ def close_pairs(texts: DataFrame, max_edits: int, most_variants: int = 10_000) -
     Texts so long that they could have over `most_variants` deletion variants are signed by their
     segments instead. That finds the same pairs, with fewer signatures but more chance meetings.
     """
-    texts = materialize_with_ids(spread(texts.toDF("text"), "text"), "id")
+    texts = materialize_with_ids(spread(texts.toDF("text")), "id")
     length, longest_short = F.length("text"), round(most_variants ** (1 / max_edits))
     # The two ranges overlap, so that both texts of any close pair fall into one of them.
-    short = _deletion_signatures(texts.where(length <= longest_short + max_edits), max_edits)
-    long = _segment_signatures(texts.where(length > longest_short), max_edits)
+    short = texts.where(length <= longest_short + max_edits)
+    long = texts.where(length > longest_short)
+    # Only so many texts reduce to one variant, whereas any number of them may share a segment.
+    met = self_join(_deletion_signatures(short, max_edits), "signature")
+    if not long.isEmpty():
+        segments = _segment_signatures(long, max_edits)
+        a, b = prefixed(segments, "a", "signature"), prefixed(segments, "b", "signature")
+        met = met.unionByName(salted_join(a, b, ["signature"]))
     candidates = (
-        self_join(short.unionByName(long), "signature")
-        .where(F.col("a_id") < F.col("b_id"))
+        met.where(F.col("a_id") < F.col("b_id"))
         .select("a_id", "b_id")
         .distinct()
         .join(prefixed(texts, "a"), "a_id")
@@ -92,7 +97,7 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
     leaves one half of a term intact, so the halves are searched for literally, and only the text
     beside each hit is compared with the term's other half, its *rest*.
     """
-    keys = materialize_with_ids(spread(keys, KEY), "key_id")
+    keys = materialize_with_ids(spread(keys), "key_id")
     halves = measure(_halves(terms))
     is_crowded = (F.count("*") > _CROWDED_HALF).alias("crowded")
     blocks = halves.narrowed(halves.frame.groupBy("half", "forward").agg(is_crowded))
@@ -104,10 +109,12 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
         Dictionary(halves.frame.select(F.col("half").alias(TERM)))
         .with_hits(keys)
         .select("key_id", F.col(KEY).cast("binary"), F.inline(HITS).alias("start", "half"))
+        .select("key_id", "half", *_texts_around_half())
     )
+    beside = F.when(F.col("forward"), F.col("after")).otherwise(F.reverse("before"))
     probes = (
         lookup(hits, blocks, "half")
-        .withColumn("beside", _text_beside_half())
+        .withColumn("beside", beside)
         .where(F.length("beside") >= F.length("half") - 2)
         .withColumn("signature", F.explode(_block_signatures(F.col("beside"))))
         .select("key_id", "beside", "signature")
@@ -129,13 +136,12 @@ def _halves(terms: DataFrame) -> DataFrame:
     return terms.select(TERM, F.inline(sides))
 
 
-def _text_beside_half() -> Column:
-    """As much of the key, going away from a hit, as a rest with one insertion can take up."""
+def _texts_around_half() -> tuple[Column, Column]:
+    """As much of the key ``before`` and ``after`` a hit as a rest with an insertion can take up."""
     start, reach = F.col("start"), F.length("half") + 2
-    after = F.substring(KEY, start + F.length("half") + 1, reach)
     before = F.substring(KEY, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, reach))
-    backwards = F.reverse(before.cast("string"))
-    return F.when(F.col("forward"), after.cast("string")).otherwise(backwards)
+    after = F.substring(KEY, start + F.length("half") + 1, reach)
+    return before.cast("string").alias("before"), after.cast("string").alias("after")
 
 
 def _block_signatures(text: Column) -> Column:

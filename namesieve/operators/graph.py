@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.kernels import contract_links
+from namesieve.functions.kernels import collapse_links
 from namesieve.operators.joins import Measured, lookup, measure, total_bytes
 from namesieve.workspace import materialize_with_totals, write_scratch, write_scratch_with_totals
 
@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     while True:
-        edges = write_scratch(edges.distinct().mapInArrow(contract_links, edges.schema))
+        edges = write_scratch(edges.distinct().mapInArrow(collapse_links, edges.schema))
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
         around = ends.groupBy("node").agg(
             F.min("low").alias("least"), (F.min("low") != F.max("low")).alias("in_several_stars")

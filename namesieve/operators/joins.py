@@ -121,10 +121,10 @@ def self_join(rows: DataFrame, on: str) -> DataFrame:
     return prefixed(rows, "a", on).join(prefixed(rows, "b", on).hint("merge"), on)
 
 
-def spread(frame: DataFrame, column: str) -> DataFrame:
-    """Use all shuffle tasks ahead of a step that multiplies rows, however few bytes go in."""
-    # By the column itself, Spark would reuse an earlier shuffle on it, which it may have coalesced.
-    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(column))
+def spread(rows: DataFrame) -> DataFrame:
+    """Share distinct rows out over all shuffle tasks, ahead of a step that is costly per row."""
+    # By the columns themselves, Spark would reuse an earlier shuffle, which it may have coalesced.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def _hot_values(sample: DataFrame, on: list[str]) -> _Salts:

@@ -72,7 +72,7 @@ class JoinSearch:
         """Add the hits of each row's text, searching every distinct text once."""
         frame = materialize(frame.withColumn("_text_id", fingerprint(text)))
         texts = frame.select("_text_id", F.col(text).cast("binary").alias("content"))
-        texts = materialize(spread(texts.dropna().distinct(), "_text_id"))
+        texts = materialize(spread(texts.dropna().distinct()))
         found = union_all(tier.occurrences(texts) for tier in self._tiers)
         hit = F.struct("start", F.col("term").cast("string").alias("term"))
         hits = found.groupBy("_text_id").agg(F.collect_list(hit).alias(HITS))

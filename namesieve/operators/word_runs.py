@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, TERM
-from namesieve.functions.hits import EDGES, HITS, on_word_edges, word_edges
+from namesieve.functions.hits import (
+    EDGES,
+    HITS,
+    is_word_edge,
+    on_word_edges,
+    word_edges,
+    word_start,
+)
 from namesieve.functions.text import spaced_words, to_key, words
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import Measured, lookup, spread, total_bytes
@@ -37,15 +44,18 @@ def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """
     (text,) = texts.columns
     longest, term_bytes = terms.agg(F.max(F.length(TERM)), total_bytes(terms)).first()
-    texts = materialize_with_ids(spread(texts, text), "text_id")
-    place, n_before = F.col("place"), F.col("n_before")
-    rotated = F.concat("word", F.array_join(F.slice("words", place - n_before + 1, n_before), ""))
+    texts = materialize_with_ids(spread(texts), "text_id")
+    start, reach = F.col("start"), F.col("reach")
+    room = F.least(start, (longest or 0) - F.length("word"))
+    words_passed = F.substring(KEY, start - reach + 1, reach).cast("string")
     candidates = (
-        texts.withColumn("words", words(text))
-        .select("text_id", "words", F.posexplode_outer("words").alias("place", "word"))
-        .where(place > 0)
-        .withColumn("n_before", F.explode(F.sequence(F.lit(1), F.least(place, F.lit(longest)))))
-        .select("text_id", rotated.alias(TERM))
+        with_word_edges(texts, text)
+        .withColumn(KEY, F.col(KEY).cast("binary"))
+        .select("text_id", KEY, EDGES, F.posexplode(words(text)).alias("place", "word"))
+        .withColumn("start", word_start(EDGES, F.col("place")))
+        .withColumn("reach", F.explode(F.when(room > 0, F.sequence(F.lit(1), room))))
+        .where(is_word_edge(EDGES, start - reach))
+        .select("text_id", F.concat("word", words_passed).alias(TERM))
     )
     found = lookup(candidates, Measured(terms, term_bytes), TERM, rescan=True).distinct()
     return found.join(texts, "text_id").where(~F.contains(to_key(text), TERM)).select(text, TERM)

@@ -1,5 +1,6 @@
 WITH erased AS (
-    SELECT strain FROM strain_matches WHERE strain <> '' GROUP BY ALL HAVING count(master_strain) = 0
+    SELECT strain FROM strain_matches WHERE strain <> ''
+    GROUP BY ALL HAVING count(master_strain) = 0
 )
 SELECT strain, master_strain FROM strain_matches ANTI JOIN erased USING (strain)
 UNION ALL

@@ -9,6 +9,7 @@ outcomes AS (
     FROM all_keys
 )
 SELECT master_strain, change_kind, count(strain) AS n_keys,
-       count(strain) FILTER (if(change_kind = 'added', unmatched_before, unmatched_after)) AS n_flipped
+       count(strain) FILTER (if(change_kind = 'added', unmatched_before, unmatched_after))
+           AS n_flipped
 FROM changes LEFT JOIN outcomes ON contains(strain, master_strain)
 GROUP BY master_strain, change_kind

@@ -1,5 +1,6 @@
 WITH RECURSIVE placed AS (
-    SELECT raw_name, strain, unnest(words) AS word, unnest(range(len(words))) AS place FROM name_words
+    SELECT raw_name, strain, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM name_words
 ),
 runs AS (
     SELECT raw_name, strain, '' AS earlier, word, place FROM placed

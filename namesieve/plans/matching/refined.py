@@ -29,7 +29,7 @@ def brand_only_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     smallest of the key's brands that have the term in them.
     """
     tables = Tables(spark, data_dir)
-    branded = tables.brands().with_hits(tables.keys()).withColumnRenamed(HITS, "brands")
+    branded = tables.brand_dictionary().with_hits(tables.keys()).withColumnRenamed(HITS, "brands")
     found = tables.dictionary().with_hits(branded.where(F.size("brands") > 0))
 
     def is_outside_brands(hit: Column) -> Column:

@@ -8,7 +8,8 @@ piece_at AS (
     SELECT strain, start AS pos, longest IS NOT NULL AS is_term,
            coalesce(
                start + longest,
-               min(start) FILTER (longest IS NOT NULL) OVER (PARTITION BY strain ORDER BY start DESC),
+               min(start) FILTER (longest IS NOT NULL)
+                   OVER (PARTITION BY strain ORDER BY start DESC),
                length(strain)
            ) AS next_pos
     FROM (SELECT strain, unnest(range(length(strain))) AS start FROM all_keys)

@@ -1,5 +1,6 @@
 SELECT store_id,
-       row_number() OVER (PARTITION BY store_id ORDER BY n_listings DESC, master_strain)::INT AS place,
+       row_number() OVER (PARTITION BY store_id ORDER BY n_listings DESC, master_strain)::INT
+           AS place,
        master_strain, n_listings
 FROM (
     SELECT store_id, master_strain, count(DISTINCT row_id) AS n_listings

@@ -129,7 +129,7 @@ class Tables:
         latest = first_per_group(versions, "product_id", latest_first)
         return latest.select("product_id", F.col(NAME).alias(RAW_NAME), to_key(NAME).alias(KEY))
 
-    def brands(self) -> Dictionary:
+    def brand_dictionary(self) -> Dictionary:
         """The keys of the catalogue's brands, ready to be searched for."""
         brands = self.read(PRODUCT).select("brand").distinct()
         return Dictionary(materialize(brands.select(to_key("brand").alias(TERM))))

@@ -84,7 +84,7 @@ def assert_nearly_all_similar_pairs(found, keys):
     assert found.total() >= 0.98 * expected.total()
 
 
-@pytest.mark.parametrize("crowd", [1000, 50], ids=["whole buckets", "split buckets"])
+@pytest.mark.parametrize("crowd", [4000, 50], ids=["whole buckets", "split buckets"])
 def test_similar_pairs_among_keys_that_share_a_long_part(spark, crowd):
     generator = random.Random(7)
     keys = [f"velvetzumbrellot{lot}" for lot in random_texts(generator, 400, "0123456789", 1, 5)]

@@ -51,7 +51,7 @@ def test_a_value_that_is_hot_on_both_sides_gives_each_pair_once(spark):
 
 
 def test_spreading_survives_an_earlier_shuffle_on_the_same_column(table):
-    assert spread(table.select("value").distinct(), "value").rdd.getNumPartitions() == 8
+    assert spread(table.select("value").distinct()).rdd.getNumPartitions() == 8
 
 
 def test_a_join_that_keeps_the_repeated_side_is_refused(skewed_rows, table):
