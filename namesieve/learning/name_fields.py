@@ -48,7 +48,7 @@ _HOLD_OUT_EVERY = 10
 
 def split_names(names: DataFrame, brands: Dictionary, strains: Dictionary) -> DataFrame:
     """Give each (raw_name, category) row of distinct names the text of each field, or null."""
-    names = materialize_with_ids(spread(names, RAW_NAME), "name_id")
+    names = materialize_with_ids(spread(names), "name_id")
     labelled = _with_labels(materialize(_words(names, brands, strains)))
     features = _features()
     described = materialize(labelled.withColumns(features))

@@ -78,11 +78,11 @@ def key_ledger(sources: Mapping[str, DataFrame], mapping: DataFrame) -> DataFram
 
 
 def pending_by_source(sources: Mapping[str, DataFrame], mapping: DataFrame) -> DataFrame:
-    """The keys that the mapping does not hold yet, as (source, key) for each source with them."""
+    """The keys that the mapping does not hold yet, once per source that brings them."""
     return (
         key_ledger(sources, mapping)
         .where("is_pending")
         .select(KEY, F.posexplode("spellings").alias("place", "spellings"))
         .where(F.col("spellings") > 0)
-        .select(F.lit(list(sources))[F.col("place")].alias(SOURCE), KEY)
+        .select(KEY, F.lit(list(sources))[F.col("place")].alias(SOURCE))
     )
