@@ -1,8 +1,8 @@
 """Read Parquet files as a stream and hand each batch to a job exactly once."""
 
-import hashlib
 import math
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +39,18 @@ class Schedule:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call `handle` with each batch and a label that is the same if the batch is repeated."""
-        job = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
+        # The id is kept in the checkpoint, but can be asked for only once the query runs.
+        query_id: Future[str] = Future()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: handle(batch, f"{job}-{number}"))
+            .foreachBatch(lambda batch, number: handle(batch, f"{query_id.result()}-{number}"))
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
+        query_id.set_result(query.id)
+        return query
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:

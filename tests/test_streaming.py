@@ -86,6 +86,17 @@ def test_counting_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     assert bag(table.read()) == defined(listings.stream_daily_term_counts, odd_dir)
 
 
+def test_a_batch_counts_once_however_the_checkpoint_is_spelt(
+    spark, tmp_path, odd_dir, tables, shuffled, schedule
+):
+    table = listings.daily_counts_table(spark, tmp_path / "table")
+    arguments = shuffled("retail"), tables.dictionary(), table
+    with stopped_at_write(2, finished=True):
+        listings.start_counting(*arguments, schedule).awaitTermination()
+    listings.start_counting(*arguments, Schedule(f"file:{schedule.checkpoint}/")).awaitTermination()
+    assert bag(table.read()) == defined(listings.stream_daily_term_counts, odd_dir)
+
+
 def test_registering_resumes(spark, tmp_path, odd_dir, shuffled, schedule):
     table = listings.registry_table(spark, tmp_path / "table")
     streams = shuffled("retail"), shuffled("retail_historical")
