@@ -1,0 +1,51 @@
+"""Keep rows without a partner out of the shuffle of an inner or semi join."""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from namesieve.functions.bits import WORD_BITS, single_bit
+from namesieve.operators.joins import Measured, least_row_bytes
+from namesieve.settings import broadcast_limit
+from namesieve.workspace import materialize
+
+# With three bits set per value, these let through about 1% and 15% of the absent values.
+_WANTED_BITS_PER_VALUE = 16
+_FEWEST_BITS_PER_VALUE = 4
+_HASH_SHIFTS = (46, 52, 58)
+
+
+class BloomFilter:
+    """The values of one column of a table that is too large to be broadcast itself.
+
+    The filter is a table of 64-bit words that stays within `settings.broadcast_limit`, and so
+    serves tables of up to about sixteen times that size. For a table that fits the limit, or would
+    fill the filter up, it lets all rows through. It never holds back a row that has a partner.
+    """
+
+    def __init__(self, table: Measured, column: str):
+        self._hash = F.xxhash64(column)
+        self._words = None
+        most_values = table.size // least_row_bytes(len(table.frame.columns))
+        most_words = broadcast_limit(table.frame.sparkSession) // least_row_bytes(2)
+        self._n_words = min(math.ceil(most_values * _WANTED_BITS_PER_VALUE / WORD_BITS), most_words)
+        if not table.fits and self._n_words * WORD_BITS > most_values * _FEWEST_BITS_PER_VALUE:
+            words = table.frame.groupBy(self._word()).agg(F.bit_or(self._bits()))
+            self._words = materialize(words.toDF("_word", "_bits"))
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The rows whose value in the same column may be in the table."""
+        if self._words is None:
+            return rows
+        has_bits = F.col("_bits").bitwiseAND(self._bits()) == self._bits()
+        passes = (F.col("_word") == self._word()) & has_bits
+        return rows.join(F.broadcast(self._words), passes, "left_semi")
+
+    def _word(self) -> Column:
+        return F.pmod(self._hash, self._n_words)
+
+    def _bits(self) -> Column:
+        bits = (single_bit(F.shiftrightunsigned(self._hash, shift)) for shift in _HASH_SHIFTS)
+        return reduce(Column.bitwiseOR, bits)

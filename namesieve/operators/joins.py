@@ -23,9 +23,14 @@ _FIELD_BYTES = 12
 _Salts = dict[int, int]
 
 
+def least_row_bytes(n_columns: int) -> int:
+    """What a row of so many numbers adds to `total_bytes`; texts and arrays add more."""
+    return _ROW_BYTES + _FIELD_BYTES * n_columns
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate that measures how much memory a frame would take when broadcast."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
+    size = F.lit(least_row_bytes(len(frame.columns))).cast("bigint")
     for field in frame.schema:
         column = F.col(field.name)
         if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):

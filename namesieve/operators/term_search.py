@@ -14,6 +14,7 @@ from namesieve.frames import union_all
 from namesieve.functions.hits import HITS, HITS_TYPE
 from namesieve.functions.kernels import build_automaton, scan
 from namesieve.functions.text import fingerprint
+from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.joins import Measured, lookup, spread, total_bytes
 from namesieve.workspace import materialize
 
@@ -89,6 +90,7 @@ class _Tier:
             F.length("term").alias("length"),
         )
         self._terms, self._anchors = terms, terms.narrowed(anchors.distinct())
+        self._likely = BloomFilter(self._anchors, "anchor")
         self._shortest, self._longest = shortest, longest
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ class _Tier:
             )
         )
         candidates = (
-            lookup(windows, self._anchors, "anchor", rescan=True)
+            lookup(self._likely.sift(windows), self._anchors, "anchor", rescan=True)
             .where(F.col("length") <= F.length("window"))
             .select("_text_id", "start", F.substring("window", 1, "length").alias("term"))
         )

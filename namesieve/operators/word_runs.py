@@ -13,6 +13,7 @@ from namesieve.functions.hits import (
     word_start,
 )
 from namesieve.functions.text import spaced_words, to_key, words
+from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import Measured, lookup, spread, total_bytes
 from namesieve.workspace import materialize_with_ids
@@ -57,5 +58,6 @@ def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .where(is_word_edge(EDGES, start - reach))
         .select("text_id", F.concat("word", words_passed).alias(TERM))
     )
-    found = lookup(candidates, Measured(terms, term_bytes), TERM, rescan=True).distinct()
+    listed = Measured(terms, term_bytes)
+    found = lookup(BloomFilter(listed, TERM).sift(candidates), listed, TERM, rescan=True).distinct()
     return found.join(texts, "text_id").where(~F.contains(to_key(text), TERM)).select(text, TERM)

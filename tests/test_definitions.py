@@ -7,8 +7,9 @@ import pytest
 
 from namesieve.definitions import has_sql_definition, sql_definition
 from namesieve.jobs import all_jobs
+from namesieve.settings import AUTOMATON_BYTES, BROADCAST_BYTES
 from tests.odd_rows import odd_tables
-from tests.support import bag, run_sql, write_tables
+from tests.support import bag, run_sql, session_settings, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(job)}
 JOBS_AT_ONCE = 5
@@ -76,3 +77,9 @@ def test_with_empty_terms_in_the_master_list(spark, tmp_path, name):
 )
 def test_when_nothing_fits_in_memory(spark, odd_dir, nothing_fits, name):
     check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["contains_join", "match_swapped_words"])
+def test_when_only_a_bloom_filter_of_the_terms_fits(spark, sample_dir, name):
+    with session_settings(spark, {AUTOMATON_BYTES: "0", BROADCAST_BYTES: "10000"}):
+        check(spark, name, sample_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from namesieve import settings
 from namesieve.frames import prefixed
+from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.joins import lookup, measure, salted_join, self_join, spread
 from tests.support import bag, final_plan, session_settings
 
@@ -72,3 +73,13 @@ def test_the_measured_size_includes_texts_and_arrays(spark):
     frame = spark.range(100).select(text.alias("text"), F.array(text, text).alias("texts"))
     assert 300_000 < measure(frame).size < 350_000
     assert measure(frame.where(F.lit(False))).size == 0
+
+
+@pytest.mark.parametrize(("oversize", "most_false"), [(2, 0.02), (10, 0.15), (20, 1)])
+def test_a_bloom_filter_keeps_all_partners_and_few_others(spark, oversize, most_false):
+    table, rows = measure(spark.range(10_000)), spark.range(110_000)
+    with session_settings(spark, {settings.BROADCAST_BYTES: str(table.size // oversize)}):
+        sifted = BloomFilter(table, "id").sift(rows)
+    assert sifted.where("id < 10000").count() == 10_000
+    assert sifted.where("id >= 10000").count() <= 100_000 * most_false
+    assert (sifted is rows) == (most_false == 1)
