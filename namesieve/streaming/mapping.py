@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.columns import KEY, NAME, NO_MATCH, TERM
 from namesieve.functions.hits import TERMS, terms_or_marker
+from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import distinct_keys, without_stored
@@ -27,7 +28,8 @@ def start_matching(
     def match_new_keys(batch: DataFrame, label: str) -> None:
         keys = measure(distinct_keys(batch))
         # Narrowing the mapping to the batch's keys first spares it a shuffle in every batch.
-        known = lookup(mapping.read().select(KEY), keys, KEY, "left_semi", rescan=True)
+        stored = BloomFilter(keys, KEY).sift(mapping.read().select(KEY))
+        known = lookup(stored, keys, KEY, "left_semi", rescan=True)
         mapping.append(entries.mapping(without_stored(keys.frame, known)), label)
 
     return schedule.start(listings.select(NAME), match_new_keys)

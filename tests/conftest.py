@@ -21,8 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
-        # Lets tests watch the progress of stages without delay.
+        # Some tests watch for running stages and take their input away, again and again.
         .config("spark.ui.liveUpdate.period", "0")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving time, which must not affect any result.

@@ -8,13 +8,6 @@ import pytest
 from namesieve.jobs import all_jobs
 from tests.support import bag, defined, session_settings
 
-# With more tasks than cores, a stage can be caught with some done and others yet to fetch input.
-TASKS_IN_WAVES = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @contextmanager
 def losing_shuffle_output(spark):
@@ -31,10 +24,16 @@ def losing_shuffle_output(spark):
                     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
                     struck.add(stage.stageId)
 
+    # With more tasks than cores, a stage is caught while some have yet to fetch their input.
+    tasks_in_waves = {
+        "spark.sql.shuffle.partitions": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     thread = threading.Thread(target=strike)
     thread.start()
     try:
-        with session_settings(spark, TASKS_IN_WAVES):
+        with session_settings(spark, tasks_in_waves):
             yield
     finally:
         finished.set()
