@@ -85,13 +85,13 @@ def _close_nodes(nodes: DataFrame, last_node: int, max_distance: int) -> DataFra
     """The pairs of one level's nodes that may hold a link, among the children of such pairs."""
     children = nodes.withColumn("parent", F.floor(F.col("node") / _FAN_OUT))
     if last_node < _FAN_OUT:
-        pairs = children.select("tree", "parent", "parent").toDF("tree", "a_parent", "b_parent")
-        pairs = pairs.distinct()
+        pairs = children.select("tree", "parent", "parent").distinct()
     else:
         parents = children.groupBy("tree", F.col("parent").alias("node")).agg(
             F.bit_and("ones").alias("ones"), F.bit_and("zeros").alias("zeros")
         )
         pairs = _close_nodes(parents, last_node // _FAN_OUT, max_distance)
+    pairs = pairs.toDF("tree", "a_parent", "b_parent")
     for side in "ab":
         pairs = pairs.join(prefixed(children, side, "tree"), ["tree", f"{side}_parent"])
     differences = F.expr("a_ones & b_zeros | a_zeros & b_ones")
