@@ -73,8 +73,11 @@ def with_labels(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return lookup(rows, marks.agg(F.max(column).cast("int").alias(LABEL)), DOC_ID, rescan=True)
 
 
-def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most so many rows, chosen by their hashes and so alike in every run."""
+def bounded_sample(rows: DataFrame, most: int, among: int | None = None) -> DataFrame:
+    """At most so many rows, chosen by their hashes and so alike in every run.
+
+    The rows are counted first, unless `among` gives an upper bound on their number.
+    """
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
-    share = min(1.0, 1.25 * most / max(rows.count(), 1))
+    share = min(1.0, 1.25 * most / max(among or rows.count(), 1))
     return rows.where(lot < share * _LOTS).orderBy(lot).limit(most)

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from namesieve.llm.batches import byte_strings, cut_bytes, flat_bytes
 
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 256 << 20
 _ENTRY_BYTES = 130
 
 
@@ -65,8 +65,9 @@ class PieceEncoder:
         if self._size > _MEMO_BYTES:
             self._known, self._size = {}, 0
         found = list(map(self._known.get, pieces))
-        gaps = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(gaps, self._encode_pieces([pieces[number] for number in gaps])):
-            found[number] = self._known[pieces[number]] = ids
-            self._size += _ENTRY_BYTES + len(pieces[number]) + len(ids)
-        return found
+        new = [piece for piece, ids in zip(pieces, found) if ids is None]
+        encoded = self._encode_pieces(new)
+        self._known.update(zip(new, encoded))
+        self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        remaining = iter(encoded)
+        return [next(remaining) if ids is None else ids for ids in found]

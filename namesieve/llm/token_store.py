@@ -19,6 +19,7 @@ executor leaves behind is never read. Executors reach the folder through ``pyarr
 import functools
 import hashlib
 import itertools
+import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -51,6 +52,7 @@ from namesieve.workspace import write_scratch
 # Longer documents gain little from a dictionary, and so do not help to train it.
 _SHORT_TEXT_BYTES = 8 << 10
 _DICTIONARY_SEGMENT = 256
+_PIECES_PER_CALL = 256
 
 # Has every kind of place at which texts are cut into pieces.
 _PROBE = "It's  a test.\nOf 12 345,\n\n  naïve ΟΔΟΣ. e.g.x, y;z: why?! A ́b\t.\r\n) \n中 文 "
@@ -105,7 +107,8 @@ class TokenStore:
         )
         texts = docs.select(F.col(DOC_ID).cast("bigint"), text_bytes().alias(TEXT))
 
-        short = bounded_sample(texts.where(F.length(TEXT) <= _SHORT_TEXT_BYTES), dictionary_samples)
+        short = texts.where(F.length(TEXT) <= _SHORT_TEXT_BYTES)
+        short = bounded_sample(short, dictionary_samples, among=texts.count())
         samples = map_column(short, F.col(TEXT), lambda part: [serializer()(part)], "ids binary")
         samples = samples.toArrow()["ids"].to_pylist()
         dictionary = train_dictionary(samples, dictionary_bytes, _DICTIONARY_SEGMENT)
@@ -158,9 +161,9 @@ class _Serializer:
         self._id_bytes, self._end = id_bytes, end_id.to_bytes(id_bytes, "little")
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, " a ".join(["", *added, ""])], pa.binary())
-        by_pieces = PieceEncoder(self._encode_pieces)
-        agree = by_pieces(probe) == self._encode_whole(probe)
-        self._encode = by_pieces if agree else self._encode_whole
+        fastest_first = map(PieceEncoder, (self._encode_joined, self._encode_apart))
+        agreeing = (way for way in fastest_first if way(probe) == self._encode_whole(probe))
+        self._encode = next(agreeing, self._encode_whole)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         ids = self._encode(texts)
@@ -173,9 +176,21 @@ class _Serializer:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
+        """Takes half the time of `_encode_apart`, but needs a tokenizer that drops white space."""
         packed = []
-        for chunk in itertools.batched(pieces, 512):
+        for chunk in itertools.batched(pieces, _PIECES_PER_CALL):
+            words = [piece.decode(errors="replace") for piece in chunk]
+            found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+            starts = np.fromiter(map(operator.itemgetter(0), found.offsets), np.int64)
+            bounds = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
+            offsets = np.searchsorted(starts, bounds)
+            packed += byte_strings(cut_bytes(4 * offsets, np.array(found.ids, np.int32)))
+        return packed
+
+    def _encode_apart(self, pieces: list[bytes]) -> list[bytes]:
+        packed = []
+        for chunk in itertools.batched(pieces, _PIECES_PER_CALL):
             words = [piece.decode(errors="replace") for piece in chunk]
             found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
