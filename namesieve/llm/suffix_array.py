@@ -141,7 +141,7 @@ def _settle_intervals(is_whole_array: bool, block: pa.Table) -> pa.Table:
     entries are then made those between themselves.
     """
     block = block.sort_by("index")
-    positions, lcps = np.asarray(block["position"]), np.array(block["lcp"])
+    positions, lcps = np.asarray(block["position"]), np.asarray(block["lcp"]).copy()
     left, left_edge = _to_nearest_earlier(positions, lcps)
     lcps_ahead = np.append(lcps[1:], _UNLIMITED)
     right, right_edge = _to_nearest_earlier(positions[::-1], lcps_ahead[::-1])[:, ::-1]
