@@ -92,7 +92,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             F.xxhash64(content).alias("left"),
             F.xxhash64(F.lit(1), content).alias("right"),
         )
-        return F.when(F.btrim(content, F.lit(" \t\v\f\r")) != "", facts)
+        return F.when(content.rlike(r"\S"), facts)
 
     lines = F.array_compact(F.transform(F.split("content", "\n"), described))
     return (
