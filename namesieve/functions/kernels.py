@@ -8,15 +8,23 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bounds a task's memory while it collapses links: a million of them at Spark's usual batch size.
 _BATCHES_COLLAPSED_TOGETHER = 100
 
+# Bounds a task's memory while it aligns terms with keys.
+_CELLS_ALIGNED_TOGETHER = 1 << 22
+
+# The steps of an alignment, in the order in which ties between them are settled.
+DROP, INSERT, REPLACE, SWAP = range(4)
+
 
 def build_automaton(terms: pa.StringArray):
     """An automaton over bytes that finds all terms in one pass (Aho and Corasick, 1975)."""
@@ -77,25 +85,95 @@ def collapse_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield stars.filter(least != np.arange(len(nodes)))
 
 
-def rewrites(term: str, key: str) -> tuple[tuple[str, str], ...] | None:
-    """The fewest (meant, typed) rewrites that turn a term into some part of a key.
+def distinct_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats ahead of a stream's deduplication, which has no partial step of its own."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def earliest_shops(key: str, most: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce each key's (store_id, moment, n_new) rows to its earliest shops and the same sum."""
+    for rows in batches:
+        n_new = rows.groupby(key)["n_new"].transform("sum")
+        kept = rows.sort_values("moment").drop_duplicates([key, "store_id"]).groupby(key).head(most)
+        yield kept.assign(n_new=n_new[kept.index].mask(kept.duplicated(key), 0))
+
+
+def track_spread(
+    most: int, key: tuple, news: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add `earliest_shops` to a key's state, and give its shops and when it reached so many."""
+    n_shops, shops, moments = state.get if state.exists else (0, [], [])
+    earliest = dict(zip(shops, moments))
+    for rows in news:
+        for _, shop, moment, n_new in rows.to_numpy(object).tolist():
+            earliest[shop] = min(moment, earliest.get(shop, moment))
+            n_shops += n_new
+    kept = sorted(earliest, key=earliest.get)[:most]
+    state.update((n_shops, kept, [earliest[shop] for shop in kept]))
+    if n_shops >= most:
+        yield pd.DataFrame({"key": key, "n_stores": n_shops, "moment": earliest[kept[-1]]})
+
+
+def align(terms: pa.StringArray, keys: pa.StringArray) -> pa.ListArray:
+    """The fewest edits (step, in_term, in_key) that turn each term into a part of its key.
 
-    A rewrite drops, inserts, doubles or replaces a letter, or exchanges two neighbours. The result
-    is None if it takes more of them than half the term's letters.
+    An edit drops, inserts or replaces a letter, or swaps two neighbours. It ends at the letters
+    numbered ``in_term`` and ``in_key`` from 1. Pairs of similar lengths are aligned together.
     """
-    # best[i][j] turns the first i letters of the term into a text that ends j letters into the key.
-    best = [[()] * (len(key) + 1)]
-    for i, meant in enumerate(term):
-        row = [(*best[i][0], (meant, ""))]
-        for j, typed in enumerate(key):
-            options = [
-                (*best[i][j + 1], (meant, "")),
-                (*row[j], (meant, meant * 2) if meant == typed else ("", typed)),
-                best[i][j] if meant == typed else (*best[i][j], (meant, typed)),
-            ]
-            if i and j and meant == key[j - 1] and typed == term[i - 1]:
-                options.append((*best[i - 1][j - 1], (typed + meant, meant + typed)))
-            row.append(min(options, key=len))
-        best.append(row)
-    fewest = min(best[-1], key=len)
-    return fewest if 2 * len(fewest) <= len(term) else None
+    lengths = np.stack([np.asarray(pc.utf8_length(side)) for side in (terms, keys)])
+    widths = 2 ** np.ceil(np.log2(lengths + 2)).astype(np.int64)
+    found = [np.zeros((4, 0), np.int32)]
+    for shape in np.unique(widths, axis=1).T:
+        alike = np.flatnonzero((widths.T == shape).all(axis=1))
+        together = max(_CELLS_ALIGNED_TOGETHER // shape.prod(), 1)
+        for pairs in np.split(alike, range(together, len(alike), together)):
+            meant, typed = map(_letters, (terms.take(pairs), keys.take(pairs)), shape)
+            for edits in _trace_back(_edit_costs(meant, typed), meant, typed, *lengths[:, pairs]):
+                found.append(np.stack((pairs[edits[0]], *edits[1:])))
+    pair, *edits = np.concatenate(found[::-1], axis=1).astype(np.int32)
+    order = np.argsort(pair, kind="stable")
+    edits = pa.StructArray.from_arrays(edits, ["step", "in_term", "in_key"]).take(order)
+    offsets = np.searchsorted(pair[order], np.arange(len(terms) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, edits)
+
+
+def _letters(texts: pa.StringArray, width: int) -> np.ndarray:
+    """The texts' code points from column 1 on, with zeros around them."""
+    padded = np.asarray(texts).astype(f"U{width}").view(np.uint32).reshape(-1, width)
+    return np.roll(padded, 1, axis=1)
+
+
+def _edit_costs(meant: np.ndarray, typed: np.ndarray) -> np.ndarray:
+    """costs[i, pair, j] turns i letters of a term into a text that ends j letters into its key."""
+    columns = np.arange(typed.shape[1], dtype=np.int32)
+    costs = np.zeros((meant.shape[1], *typed.shape), np.int32)
+    equal_before = np.zeros(typed.shape, bool)
+    for i in range(1, len(costs)):
+        equal, row = typed == meant[:, i, None], costs[i - 1] + 1
+        np.minimum(row[:, 1:], costs[i - 1, :, :-1] + ~equal[:, 1:], out=row[:, 1:])
+        swapped = equal[:, 1:-1] & equal_before[:, 2:]
+        np.minimum(row[:, 2:], costs[i - 2, :, :-2] + 1, out=row[:, 2:], where=swapped)
+        costs[i], equal_before = np.minimum.accumulate(row - columns, axis=1) + columns, equal
+    return costs
+
+
+def _trace_back(
+    costs: np.ndarray, meant: np.ndarray, typed: np.ndarray, i: np.ndarray, n_typed: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Walk all pairs back from their cheapest ends, giving (pair, step, i, j) of each edit."""
+    pair = np.arange(len(i))
+    in_key = np.arange(typed.shape[1]) <= n_typed[:, None]
+    j = np.where(in_key, costs[i, pair], len(costs)).argmin(axis=1)
+    while (unfinished := i > 0).any():
+        pair, i, j = pair[unfinished], i[unfinished], j[unfinished]
+        here, differ = costs[i, pair, j], meant[pair, i] != typed[pair, j]
+        leads_here = [
+            costs[i - 1, pair, j] + 1 == here,
+            costs[i, pair, j - 1] + 1 == here,
+            costs[i - 1, pair, j - 1] + differ == here,
+        ]
+        step = np.select(leads_here, [DROP, INSERT, REPLACE], SWAP)
+        yield np.stack((pair, step, i, j))[:, (step != REPLACE) | differ]
+        i, j = i - np.take([1, 0, 1, 2], step), j - np.take([0, 1, 1, 2], step)

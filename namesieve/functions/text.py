@@ -31,8 +31,9 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def lower(text: ColumnOrName) -> Column:
-    """Unicode lower-casing in which both capital I's give a plain i, whatever the JVM's locale."""
-    return F.lower(F.translate(text, f"I{DOTTED_CAPITAL_I}", "ii"))
+    """Full Unicode lower-casing, whatever the JVM's locale; a dotted capital I keeps its dot."""
+    dotted = F.replace(text, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I.lower()))
+    return F.lower(F.replace(dotted, F.lit("I"), F.lit("i")))
 
 
 def keep_alnum(text: ColumnOrName, separator: str = "") -> Column:
@@ -115,8 +116,13 @@ def grams(text: ColumnOrName, size: int) -> Column:
 
 def gram_coverage(part: ColumnOrName, text: ColumnOrName, size: int) -> Column:
     """The share of the `grams` of `part` that occur in `text`; null if it has none."""
-    found = F.filter(grams(part, size), lambda gram: F.contains(text, gram))
-    return F.try_divide(F.size(found), F.size(grams(part, size)))
+
+    def share_found(wanted: Column) -> Column:
+        found = F.filter(wanted, lambda gram: F.contains(text, gram))
+        return F.try_divide(F.size(found), F.size(wanted))
+
+    # The one-element array makes sure that the grams are extracted once, not twice.
+    return F.transform(F.array(grams(part, size)), share_found)[0]
 
 
 def phrases(spaced: ColumnOrName, n_words: int) -> Column:

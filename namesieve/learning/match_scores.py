@@ -6,14 +6,16 @@ key, and which other terms the key contains, tell these cases apart.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, TERM
 from namesieve.functions.hits import HITS, TERMS, distinct_terms, is_outermost, longest_term
 from namesieve.functions.text import find
-from namesieve.learning.models import Classifier, area_under_roc, keys_with_reviewed, split_votes
+from namesieve.learning.models import Classifier, area_under_roc, names_with_reviewed, split_votes
 from namesieve.operators.dictionary import Dictionary
+from namesieve.operators.joins import lookup, measure
+from namesieve.operators.keys import distinct_keys
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
 
@@ -30,7 +32,18 @@ def score_matches(keys: DataFrame, dictionary: Dictionary, votes: DataFrame) ->
         .withColumns(features)
         .select(KEY, TERM, *features)
     )
-    classifier = Classifier.fit(matches.join(votes, [KEY, TERM]), [TERM, *features])
+    examples = materialize(matches.join(votes, [KEY, TERM]))
+    accepted, cast = F.sum(F.col("weight") * F.col("label")), F.sum("weight")
+    records = measure(examples.groupBy(TERM).agg(accepted.alias("accepted"), cast.alias("cast")))
+
+    # An example must not see its own verdicts in its term's record, as no new match will.
+    pair = Window.partitionBy(KEY, TERM)
+    others = _log_odds(F.col("accepted") - accepted.over(pair), F.col("cast") - cast.over(pair))
+    examples = lookup(examples, records, TERM, rescan=True).withColumn("term_record", others)
+    classifier = Classifier.fit(examples, ["term_record", *features])
+    matches = lookup(matches, records, TERM, "left", rescan=True).withColumn(
+        "term_record", _log_odds(F.zeroifnull("accepted"), F.zeroifnull("cast"))
+    )
     return classifier.with_probability(matches, "score").select(KEY, TERM, "score")
 
 
@@ -38,12 +51,18 @@ def learned_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every match by how likely curators are to accept it, and log the held-out AUC."""
     tables = Tables(spark, data_dir)
     training, held_out = split_votes(tables.verdicts())
-    scores = materialize(score_matches(keys_with_reviewed(tables), tables.dictionary(), training))
+    keys = distinct_keys(names_with_reviewed(tables))
+    scores = materialize(score_matches(keys, tables.dictionary(), training))
     auc = area_under_roc(scores.join(held_out, [KEY, TERM]), "score")
     log.info("held-out area under the ROC curve: %s", auc)
     return scores
 
 
+def _log_odds(accepted: Column, cast: Column) -> Column:
+    """A term's smoothed acceptance rate: one feature, however many terms there are."""
+    return F.log((accepted + 1) / (cast - accepted + 1))
+
+
 def _features() -> dict[str, Column]:
     framed = F.concat(F.lit("^^^^"), KEY, F.lit("$$$$"))
     start = find(KEY, TERM).cast("int") + 5

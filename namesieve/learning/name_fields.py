@@ -30,6 +30,8 @@ _UNITS = "g|mg|ml|oz|pk"
 
 # A word is common, and known to the tagger by name, if it stands beside this many different strains
 # in names of known brands. Elsewhere it takes more, or an unknown brand would pass for common too.
+# These are counts of evidence, not shares: a form such as 'Gummies' stays common however many other
+# forms there are. In a small catalogue fewer words qualify, and more are placed by context alone.
 _COMMON_STRAINS = 5
 _COMMON_STRAINS_WITHOUT_BRAND = 25
 

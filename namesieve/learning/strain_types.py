@@ -3,14 +3,14 @@
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, TERM
 from namesieve.functions.text import to_key, words
-from namesieve.learning.models import before
+from namesieve.learning.models import before, detached
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup
 from namesieve.operators.keys import distinct_keys
@@ -23,9 +23,12 @@ log = logging.getLogger(__name__)
 # Products saved from this day on are held out to measure the model.
 HOLD_OUT_FROM = "2025-10-01"
 
-# Rarer words are mostly names of other strains, which say little and would be learned by heart.
-_MIN_WORD_SHARE = 0.005
-_MOST_WORDS = 10_000
+_HASHED_WORDS = 1 << 18
+
+# The penalty on a weight. Rare words are mostly names of other strains, and it keeps them from
+# being learned by heart while frequent ones hardly feel it.
+_PENALTY = 30
+_ITERATIONS = 30
 
 
 def with_known_type(products: DataFrame, master_list: DataFrame) -> DataFrame:
@@ -38,9 +41,8 @@ def with_known_type(products: DataFrame, master_list: DataFrame) -> DataFrame:
 
 
 def with_predicted_type(products: DataFrame) -> DataFrame:
-    """Add ``predicted_type``, learned by naive Bayes from the words of rows marked ``trains``."""
-    # Every description gets the empty word, so that the vocabulary is never empty.
-    worded = products.withColumn("words", F.array_append(words("description"), ""))
+    """Add ``predicted_type``, learned by a regression on all words of rows marked ``trains``."""
+    worded = products.withColumn("words", words("description"))
     worded, totals = materialize_with_totals(
         worded.drop("description"), n_training=F.count_if("trains")
     )
@@ -48,14 +50,14 @@ def with_predicted_type(products: DataFrame) -> DataFrame:
         return worded.withColumn("predicted_type", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", minDF=_MIN_WORD_SHARE, vocabSize=_MOST_WORDS
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
+        LogisticRegression(
+            regParam=_PENALTY / totals["n_training"], standardization=False, maxIter=_ITERATIONS
         ),
-        NaiveBayes(),
     ]
-    types, vocabulary, classifier = Pipeline(stages=stages).fit(worded.where("trains")).stages
+    types, hasher, classifier = Pipeline(stages=stages).fit(worded.where("trains")).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return naming.transform(classifier.transform(vocabulary.transform(worded)))
+    return naming.transform(detached(classifier, worded).transform(hasher.transform(worded)))
 
 
 def learned_strain_type(spark: SparkSession, data_dir: str) -> DataFrame:

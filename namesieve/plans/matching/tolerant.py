@@ -10,7 +10,7 @@ from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, one_edit_matches
 from namesieve.operators.keys import raw_names
 from namesieve.operators.ranking import first_per_group
-from namesieve.operators.trigrams import covered_terms
+from namesieve.operators.trigrams import covered_terms, resembling_terms
 from namesieve.operators.word_runs import rotated_word_matches
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
@@ -20,6 +20,30 @@ MIN_TRUNCATED_LENGTH = 6
 
 MIN_TRIGRAM_COVERAGE = 0.6
 
+# What an exhaustive `nearest_terms` returns, over the relations of `namesieve.definitions`.
+NEAREST_TERMS_SQL = """
+WITH key_trigrams AS (
+    SELECT DISTINCT strain, substr(strain, unnest(range(1, length(strain) - 1)), 3) AS trigram
+    FROM unmatched
+),
+term_trigrams AS (
+    SELECT *, count(*) OVER (PARTITION BY master_strain) AS size
+    FROM (
+        SELECT DISTINCT master_strain,
+               substr(master_strain, unnest(range(1, length(master_strain) - 1)), 3) AS trigram
+        FROM terms
+        WHERE length(master_strain) >= 8
+    )
+)
+SELECT strain, master_strain, count(*) / size AS score
+FROM key_trigrams JOIN term_trigrams USING (trigram)
+GROUP BY strain, master_strain, size
+HAVING score >= 0.6
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY strain ORDER BY score DESC, length(master_strain) DESC, master_strain
+)
+"""
+
 
 def normalized_dictionary(master_list: DataFrame) -> Dictionary:
     """The terms of a master list, normalised like names."""
@@ -82,11 +106,16 @@ def match_truncated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return completions(tables.unmatched_keys(), tables.terms())
 
 
-def nearest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest for each unmatched key the term with the largest share of its trigrams in the key."""
+def nearest_terms(spark: SparkSession, data_dir: str, exhaustive: bool = False) -> DataFrame:
+    """Suggest for each unmatched key the term with the largest share of its trigrams in the key.
+
+    Scores are exact, but a few keys miss their best term, unless the search is `exhaustive`. That
+    one does not scale to millions of terms.
+    """
     tables = Tables(spark, data_dir)
     terms = tables.terms().where(F.length(TERM) >= MIN_FUZZY_LENGTH)
-    covered = covered_terms(tables.unmatched_keys(), terms, MIN_TRIGRAM_COVERAGE)
+    search = covered_terms if exhaustive else resembling_terms
+    covered = search(tables.unmatched_keys(), terms, MIN_TRIGRAM_COVERAGE)
     return first_per_group(covered, KEY, [F.desc("score"), F.length(TERM).desc(), TERM])
 
 

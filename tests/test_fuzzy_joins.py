@@ -9,9 +9,10 @@ import pytest
 from namesieve.columns import KEY, TERM
 from namesieve.operators import trigrams
 from namesieve.operators.edit_distance import close_pairs, one_edit_matches
-from namesieve.operators.trigrams import covered_terms, similar_pairs
+from namesieve.operators.trigrams import covered_terms, resembling_terms, similar_pairs
 from namesieve.operators.word_runs import rotated_word_matches
 from namesieve.plans.curation.gaps import similar_unmatched_keys
+from namesieve.plans.matching.tolerant import NEAREST_TERMS_SQL, nearest_terms
 from tests.support import bag, edit_distance, random_texts, select, texts, trigrams_of
 
 
@@ -73,6 +74,32 @@ def test_covered_terms_misses_nothing(spark, either_plan, min_score):
     assert bag(found) == bag(row for row in scores if row[2] >= min_score)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_nearly_every_key_gets_its_best_term_with_the_exact_score(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = select(data_dir, f"FROM ({NEAREST_TERMS_SQL})")
+    assert bag(nearest_terms(spark, data_dir, exhaustive=True)) == bag(expected)
+    found = nearest_terms(spark, data_dir).collect()
+    for key, term, score in found:
+        assert score == len(trigrams_of(term) & trigrams_of(key)) / len(trigrams_of(term)) >= 0.6
+    assert bag(row[:1] for row in found) <= bag(row[:1] for row in expected)
+    missed = bag(row[::2] for row in expected) - bag(row[::2] for row in found)
+    assert missed.total() <= 0.02 * len(expected)
+
+
+def test_ten_times_the_keys_and_terms_of_one_family_meet_about_ten_times_as_often(
+    spark, monkeypatch, either_plan
+):
+    def meetings(count: int) -> int:
+        generator = random.Random(count)
+        terms = [f"velvet{stem}" for stem in random_texts(generator, count, "bdklmaeiou", 6, 9)]
+        keys = {with_typo(generator, term) + "flower35g" for term in terms}
+        return resembling_terms(texts(spark, KEY, keys), texts(spark, TERM, terms), 0.6).count()
+
+    monkeypatch.setattr(trigrams, "_covered_among", lambda met, min_score: met)
+    assert meetings(2_000) <= 12 * meetings(200)
+
+
 def assert_nearly_all_similar_pairs(found, keys):
     sets = {key: trigrams_of(key) for key in sorted(keys) if len(key) >= 3}
     expected = bag(
@@ -84,20 +111,21 @@ def assert_nearly_all_similar_pairs(found, keys):
     assert found.total() >= 0.98 * expected.total()
 
 
-@pytest.mark.parametrize("crowd", [4000, 50], ids=["whole buckets", "split buckets"])
-def test_similar_pairs_among_keys_that_share_a_long_part(spark, crowd):
+@pytest.mark.parametrize(("crowd", "band_size"), [(4000, 4), (4000, 5), (4000, 6), (50, 4)])
+def test_similar_pairs_among_keys_that_share_a_long_part(spark, crowd, band_size):
     generator = random.Random(7)
     keys = [f"velvetzumbrellot{lot}" for lot in random_texts(generator, 400, "0123456789", 1, 5)]
     keys += random_texts(generator, 200, "abc", 1, 40)
-    found = similar_pairs(texts(spark, KEY, keys), 0.7, crowd=crowd)
+    found = similar_pairs(texts(spark, KEY, keys), 0.7, crowd=crowd, band_size=band_size)
     assert_nearly_all_similar_pairs(bag(found), keys)
 
 
-def test_the_keys_of_one_large_brand_do_not_all_meet(spark, monkeypatch):
-    stems = random_texts(random.Random(12), 3000, string.ascii_lowercase, 10, 10)
+@pytest.mark.parametrize("n_keys", [3_000, 12_000])
+def test_the_keys_of_one_large_brand_do_not_all_meet(spark, monkeypatch, n_keys):
+    stems = random_texts(random.Random(12), n_keys, string.ascii_lowercase, 10, 10)
     keys = texts(spark, KEY, [f"greatplainsbotanicalcompanyreserve{stem}" for stem in stems])
     monkeypatch.setattr(trigrams, "_similar_among", lambda met, threshold: met)
-    assert similar_pairs(keys, 0.7, crowd=100).count() < len(stems) ** 2 / 4
+    assert similar_pairs(keys, 0.7).count() < 750 * n_keys
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

@@ -5,15 +5,21 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from namesieve.functions.kernels import rewrites
+from namesieve.columns import MAPPING_SCHEMA
+from namesieve.functions.kernels import SWAP, align
 from namesieve.learning.match_scores import learned_match_scores
 from namesieve.learning.name_fields import learned_name_fields
-from namesieve.learning.spelling_rules import learned_spelling_rules
+from namesieve.learning.spelling_rules import (
+    learned_spelling_rules,
+    with_rewrites,
+    with_spelling_cost,
+)
 from namesieve.learning.strain_types import learned_strain_type
 from namesieve.learning.term_suggestions import learned_term_suggestions
-from tests.support import bag, random_texts, read_tables, select, write_tables
+from tests.support import bag, edit_distance, random_texts, read_tables, select, write_tables
 
 HELD_OUT = "SELECT strain, master_strain, accepted FROM verdicts WHERE reviewed_at >= '2025-07-01'"
 KEYS_WITH_REVIEWED = """(
@@ -36,11 +42,15 @@ def awkward_dir(request):
 
 @pytest.fixture(scope="module")
 def flipped_dir(sample_dir, tmp_path_factory):
-    """The sample tables with every held-out verdict reversed."""
+    """The sample tables with every held-out verdict reversed and every such product renamed."""
     tables = read_tables(sample_dir)
     for review in tables["match_reviews"]:
         if (review["reviewed_at"] or datetime.max) >= datetime(2025, 7, 1):
             review["accepted"] = not review["accepted"]
+    for product in tables["product"]:
+        if (product["updated_at"] or datetime.max) >= datetime(2025, 10, 1):
+            tables["retail"].append({"strain": product["strain"]})
+            product["strain"] = "Velvet Zumbrel"
     return write_tables(tmp_path_factory.mktemp("flipped"), **tables)
 
 
@@ -97,6 +107,33 @@ def test_suggestions_on_awkward_tables(spark, awkward_dir):
     suggestions_of(spark, awkward_dir)
 
 
+def test_a_suggestion_survives_many_terms_that_share_its_fragments(spark, tmp_path):
+    # The names and terms are made up for the test.
+    generator, meant = random.Random(13), "velvetzumbrel"
+    fragments = [meant[start : start + size] for size in (4, 6) for start in range(14 - size)]
+    stems = random_texts(generator, 10_000, "cdfghjknpqsaiou", 6, 9)
+    crowd = [generator.choice(fragments) + stem for stem in stems]
+    reviews = [
+        {
+            "review_id": number,
+            "strain": term[:5] + term[6:],
+            "master_strain": term,
+            "accepted": True,
+            "reviewed_at": datetime(2025, 1, 1),
+        }
+        for number, term in enumerate(crowd[:100])
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        retail=["Velvt Zumbrel 1g"],
+        master_strain_list=[meant, "oreo", *crowd],
+        match_reviews=[*reviews, {"review_id": -1, "strain": "Óréó 1g"}],
+    )
+    suggested = dict(row[:2] for row in learned_term_suggestions(spark, data_dir).collect())
+    assert suggested["velvtzumbrel1g"] == meant
+    assert suggested["r1g"] == "oreo", "a spelling that only a review has is folded too"
+
+
 def held_out_types_of(spark, data_dir) -> list:
     rows = learned_strain_type(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag(select(data_dir, KNOWN_TYPES))
@@ -114,6 +151,12 @@ def test_strain_types_of_held_out_products(spark, sample_dir, reported):
     assert reported() == pytest.approx(accuracy)
 
 
+def test_the_types_of_held_out_products_shape_no_prediction(spark, sample_dir, flipped_dir):
+    results = [learned_strain_type(spark, data_dir) for data_dir in (sample_dir, flipped_dir)]
+    assert bag(results[0]) != bag(results[1])
+    assert bag(results[0].drop("known_type")) == bag(results[1].drop("known_type"))
+
+
 def test_strain_types_on_awkward_tables(spark, awkward_dir):
     held_out_types_of(spark, awkward_dir)
 
@@ -128,20 +171,52 @@ def test_strain_types_from_a_single_product_without_words(spark, tmp_path):
 
 
 # The misspellings below are made up for the tests.
-@pytest.mark.parametrize(
-    ("key", "expected"),
-    [
-        ("newbluedream1g", ()),
-        ("newbluedrem1g", (("a", ""),)),
-        ("bluedraem", (("ea", "ae"),)),
-        ("blueddream", (("d", "dd"),)),
-        ("bluexdream", (("", "x"),)),
-        ("bluetream", (("d", "t"),)),
-        ("sourkush", None),
-    ],
-)
-def test_rewrites(key, expected):
-    assert rewrites("bluedream", key) == expected
+def test_rewrites(spark):
+    expected = {
+        "newbluedream1g": [],
+        "newbluedrem1g": [("drop_vowel", "a", "")],
+        "bluedraem": [("swap_letters", "ea", "ae")],
+        "blueddream": [("double_letter", "d", "dd")],
+        "bluexdream": [("insert", "", "x")],
+        "bluetream": [("replace", "d", "t")],
+        "buedrexm": [("drop_letter", "l", ""), ("replace", "a", "x")],
+        "bluedr1g": [("cut_end", "", "")],
+        "dreamblue": [("swap_words", "", "")],
+        "sourkush": [("unrelated", "", "")],
+    }
+    pairs = spark.createDataFrame([(key, "bluedream") for key in expected], MAPPING_SCHEMA)
+    assert {row.strain: row.rewrites for row in with_rewrites(pairs).collect()} == expected
+
+
+def test_alignments_of_all_lengths_take_the_fewest_edits():
+    generator = random.Random(10)
+    keys = random_texts(generator, 300, "abñ", 0, 40) + ["b" * 5_000 + "aña"]
+    terms = [random_texts(generator, 1, "abñ", 0, 18)[0] for _ in keys]
+    for term, key, edits in zip(terms, keys, align(pa.array(terms), pa.array(keys)).to_pylist()):
+        n_swaps = sum(edit["step"] == SWAP for edit in edits)
+        assert len(edits) <= edit_distance(term, key, anywhere_in_b=True) <= len(edits) + n_swaps
+
+
+def test_rare_and_unrelated_pairs_are_kept_and_counted(spark, tmp_path, reported):
+    months = {"Blue Drem": 1, "Sour Kush": 1, "Blue Drem 1g": 8, "Haze": 8, "Blue Tream": 8}
+    reviews = [
+        {
+            "review_id": number,
+            "strain": name,
+            "master_strain": "bluedream",
+            "accepted": True,
+            "reviewed_at": datetime(2025, month, 1),
+        }
+        for number, (name, month) in enumerate(months.items())
+    ]
+    rules = learned_spelling_rules(spark, write_tables(tmp_path, match_reviews=reviews))
+    assert bag(rules.select("rule_kind", "n_pairs")) == bag([("drop_vowel", 1), ("unrelated", 1)])
+    assert reported() == pytest.approx(1 / 3)
+
+    keys = ["bluedream", "bluedrem", "bluetream", "haze"]
+    pairs = spark.createDataFrame([(key, "bluedream") for key in keys], MAPPING_SCHEMA)
+    costs = [row.spelling_cost for row in with_spelling_cost(pairs, rules).collect()]
+    assert costs == pytest.approx([0, np.log(2), np.log(2) + 1, 4 * (np.log(2) + 1)])
 
 
 def test_spelling_rules_recover_the_rates_of_planted_mistakes(spark, tmp_path, reported):

@@ -44,7 +44,7 @@ def test_lower_casing_ignores_the_locale(spark):
     locales.setDefault(locales.forLanguageTag("tr"))
     try:
         assert applied(spark, text.to_key, ["INK İÑK"]) == {"INK İÑK": "inkik"}
-        assert applied(spark, text.lower, ["INK İÑK"]) == {"INK İÑK": "ink iñk"}
+        assert applied(spark, text.lower, ["INK İÑK"]) == {"INK İÑK": "INK İÑK".lower()}
     finally:
         locales.setDefault(usual)
 
