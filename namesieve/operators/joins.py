@@ -20,7 +20,7 @@ _ROW_BYTES = 32
 _FIELD_BYTES = 12
 
 # The number of salts for each hot join value, by the value's hash.
-_Salts = dict[int, int]
+Salts = dict[int, int]
 
 
 def least_row_bytes(n_columns: int) -> int:
@@ -97,16 +97,18 @@ def salted_join(
     on: list[str],
     how: str = "inner",
     left_sample: DataFrame | None = None,
+    left_salts: Salts | None = None,
 ) -> DataFrame:
     """A shuffled inner, left, semi or anti join that splits hot values over several tasks.
 
     A value gets as many salts as it fills average partitions on one side, and its rows on the other
     side are repeated once per salt. Only an inner join can repeat left rows, so in the others the
-    right side must have few rows per value.
+    right side must have few rows per value. A caller that knows the `left_salts` saves a sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    left_salts = _hot_values(sample_of(left) if left_sample is None else left_sample, on)
+    if left_salts is None:
+        left_salts = _hot_values(sample_of(left) if left_sample is None else left_sample, on)
     right_salts = _hot_values(sample_of(right), on) if how == "inner" else {}
     added = []
     if left_salts:
@@ -132,17 +134,27 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
-def _hot_values(sample: DataFrame, on: list[str]) -> _Salts:
-    """The values that overfill a partition, of which there must be fewer than partitions."""
+def salts_by_count(counts: DataFrame, on: list[str], n_rows: int) -> Salts:
+    """The salts for so many rows, from a frame with the ``count`` of each join value."""
+    partitions = shuffle_partitions(counts.sparkSession)
+    hot = counts.where(F.col("count") > n_rows / partitions).select(F.xxhash64(*on), "count")
+    return _salts(dict(hot.collect()), n_rows / partitions)
+
+
+def _hot_values(sample: DataFrame, on: list[str]) -> Salts:
     partitions = shuffle_partitions(sample.sparkSession)
     with_total = sample.select(F.xxhash64(*on).alias("value")).rollup("value").count()
     counts = dict(with_total.orderBy(F.desc("count")).take(partitions + 1))
-    share = counts.pop(None, 0) / partitions
+    return _salts(counts, counts.pop(None, 0) / partitions)
+
+
+def _salts(counts: dict[int, int], share: float) -> Salts:
+    """Salts for the values that overfill a partition, of which there are fewer than partitions."""
     return {value: math.ceil(count / share) for value, count in counts.items() if count > share + 1}
 
 
 def _split_and_repeat(
-    split: DataFrame, repeated: DataFrame, on: list[str], salts: _Salts, alias: str
+    split: DataFrame, repeated: DataFrame, on: list[str], salts: Salts, alias: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of `split` one of its value's salts, and each row of `repeated` all of them.
 

@@ -5,8 +5,10 @@ number of occurrences. Both work on UTF-8 bytes, in which one text occurs inside
 it does as characters. `namesieve.operators.dictionary` chooses between them.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import TERM
@@ -15,8 +17,15 @@ from namesieve.functions.hits import HITS, HITS_TYPE
 from namesieve.functions.kernels import build_automaton, scan
 from namesieve.functions.text import fingerprint
 from namesieve.operators.bloom import BloomFilter
-from namesieve.operators.joins import Measured, lookup, spread, total_bytes
-from namesieve.workspace import materialize
+from namesieve.operators.joins import (
+    Measured,
+    least_row_bytes,
+    lookup,
+    salted_join,
+    salts_by_count,
+    spread,
+)
+from namesieve.workspace import materialize_with_totals
 
 # The term lengths at which the tiers of a `JoinSearch` begin. Few terms are short, so the tiers in
 # which most offsets of a text find an anchor stay small enough to be broadcast.
@@ -60,55 +69,85 @@ class JoinSearch:
     """
 
     def __init__(self, terms: DataFrame):
-        terms = materialize(terms.distinct().select(F.col(TERM).cast("binary").alias("term")))
+        terms = terms.distinct().select(F.col(TERM).cast("binary").alias("term"))
         length = F.length("term")
         tier = F.greatest(*[F.when(length >= start, start) for start in _TIER_STARTS])
-        tiers = terms.groupBy(tier).agg(F.min(length), F.max(length), total_bytes(terms)).collect()
-        self._tiers = [
-            _Tier(Measured(terms.where(length.between(shortest, longest)), size), shortest, longest)
-            for _, shortest, longest, size in tiers
-        ]
+        facts = {}
+        for start in _TIER_STARTS:
+            lengths = F.when(tier == start, length)
+            facts[f"from{start}"] = F.array(F.min(lengths), F.max(lengths), F.count(lengths))
+        terms, totals = materialize_with_totals(terms, **facts)
+
+        # Tiers that fit a broadcast together are searched in one pass, and the others in a second.
+        small, large = [], []
+        for tier in (_Tier(*found) for found in totals.values() if found[-1]):
+            (small if _part_of(terms, [*small, tier]).fits else large).append(tier)
+        self._passes = [_Pass(_part_of(terms, tiers), tiers) for tiers in (small, large) if tiers]
 
     def with_hits(self, frame: DataFrame, text: str) -> DataFrame:
-        """Add the hits of each row's text, searching every distinct text once."""
-        frame = materialize(frame.withColumn("_text_id", fingerprint(text)))
-        texts = frame.select("_text_id", F.col(text).cast("binary").alias("content"))
-        texts = materialize(spread(texts.dropna().distinct()))
-        found = union_all(tier.occurrences(texts) for tier in self._tiers)
+        """Add the hits of each row's text.
+
+        Only the distinct texts are stored and searched. The frame is computed a second time to
+        receive their hits, and their exact counts tell which of its rows need salts.
+        """
+        counted = frame.groupBy(F.coalesce(text, F.lit("")).cast("binary").alias("content")).count()
+        texts, totals = materialize_with_totals(
+            spread(counted).withColumn("_text_id", fingerprint("content")), n_rows=F.sum("count")
+        )
+        found = union_all(each.occurrences(texts) for each in self._passes)
         hit = F.struct("start", F.col("term").cast("string").alias("term"))
         hits = found.groupBy("_text_id").agg(F.collect_list(hit).alias(HITS))
-        joined = lookup(frame, hits, "_text_id", "left", rescan=True).drop("_text_id")
+        rows = frame.withColumn("_text_id", fingerprint(F.coalesce(text, F.lit(""))))
+        salts = salts_by_count(texts, ["_text_id"], totals["n_rows"])
+        joined = salted_join(rows, hits, ["_text_id"], "left", left_salts=salts).drop("_text_id")
         return joined.withColumn(HITS, F.coalesce(HITS, F.array().cast(HITS_TYPE)))
 
 
-class _Tier:
+class _Tier(NamedTuple):
     """Terms of a range of lengths, anchored by as many bytes as the shortest of them has."""
 
-    def __init__(self, terms: Measured, shortest: int, longest: int):
-        anchors = terms.frame.select(
-            F.xxhash64(F.substring("term", 1, shortest)).alias("anchor"),
-            F.length("term").alias("length"),
-        )
-        self._terms, self._anchors = terms, terms.narrowed(anchors.distinct())
+    shortest: int
+    longest: int
+    n_terms: int
+
+
+def _anchor_width(tiers: list[_Tier]) -> Column:
+    """The width of a term's anchor, or null if it is in none of the tiers."""
+    length = F.length("term")
+    return F.coalesce(*[F.when(length.between(low, high), low) for low, high, _ in tiers])
+
+
+def _part_of(terms: DataFrame, tiers: list[_Tier]) -> Measured:
+    size = sum(tier.n_terms * (least_row_bytes(2) + tier.longest) for tier in tiers)
+    return Measured(terms.where(_anchor_width(tiers).isNotNull()), size)
+
+
+class _Pass:
+    """One search of all texts, for the terms of one or more tiers."""
+
+    def __init__(self, terms: Measured, tiers: list[_Tier]):
+        anchor = F.xxhash64(F.substring("term", 1, _anchor_width(tiers))).alias("anchor")
+        anchors = terms.frame.groupBy(anchor).agg(F.collect_set(F.length("term")).alias("lengths"))
+        self._terms, self._anchors, self._tiers = terms, terms.narrowed(anchors), tiers
         self._likely = BloomFilter(self._anchors, "anchor")
-        self._shortest, self._longest = shortest, longest
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
-        """The (text id, start, term) of this tier's terms in the texts' ``content``."""
-        last_start = F.length("content") - self._shortest
-        first = F.col("start") + 1
+        """The (text id, start, term) of the terms in the texts' ``content``."""
+        first, (shortest, longest) = F.col("start") + 1, (F.col("tier")[n] for n in range(2))
         windows = (
-            texts.where(last_start >= 0)
-            .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+            texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("content"))))
+            .withColumn("tier", F.explode(F.lit([list(tier[:2]) for tier in self._tiers])))
+            .where(F.col("start") + shortest <= F.length("content"))
             .select(
                 "_text_id",
                 "start",
-                F.xxhash64(F.substring("content", first, self._shortest)).alias("anchor"),
-                F.substring("content", first, self._longest).alias("window"),
+                F.xxhash64(F.substring("content", first, shortest)).alias("anchor"),
+                F.substring("content", first, longest).alias("window"),
             )
         )
         candidates = (
-            lookup(self._likely.sift(windows), self._anchors, "anchor", rescan=True)
+            lookup(self._likely.sift(windows), self._anchors, "anchor", "left", rescan=True)
+            .withColumn("length", F.explode("lengths"))
             .where(F.col("length") <= F.length("window"))
             .select("_text_id", "start", F.substring("window", 1, "length").alias("term"))
         )
