@@ -4,11 +4,13 @@ from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.operators.keys import distinct_keys
 from namesieve.plans.mapping.database_runs import DatabaseLayout, run_in_database
+from namesieve.plans.mapping.publishing import run_publish
 from namesieve.plans.mapping.runs import RunReport, extend_mapping, run_incremental, run_rebuild
 from namesieve.plans.reports.tagging import attach_mapping
 from namesieve.sources.database import Database
+from namesieve.sources.schemas import SchemaError
 from namesieve.sources.stored import mapping_table
-from namesieve.sources.tables import SchemaError, Tables
+from namesieve.sources.tables import Tables
 
 __all__ = [
     "Database",
@@ -24,6 +26,7 @@ __all__ = [
     "mapping_table",
     "run_in_database",
     "run_incremental",
+    "run_publish",
     "run_rebuild",
     "to_key",
 ]

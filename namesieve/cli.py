@@ -8,15 +8,15 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
-from namesieve.columns import TERM
 from namesieve.jobs import all_jobs
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.plans.mapping import upkeep
 from namesieve.plans.mapping.database_runs import DatabaseLayout, run_in_database
+from namesieve.plans.mapping.publishing import run_publish
 from namesieve.plans.mapping.runs import run_incremental, run_rebuild
 from namesieve.sources.database import Database
 from namesieve.sources.stored import mapping_table
-from namesieve.sources.tables import read_table, require_text, term_column
+from namesieve.sources.tables import read_table, term_column
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, watch_folder
 from namesieve.streaming.mapping import start_matching
 
@@ -25,7 +25,7 @@ _LOCATION = "a Parquet path or catalog:DATABASE.TABLE"
 _SHARED_OPTIONS = {
     "--source": {"required": True, "action": "append", "help": f"{_LOCATION}; may be repeated"},
     "--master": {"required": True, "help": f"the master list: {_LOCATION}"},
-    "--mapping": {"required": True, "help": "the folder of the stored mapping"},
+    "--mapping": {"required": True, "help": f"the mapping: {_LOCATION}"},
     "--erase-old-results": {"action": "store_true", "help": "leave earlier keys a null result"},
 }
 
@@ -58,7 +58,7 @@ def _match(args: argparse.Namespace) -> None:
 def _match_database(args: argparse.Namespace) -> None:
     """Like match, with all tables in a SQL database."""
     database = Database.from_settings(_session(), args.settings, args.profile)
-    database = replace(database, readers=args.readers, split_at=args.split_at)
+    database = replace(database, split_at=args.split_at)
     layout = DatabaseLayout(args.source_tables, args.master_table, args.mapping_table)
     print(json.dumps(asdict(run_in_database(database, layout, args.erase_old_results))))
 
@@ -96,23 +96,9 @@ def _prune(args: argparse.Namespace) -> None:
     upkeep.run_prune(_session(), args.source, args.mapping, args.archive)
 
 
-def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the mapping as one snapshot, and list the folders that it no longer needs."""
-    mapping = mapping_table(_session(), args.mapping)
-    mapping.compact()
-    print(*mapping.superseded(), sep="\n")
-
-
-def _import_mapping(args: argparse.Namespace) -> None:
-    """Make an existing table the content of the stored mapping."""
-    spark = _session()
-    rows = require_text(read_table(spark, args.table), args.table, TERM)
-    mapping_table(spark, args.mapping).replace(rows)
-
-
-def _export_mapping(args: argparse.Namespace) -> None:
-    """Write the stored mapping to a new folder of plain Parquet files."""
-    mapping_table(_session(), args.mapping).read().write.parquet(args.output)
+def _publish(args: argparse.Namespace) -> None:
+    """Add new keys, restore erased results and remove the keys that have left all sources."""
+    run_publish(_session(), args.source, args.master, args.mapping)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -149,7 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--source-tables", nargs="+", default=DatabaseLayout.sources)
     options.add_argument("--master-table", default=DatabaseLayout.master_list)
     options.add_argument("--mapping-table", default=DatabaseLayout.mapping)
-    options.add_argument("--readers", type=int, default=Database.readers, help="tasks per table")
     options.add_argument("--split-at", nargs="+", default=(), help="read the ranges between these")
 
     command("rebuild", _rebuild, "--source", "--master", "--mapping")
@@ -164,15 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "--master", "--mapping")
 
     options = command("prune", _prune, "--source", "--mapping")
-    options.add_argument("--archive", required=True, help="the folder of the archive")
-
-    command("compact", _compact, "--mapping")
-
-    options = command("import-mapping", _import_mapping, "--mapping")
-    options.add_argument("--table", required=True, help=_LOCATION)
+    options.add_argument("--archive", required=True, help=f"the archive: {_LOCATION}")
 
-    options = command("export-mapping", _export_mapping, "--mapping")
-    options.add_argument("--output", required=True)
+    command("publish", _publish, "--source", "--master", "--mapping")
 
     options = command("run", _run)
     options.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")

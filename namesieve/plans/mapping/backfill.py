@@ -11,14 +11,14 @@ from namesieve.functions.time import month_of
 from namesieve.operators.dictionary import Dictionary, listed_since
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import first_arrivals, without_stored
-from namesieve.sources.stored import StoredTable
+from namesieve.sources.stored import ParquetTable, StoredTable
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize, new_folder
 
 
 def monthly_mapping_table(spark: SparkSession, path: str) -> StoredTable:
     """A mapping that is partitioned by the month in which each key was tried."""
-    return StoredTable(spark, path, f"{MAPPING_SCHEMA}, run_month date", partition_by=["run_month"])
+    return ParquetTable(spark, path, f"{MAPPING_SCHEMA}, run_month date", "run_month").finish()
 
 
 def backfill(

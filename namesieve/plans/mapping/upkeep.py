@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.columns import KEY, MAPPING_SCHEMA, NO_MATCH, TERM
+from namesieve.columns import KEY, NO_MATCH, TERM
 from namesieve.functions.text import is_key_form
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import distinct_keys, stack_sources
-from namesieve.sources.stored import StoredTable, mapping_table, working_copy
+from namesieve.sources.stored import StoredTable, mapping_table, replace_keys, working_copy
 from namesieve.sources.tables import Tables, read_sources
 from namesieve.workspace import materialize, new_folder
 
@@ -24,7 +24,7 @@ def repair_erased(store: StoredTable, dictionary: Dictionary) -> None:
     stored = store.read().where(F.col(KEY) != "")
     results = stored.groupBy(KEY).agg(F.count(TERM).alias("n_results"))
     erased = results.where(F.col("n_results") == 0).select(KEY)
-    store.merge(dictionary.mapping(erased))
+    replace_keys(store, dictionary.mapping(erased))
 
 
 def refresh(store: StoredTable, dictionary: Dictionary) -> DataFrame:
@@ -45,31 +45,26 @@ def refresh(store: StoredTable, dictionary: Dictionary) -> DataFrame:
     touched = lookup(stored, changed_keys, KEY, "left_semi", rescan=True)
     # A null result is never wanted, and no join would find it among the deletes.
     kept = lookup(touched.dropna(), changes, [KEY, TERM], "left_anti")
-    store.merge(kept.unionByName(changes.frame.where(F.col("insert")).select(KEY, TERM)))
+    replace_keys(store, kept.unionByName(changes.frame.where(F.col("insert")).select(KEY, TERM)))
     change_kind = F.when(F.col("insert"), "insert").otherwise("delete")
     return changes.frame.select(KEY, TERM, change_kind.alias("change_kind"))
 
 
-def archive_table(spark: SparkSession, path: str) -> StoredTable:
-    """The pairs that left the mapping. Archiving a pair a second time changes nothing."""
-    return StoredTable(spark, path, MAPPING_SCHEMA, lambda rows: rows.select(KEY, TERM).distinct())
-
-
 def prune(store: StoredTable, keys: DataFrame, archive: StoredTable) -> None:
     """Keep each stored pair once if its key is among `keys`, and move the others to the archive.
 
-    The archive is written first, so a run that stops in between loses nothing.
+    The archive is written first and takes a pair once, so a stopped run loses or repeats nothing.
     """
     on_sale = keys.withColumn("on_sale", F.lit(True))
     pairs = materialize(lookup(store.read().distinct(), on_sale, KEY, "left"))
-    archive.merge(pairs.where(F.isnull("on_sale")))
+    archive.append(pairs.where(F.isnull("on_sale")).select(KEY, TERM).subtract(archive.read()))
     store.replace(pairs.where("on_sale"))
 
 
 def run_prune(spark: SparkSession, sources: Sequence[str], mapping: str, archive: str) -> None:
     """Run `prune` on the tables at these locations."""
     keys = distinct_keys(stack_sources(read_sources(spark, sources)))
-    prune(mapping_table(spark, mapping), keys, archive_table(spark, archive))
+    prune(mapping_table(spark, mapping), keys, mapping_table(spark, archive))
 
 
 def repair_erased_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +85,7 @@ def prune_departed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the keys that left all sources from a copy of the mapping, and return the rest."""
     tables = Tables(spark, data_dir)
     store = working_copy(tables.mapping())
-    prune(store, tables.keys(), archive_table(spark, new_folder(spark, "mapping-archive")))
+    prune(store, tables.keys(), mapping_table(spark, new_folder(spark, "mapping-archive")))
     return store.read()
 
 

@@ -7,7 +7,7 @@ from namesieve.columns import KEY, TERM
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.ranking import first_per_group
-from namesieve.sources.stored import StoredTable, publish
+from namesieve.sources.stored import StoredTable, open_table, publish
 from namesieve.sources.tables import Tables
 from namesieve.workspace import new_folder
 
@@ -32,7 +32,7 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
 
 def current_list_table(spark: SparkSession, path: str) -> StoredTable:
     """A master list with exactly one row per term."""
-    return StoredTable(spark, path, f"{TERM} string, strain_type string, changed_at timestamp_ntz")
+    return open_table(spark, path, f"{TERM} string, strain_type string, changed_at timestamp_ntz")
 
 
 def merge_edits(store: StoredTable, edits: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def apply_master_edits(spark: SparkSession, data_dir: str, output: str | None =
     latest = first_per_group(entries, TERM, latest_first)
     store = current_list_table(spark, output or new_folder(spark, "master-list"))
     store.replace(latest.withColumnRenamed("added_at", "changed_at"))
-    merge_edits(store, tables.master_edits(), f"{store.path}-quarantine")
+    merge_edits(store, tables.master_edits(), f"{store.location}_quarantine")
     return store.read()
 
 

@@ -11,10 +11,13 @@ from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed
 from namesieve.operators.ranking import top_per_group
 from namesieve.sources.tables import Tables
-from namesieve.workspace import materialize_with_totals
+from namesieve.workspace import materialize_with_totals, write_scratch
 
 TOP_TERMS = 5
 
+# A term that a shop has not shown for more days than this has left its menu.
+LONGEST_PAUSE_DAYS = 14
+
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of rows and keys that match a term, by category, by source and overall."""
@@ -108,6 +111,31 @@ def top_terms_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("store_id", "place", TERM, "n_listings")
 
 
+def term_menu_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from when to when each shop carried each term, and in how many distinct listings.
+
+    Periods are found among the days of a shop and term, which the calendar bounds, not its rows.
+    """
+    tables = Tables(spark, data_dir)
+    listings = tables.listings("listing_id", "store_id", "seen_at").drop(SOURCE)
+    found = tables.dictionary().matches(keyed(listings.dropna(subset=["store_id", "seen_at"])))
+    sightings = write_scratch(found.drop(KEY).withColumn("day", F.to_date("seen_at")))
+    in_time = Window.partitionBy("store_id", TERM).orderBy("day")
+    days = (
+        sightings.select("store_id", TERM, "day")
+        .distinct()
+        .withColumn("pause", F.datediff("day", F.lag("day").over(in_time)))
+        .withColumn("period", F.count_if(F.col("pause") > LONGEST_PAUSE_DAYS).over(in_time))
+    )
+    dated = lookup(sightings, days.drop("pause"), ["store_id", TERM, "day"], "left", rescan=True)
+    periods = dated.groupBy("store_id", TERM, "period").agg(
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+        F.count_distinct("listing_id").alias("n_listings"),
+    )
+    return periods.drop("period")
+
+
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys in which two unnested terms stand together, and the lift over chance.
 

@@ -103,7 +103,7 @@ def union_by_name_padded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the mapping, rewritten as one snapshot from its own rows and the next run's."""
+    """A copy of the mapping, replaced as a whole from its own rows and the next run's."""
     store = working_copy(Tables(spark, data_dir).mapping())
     store.replace(store.read().unionByName(union_all_results(spark, data_dir)))
     return store.read()

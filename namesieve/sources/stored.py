@@ -1,195 +1,147 @@
-"""Parquet tables that jobs can replace, extend and update without ever being half written.
+"""Write ordinary Parquet folders and catalog tables so that nobody ever reads half a change.
 
-Every write goes to a new numbered folder, a *version*, and counts once Spark has put its
-``_SUCCESS`` marker there. The table is its newest snapshot plus the versions after it. Nothing is
-overwritten, renamed or deleted, so a job may replace a table from a frame that reads it, and a
-stopped write changes nothing. A table has one writer at a time.
+Any process can read these tables without this library. New rows are first written aside, so they
+may be computed from the table itself, and a stopped write leaves the old rows. Superseded files are
+kept beside the table, in ``_<name>.writes/old-*``, for a retention policy to remove. A table has
+one writer at a time.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesieve.columns import KEY, MAPPING_SCHEMA
 from namesieve.frames import small_frame
-from namesieve.operators.joins import lookup
+from namesieve.operators.joins import lookup, measure
+from namesieve.sources.files import Folder
+from namesieve.sources.schemas import CATALOG_SCHEME, as_schema, conformed, require_columns
 from namesieve.workspace import new_folder
 
-# Turns the rows of all current versions into the table's rows. Beside the table's columns they have
-# VERSION, a name that sorts in the order of writing.
-MergeRule = Callable[[DataFrame], DataFrame]
-VERSION = "_version"
 
-# After every so many writes, a table is compacted if it has doubled in size, so that the rewriting
-# stays in proportion to the rows added. It always is once reading would have to list too much.
-WRITES_BETWEEN_COMPACTIONS = 16
-_MOST_OPEN_VERSIONS = 512
+class ParquetTable:
+    """A plain folder of Parquet files. It is empty as long as it does not exist.
 
-_VERSION_FOLDER = re.compile(
-    rf"{VERSION}=(?P<number>\d+)-(?P<kind>snapshot|append|merge)(-(?P<label>.+))?"
-)
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    kind: str
-    label: str | None
-    path: str
-
-
-class StoredTable:
-    """A versioned Parquet table at `path`. It is empty as long as the path does not exist.
-
-    A write may carry a `label` and is then skipped if one with that label has succeeded before,
-    which makes it safe to repeat a streaming batch.
+    A change is put in place by renaming folders, which must be atomic, as on HDFS. For that moment
+    the folder is absent, so a reader gets the old rows, the new ones or an error.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType | str,
-        merge_rule: MergeRule | None = None,
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge_rule = merge_rule
-        self._partition_by = list(partition_by)
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, *parts: str):
+        self.spark, self.location, self.schema = spark, str(path), as_schema(schema)
+        self._partition_by = list(parts) or None
+        self._folder = Folder(spark, path)
+        self._work = _work_folder(self._folder)
+        self._next, self._more = self._work / "next", self._work / "more"
 
     def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not change the frame."""
-        versions = self._current_versions()
-        rows = self._scan(versions)
-        if any(version.kind == "merge" for version in versions):
-            rows = self._required_merge_rule()(rows)
-        return rows.select(*self.schema.names)
-
-    def appended(self) -> DataFrame:
-        """All rows that `append` has added, as far as their versions are still kept."""
-        added = [version for version in self._versions() if version.kind == "append"]
-        return self._scan(list(filter(self._succeeded, added))).select(*self.schema.names)
+        """The table's rows as of now. The frame can be computed until the table is replaced."""
+        if not self._folder.exists() and self._next.exists():
+            raise RuntimeError(f"a write to {self.location} is unfinished; run its job again")
+        if not self._folder.exists():
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema) if self._partition_by else self.spark.read
+        return require_columns(reader.parquet(self.location), self.location, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
-        self._write(rows, "snapshot", None)
+        self._staged(rows).rename(self._next)
+        self.finish()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, all of them or none."""
-        self._write(rows, "append", label)
-
-    def merge(self, rows: DataFrame, label: str | None = None) -> None:
-        """Combine rows with the stored ones by the table's merge rule, writing only these rows."""
-        self._required_merge_rule()
-        self._write(rows, "merge", label)
-
-    def compact(self) -> None:
-        """Store the table's rows as one snapshot. Writes do so when versions have piled up."""
-        self.replace(self.read())
-
-    def superseded(self) -> list[str]:
-        """The folders that a retention policy may remove once running readers are done with them.
-
-        These are the versions before the newest snapshot, except the last labelled one, by which a
-        resumed stream recognises its last batch.
-        """
-        versions = self._versions()
-        first_current = min((version.number for version in self._current_versions()), default=0)
-        last_labelled = [version for version in versions if version.label][-1:]
-        older = [version for version in versions if version.number < first_current]
-        return [version.path for version in older if version not in last_labelled]
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        versions = self._versions()
-        if label and any(old.label == label and self._succeeded(old) for old in versions):
+        """Add rows without rewriting any, unless rows with this `label` were added before."""
+        if label and (self._work / f"added-{label}").exists():
+            return
+        self._staged(rows, f"added-{label or uuid.uuid4().hex}").rename(self._more)
+        self.finish()
+
+    def finish(self) -> "ParquetTable":
+        """Put in place what was completely written, also by a run that was stopped afterwards."""
+        for name in self._more.names():
+            if self._folder.exists():
+                self._folder.rename(self._next)
+            _move_files(self._more / name, self._next)
+            (self._more / name).rename(self._work / name)
+        if self._more.exists():
+            self._more.rename(self._work / f"old-{uuid.uuid4().hex}")
+        if self._next.exists():
+            if self._folder.exists():
+                self._folder.rename(self._work / f"old-{uuid.uuid4().hex}")
+            self._next.rename(self._folder)
+        return self
+
+    def _staged(self, rows: DataFrame, subfolder: str = "") -> Folder:
+        staging = self._work / f"staged-{uuid.uuid4().hex}"
+        write_aside(conformed(rows, self.schema), staging / subfolder, self._partition_by)
+        return staging
+
+
+class CatalogTable:
+    """An unpartitioned Parquet table of the session's catalog. It is empty if it does not exist.
+
+    Each change writes all rows to a new folder and then points the table at it. That is one step
+    in the catalog and needs no renames, so it also suits object stores.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, schema: T.StructType | str):
+        self.spark, self.location, self.schema = spark, CATALOG_SCHEME + name, as_schema(schema)
+        self._name = name
+
+    def read(self) -> DataFrame:
+        """The table's rows as of now."""
+        if not self.spark.catalog.tableExists(self._name):
+            return small_frame(self.spark, [], self.schema)
+        return require_columns(self.spark.table(self._name), self.location, self.schema)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make these the table's only rows, unless the last change had this `label`."""
+        if not self.spark.catalog.tableExists(self._name):
+            self.spark.catalog.createTable(self._name, source="parquet", schema=self.schema)
+        facts = {row[0]: row[1] for row in self._sql("DESCRIBE EXTENDED IDENTIFIER(?)").collect()}
+        if facts.get("Provider", "").lower() != "parquet" or "# Partition Information" in facts:
+            raise ValueError(f"{self.location} is not an unpartitioned Parquet table")
+        current = Folder(self.spark, facts["Location"])
+        if label and current.name.endswith(f"-{label}"):
             return
-        number = versions[-1].number + 1 if versions else 1
-        folder = f"{VERSION}={number:010d}-{kind}" + (f"-{label}" if label else "")
-        (
-            rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)
-        )
-        if kind != "snapshot" and self._is_due_for_compaction():
-            self.compact()
-
-    def _is_due_for_compaction(self) -> bool:
-        first, *later = self._current_versions()
-        if not later or len(later) % WRITES_BETWEEN_COMPACTIONS:
-            return False
-        has_doubled = sum(map(self._bytes, later)) >= self._bytes(first)
-        return has_doubled or len(later) >= _MOST_OPEN_VERSIONS
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(VERSION, T.StringType())])
-        if not versions:
-            return small_frame(self.spark, [], schema)
-        paths = [version.path for version in versions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def _required_merge_rule(self) -> MergeRule:
-        if self._merge_rule is None:
-            raise ValueError(f"the table at {self.path} was opened without a merge rule")
-        return self._merge_rule
-
-    def _versions(self) -> list[_Version]:
-        """All versions, finished or not, oldest first."""
-        root = self._to_path(self.path)
-        if not self._files.exists(root):
-            return []
-        versions = []
-        for status in self._files.listStatus(root):
-            name = status.getPath().getName()
-            if parts := _VERSION_FOLDER.fullmatch(name):
-                number, path = int(parts["number"]), f"{self.path}/{name}"
-                versions.append(_Version(number, parts["kind"], parts["label"], path))
-            elif not name.startswith((".", "_")):
-                raise ValueError(
-                    f"{self.path} is not a stored table: it holds {name!r}."
-                    " Import plain Parquet files into a new folder."
-                )
-        return sorted(versions, key=lambda version: version.number)
-
-    def _current_versions(self) -> list[_Version]:
-        """The newest finished snapshot and the finished versions after it, oldest first."""
-        current = []
-        for version in filter(self._succeeded, reversed(self._versions())):
-            current.append(version)
-            if version.kind == "snapshot":
-                break
-        return current[::-1]
-
-    def _succeeded(self, version: _Version) -> bool:
-        return self._files.exists(self._to_path(f"{version.path}/_SUCCESS"))
-
-    def _bytes(self, version: _Version) -> int:
-        return self._files.getContentSummary(self._to_path(version.path)).getLength()
-
-
-def upsert_by(column: str) -> MergeRule:
-    """The merge rule in which merged rows replace all earlier rows with the same non-null value."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        number = F.substring_index(VERSION, "-", 1).cast("bigint")
-        merged = rows.where(F.substring_index(VERSION, "-", 2).endswith("merge"))
-        merged_in = merged.groupBy(column).agg(F.max(number).alias("_newest"))
-        dated = lookup(rows, merged_in, column, "left", rescan=True)
-        return dated.where(F.isnull("_newest") | (number >= F.col("_newest")))
-
-    return newest
-
-
-def mapping_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored mapping at `path`. Merging rows into it replaces all rows of their keys."""
-    return StoredTable(spark, path, MAPPING_SCHEMA, upsert_by(KEY))
+        work = current / ".." if current.name.startswith("rows-") else _work_folder(current)
+        target = work / "-".join(filter(None, ["rows", uuid.uuid4().hex, label]))
+        write_aside(conformed(rows, self.schema), target)
+        self._sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", str(target))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, unless the last change had this `label`."""
+        self.replace(self.read().union(conformed(rows, self.schema)), label)
+
+    def _sql(self, statement: str, *values: str) -> DataFrame:
+        return self.spark.sql(statement, [self._name, *values])
+
+
+StoredTable = ParquetTable | CatalogTable
+
+
+def write_aside(rows: DataFrame, folder: Folder, partition_by: list[str] | None = None) -> None:
+    """Write rows to a new folder that no reader knows yet."""
+    rows.write.parquet(str(folder), partitionBy=partition_by)
+
+
+def open_table(spark: SparkSession, location: str, schema: T.StructType | str) -> StoredTable:
+    """The table at a Parquet path or ``catalog:database.table``, for its one writer."""
+    if str(location).startswith(CATALOG_SCHEME):
+        return CatalogTable(spark, location.removeprefix(CATALOG_SCHEME), schema)
+    return ParquetTable(spark, location, schema).finish()
+
+
+def mapping_table(spark: SparkSession, location: str) -> StoredTable:
+    """The mapping at a location that `open_table` takes."""
+    return open_table(spark, location, MAPPING_SCHEMA)
+
+
+def replace_keys(mapping: StoredTable, rows: DataFrame) -> None:
+    """Put rows in the place of all stored rows of their keys. Without any, nothing is written."""
+    new = measure(rows.select(*mapping.schema.names))
+    if new.size:
+        keys = new.narrowed(new.frame.select(KEY).distinct())
+        others = lookup(mapping.read(), keys, KEY, "left_anti", rescan=True)
+        mapping.replace(others.unionByName(new.frame))
 
 
 def working_copy(mapping: DataFrame) -> StoredTable:
@@ -199,9 +151,22 @@ def working_copy(mapping: DataFrame) -> StoredTable:
     return table
 
 
-def publish(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Store rows as the table at `path`, or as a new one in the shared folder, and read it back."""
+def publish(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Store rows at a location, or as a new table in the shared folder, and read them back."""
     spark = rows.sparkSession
-    table = StoredTable(spark, path or new_folder(spark, name), rows.schema)
+    table = open_table(spark, location or new_folder(spark, name), rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _work_folder(table: Folder) -> Folder:
+    return table / ".." / f"_{table.name}.writes"
+
+
+def _move_files(source: Folder, target: Folder) -> None:
+    target.create()
+    for name in source.names():
+        if "=" in name:
+            _move_files(source / name, target / name)
+        elif not name.startswith(("_", ".")):
+            (source / name).rename(target / name)

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from namesieve.columns import KEY, MAPPING_SCHEMA, NAME, RAW_NAME, SOURCE, TERM
 from namesieve.frames import small_frame
@@ -13,6 +12,8 @@ from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary, EntryList, usable_terms
 from namesieve.operators.keys import distinct_keys, stack_sources
 from namesieve.operators.ranking import first_per_group
+from namesieve.sources.schemas import CATALOG_SCHEME, require_text
+from namesieve.sources.stored import ParquetTable
 from namesieve.workspace import materialize
 
 RETAIL = "retail"
@@ -26,25 +27,9 @@ REVIEWS = "match_reviews"
 LISTING_TABLES = (RETAIL, RETAIL_HISTORICAL)
 SOURCE_TABLES = (*LISTING_TABLES, PRODUCT)
 
-CATALOG_SCHEME = "catalog:"
-
 _TABLE_MISSING = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
 
-class SchemaError(ValueError):
-    """A table lacks a column that a job depends on."""
-
-
-def require_text(frame: DataFrame, table: str, *columns: str) -> DataFrame:
-    """Return the frame if it has all these text columns, and raise `SchemaError` otherwise."""
-    text_types = (T.StringType, T.VarcharType, T.CharType)
-    present = {field.name for field in frame.schema if isinstance(field.dataType, text_types)}
-    for column in columns:
-        if column not in present:
-            raise SchemaError(f"{table} has no text column {column!r}")
-    return frame
-
-
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet path or a ``catalog:database.table``, which must have a text column strain."""
     if location.startswith(CATALOG_SCHEME):
@@ -161,7 +146,10 @@ class Tables:
         except AnalysisException as error:
             if error.getCondition() not in _TABLE_MISSING:
                 raise
-            return small_frame(self.spark, [], MAPPING_SCHEMA)
+            if self.in_catalog:
+                return small_frame(self.spark, [], MAPPING_SCHEMA)
+            # This tells a folder that never existed from one that a writer has taken aside.
+            return ParquetTable(self.spark, self.location(MAPPING), MAPPING_SCHEMA).read()
         return require_text(stored, MAPPING, TERM).select(KEY, TERM)
 
     def verdicts(self) -> DataFrame:

@@ -1,73 +1,72 @@
 """Alert curators when a name that matches nothing spreads from shop to shop."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.columns import KEY, NAME
+from namesieve.functions.kernels import distinct_in_batches, earliest_shops, track_spread
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed
-from namesieve.operators.ranking import top_per_group
-from namesieve.sources.stored import StoredTable, upsert_by
 from namesieve.sources.tables import RETAIL, Tables
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, replay
-from namesieve.workspace import new_folder
+from namesieve.streaming.change_log import ChangeLog, latest_per
+from namesieve.workspace import materialize, new_folder
 
 STORES_FOR_ALERT = 3
 
-
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(KEY, "store_id").agg(F.min("seen_at").alias("seen_at"))
-
-
-def sightings_table(spark: SparkSession, path: str) -> StoredTable:
-    """When each shop first listed each unmatched key.
-
-    One row per key and shop, rather than a set of shops per key, suits a key that every shop sells.
-    """
-    schema = f"{KEY} string, store_id bigint, seen_at timestamp_ntz"
-    return StoredTable(spark, path, schema, _first_sightings)
+# Times pass through Python as microseconds since this moment, out of the reach of time zones.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
-def alerts_table(spark: SparkSession, path: str) -> StoredTable:
+def alerts_table(spark: SparkSession, path: str) -> ChangeLog:
     """One alert per key, with its number of shops and the time when it reached the third."""
     schema = f"{KEY} string, n_stores bigint, reached_at timestamp_ntz"
-    return StoredTable(spark, path, schema, upsert_by(KEY))
+    return ChangeLog(spark, path, schema, latest_per(KEY))
 
 
 def start_alerting(
-    listings: DataFrame,
-    dictionary: Dictionary,
-    sightings: StoredTable,
-    alerts: StoredTable,
-    schedule: Schedule,
+    listings: DataFrame, dictionary: Dictionary, alerts: ChangeLog, schedule: Schedule
 ) -> StreamingQuery:
-    """Store a key's alert in the batch that brings its third shop, and update it in later ones."""
+    """Store a key's alert in the batch that brings its third shop, and update it in later ones.
 
-    def update_alerts(batch: DataFrame, label: str) -> None:
-        fresh = measure(dictionary.unmatched(_first_sightings(batch)))
-        sightings.merge(fresh.frame, label)
-        fresh_keys = fresh.narrowed(fresh.frame.select(KEY).distinct())
-        known = lookup(sightings.read(), fresh_keys, KEY, "left_semi")
-        reached = (
-            top_per_group(known, KEY, ["seen_at"], STORES_FOR_ALERT)
-            .where(F.col("place") == STORES_FOR_ALERT)
-            .select(KEY, F.col("seen_at").alias("reached_at"))
+    Spark's state store has one entry for each pair of key and shop, and for each key its number of
+    shops and the three earliest. No entry grows, even for a key that every shop sells, and a batch
+    touches only those of its own rows.
+    """
+    moment = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, seen_at)").alias("moment")
+    sightings = keyed(listings.select(NAME, "store_id", moment).dropna())
+    shops = sightings.drop("moment")
+    new_shops = shops.mapInArrow(distinct_in_batches, shops.schema).dropDuplicates()
+    news = sightings.withColumn("n_new", F.lit(0).cast("bigint")).unionByName(
+        new_shops.withColumns({"moment": F.lit(2**63 - 1), "n_new": F.lit(1)})
+    )
+    spread = (
+        news.mapInPandas(partial(earliest_shops, KEY, STORES_FOR_ALERT), news.schema)
+        .groupBy(KEY)
+        .applyInPandasWithState(
+            lambda key, news, state: track_spread(STORES_FOR_ALERT, key, news, state),
+            "key string, n_stores bigint, moment bigint",
+            "n_stores bigint, shops array<bigint>, moments array<bigint>",
+            "update",
+            "NoTimeout",
         )
-        spread = known.groupBy(KEY).agg(F.count("seen_at").alias("n_stores"))
-        alerts.merge(reached.join(spread, KEY), label)
+        .withColumnRenamed("key", KEY)
+    )
+    reached_at = F.expr(f"{_EPOCH} + moment * INTERVAL 1 MICROSECOND")
+
+    def store_alerts(changed: DataFrame, label: str) -> None:
+        alerts.append(dictionary.unmatched(materialize(changed)), label)
 
-    complete = listings.select(NAME, "store_id", "seen_at").dropna()
-    return schedule.start(keyed(complete), update_alerts)
+    return schedule.start(spread.withColumn("reached_at", reached_at), store_alerts)
 
 
 def stream_unmatched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the current listings and return the unmatched keys that reached three shops."""
     tables = Tables(spark, data_dir)
-    sightings = sightings_table(spark, new_folder(spark, "unmatched-sightings"))
     alerts = alerts_table(spark, new_folder(spark, "unmatched-alerts"))
     listings = replay(tables, RETAIL, LISTING_SCHEMA)
-    job = start_alerting(listings, tables.dictionary(), sightings, alerts, Schedule.once(spark))
-    job.awaitTermination()
+    start_alerting(listings, tables.dictionary(), alerts, Schedule.once(spark)).awaitTermination()
     return alerts.read()

@@ -53,6 +53,11 @@ class Schedule:
         return query
 
 
+def is_first(label: str) -> bool:
+    """Whether a batch's label is that of the first batch since its checkpoint was made."""
+    return label.endswith("-0")
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -1,0 +1,55 @@
+"""What a stream has changed, as a Parquet table with one partition for each batch.
+
+A batch only adds its own rows, so its cost does not depend on how many came before. To give other
+processes the outcome rather than the changes, `namesieve.sources.stored.publish` what `read` gives.
+"""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from namesieve.frames import small_frame
+from namesieve.operators.ranking import first_per_group
+from namesieve.sources import stored
+from namesieve.sources.files import Folder
+from namesieve.sources.schemas import as_schema, conformed
+
+# The partition column, whose values sort in the order of the batches.
+BATCH = "batch"
+
+Outcome = Callable[[DataFrame], DataFrame]
+
+
+def latest_per(column: str) -> Outcome:
+    """The outcome in which each row replaces the earlier one with the same value."""
+    return lambda changes: first_per_group(changes, column, [F.desc(BATCH)])
+
+
+class ChangeLog:
+    """The changes at `path`, and the query that reduces them to their `outcome`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, outcome: Outcome):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._stored_schema = as_schema(schema), f"{schema}, {BATCH} string"
+        self._outcome = outcome
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch's rows, all or none, unless the last batch had the same label."""
+        # Even a repeated batch is computed, because only that commits the stream's state.
+        staged = self._folder / f"_staged-{uuid.uuid4().hex}"
+        stored.write_aside(conformed(rows, self._schema), staged)
+        batches = self._batches()
+        if not batches or not batches[-1].endswith(f"-{label}"):
+            staged.rename(self._folder / f"{BATCH}={len(batches):010d}-{label}")
+
+    def read(self) -> DataFrame:
+        """The outcome of all batches so far."""
+        if not self._batches():
+            return small_frame(self._spark, [], self._schema)
+        changes = self._spark.read.schema(self._stored_schema).parquet(str(self._folder))
+        return self._outcome(changes).select(*self._schema.names)
+
+    def _batches(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(f"{BATCH}=")]

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.columns import KEY, NAME, NO_MATCH, TERM
-from namesieve.functions.hits import TERMS, terms_or_marker
-from namesieve.operators.bloom import BloomFilter
+from namesieve.frames import union_all
+from namesieve.functions.hits import terms_or_marker
+from namesieve.functions.kernels import distinct_in_batches
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.operators.joins import lookup, measure
-from namesieve.operators.keys import distinct_keys, without_stored
-from namesieve.plans.master.edits import UPSERT, deciding_edits
-from namesieve.sources.stored import StoredTable, working_copy
+from namesieve.operators.keys import keyed, without_stored
+from namesieve.plans.master.edits import UPSERT, edit_problem
+from namesieve.sources.files import Folder
+from namesieve.sources.stored import StoredTable, publish, replace_keys, working_copy
 from namesieve.sources.tables import MASTER_EDITS, RETAIL, Tables
-from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, replay
-from namesieve.workspace import materialize, new_folder
+from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, is_first, replay
+from namesieve.workspace import materialize_with_totals
 
 
 def start_matching(
@@ -22,51 +24,66 @@ def start_matching(
 ) -> StreamingQuery:
     """Match each key when its first listing arrives, and append its rows to the mapping.
 
-    The mapping itself is the record of the keys already tried, so the stream keeps no state.
+    Spark's state store holds the keys already tried, so no batch reads the mapping. It is seeded
+    with the mapping's keys when the checkpoint is new. Start from a new checkpoint, which is always
+    safe, after another job has added keys to the mapping or removed some.
     """
+    spark = listings.sparkSession
+    seed = Folder(spark, schedule.checkpoint) / "stored-keys"
+    if not seed.exists():
+        publish(mapping.read().select(KEY).dropna().distinct(), seed.name, str(seed))
+    stored_keys = spark.readStream.schema(f"{KEY} string").parquet(str(seed))
+    keys = keyed(listings.select(NAME)).mapInArrow(distinct_in_batches, stored_keys.schema)
 
-    def match_new_keys(batch: DataFrame, label: str) -> None:
-        keys = measure(distinct_keys(batch))
-        # Narrowing the mapping to the batch's keys first spares it a shuffle in every batch.
-        stored = BloomFilter(keys, KEY).sift(mapping.read().select(KEY))
-        known = lookup(stored, keys, KEY, "left_semi", rescan=True)
-        mapping.append(entries.mapping(without_stored(keys.frame, known)), label)
+    def match_new_keys(unseen: DataFrame, label: str) -> None:
+        # Storing the batch commits its state, also if nothing is written or a join ends early.
+        unseen, totals = materialize_with_totals(unseen, n_keys=F.count("*"))
+        if is_first(label):
+            unseen = without_stored(unseen, spark.read.parquet(str(seed)))
+        if totals["n_keys"]:
+            mapping.append(entries.mapping(unseen), label)
 
-    return schedule.start(listings.select(NAME), match_new_keys)
-
-
-def decisions_table(spark: SparkSession, path: str) -> StoredTable:
-    """Each term's deciding edit so far, deletes included, which late edits are held against."""
-    schema = f"{TERM} string, edit_kind string, edited_at timestamp_ntz, edit_id bigint"
-    return StoredTable(spark, path, schema, deciding_edits)
+    return schedule.start(keys.union(stored_keys).dropDuplicates(), match_new_keys)
 
 
 def start_following_edits(
-    edits: DataFrame, decisions: StoredTable, mapping: StoredTable, schedule: Schedule
+    edits: DataFrame, mapping: StoredTable, schedule: Schedule
 ) -> StreamingQuery:
     """Add and withdraw matches and markers in the mapping as edits of the master list arrive.
 
-    Only the terms of a batch are searched for, and only the keys that contain one are rewritten.
+    Spark's state store holds each term's deciding edit, which late edits are held against. Applying
+    a batch twice changes nothing, so the job needs no record of its writes.
     """
+    valid = edits.withColumnRenamed(NAME, TERM).where(edit_problem().isNull())
+    deciding = F.max(F.struct("edited_at", "edit_id", "edit_kind"))
+    decisions = valid.groupBy(TERM).agg((deciding["edit_kind"] == UPSERT).alias("listed"))
+    return schedule.start(decisions, lambda batch, label: apply_decisions(mapping, batch))
 
-    def apply_edits(batch: DataFrame, label: str) -> None:
-        edited = measure(deciding_edits(batch))
-        decisions.merge(edited.frame, label)
-        decided = lookup(decisions.read(), edited, TERM, "left_semi")
-        listed = materialize(decided.where(F.col("edit_kind") == UPSERT))
-        mapping.merge(_rematch(mapping.read(), Dictionary(edited.frame), Dictionary(listed)), label)
 
-    return schedule.start(edits.withColumnRenamed(NAME, TERM), apply_edits)
+def apply_decisions(mapping: StoredTable, decisions: DataFrame) -> None:
+    """Make the mapping agree with rows of a distinct term and whether it is now ``listed``.
 
-
-def _rematch(mapping: DataFrame, edited: Dictionary, still_listed: Dictionary) -> DataFrame:
-    """All new rows of the keys that contain an edited term."""
-    touched = edited.with_terms(mapping).where(F.size(TERMS) > 0)
-    term = F.col(TERM)
-    unedited = F.when((term != NO_MATCH) & ~F.array_contains(TERMS, term), term)
-    keys = touched.groupBy(KEY).agg(F.collect_set(unedited).alias("kept"))
-    terms = terms_or_marker(F.concat("kept", TERMS))
-    return still_listed.with_terms(keys).select(KEY, F.explode(terms).alias(TERM))
+    Only listed terms that the mapping lacks are searched for, and only in its distinct keys. Terms
+    are withdrawn by an equi-join. If no key is affected, nothing is written.
+    """
+    stored, decided = mapping.read(), measure(decisions)
+    present = measure(lookup(stored, decided, TERM, rescan=True))
+    absent = decided.frame.where("listed").join(present.frame.select(TERM).distinct(), TERM, "anti")
+    absent, totals = materialize_with_totals(absent, text_bytes=F.sum(F.octet_length(TERM)))
+    changes = [present.frame.where("not listed")]
+    if totals["text_bytes"]:
+        gained = Dictionary(absent, totals["text_bytes"]).matches(stored.select(KEY).distinct())
+        changes.append(gained.withColumn("listed", F.lit(True)))
+    changed = measure(union_all(changes))
+    keys = changed.narrowed(changed.frame.select(KEY).distinct())
+    before = lookup(stored.where(F.col(TERM) != NO_MATCH), keys, KEY, "left_semi", rescan=True)
+    withdrawn = F.collect_set(F.when(~F.col("listed"), F.col(TERM)))
+    after = (
+        before.unionByName(changed.frame, allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.array_except(F.collect_set(TERM), withdrawn).alias("terms"))
+    )
+    replace_keys(mapping, after.select(KEY, F.explode(terms_or_marker(F.col("terms"))).alias(TERM)))
 
 
 def stream_incremental_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +92,13 @@ def stream_incremental_match(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = working_copy(tables.mapping())
     listings = replay(tables, RETAIL, LISTING_SCHEMA)
     start_matching(listings, tables.entries(), mapping, Schedule.once(spark)).awaitTermination()
-    return mapping.appended()
+    return without_stored(mapping.read().dropna(subset=KEY), tables.mapping())
 
 
 def stream_master_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mapping of all keys, stream the edit log into it, and return it."""
     tables = Tables(spark, data_dir)
     mapping = working_copy(tables.dictionary().mapping(tables.keys()))
-    decisions = decisions_table(spark, new_folder(spark, "edit-decisions"))
     edits = replay(tables, MASTER_EDITS, EDIT_SCHEMA)
-    start_following_edits(edits, decisions, mapping, Schedule.once(spark)).awaitTermination()
+    start_following_edits(edits, mapping, Schedule.once(spark)).awaitTermination()
     return mapping.read()

@@ -3,7 +3,7 @@
 import itertools
 import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.definitions import shared_relations, sql_definition
-from namesieve.sources.stored import StoredTable
+from namesieve.sources import stored
+from namesieve.sources.files import Folder
 
 _TEXT, _ID, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _LISTING = {
@@ -127,17 +128,28 @@ def failing_midway(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stopped_at_write(number: int, finished: bool = False):
-    """Expect the block to fail during its n-th write to a stored table, or just after it."""
-    write, numbers = StoredTable._write, itertools.count(1)
+def stopped_at_write(number: int):
+    """Expect the block to fail during its n-th write to a stored table."""
+    write, numbers = stored.write_aside, itertools.count(1)
 
-    def stopping(table, rows, *options):
-        is_last = next(numbers) == number
-        write(table, failing_midway(rows) if is_last and not finished else rows, *options)
-        if is_last:
-            raise RuntimeError("stopped")
+    def stopping(rows, *options):
+        write(failing_midway(rows) if next(numbers) == number else rows, *options)
 
-    with patch.object(StoredTable, "_write", stopping), pytest.raises(Exception, match="stopped"):
+    with patch.object(stored, "write_aside", stopping), pytest.raises(Exception, match="stopped"):
+        yield
+
+
+@contextmanager
+def stopped_at_rename(number: int):
+    """End the block just before its n-th rename of a file or folder, if it gets that far."""
+    rename, numbers = Folder.rename, itertools.count(1)
+
+    def stopping(source, target):
+        if next(numbers) == number:
+            raise InterruptedError
+        rename(source, target)
+
+    with patch.object(Folder, "rename", stopping), suppress(InterruptedError):
         yield
 
 

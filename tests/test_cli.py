@@ -1,4 +1,4 @@
-"""The command line, from the first import of a mapping to its export."""
+"""The command line, over the whole life of a mapping."""
 
 import json
 
@@ -25,13 +25,11 @@ def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
     master = f"--master={data}/master_strain_list.parquet"
 
     def mapping_after(command: str, *options: str) -> dict:
-        mapping, output = f"--mapping={tmp_path}/mapping", f"{tmp_path}/after-{command}"
-        main([command, mapping, *options])
-        main(["export-mapping", mapping, f"--output={output}"])
-        return dict(spark.read.parquet(output).collect())
+        main([command, f"--mapping={tmp_path}/mapping", *options])
+        return dict(spark.read.parquet(f"{tmp_path}/mapping").collect())
 
+    spark.read.parquet(f"{data}/strain_matches.parquet").write.parquet(f"{tmp_path}/mapping")
     expected = {"ogkush": None, "gone": None, "dreamqueen": ""}
-    assert mapping_after("import-mapping", f"--table={data}/strain_matches.parquet") == expected
     expected["bluedream"] = "dream"
     assert mapping_after("match", source, master) == expected
     assert json.loads(capsys.readouterr().out)["pending_keys"] == 1
@@ -44,11 +42,8 @@ def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
     write_rows(tmp_path / "arrivals" / "0.parquet", "retail", ["Mystery", "OG KUSH"])
     stream = f"--folder={tmp_path}/arrivals", f"--checkpoint={tmp_path}/checkpoint"
     assert mapping_after("follow", master, *stream) == expected | {"mystery": ""}
+    assert mapping_after("publish", source, master) == expected
     assert mapping_after("rebuild", source, master) == expected
-    versions = sorted(str(folder) for folder in (tmp_path / "mapping").iterdir())
-    *earlier, _last_streamed, rebuilt = versions
-    assert mapping_after("compact") == expected
-    assert capsys.readouterr().out.split() == [*earlier, rebuilt]
 
 
 def test_matching_in_a_database(spark, tmp_path):

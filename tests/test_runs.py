@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from namesieve import RunReport, SchemaError, Tables, mapping_table, run_incremental, run_rebuild
+from namesieve.plans.intake.names import pending_keys
 from namesieve.plans.intake.quality import validate_source_names
 from namesieve.plans.mapping import backfill, upkeep
+from namesieve.plans.mapping.publishing import publish_mapping_table, run_publish
 from namesieve.plans.mapping.runs import incremental_match
 from namesieve.plans.master import edits
 from namesieve.plans.matching.literal import contains_left_join
-from namesieve.sources.stored import working_copy
+from namesieve.plans.reports.tagging import tag_listings
+from namesieve.sources.stored import replace_keys, working_copy
 from namesieve.sources.tables import MASTER_LIST, SOURCE_TABLES
 from tests.support import bag, defined, select, stopped_at_write, write_rows, write_tables
 
@@ -75,8 +78,8 @@ def test_three_consecutive_runs(spark, tmp_path, locations):
 def test_spreading_the_sources_over_several_runs_gives_the_same_mapping(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     for source in tables.source_locations():
-        run_incremental(spark, [source], tables.location(MASTER_LIST), tmp_path)
-    assert bag(mapping_table(spark, tmp_path).read()) == defined(contains_left_join, odd_dir)
+        run_incremental(spark, [source], tables.location(MASTER_LIST), tmp_path / "mapping")
+    assert bag(spark.read.parquet(f"{tmp_path}/mapping")) == defined(contains_left_join, odd_dir)
 
 
 @pytest.mark.parametrize("erase", [False, True])
@@ -125,9 +128,8 @@ def test_a_table_without_a_text_column_strain_fails_before_any_write(
 
 def test_an_unreadable_mapping_fails_the_run(spark, locations):
     run_incremental(spark, **locations)
-    (version,) = Path(locations["mapping"]).iterdir()
     # A deliberately corrupt file, made up for the test.
-    (version / "part-99999.parquet").write_text("not a Parquet file")
+    Path(locations["mapping"], "part-99999.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="part-99999"):
         run_incremental(spark, **locations)
 
@@ -149,6 +151,50 @@ def test_tables_can_come_from_a_catalog(spark, tmp_path):
         assert bag(job(spark, "catalog:global_temp")) == bag(FIRST_MAPPING)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_a_mapping_that_another_process_made_is_extended(spark, tmp_path, locations, in_catalog):
+    name, rows = f"made_elsewhere_{in_catalog}", [("mystery", "")]
+    made = spark.createDataFrame(rows, "strain string, master_strain string")
+    made.write.saveAsTable(name, "parquet", path=locations["mapping"])
+    run_incremental(spark, **locations | ({"mapping": f"catalog:{name}"} if in_catalog else {}))
+    assert bag(spark.newSession().table(name)) == bag(FIRST_MAPPING)
+
+
+def test_other_jobs_see_only_the_current_rows_of_a_maintained_mapping(spark, tmp_path):
+    for table, rows in FIRST_DAY.items():
+        write_rows(tmp_path / f"{table}.parquet", table, rows)
+    tables = Tables(spark, tmp_path)
+    path = tables.location("strain_matches")
+    locations = tables.source_locations(), tables.location(MASTER_LIST), path
+    run_rebuild(spark, *locations)
+    run_rebuild(spark, *locations)
+    erased = spark.createDataFrame([("bluedream", None)], "strain string, master_strain string")
+    replace_keys(mapping_table(spark, path), erased)
+    with stopped_at_write(1):
+        run_rebuild(spark, *locations)
+
+    current = [("bluedream", None), *FIRST_MAPPING[2:]]
+    assert bag(spark.read.parquet(path)) == bag(current)
+    stored = [{"strain": key, "master_strain": term} for key, term in current]
+    copy = write_tables(tmp_path / "copy", **FIRST_DAY, strain_matches=stored)
+    for job in (tag_listings, upkeep.validate_mapping, pending_keys):
+        assert bag(job(spark, tmp_path)) == defined(job, copy)
+
+
+def test_publishing_resumes_after_a_stop_in_each_change_and_then_rests(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    tables.mapping().write.saveAsTable("published")
+    locations = tables.source_locations(), tables.location(MASTER_LIST), "catalog:published"
+    for number in (1, 2, 2):
+        with stopped_at_write(number):
+            run_publish(spark, *locations)
+    run_publish(spark, *locations)
+    assert bag(spark.table("published")) == defined(publish_mapping_table, odd_dir)
+    files = spark.table("published").inputFiles()
+    run_publish(spark, *locations)
+    assert spark.table("published").inputFiles() == files
+
+
 def test_passed_and_rejected_rows_are_reported_per_source(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "namesieve"):
         validate_source_names(spark, write_tables(tmp_path, **FIRST_DAY))
@@ -160,12 +206,13 @@ def test_passed_and_rejected_rows_are_reported_per_source(spark, tmp_path, caplo
 
 
 def test_a_stopped_backfill_resumes_with_the_missing_months(spark, sample_dir, tmp_path):
+    output = tmp_path / "monthly"
     with stopped_at_write(2):
-        backfill.backfill_monthly_runs(spark, sample_dir, tmp_path)
-    months_done = backfill.monthly_mapping_table(spark, tmp_path).read().select("run_month")
+        backfill.backfill_monthly_runs(spark, sample_dir, output)
+    months_done = backfill.monthly_mapping_table(spark, output).read().select("run_month")
     assert months_done.distinct().count() == 12
     expected = defined(backfill.backfill_monthly_runs, sample_dir)
-    assert bag(backfill.backfill_monthly_runs(spark, sample_dir, tmp_path)) == expected
+    assert bag(backfill.backfill_monthly_runs(spark, sample_dir, output)) == expected
 
 
 def test_a_second_repair_changes_nothing(spark, odd_dir):
@@ -193,7 +240,7 @@ def test_every_pair_is_kept_or_archived_even_if_pruning_stops_between_its_writes
     spark, odd_dir, tmp_path
 ):
     tables = Tables(spark, odd_dir)
-    store, archive = working_copy(tables.mapping()), upkeep.archive_table(spark, tmp_path)
+    store, archive = working_copy(tables.mapping()), mapping_table(spark, tmp_path / "archive")
     with stopped_at_write(2):
         upkeep.prune(store, tables.keys(), archive)
     assert bag(store.read()) == bag(tables.mapping())

@@ -5,10 +5,18 @@ from datetime import datetime
 
 import pytest
 
+from namesieve.operators.dictionary import Dictionary
 from namesieve.sources.stored import mapping_table
 from namesieve.sources.tables import Tables
 from namesieve.streaming import alerts, listings, mapping
-from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, replay, watch_folder
+from namesieve.streaming.batches import (
+    EDIT_SCHEMA,
+    LISTING_SCHEMA,
+    Schedule,
+    is_first,
+    replay,
+    watch_folder,
+)
 from tests.odd_rows import odd_tables
 from tests.support import bag, defined, stopped_at_write, write_rows
 
@@ -37,10 +45,24 @@ def shuffled(spark, tmp_path):
     return stream
 
 
-def run_with_a_stop(start, *arguments, after_write: int = 2):
-    """Stop a job after a write but before the batch is recorded as done, and then resume it."""
-    with stopped_at_write(after_write, finished=True):
+class StoppingSchedule(Schedule):
+    """Fails when the second batch has been written but not yet recorded as done."""
+
+    def start(self, stream, handle):
+        def stopping(batch, label):
+            handle(batch, label)
+            assert is_first(label), "stopped"
+
+        return super().start(stream, stopping)
+
+
+def run_with_a_stop(start, *arguments):
+    """Stop a job in its first write and again after its second batch, and then let it finish."""
+    *inputs, schedule = arguments
+    with stopped_at_write(1):
         start(*arguments).awaitTermination()
+    with pytest.raises(Exception, match="stopped"):
+        start(*inputs, StoppingSchedule(schedule.checkpoint)).awaitTermination()
     start(*arguments).awaitTermination()
 
 
@@ -60,15 +82,48 @@ def test_matching_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     assert bag(table.read()) == bag(tables.mapping()) + added
 
 
-@pytest.mark.parametrize("after_write", [3, 4], ids=["between its tables", "after both tables"])
-def test_following_edits_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule, after_write):
+def test_a_later_batch_does_not_read_the_mapping(spark, tmp_path, tables, schedule, monkeypatch):
+    table = mapping_table(spark, tmp_path / "table")
+    table.replace(spark.range(5_000).selectExpr("id AS strain", "'' AS master_strain"))
+
+    def rows_read(file: str, *names: str) -> int:
+        write_rows(tmp_path / "arrivals" / file, "retail", names)
+        stream = watch_folder(spark, str(tmp_path / "arrivals"), LISTING_SCHEMA, 1)
+        job = mapping.start_matching(stream, tables.entries(), table, schedule)
+        job.awaitTermination()
+        return sum(progress.numInputRows for progress in job.recentProgress)
+
+    assert rows_read("a.parquet", "#1", "#5000") == 5_002
+    monkeypatch.setattr(table, "read", None)
+    assert rows_read("b.parquet", "#2", "#5000", "#5001") == 3
+    assert bag(spark.read.parquet(table.location)) == bag((str(key), "") for key in range(5_002))
+
+
+def test_only_terms_that_the_mapping_lacks_are_searched_for(spark, tmp_path, monkeypatch):
+    table, searched = mapping_table(spark, tmp_path / "table"), []
+    table.replace(spark.createDataFrame([("ogkush", "kush"), ("haze", "")], table.schema))
+
+    def recording(terms, size):
+        searched.extend(row.master_strain for row in terms.collect())
+        return Dictionary(terms, size)
+
+    def apply(**listed: bool):
+        decisions = spark.createDataFrame(listed.items(), "master_strain string, listed boolean")
+        mapping.apply_decisions(table, decisions)
+
+    monkeypatch.setattr(mapping, "Dictionary", recording)
+    files = table.read().inputFiles()
+    apply(kush=True, og=False)
+    assert (searched, table.read().inputFiles()) == ([], files)
+    apply(kush=False, haze=True)
+    assert (searched, bag(table.read())) == (["haze"], bag([("ogkush", ""), ("haze", "haze")]))
+
+
+def test_following_edits_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     table = mapping_table(spark, tmp_path / "table")
     table.replace(tables.dictionary().mapping(tables.keys()))
-    decisions = mapping.decisions_table(spark, tmp_path / "decisions")
     edits = shuffled("master_strain_edits", EDIT_SCHEMA)
-    run_with_a_stop(
-        mapping.start_following_edits, edits, decisions, table, schedule, after_write=after_write
-    )
+    run_with_a_stop(mapping.start_following_edits, edits, table, schedule)
     assert bag(table.read()) == defined(mapping.stream_master_edits, odd_dir)
 
 
@@ -91,8 +146,9 @@ def test_a_batch_counts_once_however_the_checkpoint_is_spelt(
 ):
     table = listings.daily_counts_table(spark, tmp_path / "table")
     arguments = shuffled("retail"), tables.dictionary(), table
-    with stopped_at_write(2, finished=True):
-        listings.start_counting(*arguments, schedule).awaitTermination()
+    stopping = StoppingSchedule(schedule.checkpoint)
+    with pytest.raises(Exception, match="stopped"):
+        listings.start_counting(*arguments, stopping).awaitTermination()
     listings.start_counting(*arguments, Schedule(f"file:{schedule.checkpoint}/")).awaitTermination()
     assert bag(table.read()) == defined(listings.stream_daily_term_counts, odd_dir)
 
@@ -105,17 +161,15 @@ def test_registering_resumes(spark, tmp_path, odd_dir, shuffled, schedule):
 
 
 def test_alerting_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
-    sightings = alerts.sightings_table(spark, tmp_path / "sightings")
     table = alerts.alerts_table(spark, tmp_path / "table")
-    arguments = shuffled("retail"), tables.dictionary(), sightings, table, schedule
-    run_with_a_stop(alerts.start_alerting, *arguments, after_write=3)
+    arguments = shuffled("retail"), tables.dictionary(), table, schedule
+    run_with_a_stop(alerts.start_alerting, *arguments)
     assert bag(table.read()) == defined(alerts.stream_unmatched_alerts, odd_dir)
 
 
 def test_an_alert_comes_with_the_third_shop_and_late_rows_move_it_back(
     spark, tmp_path, tables, schedule
 ):
-    sightings = alerts.sightings_table(spark, tmp_path / "sightings")
     table = alerts.alerts_table(spark, tmp_path / "table")
 
     def alerts_after(file: str, *shops_and_days: tuple[int, int]):
@@ -125,7 +179,7 @@ def test_an_alert_comes_with_the_third_shop_and_late_rows_move_it_back(
         ]
         write_rows(tmp_path / "arrivals" / file, "retail", rows)
         stream = watch_folder(spark, str(tmp_path / "arrivals"), LISTING_SCHEMA, 1)
-        job = alerts.start_alerting(stream, tables.dictionary(), sightings, table, schedule)
+        job = alerts.start_alerting(stream, tables.dictionary(), table, schedule)
         job.awaitTermination()
         return [tuple(row) for row in table.read().collect()]
 
