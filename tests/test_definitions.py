@@ -65,18 +65,10 @@ def test_with_empty_terms_in_the_master_list(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, **tables))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "incremental_match",
-        "description_mentions",
-        "tag_listings",
-        "listing_product_conflicts",
-        "validate_mapping",
-    ],
-)
-def test_when_nothing_fits_in_memory(spark, odd_dir, nothing_fits, name):
-    check(spark, name, odd_dir)
+def test_every_job_agrees_when_nothing_fits_in_memory(spark, odd_dir, nothing_fits):
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        results = {name: pool.submit(check, spark, name, odd_dir) for name in JOBS}
+    assert {name: error for name, result in results.items() if (error := result.exception())} == {}
 
 
 @pytest.mark.parametrize("name", ["contains_join", "match_swapped_words"])

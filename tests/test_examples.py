@@ -2,11 +2,27 @@
 
 from datetime import datetime
 
+from namesieve.plans.curation.gaps import new_term_candidates
 from namesieve.plans.curation.links import infer_terms_from_products, link_listings_to_products
+from namesieve.plans.curation.verdicts import apply_review_verdicts, disputed_verdicts
 from namesieve.plans.intake.quality import store_match_trend
+from namesieve.plans.mapping.history import mapping_history
+from namesieve.plans.master.edits import master_edit_impact
+from namesieve.plans.master.hygiene import late_term_additions
+from namesieve.plans.matching.literal import segment_keys
 from namesieve.plans.matching.refined import brand_only_matches, canonical_mapping
 from namesieve.plans.matching.wordwise import description_mentions, strain_crosses
-from tests.support import bag, write_tables
+from namesieve.plans.reports.usage import match_coverage, term_cooccurrence, term_menu_periods
+from tests.support import SCHEMAS, bag, write_tables
+
+
+def january(day: int, hour: int = 0) -> datetime:
+    return datetime(2025, 1, day, hour)
+
+
+def numbered(table: str, *rows: tuple) -> list[dict]:
+    """Rows of a table from all their values but the serial number."""
+    return [dict(zip(SCHEMAS[table], (number, *row))) for number, row in enumerate(rows)]
 
 
 def test_only_a_term_that_never_stands_outside_a_brand_is_blamed_on_it(spark, tmp_path):
@@ -81,3 +97,138 @@ def test_a_term_at_the_very_end_of_a_huge_text_is_found(spark, tmp_path, either_
         master_strain_list=["kush", "lot"],
     )
     assert bag(description_mentions(spark, data_dir)) == bag([(1, "kush", 1), (1, "lot", 10_000)])
+
+
+def test_a_term_is_late_only_for_keys_that_arrived_before_its_first_listing(spark, tmp_path):
+    arrivals = [("OG Kush", 2), ("og-kush", 20), ("Kush 1g", 9), ("Kush 2g", 10), ("Haze", 1)]
+    listings = [("kush", january(10)), ("kush", january(30)), ("haze", january(5)), ("haze", None)]
+    data_dir = write_tables(
+        tmp_path,
+        retail=[{"strain": name, "loaded_at": january(day)} for name, day in arrivals],
+        master_strain_list=[{"strain": term, "added_at": moment} for term, moment in listings],
+    )
+    expected = [("kush", january(10), january(2), 2, 8)]
+    assert bag(late_term_additions(spark, data_dir)) == bag(expected)
+
+
+def test_majorities_overrule_matches_and_split_votes_are_disputed(spark, tmp_path):
+    reviews = numbered(
+        "match_reviews",
+        ("Pink", "ink", False, january(1)),
+        ("Ksh", "kush", True, january(2)),
+        ("OG Kush", "kush", True, january(3)),
+        ("og-kush", "kush", False, january(4)),
+        ("OG Kush", "kush", None, january(5)),
+        ("Ksh", "unlisted", True, january(6)),
+    )
+    data_dir = write_tables(
+        tmp_path,
+        retail=["Pink", "Ksh", "OG Kush"],
+        master_strain_list=["ink", "kush"],
+        match_reviews=[*reviews, reviews[3]],
+    )
+    curated = [("pink", "", "none"), ("ksh", "kush", "review"), ("ogkush", "kush", "match")]
+    assert bag(apply_review_verdicts(spark, data_dir)) == bag(curated)
+    disputed = [("ogkush", "kush", 1, 1, january(3), january(4))]
+    assert bag(disputed_verdicts(spark, data_dir)) == bag(disputed)
+
+
+def test_an_edit_flips_only_the_keys_without_another_term(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        retail=["Kush", "Kush Haze", "Haze", "Haze 1g", "Dream"],
+        master_strain_list=["kush", "dream"],
+        master_strain_edits=numbered(
+            "master_strain_edits",
+            ("kush", "delete", None, january(1)),
+            ("haze", "upsert", None, january(1)),
+            ("dream", "upsert", None, january(2)),
+            ("dream", "delete", None, january(1)),
+            ("unsold", "upsert", None, january(1)),
+        ),
+    )
+    expected = [("kush", "removed", 2, 1), ("haze", "added", 3, 2), ("unsold", "added", 0, 0)]
+    assert bag(master_edit_impact(spark, data_dir)) == bag(expected)
+
+
+def test_a_key_is_cut_at_its_leftmost_longest_terms(spark, tmp_path):
+    terms = ["og", "ogkush", "kushdream", "dream"]
+    data_dir = write_tables(tmp_path, retail=["Big OG Kush Dream 1g"], master_strain_list=terms)
+    expected = [(0, "big", False), (3, "ogkush", True), (9, "dream", True), (14, "1g", False)]
+    assert bag(segment_keys(spark, data_dir).drop("strain")) == bag(expected)
+
+
+def test_a_candidate_recurs_in_unmatched_keys_and_seldom_elsewhere(spark, tmp_path):
+    unmatched = ["Moon Pie 1g", "moonpie 2g", "Big Moon-Pie", "Twice 1g", "TWICE 1G", "Twice  1g"]
+    forms = ["A Flower", "B Flower", "C Flower", "Kush Flower"]
+    data_dir = write_tables(tmp_path, retail=unmatched + forms, master_strain_list=["kush"])
+    assert bag(new_term_candidates(spark, data_dir)) == bag([("moonpie", 3, 3)])
+
+
+def test_only_unnested_terms_cooccur(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        retail=["OG Kush x Haze", "og kush X haze", "Kush", "Haze", "Mystery"],
+        master_strain_list=["ogkush", "kush", "haze"],
+    )
+    expected = [("haze", "kush", 1, 1.0), ("haze", "ogkush", 1, 2.0)]
+    assert bag(term_cooccurrence(spark, data_dir)) == bag(expected)
+
+
+def test_coverage_counts_each_row_and_each_key_once_per_subtotal(spark, tmp_path):
+    flower = [{"strain": name, "category": "flower"} for name in ("Kush Haze", "kush-haze", None)]
+    data_dir = write_tables(
+        tmp_path,
+        retail=[*flower, "Mystery"],
+        product=["Kush Haze"],
+        master_strain_list=["kush", "haze"],
+    )
+    assert bag(match_coverage(spark, data_dir)) == bag(
+        [
+            ("category", "retail", "flower", 3, 2, 1, 1, 2 / 3),
+            ("category", "retail", None, 1, 0, 1, 0, 0.0),
+            ("category", "product", None, 1, 1, 1, 1, 1.0),
+            ("source", "retail", None, 4, 2, 2, 1, 0.5),
+            ("source", "product", None, 1, 1, 1, 1, 1.0),
+            ("all", None, None, 5, 3, 2, 1, 0.6),
+        ]
+    )
+
+
+def test_the_marker_fills_the_times_in_which_a_key_has_no_listed_term(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        retail=["OG Kush", "Mystery"],
+        master_strain_list=["kush", {"strain": "og", "added_at": january(5)}],
+        master_strain_edits=numbered(
+            "master_strain_edits",
+            ("kush", "upsert", None, january(20)),
+            ("kush", "upsert", None, january(5)),
+            ("kush", "delete", None, january(5)),
+            ("og", "upsert", None, january(7)),
+            ("og", "delete", None, january(9)),
+        ),
+    )
+    assert bag(mapping_history(spark, data_dir)) == bag(
+        [
+            ("ogkush", "kush", None, january(5)),
+            ("ogkush", "og", january(5), january(9)),
+            ("ogkush", "", january(9), january(20)),
+            ("ogkush", "kush", january(20), None),
+            ("mystery", "", None, None),
+        ]
+    )
+
+
+def test_a_menu_period_ends_after_more_than_fourteen_calendar_days(spark, tmp_path):
+    sightings = [(1, january(1)), (1, january(1)), (2, january(15, 23)), (None, january(30))]
+    rows = [
+        {"listing_id": listing, "strain": "OG Kush", "store_id": 7, "seen_at": moment}
+        for listing, moment in sightings
+    ]
+    data_dir = write_tables(
+        tmp_path, retail=rows, retail_historical=rows[:1], master_strain_list=["kush"]
+    )
+    assert bag(term_menu_periods(spark, data_dir)) == bag(
+        [(7, "kush", january(1), january(15, 23), 2), (7, "kush", january(30), january(30), 0)]
+    )
