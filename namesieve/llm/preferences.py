@@ -34,8 +34,8 @@ def format_preferences(
 
     ``prompt`` renders the ``n_prompt_turns`` leading turns that agree in role and text, and
     ``chosen`` and ``rejected`` the rest of each side, so prompt and completion together give the
-    whole conversation. ``chosen_mask`` and ``rejected_mask`` list the parts of a completion to train
-    on, as characters from 0 with the ``end`` excluded. They are computed from lengths, so markers
+    whole conversation. ``chosen_mask`` and ``rejected_mask`` list the parts of a completion to
+    train on, as characters from 0 with the ``end`` excluded. They come from lengths, so markers
     inside a text cannot move them. ``status`` is 'identical' if the sides do not differ,
     'no_response' if one has nothing to train on, as when it is missing, and else 'ok'.
 
@@ -48,9 +48,10 @@ def format_preferences(
     turns = _by_part(turns.repartition("pair").distinct())
 
     header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
+    footer = F.lit(template.end + template.after_end)
     so_far = Window.partitionBy("pair", "part").orderBy("ordinal")
     turns = (
-        turns.withColumn("written", F.concat(header, "text", F.lit(template.end + template.after_end)))
+        turns.withColumn("written", F.concat(header, "text", footer))
         .withColumn("end", F.sum(F.length("written")).over(so_far) - len(template.after_end))
         .withColumn("start", F.col("end") - F.length("text") - len(template.end))
     )

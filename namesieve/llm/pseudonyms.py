@@ -64,8 +64,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     A span has a ``kind`` (card, iban, ssn, phone, ip, date or email) and the ``start`` and ``end``
     of the pseudonym, in characters from 0 with the end excluded. Where values could overlap, the
-    one that starts first wins. Texts may be of any length; null stays null and '' stays ''. Repeated
-    rows and null ids are treated like any others. Other columns are ignored, and no rows give none.
+    one that starts first wins. Texts may be of any length; null stays null and '' stays ''.
+    Repeated rows and null ids are treated like any others. Other columns are ignored, and no rows
+    give no rows.
     """
     return _rewrite_all(docs, Feistel(key))
 

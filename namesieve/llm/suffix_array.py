@@ -56,7 +56,7 @@ def suffix_array(sequences: DataFrame, longest: int) -> DataFrame:
 def earlier_repeats(
     sequences: DataFrame, longest: int, n_symbols: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Add the ``length`` of the longest run from each position that also starts at an earlier one."""
+    """Add the ``length`` of the longest run from each position that also starts earlier."""
     entries = suffix_array(sequences.select("position", "start", "end", "name"), longest)
     entries = entries.withColumn("length", F.lit(0).cast("long"))
     settled = []

@@ -20,6 +20,7 @@ import functools
 import hashlib
 import itertools
 import operator
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -47,6 +48,7 @@ from namesieve.llm.pieces import PieceEncoder
 from namesieve.llm.zstd_dictionary import train_dictionary
 from namesieve.operators.joins import lookup
 from namesieve.settings import shuffle_partitions
+from namesieve.sources.files import Folder
 from namesieve.workspace import write_scratch
 
 # Longer documents gain little from a dictionary, and so do not help to train it.
@@ -75,9 +77,8 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         # Arrow would take a path without a scheme for a local one, whatever Spark takes it for.
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder)
-        self._uri, self._index_path = folder.toUri().toASCIIString(), f"{folder.toString()}/index"
+        folder = Folder(spark, path)
+        self._uri, self._index_path = re.sub("^s3a:", "s3:", folder.uri), str(folder / "index")
 
     def write(
         self,
@@ -255,7 +256,7 @@ def _read_frames(
 
 def _adjoining(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut sorted index rows into stretches of a bounded size that a single read can fetch."""
-    start, n_tokens, offset = (np.asarray(entries[name]) for name in ("start", "n_tokens", "offset"))
+    start, n_tokens, offset = map(np.asarray, entries.select(["start", "n_tokens", "offset"]))
     follows = (start[1:] == (start + n_tokens)[:-1]) & (offset[1:] > 0)
     cuts = np.flatnonzero(~follows | (np.diff(start // SLICE_SIZE) > 0)) + 1
     for begin, end in itertools.pairwise([0, *cuts, len(entries)]):

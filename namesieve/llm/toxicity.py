@@ -147,7 +147,8 @@ def _count_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.table(batch.select([LABEL, "is_aside"]).take(owners))
         rows = rows.append_column("code", pa.array(np.concatenate(codes)))
         groups = rows.group_by(["code", LABEL, "is_aside"], use_threads=False)
-        yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
+        counted = groups.aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "n"}).to_batches()
 
 
 def _train(
@@ -169,11 +170,12 @@ def _train(
                 yield pa.RecordBatch.from_pylist(rows)
 
     excerpts = write_scratch(examples.mapInArrow(excerpts_of, f"{LABEL} long, excerpt binary"))
-    samples = (bounded_sample(excerpts.where(F.col(LABEL) == mark), max_excerpts) for mark in (0, 1))
-    return tuple(
-        train_dictionary(sample.toArrow()["excerpt"].to_pylist(), size, _DICTIONARY_SEGMENT)
-        for sample in samples
-    )
+
+    def dictionary(label: int) -> bytes:
+        sample = bounded_sample(excerpts.where(F.col(LABEL) == label), max_excerpts)
+        return train_dictionary(sample.toArrow()["excerpt"].to_pylist(), size, _DICTIONARY_SEGMENT)
+
+    return dictionary(0), dictionary(1)
 
 
 def _telling_codes(totals: DataFrame, n_examples: dict[int, int], label: int, most: int) -> set:
@@ -249,7 +251,8 @@ def _fit_logistic(
 
 def _design(log_suspects: np.ndarray, log_windows: np.ndarray) -> np.ndarray:
     """Length only discounts suspect windows, so it alone can never make a text toxic."""
-    return np.column_stack((np.ones(len(log_windows)), log_suspects, log_windows * (log_suspects > 0)))
+    discount = log_windows * (log_suspects > 0)
+    return np.column_stack((np.ones(len(discount)), log_suspects, discount))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
