@@ -1,9 +1,10 @@
 """A positional inverted index of a corpus, built and searched with built-in functions alone.
 
-The index is a Parquet table with one posting (term, document, position) for every word. Like a
-search engine's it is partitioned by document and inverted within each file, so building it takes
-no shuffle and a frequent term's list never lies in one place. A search starts from the lists of
-each query's rarest terms, and shuffles other postings only where these left a candidate.
+The index is a Parquet table with one posting (term, document, position) for every word, and a
+term's list is fetched by a join on the term. Like a search engine's index it is partitioned by
+document, so building it takes no shuffle and a frequent term's list never lies in one place. A
+search starts from the lists of each query's rarest terms, and shuffles other postings only where
+these left a candidate.
 """
 
 import string
@@ -18,10 +19,12 @@ from namesieve.workspace import write_scratch
 QUERY_ID = "query_id"
 
 # Runs of a-z, digits and all characters beyond ASCII, in a text whose A-Z are lower-cased.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_PATTERN = r"[a-z0-9\P{ASCII}]+"
 
 _LISTS_READ_WHOLE = 2
-_BLOCK_WORDS = 64
+
+# Postings near a candidate are fetched in blocks of two to the power of so many words.
+_BLOCK_BITS = 6
 
 
 def words(text: Column) -> Column:
@@ -49,8 +52,7 @@ class PositionalIndex:
         postings = docs.select(*identity(), whole_text().alias("content")).select(
             *IDENTITY, F.posexplode(words(F.col("content"))).alias("position", "term")
         )
-        inverted = postings.sortWithinPartitions(F.hash("term"))
-        inverted.write.option("compression", "zstd").parquet(path)
+        postings.write.option("compression", "zstd").parquet(path)
         return cls(docs.sparkSession, path)
 
     def lengths(self) -> DataFrame:
@@ -125,10 +127,10 @@ class PositionalIndex:
         return measure(ranked.drop("count"))
 
     def _in_blocks(self, places: DataFrame) -> DataFrame:
-        """The postings in the given ``block``s of words of the given documents."""
-        key = [*IDENTITY, "block"]
-        postings = self.postings.withColumn("block", _block("position"))
-        return lookup(postings, places.select(*key).distinct(), key, "left_semi", rescan=True)
+        """At least the postings in the given ``block``s of words of the given documents."""
+        place = F.xxhash64(*IDENTITY, "block").alias("place")
+        postings = self.postings.withColumn("block", _block("position")).select("*", place)
+        return lookup(postings, places.select(place).distinct(), "place", "left_semi", rescan=True)
 
 
 def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _block(position: Column | str) -> Column:
-    return F.floor(F.try_divide(position, F.lit(_BLOCK_WORDS)))
+    return F.shiftright(position, _BLOCK_BITS)
 
 
 def _agreeing(starts: DataFrame, n_lists: Column) -> DataFrame:
