@@ -3,8 +3,8 @@
 A toxic document is mostly ordinary words. Dictionaries trained on whole documents therefore differ
 mainly by chance, and that noise drowns the few bytes that an insult saves. Two steps remove it:
 
-- Words, and their stems, are written as codes of eight bytes. So the compressor cannot match the
-  syllables that all words share, and a short word saves as much as a long one.
+- Words are written as codes of eight bytes. So the compressor cannot match the syllables that all
+  words share, and a short word saves as much as a long one.
 - Each dictionary is trained on its class's documents with those words left out that the other
   class uses at a comparable rate.
 
@@ -16,7 +16,6 @@ dictionaries has not seen. Scoring shuffles nothing.
 
 import functools
 import itertools
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -43,7 +42,6 @@ from namesieve.workspace import write_scratch
 THRESHOLD = 0.7
 
 _CODE_BYTES = 8
-_STEM_BYTES = 5
 _WINDOW_WORDS = 24
 _EXCERPT_CODES = 32
 _DICTIONARY_SEGMENT = 64
@@ -131,12 +129,9 @@ def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame
 
 
 def _codes(text: bytes) -> np.ndarray:
-    """A row for each word, with the code of the word and that of its stem."""
+    """The code of each word."""
     words = text.translate(_FOLDED).split()
-    stems = map(operator.itemgetter(slice(_STEM_BYTES)), words)
-    hashes = map(xxhash.xxh3_64_digest, itertools.chain(words, stems))
-    whole, stem = np.frombuffer(b"".join(hashes), "<i8").reshape(2, -1)
-    return np.column_stack((whole, ~stem))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8")
 
 
 def _count_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +158,7 @@ def _train(
         for batch in slices(batches):
             rows = []
             for label, text in zip(batch[LABEL].to_pylist(), byte_strings(batch[TEXT])):
-                kept = filter(telling[label].__contains__, _codes(text).ravel().tolist())
+                kept = filter(telling[label].__contains__, _codes(text).tolist())
                 for excerpt in itertools.batched(dict.fromkeys(kept), _EXCERPT_CODES):
                     rows.append({LABEL: label, "excerpt": np.array(excerpt, "<i8").tobytes()})
             if rows:
@@ -203,7 +198,7 @@ def _window_gains(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> Iterato
         ).compress
         for content in dictionaries
     )
-    step = _WINDOW_WORDS * 2 * _CODE_BYTES
+    step = _WINDOW_WORDS * _CODE_BYTES
     for text in byte_strings(texts):
         coded = _codes(text).tobytes()
         windows = (_LEAD_IN + coded[first : first + step] for first in range(0, len(coded), step))
