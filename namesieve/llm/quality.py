@@ -65,10 +65,10 @@ class ClassDensity:
         factor = np.linalg.cholesky(covariance)
         return cls(mean, np.linalg.inv(factor), math.log(prior) - np.log(np.diag(factor)).sum())
 
-    def log_density(self, points: np.ndarray) -> np.ndarray:
-        """The weighted log-density of each row, up to a constant that all classes share."""
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Each row's squared Mahalanobis distance; its log-density is `log_weight` less half."""
         whitened = np.einsum("ij,nj->ni", self.inverse_cholesky, points - self.mean)
-        return self.log_weight - np.square(whitened).sum(axis=1) / 2
+        return np.square(whitened).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,8 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
     def scores(vectors: pa.ListArray) -> list[np.ndarray]:
         points = np.asarray(vectors.flatten()).reshape(-1, N_STATISTICS)
-        log_odds = model.good.log_density(points) - model.poor.log_density(points)
+        nearer_to_good = model.poor.distances(points) - model.good.distances(points)
+        log_odds = model.good.log_weight - model.poor.log_weight + nearer_to_good / 2
         return [np.exp(-np.logaddexp(0, -log_odds)), log_odds]
 
     return map_column(statistics, F.col("statistics"), scores, "score double, log_odds double")

@@ -110,4 +110,5 @@ def test_the_cached_factor_gives_the_normal_log_density():
     covariance = np.cov(points.T)
     distances = [(x - mean) @ np.linalg.solve(covariance, x - mean) for x in points]
     wanted = np.log(0.3) - (np.linalg.slogdet(covariance)[1] + np.array(distances)) / 2
-    assert np.allclose(quality.ClassDensity.of(0.3, mean, covariance).log_density(points), wanted)
+    density = quality.ClassDensity.of(0.3, mean, covariance)
+    assert np.allclose(density.log_weight - density.distances(points) / 2, wanted)
