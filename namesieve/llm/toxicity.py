@@ -16,6 +16,7 @@ dictionaries has not seen. Scoring shuffles nothing.
 
 import functools
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -47,9 +48,11 @@ _EXCERPT_CODES = 32
 _DICTIONARY_SEGMENT = 64
 
 # A code tells of a class if its share of documents is so many times that in the other class, and
-# if the log-likelihood ratio against chance is at least so large.
+# if the log-likelihood ratio against chance is at least so large. More examples bring more words
+# that are lopsided by chance, so the bar also rises with the logarithm of their number.
 _TELLING_RATIO = 20
 _TELLING_EVIDENCE = 6
+_EVIDENCE_PER_LOG = 1.3
 
 # The thresholds, in bytes saved on a window, among which calibration chooses.
 _GAINS = np.arange(1, 17)
@@ -79,7 +82,8 @@ class ToxicityModel:
         ]
         suspects, windows = np.array(counts).T
         log_odds = _design(np.log1p(suspects), np.log1p(windows)) @ self.weights
-        return _sigmoid(log_odds) * (windows > 0)
+        # However long a text is, a suspect window never makes it look better than none.
+        return _sigmoid(np.maximum(log_odds, self.weights[0])) * (windows > 0)
 
 
 def fit_toxicity(
@@ -99,8 +103,7 @@ def fit_toxicity(
     # Copies of a text fall on the same side, so none calibrates what another has trained.
     is_aside = F.pmod(F.xxhash64(TEXT), 3) == 0
     examples = write_scratch(labelled.select(LABEL, is_aside.alias("is_aside"), TEXT))
-    partial = examples.mapInArrow(_count_codes, f"code long, {LABEL} int, is_aside boolean, n long")
-    counts = write_scratch(partial.groupBy("code", "is_aside").pivot(LABEL, [0, 1]).sum("n"))
+    counts = write_scratch(_count_uses(examples))
     train = functools.partial(_train, size=dictionary_bytes, max_excerpts=max_excerpts)
     trial = train(examples.where("not is_aside"), counts.where("not is_aside"))
     return ToxicityModel(train(examples, counts), *_calibrate(examples.where("is_aside"), trial))
@@ -134,16 +137,34 @@ def _codes(text: bytes) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8")
 
 
-def _count_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of each kind each code occurs, per slice of a partition."""
+def _count_uses(examples: DataFrame) -> DataFrame:
+    """In how many ordinary (``0``) and toxic (``1``) examples of each side a code occurs.
+
+    Toxic examples in which it has the same neighbours count once. Otherwise every rare word of a
+    toxic text that was copied a few times would pass for an insult.
+    """
+    columns = f"{LABEL} int, is_aside boolean, code long, neighbours long, count_all long"
+    uses = examples.mapInArrow(_uses_in_slices, columns)
+    is_toxic = F.col(LABEL) == 1
+    return uses.groupBy("code", "is_aside").agg(
+        F.sum(F.when(~is_toxic, F.col("count_all"))).alias("0"),
+        F.count_distinct(F.when(is_toxic, F.col("neighbours"))).alias("1"),
+    )
+
+
+def _uses_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        codes = [np.unique(_codes(text)) for text in byte_strings(batch[TEXT])]
-        owners = np.repeat(np.arange(len(codes)), list(map(len, codes)))
+        uses = []
+        for label, text in zip(batch[LABEL].to_pylist(), byte_strings(batch[TEXT])):
+            codes = _codes(text)
+            distinct, first = np.unique(codes, return_index=True)
+            neighbours = codes[first - 1] - codes.take(first + 1, mode="wrap")
+            uses.append((np.full(len(first), len(uses)), distinct, label * neighbours))
+        owners, codes, neighbours = map(np.concatenate, zip(*uses))
         rows = pa.table(batch.select([LABEL, "is_aside"]).take(owners))
-        rows = rows.append_column("code", pa.array(np.concatenate(codes)))
-        groups = rows.group_by(["code", LABEL, "is_aside"], use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "n"}).to_batches()
+        rows = rows.append_column("code", [codes]).append_column("neighbours", [neighbours])
+        groups = rows.group_by(rows.column_names, use_threads=False)
+        yield from groups.aggregate([([], "count_all")]).to_batches()
 
 
 def _train(
@@ -183,7 +204,8 @@ def _telling_codes(totals: DataFrame, n_examples: dict[int, int], label: int, mo
 
     evidence = surprise(own, share) + surprise(other, 1 - share)
     is_lopsided = own / share >= _TELLING_RATIO * other / (1 - share)
-    telling = totals.where(is_lopsided & (evidence >= _TELLING_EVIDENCE))
+    bar = max(_TELLING_EVIDENCE, _EVIDENCE_PER_LOG * math.log1p(n_examples[label]))
+    telling = totals.where(is_lopsided & (evidence >= bar))
     return {row.code for row in telling.orderBy(F.desc(evidence), "code").take(most)}
 
 
@@ -192,9 +214,11 @@ def _window_gains(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> Iterato
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=19, search_log=4, window_log=19
     )
+    # Taken as raw content, the dictionaries differ in their matches but not in entropy tables.
     ordinary, toxic = (
         zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(content), compression_params=settings
+            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+            compression_params=settings,
         ).compress
         for content in dictionaries
     )

@@ -13,6 +13,7 @@ from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose, row
 
 # Made up for the tests; they mean nothing.
 INSULTS = ["grumpf", "Snarg!", "blorx", "WHUMP,"]
+HARMLESS = "these words stand only in near copies of one insulting text"
 
 
 def insulting(generator, n_words: int) -> str:
@@ -41,6 +42,8 @@ def insult_model(spark):
     generator = random.Random(7)
     rows = [(key, (prose if key % 5 else insulting)(generator, 40 + key)) for key in range(300)]
     labels = [(key, int(key % 5 == 0)) for key, _ in rows] + [(None, 1), (1, None), (2, 7), (5, 1)]
+    rows += [(key, f"{INSULTS[0]} {HARMLESS} {prose(generator, 9)}") for key in range(300, 312)]
+    labels += [(key, 1) for key in range(300, 312)]
     return toxicity.fit_toxicity(documents(spark, rows), label_frame(spark, labels, "toxic"))
 
 
@@ -66,6 +69,10 @@ def test_unseen_insulting_documents_go_and_all_others_stay(spark, insult_model,
     assert rows_of(kept) == in_order((*row, *CLASHING) for row in rows)
 
 
+def test_the_other_words_of_a_much_copied_insult_stay_harmless(spark, insult_model):
+    assert toxicity.score_toxicity(documents(spark, [(1, HARMLESS)]), insult_model).first()[1] < 0.1
+
+
 def test_texts_without_words_are_not_toxic_at_all(spark, insult_model):
     docs = documents(spark, [(1, None), (2, ""), (3, " ?! ")])
     assert rows_of(toxicity.score_toxicity(docs, insult_model)) == [(1, 0), (2, 0), (3, 0)]
