@@ -92,14 +92,17 @@ class JoinSearch:
         """
         counted = frame.groupBy(F.coalesce(text, F.lit("")).cast("binary").alias("content")).count()
         texts, totals = materialize_with_totals(
-            spread(counted).withColumn("_text_id", fingerprint("content")), n_rows=F.sum("count")
+            spread(counted).withColumn("_text_id", fingerprint("content")),
+            n_rows=F.sum("count"),
+            n_repeated=F.count_if(F.col("count") > 1),
         )
         found = union_all(each.occurrences(texts) for each in self._passes)
         hit = F.struct("start", F.col("term").cast("string").alias("term"))
         hits = found.groupBy("_text_id").agg(F.collect_list(hit).alias(HITS))
         rows = frame.withColumn("_text_id", fingerprint(F.coalesce(text, F.lit(""))))
-        salts = salts_by_count(texts, ["_text_id"], totals["n_rows"])
-        joined = salted_join(rows, hits, ["_text_id"], "left", left_salts=salts).drop("_text_id")
+        on = ["_text_id"]
+        salts = salts_by_count(texts, on, totals["n_rows"]) if totals["n_repeated"] else {}
+        joined = salted_join(rows, hits, on, "left", left_salts=salts).drop(*on)
         return joined.withColumn(HITS, F.coalesce(HITS, F.array().cast(HITS_TYPE)))
 
 
