@@ -1,5 +1,5 @@
 WITH sightings AS (
-    SELECT store_id, master_strain, seen_at, listing_id,
+    SELECT store_id, master_strain, seen_at, row_id AS listing_id,
            date_diff('day', lag(seen_at::DATE) OVER in_time, seen_at::DATE) > 14 AS after_pause
     FROM listings JOIN matches USING (strain)
     WHERE store_id IS NOT NULL AND seen_at IS NOT NULL

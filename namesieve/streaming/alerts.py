@@ -36,7 +36,7 @@ def start_alerting(
     shops and the three earliest. No entry grows, even for a key that every shop sells, and a batch
     touches only those of its own rows.
     """
-    moment = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, seen_at)").alias("moment")
+    moment = F.expr(f"(seen_at - {_EPOCH}) div INTERVAL 1 MICROSECOND").alias("moment")
     sightings = keyed(listings.select(NAME, "store_id", moment).dropna())
     shops = sightings.drop("moment")
     new_shops = shops.mapInArrow(distinct_in_batches, shops.schema).dropDuplicates()
