@@ -9,7 +9,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.batches import byte_strings, map_column
@@ -39,8 +39,7 @@ def find_near_copies(
     other. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_components(docs, shingle_words, max_distance)
-    names = rows.groupBy("component").agg(F.min(DOC_ID).alias("component_id"), F.count("*"))
-    shared = names.where(F.col("count(1)") > 1).select("component", "component_id")
+    shared = _least_where_shared(rows, F.col(DOC_ID), "component_id")
     return lookup(rows, shared, "component", "left", rescan=True).select(
         DOC_ID, "fingerprint", F.coalesce("component_id", DOC_ID).alias("component_id")
     )
@@ -55,8 +54,7 @@ def drop_near_copies(
     among repeated rows any one stays.
     """
     rows = _with_components(docs, shingle_words, max_distance)
-    groups = rows.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"), F.count("*"))
-    shared = groups.where(F.col("count(1)") > 1).select("component", "first")
+    shared = _least_where_shared(rows, F.struct(*IDENTITY), "first")
     copies = (
         lookup(rows, shared, "component", rescan=True)
         .groupBy(*IDENTITY, (F.struct(*IDENTITY) == F.col("first")).alias("is_first"))
@@ -67,6 +65,12 @@ def drop_near_copies(
     return untouched.union(apply_findings(docs, surplus, keep=F.col("is_first"), once=True))
 
 
+def _least_where_shared(rows: DataFrame, value: Column, alias: str) -> DataFrame:
+    """The least value of each component that has more than one row."""
+    groups = rows.groupBy("component").agg(F.min(value).alias(alias), F.count("*").alias("size"))
+    return groups.where(F.col("size") > 1).drop("size")
+
+
 def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, identity and fingerprint, with the least fingerprint that links reach."""
     if shingle_words < 1:

@@ -14,8 +14,6 @@ a non-negative name. No suffix reaches beyond its own sequence.
    earliest suffixes of the intervals that cross their edges on to wider blocks.
 """
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -63,8 +61,9 @@ def earlier_repeats(
     while True:
         is_last = block_size >= n_symbols
         blocks = entries.withColumn("block", F.floor(F.col("index") / block_size)).groupBy("block")
-        settle = functools.partial(_settle_intervals, is_last)
-        entries = write_scratch(blocks.applyInArrow(lambda block: settle(block), _ENTRY))
+        entries = write_scratch(
+            blocks.applyInArrow(lambda block: _settle_intervals(block, is_last), _ENTRY)
+        )
         settled.append(entries.where(~F.col("is_open")).select("position", "length"))
         if is_last:
             break
@@ -134,7 +133,7 @@ def _common_prefixes(neighbours: DataFrame, tables: list[Measured]) -> DataFrame
     return descending.unionByName(pairs.where(open_symbols <= 1)).drop("a_name", "b_name")
 
 
-def _settle_intervals(is_whole_array: bool, block: pa.Table) -> pa.Table:
+def _settle_intervals(block: pa.Table, is_whole_array: bool) -> pa.Table:
     """Give each entry the depth of the deepest LCP interval in which it is not the earliest.
 
     It stays open if an interval that reaches beyond the block might be deeper. The LCPs of open

@@ -95,7 +95,8 @@ class TokenStore:
         The dictionary is trained on at most `dictionary_samples` documents of up to 8 KiB. Every
         row is stored, repeated ones too, and other columns are ignored. A null or empty text has
         only the end id. Null ids come last, and rows with equal ids in the order of their texts'
-        hashes. No rows give an empty store. An existing store is never overwritten.
+        hashes. No rows give an empty store. An existing store is never overwritten. As in the
+        ``tokenizers`` library, a special token that a text spells out gets that token's id.
         """
         files, root = FileSystem.from_uri(self._uri)
         if files.get_file_info(f"{root}/index").type != FileType.NotFound:
