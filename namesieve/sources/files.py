@@ -32,6 +32,10 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
         listed = self._files.listStatus(self._path) if self.exists() else []

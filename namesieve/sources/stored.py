@@ -2,7 +2,7 @@
 
 Any process can read these tables without this library. New rows are first written aside, so they
 may be computed from the table itself, and a stopped write leaves the old rows. Superseded files are
-kept beside the table, in ``_<name>.writes/old-*``, for a retention policy to remove. A table has
+kept beside the table, in ``_<name>.writes``, for a retention policy to remove. A table has
 one writer at a time.
 """
 
@@ -23,7 +23,8 @@ class ParquetTable:
     """A plain folder of Parquet files. It is empty as long as it does not exist.
 
     A change is put in place by renaming folders, which must be atomic, as on HDFS. For that moment
-    the folder is absent, so a reader gets the old rows, the new ones or an error.
+    the folder is absent, so a reader gets the old rows, the new ones or an error. Superseded
+    folders are named ``old-*``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, *parts: str):
@@ -57,7 +58,10 @@ class ParquetTable:
     def finish(self) -> "ParquetTable":
         """Put in place what was completely written, also by a run that was stopped afterwards."""
         for name in self._more.names():
-            if self._folder.exists():
+            if self._folder.is_file():
+                self._next.create()
+                self._folder.rename(self._next / "part-first.parquet")
+            elif self._folder.exists():
                 self._folder.rename(self._next)
             _move_files(self._more / name, self._next)
             (self._more / name).rename(self._work / name)
@@ -79,7 +83,8 @@ class CatalogTable:
     """An unpartitioned Parquet table of the session's catalog. It is empty if it does not exist.
 
     Each change writes all rows to a new folder and then points the table at it. That is one step
-    in the catalog and needs no renames, so it also suits object stores.
+    in the catalog and needs no renames, so it also suits object stores. Of the ``rows-*`` folders,
+    all but the table's location are superseded.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: T.StructType | str):
@@ -96,6 +101,7 @@ class CatalogTable:
         """Make these the table's only rows, unless the last change had this `label`."""
         if not self.spark.catalog.tableExists(self._name):
             self.spark.catalog.createTable(self._name, source="parquet", schema=self.schema)
+        require_columns(self.spark.table(self._name), self.location, self.schema)
         facts = {row[0]: row[1] for row in self._sql("DESCRIBE EXTENDED IDENTIFIER(?)").collect()}
         if facts.get("Provider", "").lower() != "parquet" or "# Partition Information" in facts:
             raise ValueError(f"{self.location} is not an unpartitioned Parquet table")

@@ -19,7 +19,15 @@ from namesieve.learning.spelling_rules import (
 )
 from namesieve.learning.strain_types import learned_strain_type
 from namesieve.learning.term_suggestions import learned_term_suggestions
-from tests.support import bag, edit_distance, random_texts, read_tables, select, write_tables
+from tests.support import (
+    bag,
+    edit_distance,
+    key_of,
+    random_texts,
+    read_tables,
+    select,
+    write_tables,
+)
 
 HELD_OUT = "SELECT strain, master_strain, accepted FROM verdicts WHERE reviewed_at >= '2025-07-01'"
 KEYS_WITH_REVIEWED = """(
@@ -280,6 +288,14 @@ def test_name_fields_of_brands_and_strains_that_no_table_knows(spark, tmp_path):
     assert np.mean([found[name] == expected for name, expected in fields.items()]) >= 0.95
 
 
+def test_name_fields_agree_with_names_that_people_split(spark, sample_dir):
+    found = {row.raw_name: row for row in learned_name_fields(spark, sample_dir).collect()}
+    labels = spark.read.parquet(f"{sample_dir}/name_labels.parquet").collect()
+    for field, least in {"brand": 0.95, "strain_text": 0.85, "form": 0.95, "size": 0.95}.items():
+        pairs = [(row[field], found[row.strain][field]) for row in labels if row.strain in found]
+        assert np.mean([key_of(a or "") == key_of(b or "") for a, b in pairs]) >= least
+
+
 def test_name_fields_on_awkward_tables(spark, awkward_dir):
     names = learned_name_fields(spark, awkward_dir).select("raw_name")
     assert bag(names) == bag(select(awkward_dir, "SELECT raw_name FROM name_words"))
