@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,17 @@ from namesieve.llm.documents import DOC_ID
 # A task's working memory is a multiple of this, or of the longest single text.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has chosen a size.
+
+    Its default suits short rows. With documents, it takes hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE * 7 // 8)
+
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the last column has about `SLICE_SIZE` bytes or items."""
@@ -26,6 +38,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.cumsum(length(column).fill_null(0), dtype=np.int64) // SLICE_SIZE
         for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(part)) + 1, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to its largest need.
+        pa.default_memory_pool().release_unused()
 
 
 def map_column(
@@ -36,6 +50,7 @@ def map_column(
     keep: Sequence[str] = (DOC_ID,),
 ) -> DataFrame:
     """The `keep` columns of each row, beside the `columns` that `compute` makes of `source`."""
+    use_small_batches(rows.sparkSession)
     added = T.StructType.fromDDL(columns)
     schema = T.StructType([rows.schema[name] for name in keep] + added.fields)
     names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
@@ -66,6 +81,11 @@ def byte_strings(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(values: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the concatenated bytes of a binary array without nulls."""
     values = values.cast(pa.binary())

@@ -8,7 +8,8 @@ Scalable Minimal Perfect Hashing for Massive Key Sets", 2017).
 from collections.abc import Sequence
 
 import numpy as np
-import xxhash
+
+from namesieve.llm.batches import hashes_of
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -17,7 +18,7 @@ class PerfectHash:
     """Maps n distinct keys onto the slots 0 to n - 1, without storing them."""
 
     def __init__(self, keys: Sequence[bytes]):
-        hashes = _hashes(keys)
+        hashes = hashes_of(keys)
         if len(np.unique(hashes)) < len(keys):
             raise ValueError("the keys of a perfect hash must be distinct")
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
@@ -30,7 +31,7 @@ class PerfectHash:
 
     def slots(self, keys: Sequence[bytes]) -> np.ndarray:
         """Each key's slot. A foreign key gets any slot, so callers compare what they find there."""
-        hashes = _hashes(keys)
+        hashes = hashes_of(keys)
         slots = np.zeros(len(keys), np.int32)
         waiting = np.arange(len(keys))
         for level, (settled, ranks) in enumerate(self._levels):
@@ -41,10 +42,6 @@ class PerfectHash:
         return slots
 
 
-def _hashes(keys: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-
-
 def _bits(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
     mixed = hashes * np.uint64(pow(_GOLDEN_RATIO, level + 1, 2**64))
     return (mixed >> 32).astype(np.int64) % size

@@ -5,11 +5,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from namesieve.llm.batches import byte_strings, cut_bytes, flat_bytes
+from namesieve.llm.batches import byte_strings, cut_bytes, flat_bytes, hashes_of
 
-_MEMO_BYTES = 256 << 20
-_ENTRY_BYTES = 130
+# Room for about a million and a half words.
+_MEMO_BYTES = 48 << 20
+_HASH_SLOTS = 1 << 22
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -45,29 +47,37 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the results up to a fixed amount of memory.
 
-    `encode_pieces` gives the ids of each piece as the bytes of 32-bit integers.
+    `encode_pieces` gives the ids of each piece as the bytes of 32-bit integers. They are kept in
+    flat arrays, which take a quarter of the memory that a dictionary of Python objects would.
     """
 
     def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]]):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
+        if self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
         pieces, first_piece = cut_into_pieces(texts)
         numbered = pieces.dictionary_encode()
-        packed = pa.array(self._look_up(byte_strings(numbered.dictionary)), pa.binary())
-        offsets, data = flat_bytes(packed.take(numbered.indices))
+        entries = self._entries(numbered.dictionary)
+        offsets, data = flat_bytes(self._ids.take(entries).take(numbered.indices))
         return pa.ListArray.from_arrays(offsets[first_piece] // 4, data.view(np.int32))
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
-        found = list(map(self._known.get, pieces))
-        new = [piece for piece, ids in zip(pieces, found) if ids is None]
-        encoded = self._encode_pieces(new)
-        self._known.update(zip(new, encoded))
-        self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        remaining = iter(encoded)
-        return [next(remaining) if ids is None else ids for ids in found]
+    def _forget(self) -> None:
+        self._pieces = self._ids = pa.array([b""])
+        self._entry_by_hash = np.zeros(_HASH_SLOTS, np.int32)
+
+    def _entries(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """Where distinct pieces are remembered. One whose slot names another is encoded anew."""
+        slots = hashes_of(byte_strings(pieces)) % _HASH_SLOTS
+        entries = self._entry_by_hash[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        new = pieces.take(missing)
+        ids = pa.array(self._encode_pieces(byte_strings(new)), pa.binary())
+        entries[missing] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._entry_by_hash[slots[missing]] = entries[missing]
+        return entries

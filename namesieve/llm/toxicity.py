@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.batches import byte_strings, map_column, slices
+from namesieve.llm.batches import byte_strings, map_column, slices, use_small_batches
 from namesieve.llm.documents import (
     DOC_ID,
     LABEL,
@@ -99,6 +99,7 @@ def fit_toxicity(
     Words are counted in all of them. Each dictionary is then trained on at most `max_excerpts`
     excerpts of 256 bytes. Without any toxic documents, no text gets a score above one half.
     """
+    use_small_batches(docs.sparkSession)
     labelled = with_labels(docs.select(DOC_ID, text_bytes().alias(TEXT)), labels, column)
     # Copies of a text fall on the same side, so none calibrates what another has trained.
     is_aside = F.pmod(F.xxhash64(TEXT), 3) == 0
