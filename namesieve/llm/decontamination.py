@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm.documents import DOC_ID, IDENTITY, apply_findings, identity, whole_text
 from namesieve.llm.postings import QUERY_ID, PositionalIndex, words
-from namesieve.operators.joins import lookup
+from namesieve.operators.joins import lookup, salted_join
 from namesieve.workspace import new_folder, write_scratch
 
 WINDOW_WORDS = 10
@@ -37,7 +37,7 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     found = index.lengths().join(_spans(matches), IDENTITY, "left").join(items, IDENTITY, "left")
-    rows = lookup(docs.select(DOC_ID, *identity()), found, IDENTITY, "left")
+    rows = salted_join(write_scratch(docs.select(DOC_ID, *identity())), found, IDENTITY, "left")
     return rows.fillna(0, ["n_words", "n_hit"]).select(
         DOC_ID,
         "n_words",

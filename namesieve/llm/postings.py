@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.llm.documents import DOC_ID, IDENTITY, identity, whole_text
+from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.joins import Measured, lookup, measure, salted_join
 from namesieve.workspace import write_scratch
 
@@ -65,9 +66,7 @@ class PositionalIndex:
         terms = self._by_rarity(queries)
         rarest = terms.narrowed(terms.frame.where(F.col("rarity") <= _LISTS_READ_WHOLE))
         # Less their term's offset in the query, the postings of one match all name its start.
-        starts = lookup(self.postings, rarest, "term", rescan=True).withColumn(
-            "start", F.col("position") - F.col("offset")
-        )
+        starts = self._lists(rarest).withColumn("start", F.col("position") - F.col("offset"))
         candidates = _agreeing(starts, F.least("length", F.lit(_LISTS_READ_WHOLE)))
         wanted = lookup(write_scratch(candidates.drop("length")), terms, QUERY_ID, rescan=True)
         wanted = wanted.withColumn("position", F.col("start") + F.col("offset"))
@@ -84,11 +83,11 @@ class PositionalIndex:
         Only minimal stretches count, which lose a term if they are shortened at either end.
         """
         queries = measure(queries.select(QUERY_ID, F.array_distinct("terms").alias("terms")))
-        rarest = self._by_rarity(queries.frame).frame.where(F.col("rarity") == 1)
+        rarest = measure(self._by_rarity(queries.frame).frame.where(F.col("rarity") == 1))
         anchor = F.col("position")
         blocks = F.sequence(_block(anchor - span + 1), _block(anchor + span - 1))
         anchors = write_scratch(
-            lookup(self.postings, rarest, "term", rescan=True).select(
+            self._lists(rarest).select(
                 QUERY_ID, *IDENTITY, anchor.alias("anchor"), F.explode(blocks).alias("block")
             )
         )
@@ -119,18 +118,31 @@ class PositionalIndex:
         terms = queries.select(
             QUERY_ID, F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        asked_for = terms.select("term").distinct()
-        used = lookup(self.postings.select("term"), asked_for, "term", "left_semi", rescan=True)
-        counted = lookup(terms, used.groupBy("term").count(), "term", "left", rescan=True)
+        counts = self._narrowed_to(terms).groupBy("term").count()
+        counted = lookup(terms, counts, "term", "left", rescan=True)
         rarest_first = Window.partitionBy(QUERY_ID).orderBy(F.asc_nulls_first("count"), "offset")
         ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
         return measure(ranked.drop("count"))
 
+    def _lists(self, terms: Measured) -> DataFrame:
+        """Each row of `terms` once for every posting of its term."""
+        postings = self.postings if terms.fits else self._narrowed_to(terms.frame)
+        return lookup(postings, terms, "term", rescan=True)
+
+    def _narrowed_to(self, terms: DataFrame) -> DataFrame:
+        """At least the postings of these terms; even a large benchmark has few distinct ones."""
+        distinct = measure(terms.select("term").distinct())
+        if distinct.fits:
+            return lookup(self.postings, distinct, "term", "left_semi")
+        return BloomFilter(distinct, "term").sift(self.postings)
+
     def _in_blocks(self, places: DataFrame) -> DataFrame:
         """At least the postings in the given ``block``s of words of the given documents."""
         place = F.xxhash64(*IDENTITY, "block").alias("place")
         postings = self.postings.withColumn("block", _block("position")).select("*", place)
-        return lookup(postings, places.select(place).distinct(), "place", "left_semi", rescan=True)
+        wanted = measure(places.select(place).distinct())
+        likely = BloomFilter(wanted, "place").sift(postings)
+        return lookup(likely, wanted, "place", "left_semi", rescan=True)
 
 
 def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
