@@ -96,7 +96,7 @@ def test_ten_times_the_keys_and_terms_of_one_family_meet_about_ten_times_as_ofte
         keys = {with_typo(generator, term) + "flower35g" for term in terms}
         return resembling_terms(texts(spark, KEY, keys), texts(spark, TERM, terms), 0.6).count()
 
-    monkeypatch.setattr(trigrams, "_covered_among", lambda met, min_score: met)
+    monkeypatch.setattr(trigrams, "_covered_ids", lambda met, *sides_and_score: met)
     assert meetings(2_000) <= 12 * meetings(200)
 
 
