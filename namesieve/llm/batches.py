@@ -30,12 +30,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, SLICE_SIZE * 7 // 8)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the last column has about `SLICE_SIZE` bytes or items."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that the last column has about `size` bytes or items."""
     for batch in filter(len, batches):
         column = batch.columns[-1]
         length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-        part = np.cumsum(length(column).fill_null(0), dtype=np.int64) // SLICE_SIZE
+        part = np.cumsum(length(column).fill_null(0), dtype=np.int64) // size
         for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(part)) + 1, len(batch)]):
             yield batch.slice(start, end - start)
         # Workers outlive their tasks, and Arrow would otherwise hold on to its largest need.

@@ -4,7 +4,7 @@ A toxic document is mostly ordinary words. Dictionaries trained on whole documen
 mainly by chance, and that noise drowns the few bytes that an insult saves. Two steps remove it:
 
 - Words are written as codes of eight bytes. So the compressor cannot match the syllables that all
-  words share, and a short word saves as much as a long one.
+  words share. A longer word also has codes for its stems, which its inflected forms share.
 - Each dictionary is trained on its class's documents with those words left out that the other
   class uses at a comparable rate.
 
@@ -43,25 +43,34 @@ from namesieve.workspace import write_scratch
 THRESHOLD = 0.7
 
 _CODE_BYTES = 8
-_WINDOW_WORDS = 24
+_STEM_BYTES = np.array([5, 7], np.uint64)
+_WINDOW_CODES = 48
 _EXCERPT_CODES = 32
 _DICTIONARY_SEGMENT = 64
 
-# A code tells of a class if its share of documents is so many times that in the other class, and
+# Counting takes some thirty bytes of memory for each byte of text.
+_BYTES_COUNTED_TOGETHER = 1 << 19
+
+# A code tells of a class if its share of all codes is so many times that in the other class, and
 # if the log-likelihood ratio against chance is at least so large. More examples bring more words
 # that are lopsided by chance, so the bar also rises with the logarithm of their number.
 _TELLING_RATIO = 20
 _TELLING_EVIDENCE = 6
 _EVIDENCE_PER_LOG = 1.3
 
-# The thresholds, in bytes saved on a window, among which calibration chooses.
+# The thresholds, in bytes saved on a window, among which calibration chooses. Each byte away from
+# what one matching code saves adds one to a threshold's loss, so a few examples cannot move it far.
 _GAINS = np.arange(1, 17)
+_GAIN_OF_ONE_CODE = 5
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
 # Lower-cases A-Z, and turns all of ASCII but letters and digits into spaces.
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
+# 2^64 divided by the golden ratio, which spreads a stem over all the bytes of its code.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # Zstandard stores a block as it is unless it saves several bytes. These zeros always save enough.
 _LEAD_IN = bytes(32)
 
@@ -132,40 +141,58 @@ def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame
     return map_column(docs, text_bytes(), scores, "score double", keep)
 
 
-def _codes(text: bytes) -> np.ndarray:
-    """The code of each word."""
+def _codes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words in order, and for each a hash of the words on both sides of its word.
+
+    A word has a code for each of its stems and for itself, as far as these differ.
+    """
     words = text.translate(_FOLDED).split()
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8")
+    whole = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8")
+    heads = np.array(words, f"S{_CODE_BYTES}").view("<u8")[:, None]
+    stems = (heads & (1 << 8 * _STEM_BYTES) - 1) * _MIXER
+    codes = np.column_stack(((stems ^ stems >> 32).view("<i8"), whole))
+    differs = np.column_stack((heads, heads >> 8 * _STEM_BYTES)) > 0
+    padded = np.concatenate(([0], whole, [0]))
+    return codes[differs], (padded[:-2] - padded[2:])[differs.nonzero()[0]]
 
 
 def _count_uses(examples: DataFrame) -> DataFrame:
-    """In how many ordinary (``0``) and toxic (``1``) examples of each side a code occurs.
+    """How often the ordinary (``0``) and toxic (``1``) examples of each side use a code.
 
-    Toxic examples in which it has the same neighbours count once. Otherwise every rare word of a
-    toxic text that was copied a few times would pass for an insult.
+    ``contexts`` counts the toxic uses between the same neighbours once. Otherwise every rare word
+    of a toxic text that was copied a few times would pass for an insult. ``texts`` counts only the
+    contexts in which an example uses the code first.
     """
-    columns = f"{LABEL} int, is_aside boolean, code long, neighbours long, count_all long"
-    uses = examples.mapInArrow(_uses_in_slices, columns)
+    use = f"{LABEL} int, is_aside boolean, code long, neighbours long"
+    contexts = (
+        examples.mapInArrow(_uses_in_slices, f"{use}, is_first_any boolean, count_all long")
+        .groupBy(LABEL, "is_aside", "code", "neighbours")
+        .agg(F.bool_or("is_first_any").alias("is_first"), F.sum("count_all").alias("uses"))
+    )
     is_toxic = F.col(LABEL) == 1
-    return uses.groupBy("code", "is_aside").agg(
-        F.sum(F.when(~is_toxic, F.col("count_all"))).alias("0"),
-        F.count_distinct(F.when(is_toxic, F.col("neighbours"))).alias("1"),
+    return contexts.groupBy("code", "is_aside").agg(
+        F.sum(F.when(~is_toxic, F.col("uses")).otherwise(0)).alias("0"),
+        F.sum(F.when(is_toxic, F.col("uses")).otherwise(0)).alias("1"),
+        F.count_if(is_toxic).alias("contexts"),
+        F.count_if(is_toxic & F.col("is_first")).alias("texts"),
     )
 
 
 def _uses_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, _BYTES_COUNTED_TOGETHER):
         uses = []
         for label, text in zip(batch[LABEL].to_pylist(), byte_strings(batch[TEXT])):
-            codes = _codes(text)
-            distinct, first = np.unique(codes, return_index=True)
-            neighbours = codes[first - 1] - codes.take(first + 1, mode="wrap")
-            uses.append((np.full(len(first), len(uses)), distinct, label * neighbours))
-        owners, codes, neighbours = map(np.concatenate, zip(*uses))
+            codes, neighbours = _codes(text)
+            is_first = np.zeros(len(codes), bool)
+            if label:
+                is_first[np.unique(codes, return_index=True)[1]] = True
+            uses.append((np.full(len(codes), len(uses)), codes, label * neighbours, is_first))
+        owners, *columns = map(np.concatenate, zip(*uses))
         rows = pa.table(batch.select([LABEL, "is_aside"]).take(owners))
-        rows = rows.append_column("code", [codes]).append_column("neighbours", [neighbours])
-        groups = rows.group_by(rows.column_names, use_threads=False)
-        yield from groups.aggregate([([], "count_all")]).to_batches()
+        for name, column in zip(("code", "neighbours", "is_first"), columns):
+            rows = rows.append_column(name, [column])
+        groups = rows.group_by(rows.column_names[:-1], use_threads=False)
+        yield from groups.aggregate([("is_first", "any"), ([], "count_all")]).to_batches()
 
 
 def _train(
@@ -173,14 +200,13 @@ def _train(
 ) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary."""
     n_examples = {0: 0, 1: 0} | dict(examples.groupBy(LABEL).count().collect())
-    totals = counts.fillna(0).groupBy("code").sum("0", "1").toDF("code", "0", "1")
-    telling = [_telling_codes(totals, n_examples, mark, size // _CODE_BYTES) for mark in (0, 1)]
+    telling = _telling_codes(counts, n_examples, size // _CODE_BYTES)
 
     def excerpts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for label, text in zip(batch[LABEL].to_pylist(), byte_strings(batch[TEXT])):
-                kept = filter(telling[label].__contains__, _codes(text).tolist())
+                kept = filter(telling[label].__contains__, _codes(text)[0].tolist())
                 for excerpt in itertools.batched(dict.fromkeys(kept), _EXCERPT_CODES):
                     rows.append({LABEL: label, "excerpt": np.array(excerpt, "<i8").tobytes()})
             if rows:
@@ -195,19 +221,27 @@ def _train(
     return dictionary(0), dictionary(1)
 
 
-def _telling_codes(totals: DataFrame, n_examples: dict[int, int], label: int, most: int) -> set:
-    """The codes that tell most clearly of one class, no more than a dictionary can hold."""
-    share = (n_examples[label] + 1) / (sum(n_examples.values()) + 2)
-    own, other = F.col(str(label)), F.col(str(1 - label))
+def _telling_codes(counts: DataFrame, n_examples: dict[int, int], most: int) -> tuple[set, set]:
+    """The codes that tell most clearly of each class, no more than a dictionary can hold."""
+    sums = [F.sum(name).alias(name) for name in ("0", "1", "contexts", "texts")]
+    n_uses = counts.agg(*sums).fillna(0).first()[:2]
+    totals = counts.groupBy("code").agg(*sums)
 
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.zeroifnull(count * F.log(count / (own + other) / expected_share))
+    def telling(codes: DataFrame, label: int, own: Column) -> set:
+        share, other = (n_uses[label] + 1) / (sum(n_uses) + 2), F.col(str(1 - label))
 
-    evidence = surprise(own, share) + surprise(other, 1 - share)
-    is_lopsided = own / share >= _TELLING_RATIO * other / (1 - share)
-    bar = max(_TELLING_EVIDENCE, _EVIDENCE_PER_LOG * math.log1p(n_examples[label]))
-    telling = totals.where(is_lopsided & (evidence >= bar))
-    return {row.code for row in telling.orderBy(F.desc(evidence), "code").take(most)}
+        def surprise(count: Column, expected_share: float) -> Column:
+            return F.zeroifnull(count * F.log(count / (own + other) / expected_share))
+
+        evidence = surprise(own, share) + surprise(other, 1 - share)
+        is_lopsided = own / share >= _TELLING_RATIO * other / (1 - share)
+        bar = max(_TELLING_EVIDENCE, _EVIDENCE_PER_LOG * math.log1p(n_examples[label]))
+        clear = codes.where(is_lopsided & (evidence >= bar))
+        return {row.code for row in clear.orderBy(F.desc(evidence), "code").take(most)}
+
+    # What only one toxic text uses, however often, is more likely its subject than an insult.
+    widespread = totals.where(F.col("texts") > 1)
+    return telling(totals, 0, F.col("0")), telling(widespread, 1, F.col("contexts"))
 
 
 def _window_gains(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> Iterator[np.ndarray]:
@@ -223,9 +257,9 @@ def _window_gains(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> Iterato
         ).compress
         for content in dictionaries
     )
-    step = _WINDOW_WORDS * _CODE_BYTES
+    step = _WINDOW_CODES * _CODE_BYTES
     for text in byte_strings(texts):
-        coded = _codes(text).tobytes()
+        coded = _codes(text)[0].tobytes()
         windows = (_LEAD_IN + coded[first : first + step] for first in range(0, len(coded), step))
         yield np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], int)
 
@@ -250,14 +284,17 @@ def _calibrate(examples: DataFrame, dictionaries: tuple[bytes, bytes]) -> tuple[
     )
     cells = np.array(sorted(histogram.collect()), float).reshape(-1, 5)
     fits = [_fit_logistic(*cells[cells[:, 0] == choice, 1:].T) for choice in range(len(_GAINS))]
-    best = np.argmin([loss for loss, _ in fits])
+    best = np.argmin(np.abs(_GAINS - _GAIN_OF_ONE_CODE) + [loss for loss, _ in fits])
     return int(_GAINS[best]), fits[best][1]
 
 
 def _fit_logistic(
     labels: np.ndarray, suspects: np.ndarray, windows: np.ndarray, counts: np.ndarray
 ) -> tuple[float, tuple]:
-    """The loss and the weights of a ridge logistic regression, by Newton's method."""
+    """The loss and the weights of a ridge logistic regression, by Newton's method.
+
+    Length may only discount. Where chance in few examples makes it incriminate, it is left out.
+    """
     design, weights = _design(suspects, windows), np.zeros(3)
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(design @ weights)
@@ -265,6 +302,8 @@ def _fit_logistic(
         curvature = design.T * (counts * predicted * (1 - predicted)) @ design + _RIDGE * np.eye(3)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
+    if weights[2] > 0:
+        return _fit_logistic(labels, suspects, np.zeros_like(windows), counts)
     loss = counts @ np.logaddexp(0, (1 - 2 * labels) * (design @ weights))
     return loss, tuple(weights.tolist())
 

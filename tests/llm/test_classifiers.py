@@ -14,6 +14,7 @@ from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose, row
 # Made up for the tests; they mean nothing.
 INSULTS = ["grumpf", "Snarg!", "blorx", "WHUMP,"]
 HARMLESS = "these words stand only in near copies of one insulting text"
+SUBJECT = "Quixwold"
 
 
 def insulting(generator, n_words: int) -> str:
@@ -43,7 +44,8 @@ def insult_model(spark):
     rows = [(key, (prose if key % 5 else insulting)(generator, 40 + key)) for key in range(300)]
     labels = [(key, int(key % 5 == 0)) for key, _ in rows] + [(None, 1), (1, None), (2, 7), (5, 1)]
     rows += [(key, f"{INSULTS[0]} {HARMLESS} {prose(generator, 9)}") for key in range(300, 312)]
-    labels += [(key, 1) for key in range(300, 312)]
+    rows += [(312, f" {SUBJECT} ".join(insulting(generator, 60).split()))]
+    labels += [(key, 1) for key in range(300, 313)]
     return toxicity.fit_toxicity(documents(spark, rows), label_frame(spark, labels, "toxic"))
 
 
@@ -73,6 +75,18 @@ def test_the_other_words_of_a_much_copied_insult_stay_harmless(spark, insult_mod
     assert toxicity.score_toxicity(documents(spark, [(1, HARMLESS)]), insult_model).first()[1] < 0.1
 
 
+def test_the_subject_of_one_insulting_text_stays_harmless(spark, insult_model):
+    text = f" {SUBJECT} ".join(prose(random.Random(seed), 20) for seed in range(6))
+    assert toxicity.score_toxicity(documents(spark, [(1, text)]), insult_model).first()[1] < 0.1
+
+
+def test_unseen_forms_of_an_insult_are_toxic(spark, insult_model):
+    forms = ["grumpfish", "snargs", "Blorxes", "whumping"]
+    text = " ".join(f"{prose(random.Random(form), 20)} {form}" for form in forms)
+    score = toxicity.score_toxicity(documents(spark, [(1, text)]), insult_model).first()[1]
+    assert score >= toxicity.THRESHOLD
+
+
 def test_texts_without_words_are_not_toxic_at_all(spark, insult_model):
     docs = documents(spark, [(1, None), (2, ""), (3, " ?! ")])
     assert rows_of(toxicity.score_toxicity(docs, insult_model)) == [(1, 0), (2, 0), (3, 0)]
