@@ -18,7 +18,7 @@ from namesieve.learning.spelling_rules import (
     with_spelling_cost,
 )
 from namesieve.learning.strain_types import learned_strain_type
-from namesieve.learning.term_suggestions import learned_term_suggestions
+from namesieve.learning.term_suggestions import contenders, learned_term_suggestions
 from tests.support import (
     bag,
     edit_distance,
@@ -142,6 +142,27 @@ def test_a_suggestion_survives_many_terms_that_share_its_fragments(spark, tmp_pa
     assert suggested["r1g"] == "oreo", "a spelling that only a review has is folded too"
 
 
+def test_chance_resemblances_are_set_aside_but_every_key_keeps_its_best(spark, either_plan):
+    # The keys, terms and their resemblances are made up for the test.
+    reviewed = [f"key{number}" for number in range(100)]
+    chance = [(f"chance{number}", 0.3) for number in range(30)]
+    close = [(f"close{number}", 0.9) for number in range(40)]
+    offers = dict.fromkeys(reviewed, [("meant", 0.9), *chance])
+    offers |= {"ambiguous": close + chance, "hopeless": [("chancex", 0.35), *chance]}
+    proposals = spark.createDataFrame(
+        [(key, *offer, 0, False) for key, offered in offers.items() for offer in offered],
+        "strain string, master_strain string, coverage double, run int, folded boolean",
+    )
+    votes = spark.createDataFrame(
+        [(key, "meant", 1.0, 1) for key in reviewed],
+        "strain string, master_strain string, label double, weight long",
+    )
+    wanted = [(key, "meant") for key in reviewed] + [("ambiguous", term) for term, _ in close]
+    kept = bag(row[:2] for row in contenders(proposals, votes).collect())
+    assert kept == bag([*wanted, ("hopeless", "chancex")])
+    assert contenders(proposals, votes, min_promise=0).count() == proposals.count()
+
+
 def held_out_types_of(spark, data_dir) -> list:
     rows = learned_strain_type(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag(select(data_dir, KNOWN_TYPES))
