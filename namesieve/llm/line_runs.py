@@ -14,18 +14,16 @@ from namesieve.operators.joins import lookup
 from namesieve.operators.ranking import with_position
 from namesieve.workspace import write_scratch, write_scratch_with_totals
 
-MIN_CHARS = 100
-
 
 def find_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, block_size: int = BLOCK_SIZE
+    docs: DataFrame, min_chars: int = 0, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Give each row its ``doc_id``, its cleaned ``text``, ``n_removed_lines`` and ``removed``.
 
-    A run of consecutive lines goes if it has `min_chars` characters, counting one for each line's
-    end, and the same lines also start at an earlier place. So the first copy always stays, and so
-    do short lines that recur by chance. ``removed`` has the disjoint ranges of line numbers that
-    went, from 0 and with the ``end`` excluded.
+    A run of consecutive lines, even a single short one, goes if the same lines also start at an
+    earlier place, so just the first copy stays. A caller who wants short runs spared gives the
+    `min_chars` that a run must have, counting one for each line's end. ``removed`` has the disjoint
+    ranges of line numbers that went, from 0 and with the ``end`` excluded.
 
     Lines end at line feeds and are compared by 128-bit hashes of all their bytes. Blank lines are
     skipped in comparisons, and go only from the inside of a run. Documents are in the order of
@@ -45,7 +43,7 @@ def find_repeated_lines(
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The rows with all their columns and the texts that `find_repeated_lines` leaves.
 
     A document that loses lines and has nothing but white space left is dropped.

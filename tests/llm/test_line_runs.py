@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from namesieve.llm import jobs
-from namesieve.llm.line_runs import MIN_CHARS, find_repeated_lines
+from namesieve.llm.line_runs import drop_repeated_lines, find_repeated_lines
 from namesieve.llm.suffix_array import suffix_array
 from tests.llm.corpus import documents, in_order, ranges_of, rows_of
 
@@ -14,7 +14,7 @@ def common_length(a, b) -> int:
     return len(os.path.commonprefix([a, b]))
 
 
-def brute_force(rows, min_chars: int = MIN_CHARS) -> list[tuple]:
+def brute_force(rows, min_chars: int = 0) -> list[tuple]:
     earlier, results = defaultdict(list), {}
     for key, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         all_lines = (text or "").split("\n")
@@ -61,6 +61,26 @@ def test_a_worked_example(spark):
     ]
 
 
+def test_short_lines_between_unique_ones_go_after_their_first_copy(spark):
+    rows = [
+        (1, "one\nAll rights reserved.\ntwo\nTop"),
+        (2, "three\nAll rights reserved.\nfour"),
+        (3, "five\nTop\n\nsix\nAll rights reserved.\nseven\nsix"),
+        (4, "eight\n\nnine\n"),
+        (5, "All rights reserved."),
+    ]
+    wanted = [
+        (*rows[0], 0, ()),
+        (2, "three\nfour", 1, ((1, 2),)),
+        (3, "five\n\nsix\nseven", 3, ((1, 2), (4, 5), (6, 7))),
+        (*rows[3], 0, ()),
+        (5, "", 1, ((0, 1),)),
+    ]
+    docs = documents(spark, rows, clashing=False)
+    assert rows_of(find_repeated_lines(docs)) == wanted
+    assert rows_of(drop_repeated_lines(docs)) == [row[:2] for row in wanted[:-1]]
+
+
 def test_odd_documents(spark, rows):
     assert rows_of(find_repeated_lines(documents(spark, rows))) == brute_force(rows)
 
