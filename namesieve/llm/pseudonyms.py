@@ -5,6 +5,8 @@ Luhn check and a date exists in the calendar. The permutation acts on the value
 spelling, so one card, phone number or day gets one pseudonym in all documents, however it is
 punctuated, and different values never merge. No table of values is kept and nothing is shuffled.
 
+The form ``+1 (ddd) ddd-dddd`` can only be a phone number, so it counts as valid with any area code.
+
 Whoever holds the key can restore the values. Pseudonyms hide neither how often a value occurs nor
 its length, so they are no anonymisation.
 """
@@ -43,6 +45,7 @@ _SHAPES = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+1[ .-]?|1[.-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
+        r"|\+1[ .-]?\([01]\d\d\) ?\d{3}[ .-]\d{4}"
         r"|\+1 ?[2-9]\d{9}|\+[2-9]\d(?:[ .-]?\(?\d\)?){6,13}"
     ),
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
@@ -158,12 +161,16 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
-    """Keeps a North American number's leading 1, and the first two digits of any other."""
+    """Keeps a North American number's leading 1, and the first two digits of any other.
+
+    Area codes that start with 0 or 1 are not issued, and are permuted among themselves.
+    """
     digits = _digits(value)
     if re.match(r"\+[2-9]", value):
         tweak, domains = f"phone {digits[:2]}", [_DIGITS] * (len(digits) - 2)
     else:
-        tweak, domains = "phone 1", [_DIGITS[2:], *[_DIGITS] * 9]
+        first = _DIGITS[:2] if digits[-10] in _DIGITS[:2] else _DIGITS[2:]
+        tweak, domains = "phone 1", [first, *[_DIGITS] * 9]
     country, number = digits[: -len(domains)], digits[-len(domains) :]
     return _refilled(value, [*country, *cipher.choices(tweak, number, domains)])
 

@@ -87,6 +87,16 @@ def test_spellings_of_one_value_stay_linked(pseudonyms):
     assert pseudonyms["29 February 2020"] == f"{day.day} {day:%B %Y}"
 
 
+def test_any_area_code_in_brackets_after_the_country_code_is_hidden(spark):
+    rows = [(area, f"+1 ({area:03d}) 555-0142") for area in range(1000)]
+    hidden = pseudonymize(documents(spark, rows), KEY)
+    for area, text, _, spans in rows_of(hidden):
+        assert spans == (("phone", 0, 17),)
+        assert text != rows[area][1] and shape(text) == shape(rows[area][1])
+        assert (text[4] in "01") == (area < 200)
+    assert rows_of(restore(hidden, KEY).select("doc_id", "text")) == in_order(rows)
+
+
 def test_only_the_key_restores_a_long_text(spark):
     text = "; ".join([*VALID, "word " * 50_000, INVALID, *VALID])
     hidden = pseudonymize(documents(spark, [(1, text)]), KEY)
