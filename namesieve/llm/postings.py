@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.documents import DOC_ID, IDENTITY, identity, whole_text
 from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.joins import Measured, lookup, measure, salted_join
+from namesieve.settings import runtime_join_filters
 from namesieve.workspace import write_scratch
 
 QUERY_ID = "query_id"
@@ -118,7 +119,10 @@ class PositionalIndex:
         terms = queries.select(
             QUERY_ID, F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        counts = self._narrowed_to(terms).groupBy("term").count()
+        distinct = _distinct_terms(terms)
+        # Postings are counted before they are shuffled, which costs less than a shuffled join.
+        postings = self._narrowed_to(distinct) if distinct.fits else self.postings
+        counts = postings.groupBy("term").count()
         counted = lookup(terms, counts, "term", "left", rescan=True)
         rarest_first = Window.partitionBy(QUERY_ID).orderBy(F.asc_nulls_first("count"), "offset")
         ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
@@ -126,15 +130,17 @@ class PositionalIndex:
 
     def _lists(self, terms: Measured) -> DataFrame:
         """Each row of `terms` once for every posting of its term."""
-        postings = self.postings if terms.fits else self._narrowed_to(terms.frame)
+        postings = self.postings if terms.fits else self._narrowed_to(_distinct_terms(terms.frame))
         return lookup(postings, terms, "term", rescan=True)
 
-    def _narrowed_to(self, terms: DataFrame) -> DataFrame:
-        """At least the postings of these terms; even a large benchmark has few distinct ones."""
-        distinct = measure(terms.select("term").distinct())
+    def _narrowed_to(self, distinct: Measured) -> DataFrame:
+        """The postings of these terms; even a large benchmark has few distinct ones."""
         if distinct.fits:
             return lookup(self.postings, distinct, "term", "left_semi")
-        return BloomFilter(distinct, "term").sift(self.postings)
+        # No term is empty, but Spark builds its filter only from a side that has a condition.
+        wanted = distinct.frame.where(F.col("term") != "").hint("merge")
+        with runtime_join_filters(wanted.sparkSession):
+            return write_scratch(self.postings.join(wanted, "term", "left_semi"))
 
     def _in_blocks(self, places: DataFrame) -> DataFrame:
         """At least the postings in the given ``block``s of words of the given documents."""
@@ -151,6 +157,10 @@ def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
     return lookup(matches, ids, IDENTITY).drop(*IDENTITY)
 
 
+def _distinct_terms(terms: DataFrame) -> Measured:
+    return measure(terms.select("term").distinct())
+
+
 def _block(position: Column | str) -> Column:
     return F.shiftright(position, _BLOCK_BITS)
 

@@ -1,5 +1,8 @@
 """Size limits that choose between in-memory and shuffled plans, read from the Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 AUTOMATON_BYTES = "spark.namesieve.automatonBytes"
@@ -7,6 +10,14 @@ BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
 
 _MIB = 1 << 20
 
+# By default Spark filters only by tables of up to 10 MB. The sizes are the largest that it allows.
+_RUNTIME_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(2**63 - 1),
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 * _MIB),
+}
+
 
 def automaton_limit(spark: SparkSession) -> int:
     """Most bytes of term text to hold in an automaton.
@@ -26,3 +37,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def runtime_join_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark add its Bloom filter to joins of any size, unless the session has chosen limits."""
+    unset = [name for name in _RUNTIME_FILTER if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _RUNTIME_FILTER[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,11 +3,12 @@
 import random
 import re
 
-from namesieve.llm import jobs
+from namesieve.llm import jobs, postings
 from namesieve.llm.decontamination import find_contamination
 from namesieve.llm.postings import PositionalIndex, with_doc_ids
+from namesieve.workspace import write_scratch
 from tests.llm.corpus import documents, in_order, odd_rows, ranges_of, rows_of
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def words(text: str | None) -> list[bytes]:
@@ -68,6 +69,25 @@ def test_overlapping_matches_of_frequent_words_when_nothing_fits(spark, nothing_
     check(spark, random_rows(generator, 40, 150), random_rows(generator, 12, 9), size=4)
 
 
+def test_spark_filters_the_postings_of_terms_that_do_not_fit(
+    spark, nothing_fits, tmp_path, monkeypatch
+):
+    plans = []
+
+    def recorded(frame):
+        plans.append(final_plan(frame))
+        return write_scratch(frame)
+
+    monkeypatch.setattr(postings, "write_scratch", recorded)
+    docs = documents(spark, [(1, "a b c d"), (2, "c b a")])
+    queries = spark.createDataFrame([(7, ["b", "c"])], "query_id int, terms array<string>")
+    before = spark.conf.getAll
+    matches = PositionalIndex.build(docs, str(tmp_path / "index")).phrase_matches(queries)
+    assert rows_of(with_doc_ids(matches, docs)) == [(7, 1, 3, 1)]
+    assert any("might_contain" in plan for plan in plans)
+    assert spark.conf.getAll == before
+
+
 def test_proximity_matches_are_the_minimal_stretches(spark, tmp_path):
     rows, span = random_rows(random.Random(3), 20, 150), 5
     queries = [(1, ["e", "d"]), (2, ["a", "c", "e", "a"]), (3, ["d"]), (4, ["a", "z"]), (5, [])]
