@@ -86,6 +86,13 @@ def hashes_of(values: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def offsets_of(lengths: Sequence[int]) -> np.ndarray:
+    """0, followed by the running sums of the lengths."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(np.asarray(lengths), dtype=np.int64, out=offsets[1:])
+    return offsets
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the concatenated bytes of a binary array without nulls."""
     values = values.cast(pa.binary())

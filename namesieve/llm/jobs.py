@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.llm import quality, toxicity
+from namesieve.llm.alignment import Alignment
 from namesieve.llm.byte_bpe import ByteBpe, read_ranks
 from namesieve.llm.decontamination import find_contamination
 from namesieve.llm.documents import DOC_ID
 from namesieve.llm.exact_copies import find_exact_copies
 from namesieve.llm.line_runs import find_repeated_lines
 from namesieve.llm.pseudonyms import pseudonymize
+from namesieve.llm.resampling import importance_weights, resample
+from namesieve.llm.sentence_piece import SentencePiece
 from namesieve.llm.simhash import find_near_copies
 from namesieve.llm.token_store import TokenStore
 from namesieve.workspace import new_folder, write_scratch
@@ -26,6 +29,8 @@ PSEUDONYM_SECRET = "spark.namesieve.pseudonymSecret"
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 _TRIAL_SECRET = "a public key for trial runs"
@@ -180,6 +185,35 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and weigh its links."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    report = Alignment(read_table(spark, data_dir, "documents"), *files).report()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return report.withColumn("groups_sha256", digest).drop("groups")
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode each document, and give the hashes of its ids and its decoded text."""
+    codec = SentencePiece(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
+        DOC_ID,
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark, and draw a quarter of longer ones."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(importance_weights(docs, benchmark), share=0.25, seed=7, min_words=20)
+
+
 def _with_predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select(DOC_ID, is_held_out().alias("held_out"), "score", predicted)

@@ -13,6 +13,11 @@ CLASHING = (
 ).split()
 
 _SYLLABLES = "ba ko ri tu me sa lo ni ve da gü zé".split()
+_AWKWARD = [
+    *"    \n\n\r\t\x00\x1c\x85\xa0\u2003\u3000\u2581\ufffd\u0301.,;!?-(){}é中ก🙂",
+    *"the A ing 's 'll 7 2024 <s> </s> <unk> <0x41> <|endoftext|> ... );".split(),
+    " " * 19,
+]
 
 
 def prose(generator: random.Random, n_words: int) -> str:
@@ -21,6 +26,12 @@ def prose(generator: random.Random, n_words: int) -> str:
     return " ".join(words).capitalize() + "."
 
 
+def awkward_texts(generator: random.Random, n_texts: int) -> list[str]:
+    """Short texts in which spaces of all kinds, signs and scripts meet in every order."""
+    sizes = (generator.randint(1, 14) for _ in range(n_texts))
+    return ["".join(generator.choices(_AWKWARD, k=size)) for size in sizes]
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Documents with nulls, empty and very long texts, repeated rows and tied ids."""
     generator = random.Random(1)
