@@ -25,6 +25,7 @@ def use_small_batches(spark: SparkSession) -> None:
     """Have Spark send Python about one slice at a time, unless the session has chosen a size.
 
     Its default suits short rows. With documents, it takes hundreds of megabytes outside the heap.
+    The setting lasts, so it is for a job to make; no operator does.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_SIZE * 7 // 8)
@@ -50,7 +51,6 @@ def map_column(
     keep: Sequence[str] = (DOC_ID,),
 ) -> DataFrame:
     """The `keep` columns of each row, beside the `columns` that `compute` makes of `source`."""
-    use_small_batches(rows.sparkSession)
     added = T.StructType.fromDDL(columns)
     schema = T.StructType([rows.schema[name] for name in keep] + added.fields)
     names, types = schema.names, [to_arrow_type(field.dataType) for field in added]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm import quality, toxicity
 from namesieve.llm.alignment import Alignment
+from namesieve.llm.batches import use_small_batches
 from namesieve.llm.byte_bpe import ByteBpe, read_ranks
 from namesieve.llm.decontamination import find_contamination
 from namesieve.llm.documents import DOC_ID
@@ -87,6 +88,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with the session set up to pass long texts through Python."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -100,7 +107,7 @@ def is_held_out() -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier that the folder's documents and the labels not held out give."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def stored_token_ids(
@@ -108,7 +115,7 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write all documents to a new token store, and read back each one's place, size and CRC."""
     store = TokenStore(spark, new_folder(spark, "tokens"))
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     store.write(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
     return store.read(packed=True).select(
         DOC_ID,
@@ -134,7 +141,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hexadecimal and the smallest id among its near copies."""
-    found = find_near_copies(read_table(spark, data_dir, "documents"))
+    found = find_near_copies(read_documents(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -143,7 +150,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give the hashes of its ids and its decoded bytes."""
     codec = ByteBpe(spark, read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir)))
-    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         DOC_ID,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -153,12 +160,12 @@ def byte_bpe_round_trip(
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the runs of lines that occurred before, and those runs."""
-    return find_repeated_lines(read_table(spark, data_dir, "documents"))
+    return find_repeated_lines(read_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, and predict it from a score of 0.7."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
     return _with_predictions(scored, toxicity.THRESHOLD)
 
@@ -168,12 +175,12 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     secret = spark.conf.get(PSEUDONYM_SECRET, _TRIAL_SECRET)
     if secret == _TRIAL_SECRET:
         logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_SECRET)
-    return pseudonymize(read_table(spark, data_dir, "documents"), secret.encode())
+    return pseudonymize(read_documents(spark, data_dir), secret.encode())
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for quality, and predict it from a score of 0.5."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     statistics = write_scratch(quality.document_statistics(docs))
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     scored = quality.score_quality(statistics, quality.fit_quality(statistics, labels))
@@ -182,7 +189,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the largest id and the number of the documents with the same text."""
-    return find_exact_copies(read_table(spark, data_dir, "documents"))
+    return find_exact_copies(read_documents(spark, data_dir))
 
 
 def token_alignment(
@@ -190,7 +197,7 @@ def token_alignment(
 ) -> DataFrame:
     """Align each document's byte-level and SentencePiece tokens, and weigh its links."""
     files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
-    report = Alignment(read_table(spark, data_dir, "documents"), *files).report()
+    report = Alignment(read_documents(spark, data_dir), *files).report()
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return report.withColumn("groups_sha256", digest).drop("groups")
 
@@ -200,7 +207,7 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give the hashes of its ids and its decoded text."""
     codec = SentencePiece(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         DOC_ID,
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -210,7 +217,7 @@ def sentence_piece_round_trip(
 
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each document by its likeness to the benchmark, and draw a quarter of longer ones."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return resample(importance_weights(docs, benchmark), share=0.25, seed=7, min_words=20)
 
 
