@@ -3,11 +3,15 @@
 ``sf_dir`` is a folder with the tables that `namesieve.llm.jobs` describes. Every stage takes null,
 empty and very long texts, null and repeated ids, any further columns, and no rows at all. All but
 the last return the columns that they are given.
+
+Lines are deduplicated before documents. So a near copy of several lines reaches the third stage as
+no more than its changed lines, resembles its original no longer, and stays as that remnant.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.llm.batches import use_small_batches
 from namesieve.llm.byte_bpe import ByteBpe, read_ranks
 from namesieve.llm.decontamination import drop_contaminated
 from namesieve.llm.documents import DOC_ID, TEXT
@@ -36,6 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group. Texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -46,6 +51,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ids, none for a null text, and the hash of the bytes they decode to."""
+    use_small_batches(spark)
     encoded = ByteBpe(spark, read_ranks(tokenizer_file(BYTE_RANKS))).round_trip(docs)
     return encoded.select(
         DOC_ID,
