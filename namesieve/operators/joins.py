@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesieve.frames import prefixed, small_frame
-from namesieve.settings import broadcast_limit, shuffle_partitions
-from namesieve.workspace import materialize, materialize_with_totals
+from namesieve.settings import broadcast_limit, runtime_join_filters, shuffle_partitions
+from namesieve.workspace import materialize, materialize_with_totals, write_scratch
 
 # Hot values are looked for in a sample; all rows take part in the join itself.
 SAMPLE_FRACTION = 0.02
@@ -86,6 +86,25 @@ def lookup(
     return salted_join(rows, table.frame, on, how, sample)
 
 
+def sparse_lookup(scanned: DataFrame, table: Measured, on: str, how: str = "inner") -> DataFrame:
+    """An inner or semi `lookup` in which few rows have a partner, and none has more than one.
+
+    If the table is too large to be broadcast, Spark's runtime filter keeps most other rows out of
+    the shuffle. Spark adds it only to a scan of files, so `on` must be computed from the columns of
+    one. Salts would hide that scan, so hot values are instead looked up on their own.
+    """
+    if table.fits:
+        return lookup(scanned, table, on, how)
+    hot = list(_hot_values(sample_of(scanned), [on]))
+    # Spark builds its filter only from a side that has a condition, so one is kept in any case.
+    is_cold = ~F.xxhash64(on).isin(hot) if hot else F.pmod(F.hash(on), 2) >= 0
+    found = scanned.where(is_cold).join(table.frame.where(is_cold).hint("merge"), on, how)
+    if hot:
+        found = found.union(lookup(scanned, table.frame.where(~is_cold), on, how, rescan=True))
+    with runtime_join_filters(scanned.sparkSession):
+        return write_scratch(found)
+
+
 def sample_of(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell which values are hot."""
     return rows.sample(SAMPLE_FRACTION, seed=0)
