@@ -76,7 +76,8 @@ def with_labels(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 def bounded_sample(rows: DataFrame, most: int, among: int | None = None) -> DataFrame:
     """At most so many rows, chosen by their hashes and so alike in every run.
 
-    The rows are counted first, unless `among` gives an upper bound on their number.
+    Equal rows are drawn together or not at all, so values that repeat need a column that tells
+    their rows apart. The rows are counted first, unless `among` bounds their number.
     """
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
     share = min(1.0, 1.25 * most / max(among or rows.count(), 1))

@@ -6,7 +6,7 @@ mainly by chance, and that noise drowns the few bytes that an insult saves. Two
 - Words are written as codes of eight bytes. So the compressor cannot match the syllables that all
   words share. A longer word also has codes for its stems, which its inflected forms share.
 - Each dictionary is trained on its class's documents with those words left out that the other
-  class uses at a comparable rate.
+  class uses at a comparable rate. Telling words that training passes over are added to it.
 
 Every window of a text is compressed with both dictionaries. A window is suspect if the toxic one
 saves at least a threshold of bytes. That threshold, and the curve that turns the numbers of suspect
@@ -33,6 +33,7 @@ from namesieve.llm.documents import (
     LABEL,
     TEXT,
     bounded_sample,
+    identity,
     safe_names,
     text_bytes,
     with_labels,
@@ -47,6 +48,7 @@ _STEM_BYTES = np.array([5, 7], np.uint64)
 _WINDOW_CODES = 48
 _EXCERPT_CODES = 32
 _DICTIONARY_SEGMENT = 64
+_TRAINED_BYTES = 256 << 10
 
 # Counting takes some thirty bytes of memory for each byte of text.
 _BYTES_COUNTED_TOGETHER = 1 << 19
@@ -74,6 +76,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Zstandard stores a block as it is unless it saves several bytes. These zeros always save enough.
 _LEAD_IN = bytes(32)
 
+# Zstandard finds no match that begins in the last eight bytes of a dictionary.
+_LEAD_OUT = b"\xff" * _CODE_BYTES
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -100,20 +105,25 @@ def fit_toxicity(
     labels: DataFrame,
     column: str = "toxic",
     *,
-    dictionary_bytes: int = 256 << 10,
     max_excerpts: int = 20_000,
+    max_codes: int = 1 << 20,
 ) -> ToxicityModel:
     """Learn from the documents that `column` of `labels` marks 1 (toxic) or 0.
 
-    Words are counted in all of them. Each dictionary is then trained on at most `max_excerpts`
-    excerpts of 256 bytes. Without any toxic documents, no text gets a score above one half.
+    Words are counted in all of them. Each dictionary is trained on at most `max_excerpts` excerpts
+    of 256 bytes, drawn by document and alike in every run, and grows until it holds every telling
+    code. More than `max_codes` of these for one class raise `ValueError`; none is ever left out.
+
+    Repeated rows count again, null and empty texts have no words, and null ids and other marks are
+    ignored. Without any toxic documents, or any rows, no text gets a score above one half.
     """
-    labelled = with_labels(docs.select(DOC_ID, text_bytes().alias(TEXT)), labels, column)
+    rows = docs.select(DOC_ID, F.xxhash64(*identity()).alias("example"), text_bytes().alias(TEXT))
+    labelled = with_labels(rows, labels, column)
     # Copies of a text fall on the same side, so none calibrates what another has trained.
     is_aside = F.pmod(F.xxhash64(TEXT), 3) == 0
-    examples = write_scratch(labelled.select(LABEL, is_aside.alias("is_aside"), TEXT))
+    examples = write_scratch(labelled.select("example", LABEL, is_aside.alias("is_aside"), TEXT))
     counts = write_scratch(_count_uses(examples))
-    train = functools.partial(_train, size=dictionary_bytes, max_excerpts=max_excerpts)
+    train = functools.partial(_train, max_excerpts=max_excerpts, max_codes=max_codes)
     trial = train(examples.where("not is_aside"), counts.where("not is_aside"))
     return ToxicityModel(train(examples, counts), *_calibrate(examples.where("is_aside"), trial))
 
@@ -123,12 +133,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     All windows of a text of any length count. One without words, null too, scores 0. Repeated rows
     and null ids are scored like any others. Other columns are ignored, and no rows give no rows.
+    Suspect windows are weighed against the length, so a few insults in a very long text may pass.
     """
     return _scored(docs, model, [DOC_ID])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose score is below the threshold."""
+    """The rows, with all their columns, whose `score_toxicity` is below the threshold.
+
+    Null and empty texts stay, repeated rows stay or go together, and no rows give no rows.
+    """
     scored = _scored(docs.toDF(*safe_names(docs)), model, safe_names(docs))
     return scored.where(F.col("score") < threshold).drop("score").toDF(*docs.columns)
 
@@ -195,33 +209,43 @@ def _uses_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _train(
-    examples: DataFrame, counts: DataFrame, size: int, max_excerpts: int
+    examples: DataFrame, counts: DataFrame, max_excerpts: int, max_codes: int
 ) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary."""
     n_examples = {0: 0, 1: 0} | dict(examples.groupBy(LABEL).count().collect())
-    telling = _telling_codes(counts, n_examples, size // _CODE_BYTES)
+    telling = _telling_codes(counts, n_examples, max_codes)
 
     def excerpts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
+            lists = []
             for label, text in zip(batch[LABEL].to_pylist(), byte_strings(batch[TEXT])):
                 kept = filter(telling[label].__contains__, _codes(text)[0].tolist())
-                for excerpt in itertools.batched(dict.fromkeys(kept), _EXCERPT_CODES):
-                    rows.append({LABEL: label, "excerpt": np.array(excerpt, "<i8").tobytes()})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                runs = itertools.batched(dict.fromkeys(kept), _EXCERPT_CODES)
+                lists.append([np.array(run, "<i8").tobytes() for run in runs])
+            column = pa.array(lists, pa.list_(pa.binary()))
+            yield batch.select(["example", LABEL]).append_column("excerpts", column)
 
-    excerpts = write_scratch(examples.mapInArrow(excerpts_of, f"{LABEL} long, excerpt binary"))
+    listed = examples.mapInArrow(excerpts_of, f"example long, {LABEL} int, excerpts array<binary>")
+    numbered = F.posexplode("excerpts").alias("number", "excerpt")
+    excerpts = write_scratch(listed.select("example", LABEL, numbered))
 
     def dictionary(label: int) -> bytes:
         sample = bounded_sample(excerpts.where(F.col(LABEL) == label), max_excerpts)
-        return train_dictionary(sample.toArrow()["excerpt"].to_pylist(), size, _DICTIONARY_SEGMENT)
+        drawn = sample.toArrow()["excerpt"].to_pylist()
+        trained = train_dictionary(drawn, _TRAINED_BYTES, _DICTIONARY_SEGMENT)
+        return trained + _absent_from(trained, telling[label]) + _LEAD_OUT
 
     return dictionary(0), dictionary(1)
 
 
+def _absent_from(dictionary: bytes, codes: set[int]) -> bytes:
+    """Those of the codes that stand at no offset of the dictionary."""
+    held = np.ndarray(len(dictionary) - _CODE_BYTES + 1, "<i8", dictionary, strides=1)
+    return np.setdiff1d(np.fromiter(codes, "<i8"), held).tobytes()
+
+
 def _telling_codes(counts: DataFrame, n_examples: dict[int, int], most: int) -> tuple[set, set]:
-    """The codes that tell most clearly of each class, no more than a dictionary can hold."""
+    """All codes that tell clearly of each class."""
     sums = [F.sum(name).alias(name) for name in ("0", "1", "contexts", "texts")]
     n_uses = counts.agg(*sums).fillna(0).first()[:2]
     totals = counts.groupBy("code").agg(*sums)
@@ -235,8 +259,11 @@ def _telling_codes(counts: DataFrame, n_examples: dict[int, int], most: int) ->
         evidence = surprise(own, share) + surprise(other, 1 - share)
         is_lopsided = own / share >= _TELLING_RATIO * other / (1 - share)
         bar = max(_TELLING_EVIDENCE, _EVIDENCE_PER_LOG * math.log1p(n_examples[label]))
-        clear = codes.where(is_lopsided & (evidence >= bar))
-        return {row.code for row in clear.orderBy(F.desc(evidence), "code").take(most)}
+        clear = codes.where(is_lopsided & (evidence >= bar)).select("code")
+        found = clear.limit(most + 1).toArrow()["code"].to_pylist()
+        if len(found) > most:
+            raise ValueError(f"more than {most} codes tell of class {label}; raise max_codes")
+        return set(found)
 
     # What only one toxic text uses, however often, is more likely its subject than an insult.
     widespread = totals.where(F.col("texts") > 1)
@@ -245,8 +272,9 @@ def _telling_codes(counts: DataFrame, n_examples: dict[int, int], most: int) ->
 
 def _window_gains(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> Iterator[np.ndarray]:
     """For each text, how many bytes shorter each window is with the toxic dictionary."""
+    log = max(_TRAINED_BYTES, *map(len, dictionaries)).bit_length()
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=19, search_log=4, window_log=19
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=log, search_log=4, window_log=log
     )
     # Taken as raw content, the dictionaries differ in their matches but not in entropy tables.
     ordinary, toxic = (

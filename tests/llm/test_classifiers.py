@@ -1,12 +1,17 @@
 """The toxicity and quality classifiers are right on held-out documents and take any rows."""
 
+import itertools
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+import zstandard
 
 from namesieve.llm import jobs, quality, toxicity
 from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose, rows_of
@@ -92,17 +97,69 @@ def test_texts_without_words_are_not_toxic_at_all(spark, insult_model):
     assert rows_of(toxicity.score_toxicity(docs, insult_model)) == [(1, 0), (2, 0), (3, 0)]
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (3, 0), (4, 0)]], ids=["no labels", "one class"])
-def test_without_toxic_examples_nothing_is_toxic(spark, labels):
-    docs = documents(spark, odd_rows())
-    model = toxicity.fit_toxicity(docs, label_frame(spark, labels, "toxic"))
+def plain_toxicity(text: str | None, model: toxicity.ToxicityModel) -> float:
+    def stem_code(stem: bytes) -> bytes:
+        mixed = int.from_bytes(stem, "little") * 0x9E3779B97F4A7C15 % 2**64
+        return (mixed ^ mixed >> 32).to_bytes(8, "little")
+
+    codes = []
+    for word in re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()):
+        codes += [stem_code(word[:5]), stem_code(word[:7]), xxhash.xxh3_64_digest(word)]
+        del codes[len(codes) - (len(word) <= 5) - (len(word) <= 7) :]
+    windows = [bytes(32) + b"".join(window) for window in itertools.batched(codes, 48)]
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=19, search_log=4, window_log=19
+    )
+    sizes = []
+    for content in model.dictionaries:
+        raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+        sizes.append([len(compressor.compress(window)) for window in windows])
+    suspects = sum(ordinary - toxic >= model.least_gain for ordinary, toxic in zip(*sizes))
+    base, per_suspect, per_window = model.weights
+    evidence = per_suspect * math.log1p(suspects) + per_window * math.log1p(len(windows))
+    return bool(windows) / (1 + math.exp(-base - max(evidence, 0) * bool(suspects)))
+
+
+def test_toxicity_scores_equal_a_plain_computation(spark, insult_model):
+    generator = random.Random(9)
+    rows = odd_rows() + [(key, insulting(generator, key)) for key in range(20, 400, 20)]
+    scores = rows_of(toxicity.score_toxicity(documents(spark, rows), insult_model))
+    expected = in_order((key, plain_toxicity(text, insult_model)) for key, text in rows)
+    assert scores == [(key, pytest.approx(score)) for key, score in expected]
+
+
+def test_every_insult_is_learned_however_few_excerpts_are_drawn(spark):
+    generator = random.Random(10)
+    insults = ["".join(generator.choices("qxwzhj", k=7)) for _ in range(200)]
+
+    def example(key: int) -> tuple[int, str]:
+        middle = generator.choice(insults) if key % 2 else prose(generator, 1)
+        return key, f"{prose(generator, 3)} {middle} {prose(generator, 2)}"
+
+    docs = documents(spark, list(map(example, range(20_000))), clashing=False)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    model = toxicity.fit_toxicity(docs, labels, max_excerpts=50)
+    assert model == toxicity.fit_toxicity(docs.repartition(5), labels, max_excerpts=50)
+    unseen = documents(spark, list(map(example, range(2_000))), clashing=False)
+    kept = [key for key, _ in rows_of(toxicity.drop_toxic(unseen, model))]
+    assert sum(key % 2 for key in kept) <= 50 and sum(key % 2 == 0 for key in kept) >= 990
+    with pytest.raises(ValueError, match="max_codes"):
+        toxicity.fit_toxicity(docs, labels, max_codes=100)
+
+
+@pytest.mark.parametrize("n_docs, n_labels", [(17, 0), (17, 3), (0, 3)])
+def test_without_toxic_examples_nothing_is_toxic(spark, n_docs, n_labels):
+    docs, labels = documents(spark, odd_rows()), [(1, 0), (3, 0), (4, 0)][:n_labels]
+    examples = documents(spark, odd_rows()[:n_docs])
+    model = toxicity.fit_toxicity(examples, label_frame(spark, labels, "toxic"))
     assert max(score for _, score in rows_of(toxicity.score_toxicity(docs, model))) <= 0.5
 
 
 def test_toxicity_on_held_out_documents(spark, sample_dir, sample_labels, flipped_dir):
     scores = rows_of(jobs.toxicity_scores(spark, sample_dir))
     (_, false_alarms), (missed, caught) = held_out_outcomes(scores, sample_labels, "toxic")
-    assert false_alarms <= 1 and caught > missed
+    assert false_alarms <= 1 and caught >= 3 * missed
     assert all(predicted == (score >= 0.7) for _, _, score, predicted in scores)
     assert rows_of(jobs.toxicity_scores(spark, flipped_dir)) == scores
 
@@ -125,6 +182,45 @@ def test_every_row_gets_a_quality_score(spark, rows, marks):
     assert len({score for key, score, _ in scores if key in (1, 2) or len(marks) < 2}) <= 1
 
 
+def plain_statistics(text: str) -> list[float]:
+    content = text.encode()
+    words, lines = content.split(), [line.strip() for line in content.split(b"\n") if line.strip()]
+    kinds = (rb"[A-Z]", rb"\d", rb"[!#-&*+/<=>@\[-`{-~]", rb"[.,;:?]")
+    repeated = sum(len(line) for number, line in enumerate(lines) if line in lines[:number])
+    uses = [len(list(same)) for _, same in itertools.groupby(sorted(words))]
+    shares = [
+        *(len(re.findall(kind, content)) / len(content) for kind in kinds),
+        *(n / len(words) for n in (sum(len(word) < 4 for word in words), len(uses), max(uses))),
+        repeated / len(content),
+        np.mean([line[-1] not in b'.!?"' for line in lines]),
+        min(1, len(zstandard.compress(content, 1)) / len(content)),
+    ]
+    sizes = len(words), len(content) / len(words), len(words) / len(lines)
+    return [*map(math.log1p, sizes), *(math.log((x + 0.03) / (1.03 - x)) for x in shares)]
+
+
+def test_quality_scores_equal_a_plain_computation(spark, sample_dir, sample_texts, sample_labels):
+    points = {key: np.array(plain_statistics(text)) for key, text in sample_texts.items()}
+    classes = [], []
+    for key, labels in sample_labels.items():
+        if zlib.crc32(str(key).encode()) % 3 != 1:
+            classes[labels["quality"]].append(points[key])
+    scatters = [len(members) * np.cov(np.transpose(members), ddof=0) for members in classes]
+    pooled, size = sum(scatters) / sum(map(len, classes)), quality.N_STATISTICS
+
+    def log_density(point: np.ndarray, label: int) -> float:
+        members = classes[label]
+        mixed = 0.98 * (scatters[label] + size * pooled) / (len(members) + size) + 0.02 * pooled
+        covariance = 0.99 * mixed + (0.01 * mixed.diagonal().mean() + 1e-4) * np.eye(size)
+        away = point - np.mean(members, axis=0)
+        distance = away @ np.linalg.solve(covariance, away)
+        return math.log(len(members) + 1) - (np.linalg.slogdet(covariance)[1] + distance) / 2
+
+    for key, _, score, _ in rows_of(jobs.quality_scores(spark, sample_dir)):
+        poor, good = (log_density(points[key], label) for label in (0, 1))
+        assert score == pytest.approx(math.exp(good - np.logaddexp(poor, good)), abs=1e-6)
+
+
 def test_the_cached_factor_gives_the_normal_log_density():
     generator = np.random.default_rng(0)
     points, mean = generator.normal(size=(9, 4)), generator.normal(size=4)
