@@ -5,7 +5,6 @@ and ``benchmark.parquet`` (item_id, text). Long results are reduced to digests,
 two implementations can be compared.
 """
 
-import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +26,7 @@ from namesieve.llm.token_store import TokenStore
 from namesieve.workspace import new_folder, write_scratch
 
 PSEUDONYM_SECRET = "spark.namesieve.pseudonymSecret"
+PSEUDONYM_SECRET_VARIABLE = "NAMESIEVE_PSEUDONYM_SECRET"
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,10 +34,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
-_TRIAL_SECRET = "a public key for trial runs"
-
-logger = logging.getLogger(__name__)
-
 # In DuckDB's dialect, what `exact_copies` returns.
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -171,10 +167,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the personal data in each document, with the key in the session's settings."""
-    secret = spark.conf.get(PSEUDONYM_SECRET, _TRIAL_SECRET)
-    if secret == _TRIAL_SECRET:
-        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_SECRET)
+    """Replace the personal data in each document, with a key from the session or environment."""
+    secret = spark.conf.get(PSEUDONYM_SECRET, None) or os.environ.get(PSEUDONYM_SECRET_VARIABLE)
+    if not secret:
+        raise ValueError(f"set {PSEUDONYM_SECRET} or {PSEUDONYM_SECRET_VARIABLE} to a secret key")
     return pseudonymize(read_documents(spark, data_dir), secret.encode())
 
 

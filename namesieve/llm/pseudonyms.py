@@ -11,14 +11,18 @@ Whoever holds the key can restore the values. Pseudonyms hide neither how often
 its length, so they are no anonymisation.
 """
 
+import functools
 import ipaddress
+import itertools
 import re
 import string
-from collections.abc import Iterable
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +33,24 @@ from namesieve.llm.feistel import Feistel
 _LEAST_KEY_BYTES = 16
 
 _DIGITS = string.digits
-_LETTERS = string.ascii_lowercase
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# A day stays within its era, each of which begins with one of these years.
+_ERA_STARTS = [date(year, 1, 1).toordinal() for year in (1, 1900, 2100)]
+_ERAS = list(map(range, _ERA_STARTS, [*_ERA_STARTS[1:], date.max.toordinal() + 1]))
 _MONTHS = (
     "January February March April May June July August September October November December".split()
 )
 _MONTH = "|".join(_MONTHS)
 
-# What may be a value of each kind. The kind's function then decides whether it is one.
+# Mailboxes and domains may be in any script and of any length.
+_EMAIL = regex.compile(r"(?<![\w.%+-])[\w.%+-]++@(?:[\p{L}\p{M}\p{N}-]++\.)+\p{L}[\p{L}\p{M}]++")
+_MAILBOX_CHUNK = 64
+_UNICODE_ROW = 128
+
+# What may be a number or date of each kind. The kind's function then decides whether it is one.
 _SHAPES = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[a-zA-Z\d-]{1,63}\.){1,8}[a-zA-Z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z\d]{1,4})",
+    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){2,3}[ -]\d{1,4}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+1[ .-]?|1[.-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
@@ -55,38 +64,45 @@ _SHAPES = {
     ),
 }
 _CANDIDATE = re.compile(
-    r"(?<!\w)(?<!\d\.)(?:"
+    r"(?<![a-zA-Z\d])(?<!\d\.)(?:"
     + "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
-    + r")(?=T\d\d:|(?!\w|\.\d))",
+    + r")(?=T\d\d:|(?![a-zA-Z\d]|\.\d))",
     re.ASCII,
 )
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, day_first: bool = False) -> DataFrame:
     """Give each row its ``doc_id``, its rewritten ``text``, ``n_pii`` and the replaced ``spans``.
 
     A span has a ``kind`` (card, iban, ssn, phone, ip, date or email) and the ``start`` and ``end``
-    of the pseudonym, in characters from 0 with the end excluded. Where values could overlap, the
-    one that starts first wins. Texts may be of any length; null stays null and '' stays ''.
-    Repeated rows and null ids are treated like any others. Other columns are ignored, and no rows
-    give no rows.
+    of the pseudonym, in characters from 0 with the end excluded. Where values could overlap, an
+    address wins, then the one that starts first, and then the longest valid one. `day_first` says
+    how to read a date with slashes if either way gives one.
+
+    Texts may be of any length; null stays null and '' stays ''. Repeated rows and null ids are
+    treated like any others. Other columns are ignored, and no rows give no rows.
     """
-    return _rewrite_all(docs, Feistel(key))
+    return _rewrite_all(docs, Feistel(key), day_first)
+
 
+def restore(docs: DataFrame, key: bytes, day_first: bool = False) -> DataFrame:
+    """Undo `pseudonymize`. Whether a day or month had a leading zero may be lost.
 
-def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`. Only whether a day or month had a leading zero may be lost."""
-    return _rewrite_all(docs, Feistel(key, inverse=True))
+    A grouped IBAN is misread if its pseudonym happens to be valid together with the next word.
+    """
+    return _rewrite_all(docs, Feistel(key, inverse=True), day_first)
 
 
-def _rewrite_all(docs: DataFrame, cipher: Feistel) -> DataFrame:
+def _rewrite_all(docs: DataFrame, cipher: Feistel, day_first: bool) -> DataFrame:
     if len(cipher.key) < _LEAST_KEY_BYTES:
         raise ValueError(f"the key must have at least {_LEAST_KEY_BYTES} bytes")
+    kinds = _KINDS | {"date": functools.partial(_date, day_first=day_first)}
+    hide = {kind: functools.partial(function, cipher=cipher) for kind, function in kinds.items()}
 
     def rewrite(texts: pa.Array) -> Iterable:
         worth_a_look = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         rows = zip(byte_strings(texts), worth_a_look)
-        return zip(*(_rewrite(text, cipher) if look else (text, []) for text, look in rows))
+        return zip(*(_rewrite(text, hide) if look else (text, []) for text, look in rows))
 
     columns = f"{TEXT} binary, spans array<struct<kind: string, start: int, end: int>>"
     return map_column(docs, F.col(TEXT).cast("binary"), rewrite, columns).select(
@@ -94,23 +110,41 @@ def _rewrite_all(docs: DataFrame, cipher: Feistel) -> DataFrame:
     )
 
 
-def _rewrite(content: bytes, cipher: Feistel) -> tuple[bytes, list[tuple]]:
+def _rewrite(content: bytes, hide: dict[str, Callable]) -> tuple[bytes, list[tuple]]:
     text = content.decode("utf-8", "surrogateescape")
     parts, spans = [], []
-    copied = searched = growth = 0
-    while match := _CANDIDATE.search(text, searched):
-        pseudonym = _KINDS[match.lastgroup](match[0], cipher)
-        if pseudonym is None:
-            searched = match.start() + 1
-            continue
-        start = match.start() + growth
-        spans.append((match.lastgroup, start, start + len(pseudonym)))
-        parts += [text[copied : match.start()], pseudonym]
-        growth += len(pseudonym) - len(match[0])
-        copied = searched = match.end()
+    copied = growth = 0
+    for kind, start, end, pseudonym in _values(text, hide):
+        spans.append((kind, start + growth, start + growth + len(pseudonym)))
+        parts += [text[copied:start], pseudonym]
+        growth += len(pseudonym) - (end - start)
+        copied = end
     return "".join([*parts, text[copied:]]).encode("utf-8", "surrogateescape"), spans
 
 
+def _values(text: str, hide: dict[str, Callable]) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each address, and of the valid numbers between them."""
+    searched = 0
+    for address in _EMAIL.finditer(text) if "@" in text else ():
+        yield from _numbers(text, searched, address.start(), hide)
+        yield "email", *address.span(), hide["email"](address[0])
+        searched = address.end()
+    yield from _numbers(text, searched, len(text), hide)
+
+
+def _numbers(text: str, searched: int, end: int, hide: dict[str, Callable]) -> Iterator[tuple]:
+    while longest := _CANDIDATE.search(text, searched, end):
+        start = longest.start()
+        searched = start + 1
+        # A shape may have run on into the next word, so its shorter readings are tried too.
+        for gap in reversed(list(re.finditer(r"[ -]|$", longest[0]))):
+            match = _CANDIDATE.fullmatch(text, start, start + gap.start())
+            if match and (pseudonym := hide[match.lastgroup](match[0])):
+                yield match.lastgroup, *match.span(), pseudonym
+                searched = match.end()
+                break
+
+
 def _digits(value: str) -> str:
     return re.sub(r"\D", "", value)
 
@@ -127,12 +161,31 @@ def _luhn_digit(digits: str) -> str:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """Keeps the first digit, which names the kind of issuer."""
-    issuer, *account, check = digits = _digits(value)
-    if check != _luhn_digit(digits[:-1]):
+    """Keeps the first digit, which names the kind of issuer.
+
+    Four valid groups are a card whatever follows them, so a longer number also keeps whether its
+    first sixteen digits are valid.
+    """
+    digits = _digits(value)
+
+    def completed(account: int) -> str:
+        unchecked = f"{digits[0]}{account:0{len(digits) - 2}d}"
+        return unchecked + _luhn_digit(unchecked)
+
+    def starts_with_card(account: int) -> bool:
+        card = completed(account)
+        return len(card) > 16 and card[15] == _luhn_digit(card[:15])
+
+    def reads_alike(other: int) -> bool:
+        return starts_with_card(other) == starts_with_card(account)
+
+    account = int(digits[1:-1])
+    if len(digits) > 19 or digits != completed(account):
         return None
-    digits = "".join([issuer, *cipher.choices("card", account, [_DIGITS] * len(account))])
-    return _refilled(value, digits + _luhn_digit(digits))
+    if value != digits and starts_with_card(account):
+        return None
+    hidden = cipher.number("card", account, 10 ** (len(digits) - 2), reads_alike)
+    return _refilled(value, completed(hidden))
 
 
 def _iban_check(value: str) -> str:
@@ -142,7 +195,7 @@ def _iban_check(value: str) -> str:
 
 def _iban(value: str, cipher: Feistel) -> str | None:
     """Keeps the country and all other letters."""
-    if value[2:4] != _iban_check(value):
+    if len(value.replace(" ", "")) < 15 or value[2:4] != _iban_check(value):
         return None
     account = _digits(value[4:])
     account = cipher.choices(f"iban {value[:2]}", account, [_DIGITS] * len(account))
@@ -185,38 +238,63 @@ def _ip(value: str, cipher: Feistel) -> str | None:
     return _refilled(value, cipher.choices("ip", octets, domains), r"\d+")
 
 
-def _date(value: str, cipher: Feistel) -> str | None:
-    """Takes days from 1900 to 2099. With slashes the month is first, unless it cannot be."""
+def _date(value: str, cipher: Feistel, day_first: bool) -> str | None:
+    """Keeps the era, and whether the day is past the twelfth, so that slashes read as before."""
     fields = re.findall(r"\w+", value)
     numbers = [_MONTHS.index(each) + 1 if each in _MONTHS else int(each) for each in fields]
-    late_day_first = "/" in value and 12 < numbers[0] <= 31
-    month_first = fields[0] in _MONTHS or "/" in value and not late_day_first
-    order = "ymd" if numbers[0] > 31 else "mdy" if month_first else "dmy"
+    if fields[0].isdigit() and len(fields[0]) == 4:
+        order = "ymd"
+    elif "/" in value:
+        order = "dmy" if numbers[0] > 12 or day_first and numbers[1] <= 12 else "mdy"
+    else:
+        order = "dmy" if fields[0].isdigit() else "mdy"
     try:
-        index = _DAYS.index(date(*(numbers[order.index(unit)] for unit in "ymd")).toordinal())
+        given = date(*(numbers[order.index(unit)] for unit in "ymd"))
     except ValueError:
         return None
+    (era,) = (days for days in _ERAS if given.toordinal() in days)
 
-    def reads_alike(candidate: int) -> bool:
-        return not late_day_first or date.fromordinal(_DAYS[candidate]).day > 12
+    def reads_alike(index: int) -> bool:
+        return (date.fromordinal(era[index]).day > 12) == (given.day > 12)
 
-    day = date.fromordinal(_DAYS[cipher.number("date", index, len(_DAYS), reads_alike)])
-    is_spelt_out = " " in value
+    index = cipher.number("date", era.index(given.toordinal()), len(era), reads_alike)
+    day, is_spelt_out = date.fromordinal(era[index]), " " in value
     width = 1 if is_spelt_out else min(map(len, fields))
     month = _MONTHS[day.month - 1] if is_spelt_out else f"{day.month:0{width}d}"
-    units = {"y": day.year, "m": month, "d": f"{day.day:0{width}d}"}
+    units = {"y": f"{day.year:04d}", "m": month, "d": f"{day.day:0{width}d}"}
     return _refilled(value, map(units.get, order), r"\w+")
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """Keeps the domain, and where the mailbox has capitals, digits and signs."""
+    """Keeps the domain, and where the mailbox has capitals, digits, signs and other scripts."""
     mailbox, _, domain = value.partition("@")
-    chars = re.findall("[a-z0-9]", mailbox.lower())
-    domains = [_DIGITS if char.isdigit() else _LETTERS for char in chars]
-    chars = cipher.choices(f"email {domain.lower()}", chars, domains)
-    lowered = _refilled(mailbox, chars, "[a-zA-Z0-9]")
-    cased = (new.upper() if old.isupper() else new for old, new in zip(mailbox, lowered))
-    return f"{''.join(cased)}@{domain}"
+    chars = list(map(_folded, mailbox))
+    places = [place for place, char in enumerate(chars) if char.isalnum()]
+    for chunk in itertools.batched(places, _MAILBOX_CHUNK):
+        old = [chars[place] for place in chunk]
+        new = cipher.choices(f"email {domain.lower()}", old, list(map(_alphabet, old)))
+        for place, char in zip(chunk, new):
+            chars[place] = char if mailbox[place] == chars[place] else char.upper()
+    return f"{''.join(chars)}@{domain}"
+
+
+def _folded(char: str) -> str:
+    """A character in lower case, unless upper-casing would not bring it back."""
+    return char.lower() if char.lower().upper() == char else char
+
+
+def _alphabet(char: str) -> str:
+    """What a folded letter or digit may become: its like among its neighbours in Unicode."""
+    if char.isascii():
+        return _DIGITS if char.isdigit() else string.ascii_lowercase
+
+    def likeness(other: str) -> tuple[str, bool, bool]:
+        has_capital = other.upper() != other and other.upper().lower() == other
+        return unicodedata.category(other), has_capital, _folded(other) == other
+
+    first, wanted = ord(char) // _UNICODE_ROW * _UNICODE_ROW, likeness(char)
+    neighbours = map(chr, range(first, first + _UNICODE_ROW))
+    return "".join(other for other in neighbours if likeness(other) == wanted)
 
 
 _KINDS = {

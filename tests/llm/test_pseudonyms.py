@@ -3,6 +3,8 @@
 All keys, numbers and addresses in this file are made up for the tests.
 """
 
+import hmac
+import math
 import re
 from datetime import date
 
@@ -35,10 +37,19 @@ VALID = {
     "29 February 2020": "date",
     "Jo.Doe42@example.com": "email",
     "jo.doe42@example.com": "email",
+    "4222 2222 2222 2": "card",
+    "6011 0009 9013 9420 007": "card",
+    "6011000990139420007": "card",
+    "1850-01-01": "date",
+    "0012-01-05": "date",
+    "31.12.9999": "date",
+    "anna@münchen.de": "email",
+    "anna@a.b.c.d.e.f.g.h.i.j.example.com": "email",
+    "x" * 5_000 + "@example.com": "email",
 }
 INVALID = (
     "4111111111111112 DE88370400440532013000 000-45-6789 666-45-6789 999.1.2.3 1.2.3.4.5"
-    " 2021-02-29 1850-01-01 0012-01-05 13/13/2020 version 4.0 x4111111111111111 12345 a@b"
+    " 2021-02-29 0000-01-05 13/13/2020 version 4.0 x4111111111111111 12345 a@b"
 )
 
 
@@ -83,10 +94,49 @@ def test_spellings_of_one_value_stay_linked(pseudonyms):
     assert pseudonyms["Jo.Doe42@example.com"].lower() == pseudonyms["jo.doe42@example.com"]
     day = date.fromisoformat(pseudonyms["2020-02-29"])
     assert pseudonyms["02/29/2020"] == f"{day:%m/%d/%Y}"
+    assert digits(pseudonyms["6011 0009 9013 9420 007"]) == pseudonyms["6011000990139420007"]
+    assert pseudonyms["29/02/2020"] == f"{day:%d/%m/%Y}"
     assert pseudonyms["29.02.2020"] == f"{day:%d.%m.%Y}"
     assert pseudonyms["29 February 2020"] == f"{day.day} {day:%B %Y}"
 
 
+@pytest.mark.parametrize("day_first", [False, True])
+def test_every_day_has_one_pseudonym_of_its_own_in_all_formats(spark, day_first):
+    usual, other = ("%m/%d/%Y", "%d/%m/%Y")[:: -1 if day_first else 1]
+
+    def spellings(day: date) -> str:
+        formats = ["%Y-%m-%d", "%d.%m.%Y", f"%B {day.day}, %Y", usual] + [other] * (day.day > 12)
+        return "; ".join(map(day.strftime, formats))
+
+    days = range(date(1999, 1, 1).toordinal(), date(2005, 1, 1).toordinal())
+    rows = [(day, spellings(date.fromordinal(day))) for day in days]
+    hidden = pseudonymize(documents(spark, rows), KEY, day_first)
+    texts = [text for _, text, *_ in rows_of(hidden)]
+    assert texts == [spellings(date.fromisoformat(text[:10])) for text in texts]
+    assert len(set(texts)) == len(days)
+    assert rows_of(restore(hidden, KEY, day_first).select("doc_id", "text")) == in_order(rows)
+
+
+def test_mailboxes_in_any_script_are_replaced_whole(spark):
+    names = ["José.García", "Иван.Петров", "山田太郎", "straße", "İlker", "jose\u0301phine"]
+    rows = [(key, f"({name}@example.com)") for key, name in enumerate(names)]
+    hidden = pseudonymize(documents(spark, rows), KEY)
+    for key, text, _, spans in rows_of(hidden):
+        assert spans == (("email", 1, len(text) - 1),)
+        assert sum(old == new for old, new in zip(names[key], text[1:])) <= len(names[key]) // 3
+    assert rows_of(restore(hidden, KEY).select("doc_id", "text")) == in_order(rows)
+
+
+def test_a_value_is_found_whatever_stands_beside_it(spark):
+    iban, card = "BE68 5390 0754 7034", "4111 1111 1111 1111"
+    frames = [("", iban, " BANK"), ("card_", digits(card), "_old"), ("2024 ", card, " 2027")]
+    frames += [("", card, f" {code}") for code in range(100, 130)]
+    rows = list(enumerate(f"{value}; {before}{value}{after}" for before, value, after in frames))
+    for key, text, n_pii, _ in rows_of(pseudonymize(documents(spark, rows), KEY)):
+        (before, value, after), alone = frames[key], text.partition(";")[0]
+        assert (text, n_pii) == (f"{alone}; {before}{alone}{after}", 2) and alone != value
+
+
 def test_any_area_code_in_brackets_after_the_country_code_is_hidden(spark):
     rows = [(area, f"+1 ({area:03d}) 555-0142") for area in range(1000)]
     hidden = pseudonymize(documents(spark, rows), KEY)
@@ -116,10 +166,73 @@ def test_a_short_key_is_refused_and_no_key_is_printed(spark):
     assert "sixteen" not in repr(Feistel(KEY))
 
 
+def permuted(tweak: str, symbols: list, alphabets: list) -> list:
+    """A textbook Feistel network with swapped halves and cycle walking, over mixed radixes."""
+    radixes = list(map(len, alphabets))
+    units = [math.prod(radixes[place + 1 :]) for place in range(len(radixes))]
+    number = sum(unit * each.index(one) for unit, each, one in zip(units, alphabets, symbols))
+    size = math.prod(radixes)
+    side = math.isqrt(size - 1) + 1
+    while True:
+        left, right = divmod(number, side)
+        for step in range(10):
+            mixed = hmac.new(KEY, f"{tweak}|{size}|{step}|{right}".encode(), "sha256").hexdigest()
+            left, right = right, (left + int(mixed, 16)) % side
+        if (number := left * side + right) < size:
+            return [each[number // unit % len(each)] for unit, each in zip(units, alphabets)]
+
+
+def passes_luhn(card: str) -> bool:
+    doubled = "".join(str(2 * int(digit)) for digit in card[-2::-2])
+    return sum(map(int, doubled + card[::-2])) % 10 == 0
+
+
+def plainly_hidden(text: str) -> str:
+    """The pseudonyms of the four forms that the sample has, worked out without the library."""
+    figures, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+
+    def refill(value: str, pattern: str, symbols: list) -> str:
+        return re.sub(pattern, lambda _: str(symbols.pop(0)), value)
+
+    def hide(match: re.Match) -> str:
+        value, number = match[0], digits(match[0])
+        if match["mailbox"]:
+            chars = re.findall("[a-z0-9]", match["mailbox"].lower())
+            alphabets = [figures if char in figures else letters for char in chars]
+            new = permuted(f"email {match['domain'].lower()}", chars, alphabets)
+            return refill(match["mailbox"], "[a-z0-9]", new) + "@" + match["domain"]
+        if match["phone"]:
+            first = "01" if number[1] in "01" else figures[2:]
+            new = permuted("phone 1", number[1:], [first] + [figures] * 9)
+            return refill(value, r"\d", [1, *new])
+        if match["ip"]:
+            octets = list(map(int, value.split(".")))
+            alike = [[n for n in range(256) if len(str(n)) == len(str(each))] for each in octets]
+            return refill(value, r"\d+", permuted("ip", octets, alike))
+        if not passes_luhn(number):
+            return value
+        start = number[0] + "".join(permuted("card", number[1:-1], [figures] * 14))
+        (card,) = filter(passes_luhn, (start + check for check in figures))
+        return refill(value, r"\d", list(card))
+
+    forms = (
+        r"(?P<mailbox>[a-z0-9.]+)@(?P<domain>[\w.-]+\.[a-z]+)|(?P<phone>\+1 \(\d{3}\) \d{3}-\d{4})"
+        r"|(?P<ip>\b\d+\.\d+\.\d+\.\d+)|\b[2-6]\d{3}(?:[ -]?\d{4}){3}\b"
+    )
+    return re.sub(forms, hide, text)
+
+
+def test_the_job_refuses_to_run_without_a_key(spark, sample_dir, monkeypatch):
+    monkeypatch.delenv(jobs.PSEUDONYM_SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        jobs.pseudonymized_texts(spark, sample_dir)
+
+
 def test_the_job_takes_its_key_from_the_session(spark, sample_dir, sample_texts):
     with session_settings(spark, {jobs.PSEUDONYM_SECRET: KEY.decode()}):
         hidden = jobs.pseudonymized_texts(spark, sample_dir)
     found = rows_of(hidden)
+    assert all(text == plainly_hidden(sample_texts[key]) for key, text, *_ in found)
     assert all((text != sample_texts[key]) == (n_pii > 0) for key, text, n_pii, _ in found)
     assert {span[0] for *_, spans in found for span in spans} == {"card", "email", "ip", "phone"}
     assert dict(rows_of(restore(hidden, KEY).select("doc_id", "text"))) == sample_texts
