@@ -7,6 +7,7 @@ unique. The others are compared byte by byte, so a collision costs time but neve
 
 import functools
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from namesieve.workspace import write_scratch
 # Bounds a task's memory while it counts: a million fingerprints at Spark's usual batch size.
 _BATCHES_COUNTED_TOGETHER = 100
 
+# Bounds a task's memory while it merges, at some hundred bytes for each fingerprint.
+SHARD_ROWS = 1_000_000
+
 
 def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     """Give each row its ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -62,12 +66,16 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     )
 
 
-def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
+def repeated_fingerprints(
+    fingerprints: DataFrame, bits: int, shard_rows: int = SHARD_ROWS
+) -> DataFrame:
     """Each ``fingerprint`` that a one-column frame holds more than once, with its ``count``.
 
-    However frequent a fingerprint is, it leaves a partition as one remainder and one counter.
+    However frequent a fingerprint is, it leaves a partition as one remainder and one counter. The
+    rows are counted first, so that no shard gets much more than `shard_rows` distinct ones.
     """
-    n_shards = shuffle_partitions(fingerprints.sparkSession)
+    needed = math.ceil(fingerprints.count() / shard_rows)
+    n_shards = max(needed, shuffle_partitions(fingerprints.sparkSession))
     count = functools.partial(_count_partition, bits, n_shards)
 
     def merge(

@@ -39,9 +39,11 @@ def test_merged_filters_hold_the_sum_of_their_parts(data, bits):
     assert list(zip(*merged.entries())) == sorted(Counter(sum(parts, [])).items())
 
 
-def test_only_repeated_fingerprints_are_routed(spark):
+@pytest.mark.parametrize("shard_rows", [10, 1_000_000])
+def test_only_repeated_fingerprints_are_routed(spark, shard_rows):
     fingerprints = spark.range(0, 1_010, numPartitions=3).selectExpr("id % 1000 * 7 AS fingerprint")
-    assert bag(repeated_fingerprints(fingerprints, 20)) == bag((7 * n, 2) for n in range(10))
+    repeated = repeated_fingerprints(fingerprints, 20, shard_rows)
+    assert bag(repeated) == bag((7 * n, 2) for n in range(10))
 
 
 def test_one_row_of_each_text_is_kept(spark, rows):
