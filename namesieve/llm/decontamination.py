@@ -9,6 +9,7 @@ from namesieve.operators.joins import lookup, salted_join
 from namesieve.workspace import new_folder, write_scratch
 
 WINDOW_WORDS = 10
+SLACK_WORDS = 4
 
 
 def find_contamination(
@@ -16,40 +17,51 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     index: PositionalIndex | None = None,
+    slack: int = SLACK_WORDS,
 ) -> DataFrame:
-    """Give each row its ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
+    """Give each row its ``doc_id``, ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``n_near``.
 
     `benchmark` has ``item_id`` and ``text``. Any `window` consecutive words of an item are searched
     for, and a shorter item as a whole. ``n_hit`` counts the words inside any occurrence, ``spans``
-    are the disjoint word ranges that they form, and ``item_ids`` the sorted items that occur. An
+    are the disjoint word ranges that they form, and ``item_ids`` the sorted items that occur.
+    ``n_near`` also sees through reordered and inserted words: it counts those inside any minimal
+    stretch, of at most `window` plus `slack` words, that has each distinct word of a window. An
     `index` of the documents is built unless one is given.
 
     Null and empty texts have no words, and texts may be of any length. Repeated items count once,
     and one with a null id hits words but is not listed. Repeated documents each get the same
-    result. Other columns are ignored. With no items, nothing is hit.
+    result. Other columns are ignored. With no items nothing is hit, and no documents give no rows.
     """
     index = index or _new_index(docs)
     windows = _windows(benchmark, window)
-    matches = write_scratch(index.phrase_matches(windows.drop("item_id").distinct()))
+    phrases, stretches = index.matches(windows.drop("item_id").distinct(), window + slack)
+    matches = write_scratch(phrases)
+    near = _spans(stretches).select(*IDENTITY, F.col("n_hit").alias("n_near"))
     items = (
         lookup(matches.select(QUERY_ID, *IDENTITY).distinct(), windows.drop("terms"), QUERY_ID)
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    found = index.lengths().join(_spans(matches), IDENTITY, "left").join(items, IDENTITY, "left")
+    found = index.lengths
+    for part in (_spans(matches), items, near):
+        found = found.join(part, IDENTITY, "left")
     rows = salted_join(write_scratch(docs.select(DOC_ID, *identity())), found, IDENTITY, "left")
-    return rows.fillna(0, ["n_words", "n_hit"]).select(
+    return rows.fillna(0, ["n_words", "n_hit", "n_near"]).select(
         DOC_ID,
         "n_words",
         "n_hit",
         *[F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")],
+        "n_near",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` would hit no word."""
+    """The rows, with all their columns, in which `find_contamination` would hit no word.
+
+    Null and empty texts stay, repeated rows stay or go together, and no rows give no rows.
+    """
     queries = _windows(benchmark, window).drop("item_id").distinct()
     hits = _new_index(docs).phrase_matches(queries).groupBy(*IDENTITY).count()
     return apply_findings(docs, hits, keep=F.isnull("count"))

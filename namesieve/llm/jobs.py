@@ -66,6 +66,21 @@ WITH texts AS (
 ), hits AS (
     SELECT places.id, windows.id::VARCHAR AS item, unnest(range(place, place + n)) AS word
     FROM places JOIN windows USING (n, phrase)
+), word_sets AS (
+    SELECT DISTINCT list_sort(list_distinct(string_split(phrase, ' '))) AS terms FROM windows
+), stretches AS (
+    SELECT id, place, ahead[1:list_max([list_position(ahead, term) FOR term IN terms])] AS stretch
+    FROM (SELECT id, unnest(range(1, len(words) + 1)) AS place,
+                 unnest([words[i:i + 13] FOR i IN range(1, len(words) + 1)]) AS ahead
+          FROM texts WHERE NOT is_item), unnest(list_distinct(ahead)) AS seen(word)
+    JOIN (SELECT terms, list_max([(len(term), term) FOR term IN terms])[2] AS longest
+          FROM word_sets) ON word = longest
+    WHERE list_has_all(ahead, terms) AND list_contains(terms, ahead[1])
+), near AS (
+    SELECT id, count(DISTINCT word) AS n_near
+    FROM (SELECT id, unnest(range(place, place + len(stretch))) AS word
+          FROM stretches WHERE NOT list_contains(stretch[2:], stretch[1]))
+    GROUP BY id
 ), found AS (
     SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
@@ -73,8 +88,8 @@ WITH texts AS (
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
-       found.n_hit IS NOT NULL AS contaminated
-FROM texts LEFT JOIN found USING (id)
+       found.n_hit IS NOT NULL AS contaminated, coalesce(n_near, 0) AS n_near
+FROM texts LEFT JOIN found USING (id) LEFT JOIN near USING (id)
 WHERE NOT is_item
 """
 
@@ -122,7 +137,10 @@ def stored_token_ids(
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words inside ten-word passages of the benchmark, and those items."""
+    """Count each document's words inside ten-word passages of the benchmark, and those items.
+
+    ``n_near`` counts the words of such passages that are reordered or spread over up to fourteen.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(docs, benchmark).select(
@@ -132,6 +150,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
     )
 
 

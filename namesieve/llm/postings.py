@@ -1,10 +1,10 @@
 """A positional inverted index of a corpus, built and searched with built-in functions alone.
 
-The index is a Parquet table with one posting (term, document, position) for every word, and a
-term's list is fetched by a join on the term. Like a search engine's index it is partitioned by
-document, so building it takes no shuffle and a frequent term's list never lies in one place. A
-search starts from the lists of each query's rarest terms, and shuffles other postings only where
-these left a candidate.
+The index is a Parquet table with one posting (term, document, position) for every word, beside
+small ones with each term's count and each document's length. A term's list is fetched by a join on
+the term. Like a search engine's index it is partitioned by document, so no posting is shuffled to
+build it and a frequent term's list never lies in one place. A search scans the postings twice: for
+the lists of each query's rarest terms, and for the words around the candidates that these leave.
 """
 
 import string
@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.llm.documents import DOC_ID, IDENTITY, identity, whole_text
-from namesieve.operators.bloom import BloomFilter
-from namesieve.operators.joins import Measured, lookup, measure, salted_join
-from namesieve.settings import runtime_join_filters
+from namesieve.operators.joins import Measured, lookup, measure, salted_join, sparse_lookup
 from namesieve.workspace import write_scratch
 
 QUERY_ID = "query_id"
@@ -27,6 +25,7 @@ _LISTS_READ_WHOLE = 2
 
 # Postings near a candidate are fetched in blocks of two to the power of so many words.
 _BLOCK_BITS = 6
+_PLACE = [*IDENTITY, "block"]
 
 
 def words(text: Column) -> Column:
@@ -38,7 +37,7 @@ def words(text: Column) -> Column:
 
 
 class PositionalIndex:
-    """The postings in a folder.
+    """The `postings` in a folder, the `counts` of their terms and the `lengths` of the documents.
 
     Queries are frames with a unique ``query_id`` and an array of ``terms``, as `words` makes them;
     one without terms matches nothing. A match has the ``query_id``, the document's identity, and
@@ -46,109 +45,81 @@ class PositionalIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = spark.read.parquet(path)
+        self.postings = spark.read.parquet(f"{path}/postings")
+        self.counts = spark.read.parquet(f"{path}/counts")
+        self.lengths = spark.read.parquet(f"{path}/lengths")
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
         """Index every word of every text into a new folder. Null and empty texts have none."""
-        postings = docs.select(*identity(), whole_text().alias("content")).select(
+        docs.select(*identity(), whole_text().alias("content")).select(
             *IDENTITY, F.posexplode(words(F.col("content"))).alias("position", "term")
-        )
-        postings.write.option("compression", "zstd").parquet(path)
+        ).write.parquet(f"{path}/postings", compression="zstd")
+        postings = docs.sparkSession.read.parquet(f"{path}/postings")
+        postings.groupBy("term").count().write.parquet(f"{path}/counts")
+        n_words = (F.max("position").cast("bigint") + 1).alias("n_words")
+        postings.groupBy(*IDENTITY).agg(n_words).write.parquet(f"{path}/lengths")
         return cls(docs.sparkSession, path)
 
-    def lengths(self) -> DataFrame:
-        """The ``n_words`` of each document that has any."""
-        n_words = F.max("position").cast("bigint") + 1
-        return self.postings.groupBy(*IDENTITY).agg(n_words.alias("n_words"))
-
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
         """Every place at which a query's terms stand next to each other in their order."""
         terms = self._by_rarity(queries)
-        rarest = terms.narrowed(terms.frame.where(F.col("rarity") <= _LISTS_READ_WHOLE))
-        # Less their term's offset in the query, the postings of one match all name its start.
-        starts = self._lists(rarest).withColumn("start", F.col("position") - F.col("offset"))
-        candidates = _agreeing(starts, F.least("length", F.lit(_LISTS_READ_WHOLE)))
-        wanted = lookup(write_scratch(candidates.drop("length")), terms, QUERY_ID, rescan=True)
-        wanted = wanted.withColumn("position", F.col("start") + F.col("offset"))
-        nearby = self._in_blocks(wanted.withColumn("block", _block("position")))
-        found = salted_join(wanted, nearby, [*IDENTITY, "position", "term"], "left_semi")
-        matches = found.groupBy(QUERY_ID, *IDENTITY, "start", "length").count()
-        return matches.where(F.col("count") == F.col("length")).select(
-            QUERY_ID, *IDENTITY, "start", (F.col("start") + F.col("length")).alias("end")
-        )
+        wanted = _needed_for_phrases(self._rarest_lists(terms), terms)
+        return _whole_phrases(wanted, self._in_blocks(wanted))
 
     def proximity_matches(self, queries: DataFrame, span: int) -> DataFrame:
         """Every stretch of at most `span` words that holds all of a query's terms in any order.
 
         Only minimal stretches count, which lose a term if they are shortened at either end.
         """
-        queries = measure(queries.select(QUERY_ID, F.array_distinct("terms").alias("terms")))
-        rarest = measure(self._by_rarity(queries.frame).frame.where(F.col("rarity") == 1))
+        return self.matches(queries, span)[1]
+
+    def matches(self, queries: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
+        """The `phrase_matches` and the `proximity_matches`, from the same two scans."""
+        terms = self._by_rarity(queries)
+        lists = write_scratch(_near_each_other(self._rarest_lists(terms), span))
+        wanted = _needed_for_phrases(lists, terms)
         anchor = F.col("position")
         blocks = F.sequence(_block(anchor - span + 1), _block(anchor + span - 1))
-        anchors = write_scratch(
-            self._lists(rarest).select(
-                QUERY_ID, *IDENTITY, anchor.alias("anchor"), F.explode(blocks).alias("block")
-            )
-        )
-        around = salted_join(anchors, write_scratch(self._in_blocks(anchors)), [*IDENTITY, "block"])
-        around = around.where(F.abs(F.col("position") - F.col("anchor")) < span)
-        hits = (
-            lookup(around, queries, QUERY_ID)
-            .where(F.array_contains("terms", F.col("term")))
-            .groupBy(QUERY_ID, *IDENTITY, "anchor", "terms")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("hits"))
-            .withColumn("start", F.explode("hits.position"))
-        )
-
-        def next_position(term: Column) -> Column:
-            ahead = F.filter("hits", lambda h: (h["term"] == term) & (h["position"] >= hits.start))
-            return F.coalesce(F.get(ahead, 0)["position"], hits.start + span)
-
-        stretches = hits.withColumn("end", F.array_max(F.transform("terms", next_position)) + 1)
-        return (
-            stretches.where(F.col("end") - F.col("start") <= span)
-            .groupBy(QUERY_ID, *IDENTITY, "end")
-            .agg(F.max("start").alias("start"))
-            .select(QUERY_ID, *IDENTITY, "start", "end")
+        anchors = lists.where(F.col("rarity") == 1).select(
+            QUERY_ID, *IDENTITY, anchor.alias("anchor"), F.explode(blocks).alias("block")
         )
+        places = wanted.select(*_PLACE).union(anchors.select(*_PLACE))
+        nearby = write_scratch(self._in_blocks(places))
+        return _whole_phrases(wanted, nearby), _stretches(anchors, nearby, queries, span)
 
     def _by_rarity(self, queries: DataFrame) -> Measured:
         """Each query's terms with their ``offset``, numbered from the rarest in the corpus."""
         terms = queries.select(
             QUERY_ID, F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        distinct = _distinct_terms(terms)
-        # Postings are counted before they are shuffled, which costs less than a shuffled join.
-        postings = self._narrowed_to(distinct) if distinct.fits else self.postings
-        counts = postings.groupBy("term").count()
-        counted = lookup(terms, counts, "term", "left", rescan=True)
-        rarest_first = Window.partitionBy(QUERY_ID).orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
-        return measure(ranked.drop("count"))
-
-    def _lists(self, terms: Measured) -> DataFrame:
-        """Each row of `terms` once for every posting of its term."""
-        postings = self.postings if terms.fits else self._narrowed_to(_distinct_terms(terms.frame))
-        return lookup(postings, terms, "term", rescan=True)
-
-    def _narrowed_to(self, distinct: Measured) -> DataFrame:
-        """The postings of these terms; even a large benchmark has few distinct ones."""
-        if distinct.fits:
-            return lookup(self.postings, distinct, "term", "left_semi")
-        # No term is empty, but Spark builds its filter only from a side that has a condition.
-        wanted = distinct.frame.where(F.col("term") != "").hint("merge")
-        with runtime_join_filters(wanted.sparkSession):
-            return write_scratch(self.postings.join(wanted, "term", "left_semi"))
+        distinct = measure(terms.select("term").distinct())
+        counts = lookup(self.counts, distinct, "term", "left_semi", rescan=True)
+        # A term's second use would only bring the same list again.
+        use = F.row_number().over(Window.partitionBy(QUERY_ID, "term").orderBy("offset"))
+        rarest_first = Window.partitionBy(QUERY_ID).orderBy("use", "count", "offset")
+        counted = lookup(terms, counts, "term", "left", rescan=True).repartition(QUERY_ID)
+        ranked = counted.withColumn("use", use).withColumn(
+            "rarity", F.row_number().over(rarest_first)
+        )
+        return measure(ranked.drop("count", "use"))
+
+    def _rarest_lists(self, terms: Measured) -> DataFrame:
+        """Each query's rarest terms, once for each of their postings."""
+        rarest = terms.narrowed(terms.frame.where(F.col("rarity") <= _LISTS_READ_WHOLE))
+        postings = self.postings
+        if not rarest.fits:
+            # Even a large benchmark has few distinct terms.
+            distinct = measure(rarest.frame.select("term").distinct())
+            postings = write_scratch(sparse_lookup(postings, distinct, "term", "left_semi"))
+        return lookup(postings, rarest, "term", rescan=True)
 
     def _in_blocks(self, places: DataFrame) -> DataFrame:
         """At least the postings in the given ``block``s of words of the given documents."""
-        place = F.xxhash64(*IDENTITY, "block").alias("place")
+        place = F.xxhash64(*_PLACE).alias("place")
         postings = self.postings.withColumn("block", _block("position")).select("*", place)
         wanted = measure(places.select(place).distinct())
-        likely = BloomFilter(wanted, "place").sift(postings)
-        return lookup(likely, wanted, "place", "left_semi", rescan=True)
+        return sparse_lookup(postings, wanted, "place", "left_semi").drop("place")
 
 
 def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -157,16 +128,71 @@ def with_doc_ids(matches: DataFrame, docs: DataFrame) -> DataFrame:
     return lookup(matches, ids, IDENTITY).drop(*IDENTITY)
 
 
-def _distinct_terms(terms: DataFrame) -> Measured:
-    return measure(terms.select("term").distinct())
-
-
 def _block(position: Column | str) -> Column:
     return F.shiftright(position, _BLOCK_BITS)
 
 
-def _agreeing(starts: DataFrame, n_lists: Column) -> DataFrame:
-    """The starts that all of a query's `n_lists` rarest lists name."""
-    lists = F.bit_or(F.expr("shiftleft(1, rarity)")).alias("lists")
+def _near_each_other(lists: DataFrame, span: int) -> DataFrame:
+    """The postings that are close enough to one of the query's other list for any kind of match."""
+    reach = F.greatest("length", F.lit(span))
+    is_near = F.col("length") == 1
+    for order in (F.asc("position"), F.desc("position")):
+        so_far = Window.partitionBy(QUERY_ID, *IDENTITY).orderBy(order)
+        first, second = (
+            F.last(F.when(F.col("rarity") == rarity, F.col("position")), True).over(so_far)
+            for rarity in (1, 2)
+        )
+        is_near |= F.abs(first - second) < reach
+    return lists.drop("term").withColumn("is_near", is_near).where("is_near").drop("is_near")
+
+
+def _needed_for_phrases(lists: DataFrame, terms: Measured) -> DataFrame:
+    """The postings that would complete a phrase at each ``start`` that all its lists name."""
+    # Less their term's offset in the query, the postings of one match all name its start.
+    starts = lists.withColumn("start", F.col("position") - F.col("offset"))
     named = starts.where(F.col("start") >= 0).groupBy(QUERY_ID, *IDENTITY, "start", "length")
-    return named.agg(lists).where(F.bit_count("lists") == n_lists).drop("lists")
+    seen = named.agg(F.bit_or(F.expr("shiftleft(1, rarity)")).alias("lists"))
+    agreed = seen.where(F.bit_count("lists") == F.least("length", F.lit(_LISTS_READ_WHOLE)))
+    candidates = write_scratch(agreed.select(QUERY_ID, *IDENTITY, "start"))
+    wanted = lookup(candidates, terms, QUERY_ID, rescan=True)
+    position = F.col("start") + F.col("offset")
+    return wanted.withColumns({"position": position, "block": _block(position)})
+
+
+def _whole_phrases(wanted: DataFrame, postings: DataFrame) -> DataFrame:
+    found = salted_join(wanted, postings, [*IDENTITY, "position", "term"], "left_semi")
+    matches = found.groupBy(QUERY_ID, *IDENTITY, "start", "length").count()
+    return matches.where(F.col("count") == F.col("length")).select(
+        QUERY_ID, *IDENTITY, "start", (F.col("start") + F.col("length")).alias("end")
+    )
+
+
+def _stretches(anchors: DataFrame, postings: DataFrame, queries: DataFrame, span: int) -> DataFrame:
+    """The minimal stretches with all terms around each ``anchor``, a posting of the rarest one."""
+    hit = F.struct("position", "term")
+    blocks = postings.groupBy(*_PLACE).agg(F.collect_set(hit).alias("hits"))
+    sets = queries.select(QUERY_ID, F.array_distinct("terms").alias("terms"))
+
+    def is_wanted(hit: Column) -> Column:
+        is_near = F.abs(hit["position"] - F.col("anchor")) < span
+        return is_near & F.array_contains("terms", hit["term"])
+
+    def next_position(term: Column) -> Column:
+        ahead = F.filter("hits", lambda h: (h["term"] == term) & (h["position"] >= F.col("start")))
+        return F.coalesce(F.get(ahead, 0)["position"], F.col("start") + span)
+
+    # A stretch needs a hit for each term, so the last few hits begin none.
+    n_starts = F.size("hits") - F.size("terms") + 1
+    return (
+        salted_join(lookup(anchors, sets, QUERY_ID, rescan=True), blocks, _PLACE, "left")
+        .withColumn("hits", F.filter("hits", is_wanted))
+        .groupBy(QUERY_ID, *IDENTITY, "anchor", "terms")
+        .agg(F.sort_array(F.flatten(F.collect_set("hits"))).alias("hits"))
+        .where(n_starts > 0)
+        .withColumn("start", F.explode(F.slice("hits.position", 1, F.greatest(n_starts, F.lit(0)))))
+        .withColumn("end", F.array_max(F.transform("terms", next_position)) + 1)
+        .groupBy(QUERY_ID, *IDENTITY, "end")
+        .agg(F.max(F.when(F.col("end") - F.col("start") <= span, F.col("start"))).alias("start"))
+        .dropna(subset="start")
+        .select(QUERY_ID, *IDENTITY, "start", "end")
+    )

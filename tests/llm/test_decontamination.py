@@ -3,18 +3,27 @@
 import random
 import re
 
-from namesieve.llm import jobs, postings
+from namesieve.llm import jobs
 from namesieve.llm.decontamination import find_contamination
 from namesieve.llm.postings import PositionalIndex, with_doc_ids
-from namesieve.workspace import write_scratch
 from tests.llm.corpus import documents, in_order, odd_rows, ranges_of, rows_of
-from tests.support import bag, final_plan
+from tests.support import bag
 
 
 def words(text: str | None) -> list[bytes]:
     return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
 
 
+def words_near(terms: list[bytes], windows, span: int) -> set[int]:
+    near = set()
+    for wanted in {frozenset(window) for window in windows if set(window) <= set(terms)}:
+        for start in (place for place, term in enumerate(terms) if term in wanted):
+            ends = (end for end in range(start, start + span + 1) if wanted <= {*terms[start:end]})
+            if (end := next(ends, None)) and not wanted <= set(terms[start + 1 : end]):
+                near.update(range(start, end))
+    return near
+
+
 def brute_force(rows, items, size: int) -> list[tuple]:
     windows = {}
     for item, terms in ((item, words(text)) for item, text in items if words(text)):
@@ -28,7 +37,8 @@ def brute_force(rows, items, size: int) -> list[tuple]:
                 if owners := windows.get(tuple(terms[first : first + length])):
                     hit.update(range(first, first + length))
                     found |= owners - {None}
-        result.append((key, len(terms), len(hit), ranges_of(hit), sorted(found)))
+        n_near = len(words_near(terms, windows, size + 4))
+        result.append((key, len(terms), len(hit), ranges_of(hit), sorted(found), n_near))
     return in_order(result)
 
 
@@ -51,6 +61,7 @@ def test_odd_documents_and_items(spark, rows):
         (9, " ".join(passage[25:40])),
         (3, " ".join([*passage[50:59], "other"])),
         (None, " ".join(passage[-10:])),
+        (2, " ".join([*passage[80:75:-1], *passage[68:73]])),
         (4, "two words"),
         (5, "école"),
         (6, long_text[-200:]),
@@ -69,23 +80,21 @@ def test_overlapping_matches_of_frequent_words_when_nothing_fits(spark, nothing_
     check(spark, random_rows(generator, 40, 150), random_rows(generator, 12, 9), size=4)
 
 
-def test_spark_filters_the_postings_of_terms_that_do_not_fit(
-    spark, nothing_fits, tmp_path, monkeypatch
-):
-    plans = []
+def test_a_search_reads_each_posting_twice(spark, tmp_path):
+    docs = documents(spark, [(1, "a b c d"), (2, "c x b a")])
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    reads = spark.sparkContext.accumulator(0)
 
-    def recorded(frame):
-        plans.append(final_plan(frame))
-        return write_scratch(frame)
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
 
-    monkeypatch.setattr(postings, "write_scratch", recorded)
-    docs = documents(spark, [(1, "a b c d"), (2, "c b a")])
+    index.postings = index.postings.mapInArrow(counted, index.postings.schema)
     queries = spark.createDataFrame([(7, ["b", "c"])], "query_id int, terms array<string>")
-    before = spark.conf.getAll
-    matches = PositionalIndex.build(docs, str(tmp_path / "index")).phrase_matches(queries)
-    assert rows_of(with_doc_ids(matches, docs)) == [(7, 1, 3, 1)]
-    assert any("might_contain" in plan for plan in plans)
-    assert spark.conf.getAll == before
+    phrases, stretches = (rows_of(with_doc_ids(each, docs)) for each in index.matches(queries, 3))
+    assert (phrases, stretches) == ([(7, 1, 3, 1)], [(7, 0, 3, 2), (7, 1, 3, 1)])
+    assert reads.value == 2 * 8
 
 
 def test_proximity_matches_are_the_minimal_stretches(spark, tmp_path):
