@@ -41,7 +41,7 @@ class ByteBpe:
 
     Every row gets its own result, whatever its id, and other columns are ignored. A null or empty
     text has no ids. A pre-token of n bytes takes O(n log n) steps, so texts may be of any length.
-    Of pairs with the same rank, the leftmost is merged first.
+    Of pairs with the same rank, the leftmost is merged first. No rows give no rows.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):

@@ -1,14 +1,17 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 import hashlib
+import random
 
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from namesieve.llm import jobs
+from namesieve.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from namesieve.workspace import write_scratch
 from tests.llm import test_decontamination, test_line_runs, test_simhash
-from tests.llm.corpus import CLASHING, documents, in_order, rows_of
+from tests.llm.corpus import CLASHING, documents, in_order, prose, rows_of
 
 
 def stage_results(spark, docs, folder: str) -> list:
@@ -37,6 +40,20 @@ def test_each_stage_removes_what_it_should(spark, sample_dir, sample_labels):
     assert hit and clean == [row for row in distinct if row[0] not in hit]
     hashes = [(key, hashlib.sha256(text.encode()).hexdigest()) for key, text in clean]
     assert rows_of(tokens["doc_id", "decoded_sha256"]) == hashes
+    ranks = read_ranks(jobs.tokenizer_file(jobs.BYTE_RANKS))
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = in_order((key, library.encode_ordinary(text)) for key, text in clean)
+    assert rows_of(tokens["doc_id", "ids"]) == ids
+
+
+def test_a_near_copy_of_several_lines_stays_as_its_changed_line(spark, sample_dir):
+    lines = [prose(random.Random(seed), 60) for seed in range(40)]
+    changed = f"{lines[-1]} Too"
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join([*lines[:-1], changed]))])
+    assert corpus_pipeline.remove_near_copies(spark, docs, sample_dir).count() == 1
+    trimmed = write_scratch(corpus_pipeline.remove_repeated_lines(spark, docs, sample_dir))
+    kept = corpus_pipeline.remove_near_copies(spark, trimmed, sample_dir)
+    assert rows_of(kept["doc_id", "text"]) == [(1, "\n".join(lines)), (2, changed)]
 
 
 @pytest.mark.parametrize(
