@@ -25,7 +25,7 @@ from namesieve.llm.batches import (
     slices,
 )
 from namesieve.llm.documents import DOC_ID, text_bytes
-from namesieve.operators.joins import lookup
+from namesieve.operators.joins import salted_join
 from namesieve.workspace import write_scratch
 
 # This bounds what is collected and broadcast, which is one number per bucket.
@@ -80,7 +80,7 @@ class LineFeatures:
 
         lines = map_column(self._lines, F.col("buckets"), add_up, "size long, sum long", ["line"])
         seams = small_frame(spark, enumerate(values.tolist()), "seam long, seam_value long")
-        places = lookup(self._places, lines, "line", "left", rescan=True)
+        places = salted_join(self._places, lines, ["line"], "left")
         sums = places.join(F.broadcast(seams), "seam", "left").groupBy("row", DOC_ID).agg(
             (F.zeroifnull(F.sum("size")) + F.count("seam")).alias("n_features"),
             (F.zeroifnull(F.sum("sum")) + F.zeroifnull(F.sum("seam_value"))).alias("total"),
