@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -70,6 +70,18 @@ def write_scratch_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataF
     return _observed(write_scratch, frame, totals)
 
 
+def write_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str) -> DataFrame:
+    """Let a writer with buckets fill a new Parquet folder, and read it back as bucketed.
+
+    Spark buckets only catalog tables, so the folder is an external one while this call lasts.
+    """
+    name = f"namesieve_{uuid.uuid4().hex}"
+    writer.saveAsTable(name, "parquet", path=path)
+    rows = spark.table(name)
+    spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+    return rows
+
+
 def _observed(
     store: Callable[[DataFrame], DataFrame], frame: DataFrame, totals: dict[str, Column]
 ) -> tuple[DataFrame, Totals]:
