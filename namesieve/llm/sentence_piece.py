@@ -1,13 +1,14 @@
 """SentencePiece encoding through a table of the corpus's distinct words, and decoding.
 
-A *word* is a run of white space markers with the text up to the next one. No piece reaches across
-two words, so a text's ids are those of its words in order, and a word needs segmenting only once:
+A *word* is a run of white space markers, or a line break, with the text up to the next one. No
+piece reaches across two words, so a text's ids are those of its words in order, and a word needs
+segmenting only once:
 
 1. Documents are gathered into *blocks* where they lie. A block stores its distinct words, and for
    each position the *slot* of the word that stands there.
 2. The words, not their occurrences, go to the *shards* of the table by their hashes. A shard
    segments each of its distinct words once for the whole corpus, and answers every block.
-3. The answers are joined to their blocks, whose slots put the ids in place.
+3. The answers go to the buckets in which their blocks lie, whose slots put the ids in place.
 
 The most frequent word thus weighs one entry per block. Blocks and shards have bounded sizes, and
 only the model is broadcast.
@@ -39,12 +40,13 @@ from namesieve.llm.batches import (
 from namesieve.llm.documents import DOC_ID, TEXT, whole_text
 from namesieve.llm.packing import pack_numbers, pack_strings, unpack_numbers, unpack_strings
 from namesieve.llm.piece_model import MARKER, PieceModel
-from namesieve.workspace import write_scratch_with_totals
+from namesieve.settings import shuffle_partitions
+from namesieve.workspace import new_folder, write_bucketed
 
 BLOCK_BYTES = 12 << 20
 SHARD_BYTES = 2 << 20
 
-_SPACE = ord(" ")
+_SPACE, _LINE_BREAK = b" \n"
 
 
 class SentencePiece:
@@ -99,10 +101,11 @@ class SentencePiece:
 
     def _encoded(self, docs: DataFrame, finish: Callable, columns: str) -> DataFrame:
         """Each row's id beside the `columns` that `finish` makes of the bytes of its ids."""
-        blocks, totals = write_scratch_with_totals(
-            _blocks(docs, self._block_bytes), word_bytes=F.sum(F.length("words"))
-        )
-        n_shards = max(1, math.ceil(totals["word_bytes"] / self._shard_bytes))
+        spark = docs.sparkSession
+        writer = _blocks(docs, self._block_bytes).write.bucketBy(shuffle_partitions(spark), "block")
+        blocks = write_bucketed(spark, writer, new_folder(spark, "word-blocks"))
+        word_bytes = blocks.agg(F.sum("word_bytes")).first()[0] or 1
+        n_shards = math.ceil(word_bytes / self._shard_bytes)
         answers = _segmented(_questions(blocks, n_shards), self._model)
         schema = T.StructType([docs.schema[DOC_ID], *T.StructType.fromDDL(columns)])
         (begin, end), names = self._frame, schema.names
@@ -119,7 +122,7 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """All words of texts in which markers are written as spaces, and how many each text has."""
     offsets, data = flat_bytes(texts)
     is_space, begins = data == _SPACE, np.zeros(len(data) + 1, bool)
-    begins[1:-1] = is_space[1:] & ~is_space[:-1]
+    begins[1:-1] = is_space[1:] & ~is_space[:-1] | (data[1:] == _LINE_BREAK)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     return cut_bytes(cuts, data), np.diff(np.searchsorted(cuts, offsets))
@@ -144,7 +147,8 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
     id_type = docs.schema[DOC_ID].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, sizes binary, slots binary, counts binary, words binary"
     blocks = docs.select(DOC_ID, marked.alias(TEXT)).mapInArrow(gather, schema)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id()
+    return blocks.withColumns({"block": number, "word_bytes": F.length("words")})
 
 
 def _packed_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

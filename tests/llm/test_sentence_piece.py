@@ -107,7 +107,8 @@ def test_a_model_whose_pieces_cross_words_is_refused(library):
 
 def test_a_run_of_markers_stays_with_the_word_after_it():
     words, sizes = cut_into_words(pa.array([b"  a b\n  ", b"", b" c"]))
-    assert (words.to_pylist(), sizes.tolist()) == ([b"  a", b" b\n", b"  ", b" c"], [3, 0, 1])
+    assert words.to_pylist() == [b"  a", b" b", b"\n", b"  ", b" c"]
+    assert sizes.tolist() == [4, 0, 1]
 
 
 @settings(deadline=None)
