@@ -7,7 +7,17 @@ from tests.llm.corpus import rows_of
 from tests.test_lost_executors import losing_shuffle_output
 
 
-@pytest.mark.parametrize("job", [jobs.stored_token_ids, jobs.exact_copies, jobs.repeated_lines])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stored_token_ids,
+        jobs.exact_copies,
+        jobs.repeated_lines,
+        jobs.token_alignment,
+        jobs.sentence_piece_round_trip,
+        jobs.benchmark_like_sample,
+    ],
+)
 def test_lost_shuffle_output_changes_no_result(spark, sample_dir, job):
     with losing_shuffle_output(spark):
         rows = rows_of(job(spark, sample_dir))
