@@ -27,7 +27,9 @@ def with_position(frame: DataFrame, order: Sequence[ColumnOrName], alias: str) -
     return ranges.join(F.broadcast(shifts), "_range").select(*frame.columns, position.alias(alias))
 
 
-def top_per_group(frame: DataFrame, group: str, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_per_group(
+    frame: DataFrame, group: str | list[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in ``place``.
 
     Spark applies the limit on both sides of the shuffle, so no task sends more than `k` rows of a
@@ -37,6 +39,8 @@ def top_per_group(frame: DataFrame, group: str, order: Sequence[ColumnOrName], k
     return frame.withColumn("place", place).where(F.col("place") <= k)
 
 
-def first_per_group(frame: DataFrame, group: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_group(
+    frame: DataFrame, group: str | list[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The one row of each group that comes first in the given order."""
     return top_per_group(frame, group, order, 1).drop("place")

@@ -9,8 +9,8 @@ from namesieve.functions.text import decompose, has_key, is_ascii, is_key_form,
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.edit_distance import MIN_FUZZY_LENGTH, one_edit_matches
 from namesieve.operators.keys import raw_names
+from namesieve.operators.nearest import best_terms
 from namesieve.operators.ranking import first_per_group
-from namesieve.operators.trigrams import covered_terms, resembling_terms
 from namesieve.operators.word_runs import rotated_word_matches
 from namesieve.sources.tables import Tables
 from namesieve.workspace import materialize
@@ -20,7 +20,7 @@ MIN_TRUNCATED_LENGTH = 6
 
 MIN_TRIGRAM_COVERAGE = 0.6
 
-# What an exhaustive `nearest_terms` returns, over the relations of `namesieve.definitions`.
+# All rows that `nearest_terms` chooses among, over the relations of `namesieve.definitions`.
 NEAREST_TERMS_SQL = """
 WITH key_trigrams AS (
     SELECT DISTINCT strain, substr(strain, unnest(range(1, length(strain) - 1)), 3) AS trigram
@@ -39,9 +39,7 @@ SELECT strain, master_strain, count(*) / size AS score
 FROM key_trigrams JOIN term_trigrams USING (trigram)
 GROUP BY strain, master_strain, size
 HAVING score >= 0.6
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY strain ORDER BY score DESC, length(master_strain) DESC, master_strain
-)
+QUALIFY score = max(score) OVER (PARTITION BY strain)
 """
 
 
@@ -106,17 +104,16 @@ def match_truncated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return completions(tables.unmatched_keys(), tables.terms())
 
 
-def nearest_terms(spark: SparkSession, data_dir: str, exhaustive: bool = False) -> DataFrame:
+def nearest_terms(
+    spark: SparkSession, data_dir: str, min_score: float = MIN_TRIGRAM_COVERAGE
+) -> DataFrame:
     """Suggest for each unmatched key the term with the largest share of its trigrams in the key.
 
-    Scores are exact, but a few keys miss their best term, unless the search is `exhaustive`. That
-    one does not scale to millions of terms.
+    The search is exact for a list of any length. Keys whose best score is too low have no row.
     """
     tables = Tables(spark, data_dir)
     terms = tables.terms().where(F.length(TERM) >= MIN_FUZZY_LENGTH)
-    search = covered_terms if exhaustive else resembling_terms
-    covered = search(tables.unmatched_keys(), terms, MIN_TRIGRAM_COVERAGE)
-    return first_per_group(covered, KEY, [F.desc("score"), F.length(TERM).desc(), TERM])
+    return best_terms(tables.unmatched_keys(), terms, min_score)
 
 
 def recover_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:

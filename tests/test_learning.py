@@ -64,9 +64,9 @@ def flipped_dir(sample_dir, tmp_path_factory):
 
 @pytest.fixture
 def reported(caplog):
-    """The figure that a job logged last."""
+    """The figure that a job logged last, or so many entries back."""
     caplog.set_level(logging.INFO, "namesieve")
-    return lambda: caplog.records[-1].args[0]
+    return lambda back=1: caplog.records[-back].args[0]
 
 
 def scores_of(spark, data_dir) -> dict:
@@ -107,7 +107,7 @@ def test_suggestions_agree_with_held_out_verdicts(spark, sample_dir, flipped_dir
     accepted = select(sample_dir, f"{HELD_OUT} AND accepted AND master_strain IN (FROM terms)")
     share = np.mean([suggested[key] == term for key, term, _ in accepted if key in suggested])
     assert share >= 0.85
-    assert reported() == pytest.approx(share)
+    assert reported() == pytest.approx(share) and reported(2) >= max(share, 0.9)
     assert suggestions_of(spark, flipped_dir) == suggested
 
 
@@ -150,8 +150,9 @@ def test_chance_resemblances_are_set_aside_but_every_key_keeps_its_best(spark, e
     offers = dict.fromkeys(reviewed, [("meant", 0.9), *chance])
     offers |= {"ambiguous": close + chance, "hopeless": [("chancex", 0.35), *chance]}
     proposals = spark.createDataFrame(
-        [(key, *offer, 0, False) for key, offered in offers.items() for offer in offered],
-        "strain string, master_strain string, coverage double, run int, folded boolean",
+        [(key, *offer, 1, *[None] * 5) for key, offered in offers.items() for offer in offered],
+        "strain string, master_strain string, coverage double, popularity long, chance double,"
+        " distance int, damage string, before string, after string",
     )
     votes = spark.createDataFrame(
         [(key, "meant", 1.0, 1) for key in reviewed],
