@@ -19,6 +19,9 @@ SAMPLE_FRACTION = 0.02
 _ROW_BYTES = 32
 _FIELD_BYTES = 12
 
+# For tables of more than so many times the broadcast limit, a runtime filter would be full.
+_FILTER_SHRINKS = 16
+
 # The number of salts for each hot join value, by the value's hash.
 Salts = dict[int, int]
 
@@ -52,6 +55,12 @@ class Measured:
         """Whether the frame is within `settings.broadcast_limit`."""
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def needs_filter(self) -> bool:
+        """Whether the frame does not fit, but a Bloom filter of one of its columns does."""
+        limit = broadcast_limit(self.frame.sparkSession)
+        return limit < self.size <= limit * _FILTER_SHRINKS
+
     def narrowed(self, frame: DataFrame) -> "Measured":
         """A frame that is no larger than this one; it is measured only if this one does not fit."""
         return Measured(frame, self.size) if self.fits else measure(frame)
@@ -89,12 +98,12 @@ def lookup(
 def sparse_lookup(scanned: DataFrame, table: Measured, on: str, how: str = "inner") -> DataFrame:
     """An inner or semi `lookup` in which few rows have a partner, and none has more than one.
 
-    If the table is too large to be broadcast, Spark's runtime filter keeps most other rows out of
-    the shuffle. Spark adds it only to a scan of files, so `on` must be computed from the columns of
-    one. Salts would hide that scan, so hot values are instead looked up on their own.
+    If the table `needs_filter`, Spark's runtime filter keeps most other rows out of the shuffle.
+    Spark adds it only to a scan of files, so `on` must then be computed from the columns of one.
+    Salts would hide that scan, so hot values are instead looked up on their own.
     """
-    if table.fits:
-        return lookup(scanned, table, on, how)
+    if not table.needs_filter:
+        return lookup(scanned, table, on, how, rescan=True)
     hot = list(_hot_values(sample_of(scanned), [on]))
     # Spark builds its filter only from a side that has a condition, so one is kept in any case.
     is_cold = ~F.xxhash64(on).isin(hot) if hot else F.pmod(F.hash(on), 2) >= 0

@@ -16,16 +16,16 @@ from namesieve.frames import union_all
 from namesieve.functions.hits import HITS, HITS_TYPE
 from namesieve.functions.kernels import build_automaton, scan
 from namesieve.functions.text import fingerprint
-from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.joins import (
     Measured,
     least_row_bytes,
     lookup,
     salted_join,
     salts_by_count,
+    sparse_lookup,
     spread,
 )
-from namesieve.workspace import materialize_with_totals
+from namesieve.workspace import materialize_with_totals, write_scratch
 
 # The term lengths at which the tiers of a `JoinSearch` begin. Few terms are short, so the tiers in
 # which most offsets of a text find an anchor stay small enough to be broadcast.
@@ -132,29 +132,33 @@ class _Pass:
         anchor = F.xxhash64(F.substring("term", 1, _anchor_width(tiers))).alias("anchor")
         anchors = terms.frame.groupBy(anchor).agg(F.collect_set(F.length("term")).alias("lengths"))
         self._terms, self._anchors, self._tiers = terms, terms.narrowed(anchors), tiers
-        self._likely = BloomFilter(self._anchors, "anchor")
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """The (text id, start, term) of the terms in the texts' ``content``."""
         first, (shortest, longest) = F.col("start") + 1, (F.col("tier")[n] for n in range(2))
-        windows = (
+        offsets = (
             texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("content"))))
             .withColumn("tier", F.explode(F.lit([list(tier[:2]) for tier in self._tiers])))
             .where(F.col("start") + shortest <= F.length("content"))
-            .select(
-                "_text_id",
-                "start",
-                F.xxhash64(F.substring("content", first, shortest)).alias("anchor"),
-                F.substring("content", first, longest).alias("window"),
-            )
+            .select("_text_id", "content", "start", shortest.alias("width"), longest.alias("reach"))
+        )
+        if self._anchors.needs_filter:
+            # Parquet keeps a text once for all its offsets, so that each takes only a few bytes.
+            offsets = write_scratch(offsets)
+        windows = offsets.select(
+            "_text_id",
+            "start",
+            F.xxhash64(F.substring("content", first, "width")).alias("anchor"),
+            F.substring("content", first, "reach").alias("window"),
         )
         candidates = (
-            lookup(self._likely.sift(windows), self._anchors, "anchor", "left", rescan=True)
+            sparse_lookup(windows, self._anchors, "anchor")
             .withColumn("length", F.explode("lengths"))
             .where(F.col("length") <= F.length("window"))
             .select("_text_id", "start", F.substring("window", 1, "length").alias("term"))
         )
-        return lookup(candidates, self._terms, "term", "left_semi", rescan=self._anchors.fits)
+        is_cheap = self._anchors.fits or self._anchors.needs_filter
+        return lookup(candidates, self._terms, "term", "left_semi", rescan=is_cheap)
 
 
 class EmptySearch:

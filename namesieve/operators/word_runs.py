@@ -13,10 +13,9 @@ from namesieve.functions.hits import (
     word_start,
 )
 from namesieve.functions.text import spaced_words, to_key, words
-from namesieve.operators.bloom import BloomFilter
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import Measured, lookup, spread, total_bytes
-from namesieve.workspace import materialize_with_ids
+from namesieve.operators.joins import Measured, sparse_lookup, spread, total_bytes
+from namesieve.workspace import materialize, materialize_with_ids, write_scratch
 
 
 def with_word_edges(frame: DataFrame, text: str) -> DataFrame:
@@ -59,5 +58,7 @@ def rotated_word_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .select("text_id", F.concat("word", words_passed).alias(TERM))
     )
     listed = Measured(terms, term_bytes)
-    found = lookup(BloomFilter(listed, TERM).sift(candidates), listed, TERM, rescan=True).distinct()
+    if listed.needs_filter:
+        candidates, listed = write_scratch(candidates), Measured(materialize(terms), term_bytes)
+    found = sparse_lookup(candidates, listed, TERM, "left_semi").distinct()
     return found.join(texts, "text_id").where(~F.contains(to_key(text), TERM)).select(text, TERM)

@@ -7,9 +7,10 @@ import pytest
 
 from namesieve.definitions import has_sql_definition, sql_definition
 from namesieve.jobs import all_jobs
+from namesieve.operators import joins
 from namesieve.settings import AUTOMATON_BYTES, BROADCAST_BYTES
 from tests.odd_rows import odd_tables
-from tests.support import bag, run_sql, session_settings, write_tables
+from tests.support import bag, final_plan, run_sql, session_settings, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(job)}
 JOBS_AT_ONCE = 5
@@ -72,6 +73,10 @@ def test_every_job_agrees_when_nothing_fits_in_memory(spark, odd_dir, nothing_fi
 
 
 @pytest.mark.parametrize("name", ["contains_join", "match_swapped_words"])
-def test_when_only_a_bloom_filter_of_the_terms_fits(spark, sample_dir, name):
-    with session_settings(spark, {AUTOMATON_BYTES: "0", BROADCAST_BYTES: "10000"}):
+def test_when_only_a_bloom_filter_of_the_terms_fits(spark, sample_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(joins, "write_scratch", lambda rows: plans.append(final_plan(rows)) or rows)
+    limits = {BROADCAST_BYTES: "10000", "spark.sql.autoBroadcastJoinThreshold": "1"}
+    with session_settings(spark, {AUTOMATON_BYTES: "0", **limits}):
         check(spark, name, sample_dir)
+    assert "might_contain" in plans[0]

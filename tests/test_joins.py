@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from namesieve import settings
 from namesieve.frames import prefixed
-from namesieve.operators.bloom import BloomFilter
+from namesieve.operators import joins
 from namesieve.operators.joins import lookup, measure, salted_join, self_join, spread
+from namesieve.workspace import write_scratch
 from tests.support import bag, final_plan, session_settings
 
 
@@ -75,11 +76,16 @@ def test_the_measured_size_includes_texts_and_arrays(spark):
     assert measure(frame.where(F.lit(False))).size == 0
 
 
-@pytest.mark.parametrize(("oversize", "most_false"), [(2, 0.02), (10, 0.15), (20, 1)])
-def test_a_bloom_filter_keeps_all_partners_and_few_others(spark, oversize, most_false):
-    table, rows = measure(spark.range(10_000)), spark.range(110_000)
-    with session_settings(spark, {settings.BROADCAST_BYTES: str(table.size // oversize)}):
-        sifted = BloomFilter(table, "id").sift(rows)
-    assert sifted.where("id < 10000").count() == 10_000
-    assert sifted.where("id >= 10000").count() <= 100_000 * most_false
-    assert (sifted is rows) == (most_false == 1)
+@pytest.mark.parametrize("hot_value", [None, 7, -7], ids=["even", "hot partner", "hot stranger"])
+def test_spark_filters_a_sparse_lookup_that_cannot_be_broadcast(spark, monkeypatch, hot_value):
+    value = F.coalesce(F.when(F.col("id") % 3 == 0, hot_value), F.col("id")).alias("value")
+    rows, plans = write_scratch(spark.range(30_000)).select(value, "id"), []
+    table = measure(spark.range(1_000).selectExpr("id AS value", "-id AS detail"))
+    monkeypatch.setattr(joins, "write_scratch", lambda rows: plans.append(final_plan(rows)) or rows)
+    limits = settings.BROADCAST_BYTES, "spark.sql.autoBroadcastJoinThreshold"
+    with session_settings(spark, dict.fromkeys(limits, str(table.size // 10))):
+        before = spark.conf.getAll
+        found = joins.sparse_lookup(rows, table, "value")
+        assert spark.conf.getAll == before
+    assert bag(found) == bag(rows.join(table.frame, "value"))
+    assert "might_contain" in plans[0]
