@@ -3,27 +3,33 @@
 from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.operators.keys import distinct_keys
+from namesieve.operators.nearest import best_terms
 from namesieve.plans.mapping.database_runs import DatabaseLayout, run_in_database
 from namesieve.plans.mapping.publishing import run_publish
 from namesieve.plans.mapping.runs import RunReport, extend_mapping, run_incremental, run_rebuild
 from namesieve.plans.reports.tagging import attach_mapping
 from namesieve.sources.database import Database
 from namesieve.sources.schemas import SchemaError
-from namesieve.sources.stored import mapping_table
+from namesieve.sources.stored import bucketed_copy, mapping_table, open_table
 from namesieve.sources.tables import Tables
+from namesieve.sources.upserts import KeyedTable
 
 __all__ = [
     "Database",
     "DatabaseLayout",
     "Dictionary",
     "EntryList",
+    "KeyedTable",
     "RunReport",
     "SchemaError",
     "Tables",
     "attach_mapping",
+    "best_terms",
+    "bucketed_copy",
     "distinct_keys",
     "extend_mapping",
     "mapping_table",
+    "open_table",
     "run_in_database",
     "run_incremental",
     "run_publish",

@@ -15,7 +15,7 @@ from namesieve.plans.mapping.database_runs import DatabaseLayout, run_in_databas
 from namesieve.plans.mapping.publishing import run_publish
 from namesieve.plans.mapping.runs import run_incremental, run_rebuild
 from namesieve.sources.database import Database
-from namesieve.sources.stored import mapping_table
+from namesieve.sources.stored import bucketed_copy, mapping_table
 from namesieve.sources.tables import read_table, term_column
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, watch_folder
 from namesieve.streaming.mapping import start_matching
@@ -101,6 +101,11 @@ def _publish(args: argparse.Namespace) -> None:
     run_publish(_session(), args.source, args.master, args.mapping)
 
 
+def _bucket(args: argparse.Namespace) -> None:
+    """Copy the mapping to a new catalog table that later runs need not shuffle."""
+    bucketed_copy(mapping_table(_session(), args.mapping).read(), args.table, args.buckets)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one of the listed jobs; it never changes its input tables."""
     result = all_jobs()[args.job](_session(), args.data)
@@ -135,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--source-tables", nargs="+", default=DatabaseLayout.sources)
     options.add_argument("--master-table", default=DatabaseLayout.master_list)
     options.add_argument("--mapping-table", default=DatabaseLayout.mapping)
-    options.add_argument("--split-at", nargs="+", default=(), help="read the ranges between these")
+    options.add_argument("--split-at", nargs="+", default=(), help="range bounds, found if unset")
 
     command("rebuild", _rebuild, "--source", "--master", "--mapping")
 
@@ -153,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, "--source", "--master", "--mapping")
 
+    options = command("bucket", _bucket, "--mapping")
+    options.add_argument("--table", required=True, help="the new table, as DATABASE.TABLE")
+    options.add_argument("--buckets", required=True, type=int, help="as many as shuffle tasks")
+
     options = command("run", _run)
     options.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     options.add_argument("--data", required=True, help="a folder of tables or catalog:DATABASE")

@@ -56,23 +56,21 @@ def without_stored(keys: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def key_ledger(sources: Mapping[str, DataFrame], mapping: DataFrame) -> DataFrame:
-    """Set the sources' keys against the stored ones in a single aggregation.
+    """Set the sources' keys against the stored ones in a single pass.
 
     One row per value that is a key or is stored, with ``spellings``, the number of distinct names
     giving it in each source (an array in the order of `sources`), ``stored_rows``, ``is_key`` and
-    ``is_pending``. Names without a key are counted under null or ''.
+    ``is_pending``. Names without a key are counted under null or '', and stored rows with a null
+    key in a row of their own. A mapping that is bucketed by key is not shuffled.
     """
     names = stack_sources(sources).distinct().select(SOURCE, to_key(NAME).alias(KEY))
-    stored = mapping.select(F.lit(None).cast("string").alias(SOURCE), KEY)
     spellings = F.array(*[F.count_if(F.col(SOURCE) == source) for source in sources])
-    ledger = (
-        names.unionByName(stored)
-        .groupBy(KEY)
-        .agg(
-            spellings.alias("spellings"),
-            F.count_if(F.isnull(SOURCE)).alias("stored_rows"),
-            (F.count_if(F.isnotnull(SOURCE) & (F.col(KEY) != "")) > 0).alias("is_key"),
-        )
+    named = names.groupBy(KEY).agg(spellings.alias("spellings"))
+    ledger = named.join(mapping.groupBy(KEY).count(), KEY, "full").select(
+        KEY,
+        F.coalesce("spellings", F.lit([0] * len(sources)).cast("array<bigint>")).alias("spellings"),
+        F.zeroifnull("count").alias("stored_rows"),
+        (F.isnotnull("spellings") & F.isnotnull(KEY) & (F.col(KEY) != "")).alias("is_key"),
     )
     return ledger.withColumn("is_pending", F.col("is_key") & (F.col("stored_rows") == 0))
 

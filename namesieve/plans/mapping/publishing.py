@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.columns import KEY
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, measure
+from namesieve.operators.joins import measure
 from namesieve.operators.keys import distinct_keys, stack_sources, without_stored
 from namesieve.plans.mapping.upkeep import repair_erased
-from namesieve.sources.schemas import CATALOG_SCHEME
-from namesieve.sources.stored import mapping_table
+from namesieve.settings import shuffle_partitions
+from namesieve.sources.stored import bucketed_copy, mapping_table
 from namesieve.sources.tables import MASTER_LIST, Tables, read_sources, read_table, term_column
+from namesieve.sources.upserts import KeyedTable
 from namesieve.workspace import new_folder
 
 
@@ -22,7 +23,8 @@ def run_publish(
     """Add the pending keys, restore erased results, and remove the rows of keys nobody sells.
 
     `mapping` is a Parquet folder or a ``catalog:database.table``. Each of the three changes is
-    stored whole or not at all, and only if it changes a row, so a run can simply be repeated.
+    stored whole or not at all, and only if it changes a row, so a run can simply be repeated. The
+    first writes only its own rows, and the others only the files whose rows they change.
     """
     store = mapping_table(spark, mapping)
     keys = measure(distinct_keys(stack_sources(read_sources(spark, sources))))
@@ -31,14 +33,13 @@ def run_publish(
     if pending.size:
         store.append(dictionary.mapping(pending.frame))
     repair_erased(store, dictionary)
-    if not lookup(store.read(), keys, KEY, "left_anti", rescan=True).isEmpty():
-        store.replace(lookup(store.read(), keys, KEY, "left_semi", rescan=True))
+    KeyedTable(store, [KEY]).retain(keys)
 
 
 def publish_mapping_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the mapping to a catalog table, bring that up to date, and read it by its name."""
+    """Copy the mapping to a bucketed catalog table, update that, and read it by its name."""
     tables, name = Tables(spark, data_dir), f"strain_matches_{uuid.uuid4().hex}"
-    tables.mapping().write.saveAsTable(name, "parquet", path=new_folder(spark, "published"))
-    sources, master_list = tables.source_locations(), tables.location(MASTER_LIST)
-    run_publish(spark, sources, master_list, CATALOG_SCHEME + name)
+    path = new_folder(spark, "published")
+    copy = bucketed_copy(tables.mapping(), name, shuffle_partitions(spark), path)
+    run_publish(spark, tables.source_locations(), tables.location(MASTER_LIST), copy.location)
     return spark.table(name)

@@ -14,8 +14,9 @@ from namesieve.functions.text import is_key_form
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import distinct_keys, stack_sources
-from namesieve.sources.stored import StoredTable, mapping_table, replace_keys, working_copy
+from namesieve.sources.stored import StoredTable, mapping_table, working_copy
 from namesieve.sources.tables import Tables, read_sources
+from namesieve.sources.upserts import replace_keys
 from namesieve.workspace import materialize, new_folder
 
 
@@ -30,7 +31,7 @@ def repair_erased(store: StoredTable, dictionary: Dictionary) -> None:
 def refresh(store: StoredTable, dictionary: Dictionary) -> DataFrame:
     """Give every stored key the result it would get today, and return the inserts and deletes.
 
-    Only the keys that change are written, and a pair that stays keeps its repeats.
+    Only the files with a key that changes are written, and a pair that stays keeps its repeats.
     """
     stored = store.read().where(F.col(KEY) != "")
     wanted = dictionary.mapping(stored.select(KEY).distinct())

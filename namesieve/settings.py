@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 AUTOMATON_BYTES = "spark.namesieve.automatonBytes"
 BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
+ROWS_PER_FILE = "spark.namesieve.rowsPerFile"
 
 _MIB = 1 << 20
 
@@ -34,6 +35,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * _MIB)))
 
 
+def rows_per_file(spark: SparkSession) -> int:
+    """Most rows in a file of a stored table, and so the most that changing one row rewrites."""
+    return int(spark.conf.get(ROWS_PER_FILE, "250000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach. Nothing here deletes."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,11 @@ class Folder:
         """The path with its scheme and with special characters escaped, for other libraries."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, with what they would take for wildcards escaped."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
@@ -45,6 +53,16 @@ class Folder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._path)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def rename(self, target: "Folder") -> None:
         """Move the file or folder to a path that is not in use."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -1,138 +1,270 @@
 """Write ordinary Parquet folders and catalog tables so that nobody ever reads half a change.
 
 Any process can read these tables without this library. New rows are first written aside, so they
-may be computed from the table itself, and a stopped write leaves the old rows. Superseded files are
-kept beside the table, in ``_<name>.writes``, for a retention policy to remove. A table has
-one writer at a time.
+may be computed from the table itself, and a stopped write leaves the old rows. A change writes only
+its own rows and the files that it touches. While files are exchanged, a plain read fails.
+Superseded files are kept beside the table, in ``_<name>.writes``, for a retention policy to remove.
+A table has one writer at a time.
 """
 
+import json
+import math
+import re
 import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesieve.columns import KEY, MAPPING_SCHEMA
 from namesieve.frames import small_frame
-from namesieve.operators.joins import lookup, measure
+from namesieve.settings import rows_per_file
 from namesieve.sources.files import Folder
 from namesieve.sources.schemas import CATALOG_SCHEME, as_schema, conformed, require_columns
-from namesieve.workspace import new_folder
+from namesieve.workspace import new_folder, write_bucketed
 
+Step = Callable[[DataFrame], DataFrame]
 
-class ParquetTable:
-    """A plain folder of Parquet files. It is empty as long as it does not exist.
+# Says which files a completely written change brings and supersedes, until they are exchanged.
+_PENDING = "pending"
+
+# Not a Parquet file, so a catalog table cannot be read while it is there.
+_BARRIER = "unfinished-write.parquet"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are dealt out to its files."""
+
+    partition_by: Sequence[str] = ()
+    n_buckets: int = 0
+    bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
+class StoredTable(ABC):
+    """A table of Parquet files in one folder. It is empty as long as it does not exist."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType | str):
+        self.spark, self.location, self.schema = spark, location, as_schema(schema)
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether anything, even no rows, was ever stored."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows as of now. The frame can be computed until a file is superseded."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the table's only rows."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows without rewriting any, unless a change with this `label` was made before."""
+        if not self.finish()._has_change(label):
+            self._exchange([], rows, label)
+
+    def rewrite(
+        self, touched: Step, change: Step, n_added: int = 0, label: str | None = None
+    ) -> None:
+        """Replace only the files with `touched` rows, by what `change` makes of all their rows.
+
+        `touched` filters the stored rows and keeps their columns. `change` adds at most about
+        `n_added` rows. Nothing happens if a change with this `label` was made before.
+        """
+        if self.finish()._has_change(label):
+            return
+        names, folder = self._files_with(touched), self._place()[0]
+        if not all((folder / name).exists() for name in names):
+            # Another program has left a single file or subfolders, which are now laid out anew.
+            self.replace(self.read())
+            names, folder = self._files_with(touched), self._place()[0]
+        if names or n_added:
+            paths = [(folder / name).pattern for name in names]
+            old = self.spark.read.schema(self.schema).parquet(*paths)
+            # Small files are merged here, so a stream of small changes does not multiply them.
+            n_files = math.ceil((old.count() + n_added) / rows_per_file(self.spark))
+            self._exchange(names, change(old).coalesce(n_files), label)
+
+    def finish(self) -> Self:
+        """Put in place what was completely written, also by a run that was stopped afterwards."""
+        folder = self._place()[0]
+        work = self._work_folder(folder)
+        if (work / _PENDING).exists():
+            change = json.loads((work / _PENDING).read_text())
+            staged = work / change["staged"]
+            with self._closed(folder, staged) as table:
+                _move_files(table, change["superseded"], work / f"old-{uuid.uuid4().hex}")
+                _move_files(staged, staged.names(), table)
+            (work / _PENDING).rename(work / f"done-{change['label']}")
+        return self
+
+    @abstractmethod
+    def _place(self) -> tuple[Folder, Layout]:
+        """Where the table's files are, and how they are laid out."""
+
+    @abstractmethod
+    def _closed(self, folder: Folder, staged: Folder) -> AbstractContextManager[Folder]:
+        """The folder with the table's files, unreadable until the block ends without an error."""
+
+    def _work_folder(self, folder: Folder) -> Folder:
+        return folder / ".." / f"_{folder.name}.writes"
+
+    def _has_change(self, label: str | None) -> bool:
+        return bool(label) and (self._work_folder(self._place()[0]) / f"done-{label}").exists()
+
+    def _files_with(self, touched: Step) -> list[str]:
+        if not self.exists():
+            return []
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        files = touched(self.read().withColumn("_file", name)).select("_file").distinct()
+        return sorted(row[0] for row in files.collect())
+
+    def _exchange(self, superseded: list[str], rows: DataFrame, label: str | None) -> None:
+        folder, layout = self._place()
+        work, label = self._work_folder(folder), label or uuid.uuid4().hex
+        staged = work / f"staged-{uuid.uuid4().hex}"
+        write_aside(conformed(rows, self.schema), staged, layout)
+        change = {"staged": staged.name, "superseded": superseded, "label": label}
+        (staged / f"_{_PENDING}").write_text(json.dumps(change))
+        (staged / f"_{_PENDING}").rename(work / _PENDING)
+        self.finish()
+
+
+class ParquetTable(StoredTable):
+    """A plain folder of Parquet files. One that is partitioned by `parts` cannot be rewritten.
 
     A change is put in place by renaming folders, which must be atomic, as on HDFS. For that moment
-    the folder is absent, so a reader gets the old rows, the new ones or an error. Superseded
-    folders are named ``old-*``.
+    the folder is absent, so a reader gets the old rows, the new ones or an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, *parts: str):
-        self.spark, self.location, self.schema = spark, str(path), as_schema(schema)
-        self._partition_by = list(parts) or None
-        self._folder = Folder(spark, path)
-        self._work = _work_folder(self._folder)
-        self._next, self._more = self._work / "next", self._work / "more"
+        super().__init__(spark, str(path), schema)
+        self._folder, self._layout = Folder(spark, path), Layout(parts)
+        self._work = self._work_folder(self._folder)
+        self._next = self._work / "next"
+
+    def exists(self) -> bool:
+        return self._folder.exists() or self._next.exists()
 
     def read(self) -> DataFrame:
-        """The table's rows as of now. The frame can be computed until the table is replaced."""
-        if not self._folder.exists() and self._next.exists():
-            raise RuntimeError(f"a write to {self.location} is unfinished; run its job again")
-        if not self._folder.exists():
+        if not self.exists():
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema) if self._partition_by else self.spark.read
+        if not self._folder.exists():
+            raise RuntimeError(f"a write to {self.location} is unfinished; run its job again")
+        reader = self.spark.read
+        reader = reader.schema(self.schema) if self._layout.partition_by else reader
         return require_columns(reader.parquet(self.location), self.location, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these the table's only rows."""
-        self._staged(rows).rename(self._next)
-        self.finish()
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows without rewriting any, unless rows with this `label` were added before."""
-        if label and (self._work / f"added-{label}").exists():
-            return
-        self._staged(rows, f"added-{label or uuid.uuid4().hex}").rename(self._more)
+        staged = self.finish()._work / f"staged-{uuid.uuid4().hex}"
+        write_aside(conformed(rows, self.schema), staged, self._layout)
+        staged.rename(self._next)
         self.finish()
 
-    def finish(self) -> "ParquetTable":
-        """Put in place what was completely written, also by a run that was stopped afterwards."""
-        for name in self._more.names():
-            if self._folder.is_file():
-                self._next.create()
-                self._folder.rename(self._next / "part-first.parquet")
-            elif self._folder.exists():
-                self._folder.rename(self._next)
-            _move_files(self._more / name, self._next)
-            (self._more / name).rename(self._work / name)
-        if self._more.exists():
-            self._more.rename(self._work / f"old-{uuid.uuid4().hex}")
-        if self._next.exists():
+    def finish(self) -> Self:
+        if super().finish()._next.exists():
             if self._folder.exists():
                 self._folder.rename(self._work / f"old-{uuid.uuid4().hex}")
             self._next.rename(self._folder)
         return self
 
-    def _staged(self, rows: DataFrame, subfolder: str = "") -> Folder:
-        staging = self._work / f"staged-{uuid.uuid4().hex}"
-        write_aside(conformed(rows, self.schema), staging / subfolder, self._partition_by)
-        return staging
+    def _place(self) -> tuple[Folder, Layout]:
+        return self._folder, self._layout
+
+    @contextmanager
+    def _closed(self, folder: Folder, staged: Folder) -> Iterator[Folder]:
+        if folder.is_file():
+            self._next.create()
+            folder.rename(self._next / "part-first.parquet")
+        elif folder.exists():
+            folder.rename(self._next)
+        self._next.create()
+        yield self._next
+        self._next.rename(folder)
 
 
-class CatalogTable:
-    """An unpartitioned Parquet table of the session's catalog. It is empty if it does not exist.
+class CatalogTable(StoredTable):
+    """An unpartitioned Parquet table of the session's catalog, with or without buckets.
 
-    Each change writes all rows to a new folder and then points the table at it. That is one step
-    in the catalog and needs no renames, so it also suits object stores. Of the ``rows-*`` folders,
-    all but the table's location are superseded.
+    No folder is renamed, so it also suits object stores. All rows are replaced by pointing the
+    table at a new folder; of the ``rows-*`` folders, all but its location are superseded.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: T.StructType | str):
-        self.spark, self.location, self.schema = spark, CATALOG_SCHEME + name, as_schema(schema)
+        super().__init__(spark, CATALOG_SCHEME + name, schema)
         self._name = name
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self._name)
+
     def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        if not self.spark.catalog.tableExists(self._name):
+        if not self.exists():
             return small_frame(self.spark, [], self.schema)
         return require_columns(self.spark.table(self._name), self.location, self.schema)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make these the table's only rows, unless the last change had this `label`."""
-        if not self.spark.catalog.tableExists(self._name):
+    def replace(self, rows: DataFrame) -> None:
+        folder, layout = self.finish()._place()
+        target = self._work_folder(folder) / f"rows-{uuid.uuid4().hex}"
+        write_aside(conformed(rows, self.schema), target, layout)
+        self._sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", str(target))
+
+    def finish(self) -> Self:
+        return super().finish() if self.exists() else self
+
+    def _place(self) -> tuple[Folder, Layout]:
+        if not self.exists():
             self.spark.catalog.createTable(self._name, source="parquet", schema=self.schema)
         require_columns(self.spark.table(self._name), self.location, self.schema)
         facts = {row[0]: row[1] for row in self._sql("DESCRIBE EXTENDED IDENTIFIER(?)").collect()}
         if facts.get("Provider", "").lower() != "parquet" or "# Partition Information" in facts:
             raise ValueError(f"{self.location} is not an unpartitioned Parquet table")
-        current = Folder(self.spark, facts["Location"])
-        if label and current.name.endswith(f"-{label}"):
-            return
-        work = current / ".." if current.name.startswith("rows-") else _work_folder(current)
-        target = work / "-".join(filter(None, ["rows", uuid.uuid4().hex, label]))
-        write_aside(conformed(rows, self.schema), target)
-        self._sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", str(target))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless the last change had this `label`."""
-        self.replace(self.read().union(conformed(rows, self.schema)), label)
+        listed = (facts.get(f"{kind} Columns", "") for kind in ("Bucket", "Sort"))
+        columns = (re.findall("`(.+?)`", names) for names in listed)
+        layout = Layout((), int(facts.get("Num Buckets", 0)), *columns)
+        return Folder(self.spark, facts["Location"]), layout
+
+    def _work_folder(self, folder: Folder) -> Folder:
+        return folder / ".." if folder.name.startswith("rows-") else super()._work_folder(folder)
+
+    @contextmanager
+    def _closed(self, folder: Folder, staged: Folder) -> Iterator[Folder]:
+        # Taking the folder away would not do: Spark reads a table without one as empty.
+        if not (folder / _BARRIER).exists():
+            (staged / "_barrier").write_text("A write is unfinished; run its job again.\n")
+            (staged / "_barrier").rename(folder / _BARRIER)
+        yield folder
+        (folder / _BARRIER).rename(staged / f"_barrier-{uuid.uuid4().hex}")
+        self.spark.catalog.refreshTable(self._name)
 
     def _sql(self, statement: str, *values: str) -> DataFrame:
         return self.spark.sql(statement, [self._name, *values])
 
 
-StoredTable = ParquetTable | CatalogTable
-
-
-def write_aside(rows: DataFrame, folder: Folder, partition_by: list[str] | None = None) -> None:
-    """Write rows to a new folder that no reader knows yet."""
-    rows.write.parquet(str(folder), partitionBy=partition_by)
+def write_aside(rows: DataFrame, folder: Folder, layout: Layout) -> None:
+    """Write rows to a new folder that no reader knows yet, in files of a bounded size."""
+    spark = rows.sparkSession
+    if layout.n_buckets:
+        rows = rows.repartition(layout.n_buckets, *layout.bucket_by)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file(spark))
+    if layout.sort_by:
+        writer = writer.sortBy(*layout.sort_by)
+    if layout.n_buckets:
+        write_bucketed(spark, writer.bucketBy(layout.n_buckets, *layout.bucket_by), str(folder))
+    else:
+        writer.parquet(str(folder), partitionBy=list(layout.partition_by) or None)
 
 
 def open_table(spark: SparkSession, location: str, schema: T.StructType | str) -> StoredTable:
     """The table at a Parquet path or ``catalog:database.table``, for its one writer."""
     if str(location).startswith(CATALOG_SCHEME):
-        return CatalogTable(spark, location.removeprefix(CATALOG_SCHEME), schema)
+        return CatalogTable(spark, location.removeprefix(CATALOG_SCHEME), schema).finish()
     return ParquetTable(spark, location, schema).finish()
 
 
@@ -141,13 +273,22 @@ def mapping_table(spark: SparkSession, location: str) -> StoredTable:
     return open_table(spark, location, MAPPING_SCHEMA)
 
 
-def replace_keys(mapping: StoredTable, rows: DataFrame) -> None:
-    """Put rows in the place of all stored rows of their keys. Without any, nothing is written."""
-    new = measure(rows.select(*mapping.schema.names))
-    if new.size:
-        keys = new.narrowed(new.frame.select(KEY).distinct())
-        others = lookup(mapping.read(), keys, KEY, "left_anti", rescan=True)
-        mapping.replace(others.unionByName(new.frame))
+def bucketed_copy(
+    mapping: DataFrame, name: str, n_buckets: int, path: str | None = None
+) -> StoredTable:
+    """A new catalog table with these rows, bucketed by key, in the warehouse or at `path`.
+
+    Every later change keeps the buckets. So finding the pending or erased keys, or joining the
+    mapping to anything by its key, shuffles none of its rows.
+    """
+    spark = mapping.sparkSession
+    rows = conformed(mapping, as_schema(MAPPING_SCHEMA))
+    # Rows without a key, which may be many, share a bucket but need not share a task.
+    keyed = rows.dropna(subset=KEY).repartition(n_buckets, KEY)
+    writer = keyed.union(rows.where(F.isnull(KEY))).write.bucketBy(n_buckets, KEY).sortBy(KEY)
+    writer = writer.option("path", path) if path else writer
+    writer.saveAsTable(name, "parquet", maxRecordsPerFile=rows_per_file(spark))
+    return mapping_table(spark, CATALOG_SCHEME + name)
 
 
 def working_copy(mapping: DataFrame) -> StoredTable:
@@ -165,14 +306,12 @@ def publish(rows: DataFrame, name: str, location: str | None = None) -> DataFram
     return table.read()
 
 
-def _work_folder(table: Folder) -> Folder:
-    return table / ".." / f"_{table.name}.writes"
-
-
-def _move_files(source: Folder, target: Folder) -> None:
-    target.create()
-    for name in source.names():
-        if "=" in name:
-            _move_files(source / name, target / name)
-        elif not name.startswith(("_", ".")):
+def _move_files(source: Folder, names: Sequence[str], target: Folder) -> None:
+    """Move the data files of these names, as far as an earlier attempt has not."""
+    if names:
+        target.create()
+    for name in names:
+        if "=" in name and not (source / name).is_file():
+            _move_files(source / name, (source / name).names(), target / name)
+        elif name[0] not in "_." and (source / name).exists() and not (target / name).exists():
             (source / name).rename(target / name)

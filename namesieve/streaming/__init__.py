@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes any streaming frame, so a Kafka topic serves as well as a folder,
-and keeps the mapping or a `change_log.ChangeLog` current. A batch that is delivered again changes
+and keeps the mapping or another plain table current. A batch that is delivered again changes
 nothing, so a job can be stopped anywhere and resumed from its checkpoint. What a job must remember
 is in Spark's state store, which on a cluster should be the RocksDB one. No job uses a watermark:
 rows count however late they arrive.

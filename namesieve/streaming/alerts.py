@@ -10,9 +10,10 @@ from namesieve.columns import KEY, NAME
 from namesieve.functions.kernels import distinct_in_batches, earliest_shops, track_spread
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.keys import keyed
+from namesieve.sources.stored import open_table
 from namesieve.sources.tables import RETAIL, Tables
+from namesieve.sources.upserts import KeyedTable
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, replay
-from namesieve.streaming.change_log import ChangeLog, latest_per
 from namesieve.workspace import materialize, new_folder
 
 STORES_FOR_ALERT = 3
@@ -21,14 +22,14 @@ STORES_FOR_ALERT = 3
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
-def alerts_table(spark: SparkSession, path: str) -> ChangeLog:
+def alerts_table(spark: SparkSession, location: str) -> KeyedTable:
     """One alert per key, with its number of shops and the time when it reached the third."""
     schema = f"{KEY} string, n_stores bigint, reached_at timestamp_ntz"
-    return ChangeLog(spark, path, schema, latest_per(KEY))
+    return KeyedTable(open_table(spark, location, schema), [KEY])
 
 
 def start_alerting(
-    listings: DataFrame, dictionary: Dictionary, alerts: ChangeLog, schedule: Schedule
+    listings: DataFrame, dictionary: Dictionary, alerts: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Store a key's alert in the batch that brings its third shop, and update it in later ones.
 
@@ -58,7 +59,7 @@ def start_alerting(
     reached_at = F.expr(f"{_EPOCH} + moment * INTERVAL 1 MICROSECOND")
 
     def store_alerts(changed: DataFrame, label: str) -> None:
-        alerts.append(dictionary.unmatched(materialize(changed)), label)
+        alerts.upsert(dictionary.unmatched(materialize(changed)), label)
 
     return schedule.start(spread.withColumn("reached_at", reached_at), store_alerts)
 

@@ -1,4 +1,4 @@
-"""Live tables over the stream of shop listings."""
+"""Live tables over the stream of shop listings, each a Parquet folder or a catalog table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from namesieve.functions.text import to_key
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.keys import keyed
 from namesieve.operators.ranking import first_per_group
+from namesieve.sources.stored import open_table
 from namesieve.sources.tables import RETAIL, RETAIL_HISTORICAL, Tables
+from namesieve.sources.upserts import KeyedTable
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, replay
-from namesieve.streaming.change_log import ChangeLog, latest_per
 from namesieve.workspace import new_folder
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -22,23 +23,23 @@ def _latest_versions(listings: DataFrame) -> DataFrame:
     return first_per_group(listings, "listing_id", order)
 
 
-def live_listings_table(spark: SparkSession, path: str) -> ChangeLog:
+def live_listings_table(spark: SparkSession, location: str) -> KeyedTable:
     """One row per listing. A new row takes the place of the stored one only if it is later."""
     schema = (
         f"listing_id bigint, {RAW_NAME} string, {TERM} string, price_cents bigint,"
         " loaded_at timestamp_ntz"
     )
-    return ChangeLog(spark, path, schema, _latest_versions)
+    return KeyedTable(open_table(spark, location, schema), ["listing_id"], _latest_versions)
 
 
 def start_tagging(
-    listings: DataFrame, dictionary: Dictionary, table: ChangeLog, schedule: Schedule
+    listings: DataFrame, dictionary: Dictionary, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Upsert each listing with its longest term: '' without a match, null without a key."""
 
     def tag(batch: DataFrame, label: str) -> None:
         found = dictionary.with_longest(_latest_versions(batch).withColumn(KEY, to_key(RAW_NAME)))
-        table.append(found.withColumn(TERM, F.when(F.col(KEY) != "", F.col(TERM))), label)
+        table.upsert(found.withColumn(TERM, F.when(F.col(KEY) != "", F.col(TERM))), label)
 
     versions = listings.select(
         "listing_id", F.col(NAME).alias(RAW_NAME), "price_cents", "loaded_at"
@@ -52,14 +53,14 @@ def _add_daily_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_table(spark: SparkSession, path: str) -> ChangeLog:
+def daily_counts_table(spark: SparkSession, location: str) -> KeyedTable:
     """One row per day and term. New counts are added to the stored ones."""
     schema = f"seen_day date, {TERM} string, n_rows bigint, n_late bigint"
-    return ChangeLog(spark, path, schema, _add_daily_counts)
+    return KeyedTable(open_table(spark, location, schema), ["seen_day", TERM], _add_daily_counts)
 
 
 def start_counting(
-    listings: DataFrame, dictionary: Dictionary, table: ChangeLog, schedule: Schedule
+    listings: DataFrame, dictionary: Dictionary, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Count listings under each of their terms, or the marker, on the day when they were seen."""
     is_late = F.col("loaded_at") > F.col("seen_at") + F.expr(LATE_AFTER)
@@ -68,23 +69,23 @@ def start_counting(
         per_key = batch.groupBy(KEY, F.to_date("seen_at").alias("seen_day")).agg(
             F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late")
         )
-        table.append(_add_daily_counts(dictionary.mapping(per_key)), label)
+        table.upsert(_add_daily_counts(dictionary.mapping(per_key)), label)
 
     sightings = listings.select(NAME, "seen_at", "loaded_at").dropna(subset="seen_at")
     return schedule.start(keyed(sightings), count)
 
 
-def registry_table(spark: SparkSession, path: str) -> ChangeLog:
+def registry_table(spark: SparkSession, location: str) -> KeyedTable:
     """One row per key ever seen. A new row replaces the stored one."""
     schema = (
         f"{KEY} string, n_rows bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,"
         " in_retail boolean"
     )
-    return ChangeLog(spark, path, schema, latest_per(KEY))
+    return KeyedTable(open_table(spark, location, schema), [KEY])
 
 
 def start_registering(
-    current: DataFrame, archived: DataFrame, table: ChangeLog, schedule: Schedule
+    current: DataFrame, archived: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Aggregate two streams of listings by key in Spark's state store, and upsert what changed.
 
@@ -99,7 +100,7 @@ def start_registering(
         F.max("seen_at").alias("last_seen"),
         F.bool_or("in_retail").alias("in_retail"),
     )
-    return schedule.start(registry, table.append)
+    return schedule.start(registry, table.upsert)
 
 
 def stream_tag_listings(spark: SparkSession, data_dir: str) -> DataFrame:

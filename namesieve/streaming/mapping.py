@@ -13,8 +13,9 @@ from namesieve.operators.joins import lookup, measure
 from namesieve.operators.keys import keyed, without_stored
 from namesieve.plans.master.edits import UPSERT, edit_problem
 from namesieve.sources.files import Folder
-from namesieve.sources.stored import StoredTable, publish, replace_keys, working_copy
+from namesieve.sources.stored import StoredTable, publish, working_copy
 from namesieve.sources.tables import MASTER_EDITS, RETAIL, Tables
+from namesieve.sources.upserts import replace_keys
 from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, is_first, replay
 from namesieve.workspace import materialize_with_totals
 

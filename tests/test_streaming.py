@@ -1,8 +1,10 @@
 """Streaming jobs give the same tables however their rows arrive and wherever they are stopped."""
 
 import random
+import uuid
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from namesieve.operators.dictionary import Dictionary
@@ -18,7 +20,7 @@ from namesieve.streaming.batches import (
     watch_folder,
 )
 from tests.odd_rows import odd_tables
-from tests.support import bag, defined, stopped_at_write, write_rows
+from tests.support import bag, defined, stopped_at_write, write_rows, write_tables
 
 
 @pytest.fixture
@@ -141,6 +143,39 @@ def test_counting_resumes(spark, tmp_path, odd_dir, tables, shuffled, schedule):
     assert bag(table.read()) == defined(listings.stream_daily_term_counts, odd_dir)
 
 
+def test_after_each_batch_a_plain_read_gives_one_current_row_per_key(spark, tmp_path, tables):
+    dictionary, rows = tables.dictionary(), odd_tables()["retail"]
+    random.Random(10).shuffle(rows)
+    jobs = {
+        listings.stream_tag_listings: (listings.live_listings_table, listings.start_tagging),
+        listings.stream_daily_term_counts: (listings.daily_counts_table, listings.start_counting),
+        alerts.stream_unmatched_alerts: (alerts.alerts_table, alerts.start_alerting),
+        listings.stream_key_registry: (
+            listings.registry_table,
+            lambda rows, _, *rest: listings.start_registering(rows, rows.where("false"), *rest),
+        ),
+    }
+    for batch, arrived in enumerate((rows[::2], rows)):
+        write_rows(tmp_path / "arrivals" / f"{batch}.parquet", "retail", rows[batch::2])
+        so_far = odd_tables() | {"retail": arrived, "retail_historical": []}
+        data_dir = write_tables(tmp_path / f"after-{batch}", **so_far)
+        for job, (open_table, start) in jobs.items():
+            stream = watch_folder(spark, str(tmp_path / "arrivals"), LISTING_SCHEMA, 1)
+            path = tmp_path / job.__name__
+            schedule = Schedule(f"{path}-checkpoint")
+            start(stream, dictionary, open_table(spark, path), schedule).awaitTermination()
+            assert bag(pq.read_table(path)) == defined(job, data_dir)
+
+
+def test_a_live_table_may_be_in_the_catalog(spark, odd_dir, tables, shuffled, schedule):
+    name = f"counts{uuid.uuid4().hex}"
+    table = listings.daily_counts_table(spark, f"catalog:{name}")
+    arguments = shuffled("retail"), tables.dictionary(), table, schedule
+    run_with_a_stop(listings.start_counting, *arguments)
+    expected = defined(listings.stream_daily_term_counts, odd_dir)
+    assert bag(spark.newSession().table(name)) == expected
+
+
 def test_a_batch_counts_once_however_the_checkpoint_is_spelt(
     spark, tmp_path, odd_dir, tables, shuffled, schedule
 ):
