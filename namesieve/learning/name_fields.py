@@ -1,8 +1,9 @@
 """Learn to split raw names into brand, strain, form and size.
 
-Nobody has labelled any words, so the tables do it in part: the catalogue knows brands, the master
-list and accepted verdicts know strains, and a form is a word that goes with one category. A tagger
-trained on these words learns their contexts and so also places unknown brands and strains.
+The tables label many words themselves: the catalogue knows brands, the master list and accepted
+verdicts know strains, and a form is a word that goes with one category. A tagger trained on these
+words learns their contexts and so also places unknown brands and strains. Names that people have
+split by hand train nothing; they measure the result.
 """
 
 import logging
@@ -11,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, RAW_NAME, TERM
+from namesieve.frames import prefixed
 from namesieve.functions.hits import EDGES, HITS, covers, on_word_edges, word_start
 from namesieve.functions.text import CROSS_WORD, strip, to_key, words_with_gaps
 from namesieve.learning.models import Classifier
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, spread
+from namesieve.operators.joins import Measured, lookup, measure, spread
 from namesieve.operators.word_runs import with_word_edges
-from namesieve.sources.tables import Tables
+from namesieve.sources.tables import NAME_LABELS, Tables
 from namesieve.workspace import materialize, materialize_with_ids, materialize_with_totals
 
 log = logging.getLogger(__name__)
@@ -64,7 +66,7 @@ def split_names(names: DataFrame, brands: Dictionary, strains: Dictionary) -> Da
         right=F.count_if(F.col("label") == F.col("predicted")),
     )
     accuracy = totals["right"] / totals["held_out"] if totals["held_out"] else None
-    log.info("held-out share of rightly tagged words: %s", accuracy)
+    log.info("held-out share of words tagged as the tables suggest: %s", accuracy)
 
     tagged = predicted.unionByName(examples, allowMissingColumns=True)
     field = F.coalesce("label", "predicted").alias("field")
@@ -74,16 +76,38 @@ def split_names(names: DataFrame, brands: Dictionary, strains: Dictionary) -> Da
     return names.join(per_name, "name_id", "left").select(RAW_NAME, *texts)
 
 
+def field_accuracy(fields: DataFrame | Measured, labels: DataFrame) -> dict[str, float | None]:
+    """For each field, the share of people's labels whose key `split_names` gives too.
+
+    A label counts once, however often it was delivered, and only if its name was split.
+    """
+    names = FIELDS[:OTHER]
+    said = labels.select("label_id", F.col(NAME).alias(RAW_NAME), *names).distinct()
+    compared = lookup(prefixed(said, "said", RAW_NAME), fields, RAW_NAME)
+
+    def agrees(field: str) -> Column:
+        given, wanted = (to_key(F.ifnull(each, F.lit(""))) for each in (field, f"said_{field}"))
+        return F.avg((given == wanted).cast("int")).alias(field)
+
+    return compared.agg(*map(agrees, names)).first().asDict()
+
+
 def learned_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each name into brand, strain, form and size, and match only the strain's text.
 
-    ``master_strain`` is the longest term in that text, or the no-match marker.
+    ``master_strain`` is the longest term in that text, or the no-match marker. If there is a table
+    of names that people have split, the `field_accuracy` against it is logged.
     """
     tables = Tables(spark, data_dir)
     rows = tables.source_rows("category").dropna(subset=NAME).withColumnRenamed(NAME, RAW_NAME)
     names = rows.groupBy(RAW_NAME).agg(to_key(F.max("category")).alias("category"))
     strains = tables.terms().union(tables.verdicts().where("accepted").select(TERM)).distinct()
     fields = split_names(names, tables.brand_dictionary(), Dictionary(materialize(strains)))
+    if tables.has(NAME_LABELS):
+        stored = measure(fields)
+        fields, accuracy = stored.frame, field_accuracy(stored, tables.read(NAME_LABELS))
+        for field, share in accuracy.items():
+            log.info("share of labels that agree: %s for %s", share, field)
     return tables.dictionary().with_longest(fields.withColumn(KEY, to_key("strain_text"))).drop(KEY)
 
 

@@ -23,6 +23,7 @@ MASTER_LIST = "master_strain_list"
 MASTER_EDITS = "master_strain_edits"
 MAPPING = "strain_matches"
 REVIEWS = "match_reviews"
+NAME_LABELS = "name_labels"
 
 LISTING_TABLES = (RETAIL, RETAIL_HISTORICAL)
 SOURCE_TABLES = (*LISTING_TABLES, PRODUCT)
@@ -73,6 +74,15 @@ class Tables:
             self._opened[table] = read_table(self.spark, self.location(table))
         return self._opened[table]
 
+    def has(self, table: str) -> bool:
+        """Whether there is such a table. Any other failure to read it is raised."""
+        try:
+            self.read(table)
+        except AnalysisException as error:
+            if error.getCondition() not in _TABLE_MISSING:
+                raise
+        return table in self._opened
+
     def sources(self) -> dict[str, DataFrame]:
         """The tables that names come from."""
         return {table: self.read(table) for table in SOURCE_TABLES}
@@ -141,16 +151,12 @@ class Tables:
 
     def mapping(self) -> DataFrame:
         """The mapping as earlier runs left it; it is empty if there is no such table yet."""
-        try:
-            stored = self.read(MAPPING)
-        except AnalysisException as error:
-            if error.getCondition() not in _TABLE_MISSING:
-                raise
-            if self.in_catalog:
-                return small_frame(self.spark, [], MAPPING_SCHEMA)
-            # This tells a folder that never existed from one that a writer has taken aside.
-            return ParquetTable(self.spark, self.location(MAPPING), MAPPING_SCHEMA).read()
-        return require_text(stored, MAPPING, TERM).select(KEY, TERM)
+        if self.has(MAPPING):
+            return require_text(self.read(MAPPING), MAPPING, TERM).select(KEY, TERM)
+        if self.in_catalog:
+            return small_frame(self.spark, [], MAPPING_SCHEMA)
+        # This tells a folder that never existed from one that a writer has taken aside.
+        return ParquetTable(self.spark, self.location(MAPPING), MAPPING_SCHEMA).read()
 
     def verdicts(self) -> DataFrame:
         """Each decided review once, however often it was delivered."""

@@ -310,12 +310,14 @@ def test_name_fields_of_brands_and_strains_that_no_table_knows(spark, tmp_path):
     assert np.mean([found[name] == expected for name, expected in fields.items()]) >= 0.95
 
 
-def test_name_fields_agree_with_names_that_people_split(spark, sample_dir):
+def test_name_fields_agree_with_names_that_people_split(spark, sample_dir, reported):
     found = {row.raw_name: row for row in learned_name_fields(spark, sample_dir).collect()}
-    labels = spark.read.parquet(f"{sample_dir}/name_labels.parquet").collect()
-    for field, least in {"brand": 0.95, "strain_text": 0.85, "form": 0.95, "size": 0.95}.items():
+    labels = spark.read.parquet(f"{sample_dir}/name_labels.parquet").distinct().collect()
+    floors = {"size": 0.95, "form": 0.95, "strain_text": 0.85, "brand": 0.95}
+    for back, (field, least) in enumerate(floors.items(), 1):
         pairs = [(row[field], found[row.strain][field]) for row in labels if row.strain in found]
-        assert np.mean([key_of(a or "") == key_of(b or "") for a, b in pairs]) >= least
+        share = np.mean([key_of(a or "") == key_of(b or "") for a, b in pairs])
+        assert share >= least and reported(back) == pytest.approx(share)
 
 
 def test_name_fields_on_awkward_tables(spark, awkward_dir):
