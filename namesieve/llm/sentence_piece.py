@@ -90,7 +90,7 @@ class SentencePiece:
         )
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids`` and ``decoded`` in one pass, the ids as little-endian 32-bit words."""
+        """``doc_id``, ``ids`` and ``decoded`` in one pass; ids are little-endian, 4 bytes each."""
         model = self._model
 
         def and_back(packed: pa.BinaryArray) -> list[pa.Array]:

@@ -85,6 +85,21 @@ def test_odd_documents(spark, rows):
     assert rows_of(find_repeated_lines(documents(spark, rows))) == brute_force(rows)
 
 
+def test_a_very_long_run_goes_whole(spark):
+    run = "\n".join(f"line {number}" for number in range(5_000))
+    rows = [(1, run), (2, f"before\n{run}\nafter")]
+    found = rows_of(find_repeated_lines(documents(spark, rows), min_chars=len(run)))
+    assert found == [(1, run, 0, ()), (2, "before\nafter", 5_000, ((1, 5_001),))]
+
+
+def test_of_tied_ids_with_shared_lines_the_same_one_always_keeps_them(spark):
+    rows = [(1, "shared\none"), (1, "two\nshared"), (None, "shared\nthree")]
+    found = rows_of(drop_repeated_lines(documents(spark, rows, clashing=False)))
+    outcomes = [rows[0], (1, "two"), (None, "three")], [(1, "one"), rows[1], (None, "three")]
+    assert found in outcomes
+    assert rows_of(drop_repeated_lines(documents(spark, rows[::-1], clashing=False))) == found
+
+
 def test_intervals_across_many_blocks_when_nothing_fits(spark, nothing_fits):
     generator = random.Random(6)
     lines = ["a", "a", "bb", "cccc", ""]
