@@ -20,6 +20,14 @@ def data(spark, tmp_path):
     )
 
 
+def test_a_bucketed_copy_takes_the_place_of_the_mapping(spark, data):
+    main(["bucket", f"--mapping={data}/strain_matches.parquet", "--table=by_key", "--buckets=3"])
+    inputs = f"--source={data}/retail.parquet", f"--master={data}/master_strain_list.parquet"
+    main(["match", "--mapping=catalog:by_key", *inputs])
+    expected = {"ogkush": None, "gone": None, "dreamqueen": "", "bluedream": "dream"}
+    assert dict(spark.table("by_key").collect()) == expected
+
+
 def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
     source = f"--source={data}/retail.parquet"
     master = f"--master={data}/master_strain_list.parquet"
