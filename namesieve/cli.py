@@ -8,6 +8,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
+from namesieve.columns import KEY
 from namesieve.jobs import all_jobs
 from namesieve.operators.dictionary import Dictionary, EntryList
 from namesieve.plans.mapping import upkeep
@@ -18,7 +19,7 @@ from namesieve.sources.database import Database
 from namesieve.sources.stored import bucketed_copy, mapping_table
 from namesieve.sources.tables import read_table, term_column
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, watch_folder
-from namesieve.streaming.mapping import start_matching
+from namesieve.streaming.mapping import COMPACT_EVERY, start_matching
 
 _LOCATION = "a Parquet path or catalog:DATABASE.TABLE"
 
@@ -74,7 +75,7 @@ def _follow(args: argparse.Namespace) -> None:
     listings = watch_folder(spark, args.folder, LISTING_SCHEMA, args.files_per_batch)
     entries = EntryList(term_column(read_table(spark, args.master)))
     mapping, schedule = mapping_table(spark, args.mapping), Schedule(args.checkpoint, args.interval)
-    start_matching(listings, entries, mapping, schedule).awaitTermination()
+    start_matching(listings, entries, mapping, schedule, args.compact_every).awaitTermination()
 
 
 def _repair(args: argparse.Namespace) -> None:
@@ -106,6 +107,12 @@ def _bucket(args: argparse.Namespace) -> None:
     bucketed_copy(mapping_table(_session(), args.mapping).read(), args.table, args.buckets)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the mapping's small files, in the order of their keys."""
+    n_files = mapping_table(_session(), args.mapping).compact([KEY], args.whole)
+    print(json.dumps({"superseded_files": n_files}))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one of the listed jobs; it never changes its input tables."""
     result = all_jobs()[args.job](_session(), args.data)
@@ -149,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--checkpoint", required=True, help="where the job records its progress")
     options.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     options.add_argument("--files-per-batch", type=int, default=1000)
+    options.add_argument("--compact-every", type=int, default=COMPACT_EVERY, metavar="BATCHES")
 
     command("repair", _repair, "--master", "--mapping")
     command("refresh", _refresh, "--master", "--mapping")
@@ -162,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--table", required=True, help="the new table, as DATABASE.TABLE")
     options.add_argument("--buckets", required=True, type=int, help="as many as shuffle tasks")
 
+    options = command("compact", _compact, "--mapping")
+    options.add_argument("--whole", action="store_true", help="sort all files, also full ones")
+
     options = command("run", _run)
     options.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     options.add_argument("--data", required=True, help="a folder of tables or catalog:DATABASE")

@@ -12,6 +12,7 @@ import math
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -36,6 +37,10 @@ _PENDING = "pending"
 # Not a Parquet file, so a catalog table cannot be read while it is there.
 _BARRIER = "unfinished-write.parquet"
 
+# As shares of a full file: those below the first are merged, into files of up to the second. These
+# have room for new keys, and two of them are never small again.
+_SMALL, _FILLED = 0.3, 0.8
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,6 +51,10 @@ class Layout:
     bucket_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    def bucket_of(self, file_name: str) -> int:
+        """The bucket that Spark reads from a file's name; 0 in a table without buckets."""
+        return int(re.fullmatch(r".*_(\d+)(\..*)?", file_name)[1]) if self.n_buckets else 0
+
 
 class StoredTable(ABC):
     """A table of Parquet files in one folder. It is empty as long as it does not exist."""
@@ -80,18 +89,36 @@ class StoredTable(ABC):
         """
         if self.finish()._has_change(label):
             return
-        names, folder = self._files_with(touched), self._place()[0]
-        if not all((folder / name).exists() for name in names):
-            # Another program has left a single file or subfolders, which are now laid out anew.
-            self.replace(self.read())
-            names, folder = self._files_with(touched), self._place()[0]
+        names = sorted(self._files_with(touched))
         if names or n_added:
-            paths = [(folder / name).pattern for name in names]
-            old = self.spark.read.schema(self.schema).parquet(*paths)
+            old = self._read_files(names)
             # Small files are merged here, so a stream of small changes does not multiply them.
             n_files = math.ceil((old.count() + n_added) / rows_per_file(self.spark))
             self._exchange(names, change(old).coalesce(n_files), label)
 
+    def compact(self, order: Sequence[str], whole: bool = False) -> int:
+        """Merge the small files, or the `whole` table, and say how many files that superseded.
+
+        Each new file holds one range of the `order` columns, or rows of one bucket, so a later
+        change of neighbouring keys touches few files. The rows stay the same. A small file that
+        has no other to be merged with is left alone.
+        """
+        if not self.finish().exists():
+            return 0
+        sizes, full = self._files_with(lambda rows: rows), rows_per_file(self.spark)
+        (folder, layout), by_bucket = self._place(), defaultdict(list)
+        for name in folder.names():
+            is_data = name in sizes or name[0] not in "_." and (folder / name).is_file()
+            if is_data and (whole or sizes.get(name, 0) < _SMALL * full):
+                by_bucket[layout.bucket_of(name)].append(name)
+        names = [name for files in by_bucket.values() if whole or len(files) > 1 for name in files]
+        if names:
+            rows = self._read_files(names)
+            n_files = math.ceil(sum(sizes.get(name, 0) for name in names) / (_FILLED * full))
+            merged = rows if layout.n_buckets else _in_ranges(rows, order, max(n_files, 1))
+            self._exchange(names, merged, None)
+        return len(names)
+
     def finish(self) -> Self:
         """Put in place what was completely written, also by a run that was stopped afterwards."""
         folder = self._place()[0]
@@ -119,12 +146,26 @@ class StoredTable(ABC):
     def _has_change(self, label: str | None) -> bool:
         return bool(label) and (self._work_folder(self._place()[0]) / f"done-{label}").exists()
 
-    def _files_with(self, touched: Step) -> list[str]:
+    def _files_with(self, touched: Step) -> dict[str, int]:
+        """The files of the table's folder that have `touched` rows, and how many each has."""
+        sizes, folder = self._count_by_file(touched), self._place()[0]
+        if not sizes or not folder.is_file() and sizes.keys() <= set(folder.names()):
+            return sizes
+        # Another program has left a single file or subfolders, which are now laid out anew.
+        self.replace(self.read())
+        return self._count_by_file(touched)
+
+    def _count_by_file(self, touched: Step) -> dict[str, int]:
         if not self.exists():
-            return []
+            return {}
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        files = touched(self.read().withColumn("_file", name)).select("_file").distinct()
-        return sorted(row[0] for row in files.collect())
+        rows = touched(self.read().withColumn("_file", name))
+        return dict(rows.groupBy("_file").count().collect())
+
+    def _read_files(self, names: Sequence[str]) -> DataFrame:
+        folder = self._place()[0]
+        paths = [(folder / name).pattern for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _exchange(self, superseded: list[str], rows: DataFrame, label: str | None) -> None:
         folder, layout = self._place()
@@ -251,7 +292,7 @@ def write_aside(rows: DataFrame, folder: Folder, layout: Layout) -> None:
     """Write rows to a new folder that no reader knows yet, in files of a bounded size."""
     spark = rows.sparkSession
     if layout.n_buckets:
-        rows = rows.repartition(layout.n_buckets, *layout.bucket_by)
+        rows = _by_bucket(rows, layout.n_buckets, layout.bucket_by)
     writer = rows.write.option("maxRecordsPerFile", rows_per_file(spark))
     if layout.sort_by:
         writer = writer.sortBy(*layout.sort_by)
@@ -282,10 +323,8 @@ def bucketed_copy(
     mapping to anything by its key, shuffles none of its rows.
     """
     spark = mapping.sparkSession
-    rows = conformed(mapping, as_schema(MAPPING_SCHEMA))
-    # Rows without a key, which may be many, share a bucket but need not share a task.
-    keyed = rows.dropna(subset=KEY).repartition(n_buckets, KEY)
-    writer = keyed.union(rows.where(F.isnull(KEY))).write.bucketBy(n_buckets, KEY).sortBy(KEY)
+    rows = _by_bucket(conformed(mapping, as_schema(MAPPING_SCHEMA)), n_buckets, [KEY])
+    writer = rows.write.bucketBy(n_buckets, KEY).sortBy(KEY)
     writer = writer.option("path", path) if path else writer
     writer.saveAsTable(name, "parquet", maxRecordsPerFile=rows_per_file(spark))
     return mapping_table(spark, CATALOG_SCHEME + name)
@@ -306,6 +345,18 @@ def publish(rows: DataFrame, name: str, location: str | None = None) -> DataFram
     return table.read()
 
 
+def _by_bucket(rows: DataFrame, n_buckets: int, columns: Sequence[str]) -> DataFrame:
+    """Gather each bucket in a task. Adaptive execution splits one that a hot key overfills."""
+    return rows.hint("rebalance", n_buckets, *map(F.col, columns))
+
+
+def _in_ranges(scanned: DataFrame, order: Sequence[str], n_ranges: int) -> DataFrame:
+    """Sort the rows of files into even ranges. Their old places break ties, so hot keys split."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    ranges = scanned.withColumn("_place", place).repartitionByRange(n_ranges, *order, "_place")
+    return ranges.drop("_place").sortWithinPartitions(*order)
+
+
 def _move_files(source: Folder, names: Sequence[str], target: Folder) -> None:
     """Move the data files of these names, as far as an earlier attempt has not."""
     if names:

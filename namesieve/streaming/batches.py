@@ -53,9 +53,9 @@ class Schedule:
         return query
 
 
-def is_first(label: str) -> bool:
-    """Whether a batch's label is that of the first batch since its checkpoint was made."""
-    return label.endswith("-0")
+def batch_number(label: str) -> int:
+    """How many batches came before the one with this label, since its checkpoint was made."""
+    return int(label.rpartition("-")[2])
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:

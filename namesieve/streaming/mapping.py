@@ -16,18 +16,26 @@ from namesieve.sources.files import Folder
 from namesieve.sources.stored import StoredTable, publish, working_copy
 from namesieve.sources.tables import MASTER_EDITS, RETAIL, Tables
 from namesieve.sources.upserts import replace_keys
-from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, is_first, replay
+from namesieve.streaming.batches import EDIT_SCHEMA, LISTING_SCHEMA, Schedule, batch_number, replay
 from namesieve.workspace import materialize_with_totals
 
+COMPACT_EVERY = 100
+
 
 def start_matching(
-    listings: DataFrame, entries: EntryList, mapping: StoredTable, schedule: Schedule
+    listings: DataFrame,
+    entries: EntryList,
+    mapping: StoredTable,
+    schedule: Schedule,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Match each key when its first listing arrives, and append its rows to the mapping.
 
     Spark's state store holds the keys already tried, so no batch reads the mapping. It is seeded
     with the mapping's keys when the checkpoint is new. Start from a new checkpoint, which is always
     safe, after another job has added keys to the mapping or removed some.
+
+    Each batch adds small files. They are merged after `compact_every` batches, or never with 0.
     """
     spark = listings.sparkSession
     seed = Folder(spark, schedule.checkpoint) / "stored-keys"
@@ -39,10 +47,12 @@ def start_matching(
     def match_new_keys(unseen: DataFrame, label: str) -> None:
         # Storing the batch commits its state, also if nothing is written or a join ends early.
         unseen, totals = materialize_with_totals(unseen, n_keys=F.count("*"))
-        if is_first(label):
+        if batch_number(label) == 0:
             unseen = without_stored(unseen, spark.read.parquet(str(seed)))
         if totals["n_keys"]:
             mapping.append(entries.mapping(unseen), label)
+        if compact_every and (batch_number(label) + 1) % compact_every == 0:
+            mapping.compact([KEY])
 
     return schedule.start(keys.union(stored_keys).dropDuplicates(), match_new_keys)
 

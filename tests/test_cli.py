@@ -54,6 +54,22 @@ def test_the_life_of_a_mapping(spark, tmp_path, data, capsys):
     assert mapping_after("rebuild", source, master) == expected
 
 
+@pytest.mark.parametrize("every, n_files", [(0, 3), (3, 1)])
+def test_the_small_files_of_a_stream_are_merged(spark, tmp_path, data, capsys, every, n_files):
+    mapping = f"--mapping={tmp_path}/mapping"
+    for number in range(3):
+        write_rows(tmp_path / "arrivals" / f"{number}.parquet", "retail", [f"Kush {number}"])
+    stream = f"--folder={tmp_path}/arrivals", f"--checkpoint={tmp_path}/checkpoint"
+    options = f"--master={data}/master_strain_list.parquet", f"--compact-every={every}"
+    main(["follow", mapping, *stream, *options, "--files-per-batch=1"])
+    assert len(spark.read.parquet(f"{tmp_path}/mapping").inputFiles()) >= n_files
+    main(["compact", mapping])
+    assert bool(json.loads(capsys.readouterr().out)["superseded_files"]) == (n_files > 1)
+    stored = spark.read.parquet(f"{tmp_path}/mapping")
+    assert len(stored.inputFiles()) == 1
+    assert bag(stored) == bag((f"kush{number}", "kush") for number in range(3))
+
+
 def test_matching_in_a_database(spark, tmp_path):
     with embedded_database(spark) as database:
         database.create("Menu", texts(spark, "strain", ["OG Kush"]))

@@ -15,7 +15,7 @@ from namesieve.streaming.batches import (
     EDIT_SCHEMA,
     LISTING_SCHEMA,
     Schedule,
-    is_first,
+    batch_number,
     replay,
     watch_folder,
 )
@@ -53,7 +53,7 @@ class StoppingSchedule(Schedule):
     def start(self, stream, handle):
         def stopping(batch, label):
             handle(batch, label)
-            assert is_first(label), "stopped"
+            assert batch_number(label) == 0, "stopped"
 
         return super().start(stream, stopping)
 
