@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -170,6 +170,24 @@ class Alignment:
         return tokens.select(*keep, "a", "b").mapInArrow(run, schema)
 
 
+def group_sums(values: Column, ends: Column) -> Column:
+    """Add up an array with one number per token of a side, for each of `Alignment.groups`.
+
+    `ends` is that side's ``a_ends`` or ``b_ends``. Both sides get equally many sums, so two models'
+    log-probabilities can be compared one to one. A text without tokens has no sums, and a null
+    number makes that of its group null. An array that is null or of another length gives null.
+    """
+
+    def added(start: Column, end: Column) -> Column:
+        # Inside a lambda, a slice would copy the whole array for every group.
+        places = F.sequence(start, end - 1)
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + values[place])
+
+    bounds = F.array_prepend(ends, 0)
+    sums = F.zip_with(F.slice(bounds, 1, F.array_size(ends)), ends, added)
+    return F.when(F.array_size(values) == F.element_at(bounds, -1), sums)
+
+
 def _linked_pairs(a: Tokens, b: Tokens, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """The two ids of each link as one number, and where each text's links begin."""
     of_a, of_b = overlaps(a.ends, b.ends)

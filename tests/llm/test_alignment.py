@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from namesieve.llm import jobs
-from namesieve.llm.alignment import Alignment
+from namesieve.llm.alignment import Alignment, group_sums
 from namesieve.llm.byte_bpe import read_ranks
 from namesieve.llm.shared_cuts import overlaps, shared_cuts
 from tests.llm.corpus import awkward_texts, documents, in_order, rows_of
@@ -113,6 +114,28 @@ def test_groups_end_where_both_sides_do(spark, files, tokenize):
     assert rows_of(Alignment(documents(spark, rows), *files).groups()) == in_order(expected)
 
 
+def test_token_lengths_add_up_to_the_same_groups_on_both_sides(spark, rows, files, tokenize):
+    texts = [text for _, text in rows]
+    tokens = list(map(tokenize, texts))
+    lengths = [
+        (id_, *([len(content) for _, content in side] for side in sides))
+        for id_, sides in enumerate(tokens)
+    ]
+    given = spark.createDataFrame(lengths, "doc_id long, a array<int>, b array<int>")
+    groups = Alignment(documents(spark, list(enumerate(texts))), *files).groups()
+    sums = (group_sums(F.col(side), F.col(f"{side}_ends")).alias(side) for side in "ab")
+    widths = (np.diff([0.0, *group_ends(a, b)[2]]).tolist() for a, b in tokens)
+    expected = [(id_, width, width) for id_, width in enumerate(widths)]
+    assert rows_of(groups.join(given, "doc_id").select("doc_id", *sums)) == in_order(expected)
+
+
+def test_missing_numbers_give_null_sums(spark):
+    arrays = [([1.0, 2.0, None],), ([1.0, 2.0],), (None,)]
+    sums = group_sums(F.col("values"), F.lit([2, 3]))
+    found = spark.createDataFrame(arrays, "values array<double>").select(sums).collect()
+    assert [row[0] for row in found] == [[3.0, None], None, None]
+
+
 def test_texts_that_a_side_does_not_spell_have_no_tokens(spark, files, either_plan):
     docs = documents(spark, [(1, "a▁b"), (2, None), (3, "")])
     expected = [(id_, 0, 0, 0, "", 0, 0, 0) for id_ in (1, 2, 3)]
