@@ -3,12 +3,13 @@
 A *feature* is a word or two consecutive words with a space between them, and its *bucket* is its
 CRC-32 modulo the number of buckets. Line breaks separate words, so a text's features are those of
 its lines and one *seam* between each line with words and the next: the pair that spans the break.
+For the same reason a very long line can be wrapped between any two words without changing a count.
 """
 
 import hashlib
 import itertools
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ from namesieve.workspace import write_scratch
 # This bounds what is collected and broadcast, which is one number per bucket.
 MOST_BUCKETS = 1 << 20
 
+# Longer lines are wrapped, because hashing one takes some twenty times its size in memory.
+LINE_BYTES = 1 << 18
+
 # Lower-cases A-Z, and turns all of ASCII but letters, digits and line breaks into spaces.
 _FOLDED = bytes(b if b > 127 or b == 10 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -43,10 +47,11 @@ class LineFeatures:
     third of the corpus is counted before the shuffle, and salted where it is joined.
     """
 
-    def __init__(self, docs: DataFrame, n_buckets: int):
+    def __init__(self, docs: DataFrame, n_buckets: int, keep: Sequence[str] = ()):
         if not 0 < n_buckets <= MOST_BUCKETS:
             raise ValueError(f"the number of buckets must be from 1 to {MOST_BUCKETS}")
         self._n_buckets, self._type = n_buckets, np.min_scalar_type(n_buckets - 1)
+        self._keep = [DOC_ID, *keep]
         self._lines = write_scratch(self._distinct_lines(docs))
         self._places = write_scratch(self._line_places(docs))
 
@@ -71,7 +76,7 @@ class LineFeatures:
         return counts
 
     def sums(self, values: np.ndarray) -> DataFrame:
-        """Each row's ``doc_id``, ``n_features`` and ``total`` of the whole-number bucket values."""
+        """Each row's id and `keep` columns, ``n_features`` and ``total`` of the integer values."""
         bucket_type, spark = self._type, self._lines.sparkSession
 
         def add_up(packed: pa.Array) -> list[np.ndarray]:
@@ -81,7 +86,7 @@ class LineFeatures:
         lines = map_column(self._lines, F.col("buckets"), add_up, "size long, sum long", ["line"])
         seams = small_frame(spark, enumerate(values.tolist()), "seam long, seam_value long")
         places = salted_join(self._places, lines, ["line"], "left")
-        sums = places.join(F.broadcast(seams), "seam", "left").groupBy("row", DOC_ID).agg(
+        sums = places.join(F.broadcast(seams), "seam", "left").groupBy("row", *self._keep).agg(
             (F.zeroifnull(F.sum("size")) + F.count("seam")).alias("n_features"),
             (F.zeroifnull(F.sum("sum")) + F.zeroifnull(F.sum("seam_value"))).alias("total"),
         )
@@ -118,13 +123,25 @@ class LineFeatures:
             seams = [[None] + [crc % n_buckets for crc in _seam_checksums(lines)] for lines in cut]
             return [[list(map(_digest, lines)) for lines in cut], seams]
 
-        outlines = map_column(docs, text_bytes(), outlined, "line array<binary>, seam array<long>")
+        columns = "line array<binary>, seam array<long>"
+        outlines = map_column(docs, text_bytes(), outlined, columns, self._keep)
         numbered = outlines.withColumn("row", F.monotonically_increasing_id())
-        return numbered.select("row", DOC_ID, F.inline(F.arrays_zip("line", "seam")))
+        return numbered.select("row", *self._keep, F.inline(F.arrays_zip("line", "seam")))
 
 
 def _lines_with_words(text: bytes) -> list[bytes]:
-    return list(filter(None, map(bytes.strip, text.translate(_FOLDED).split(b"\n"))))
+    lines = text.translate(_FOLDED).split(b"\n")
+    if len(text) > LINE_BYTES:
+        lines = itertools.chain.from_iterable(map(_wrapped, lines))
+    return list(filter(None, map(bytes.strip, lines)))
+
+
+def _wrapped(line: bytes) -> Iterator[bytes]:
+    start = 0
+    while (end := line.find(b" ", start + LINE_BYTES)) >= 0:
+        yield line[start:end]
+        start = end
+    yield line[start:]
 
 
 def _digest(line: bytes) -> bytes:

@@ -7,13 +7,14 @@ not depend on the order of adding and every run gives the same draw.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.documents import DOC_ID, TEXT
+from namesieve.llm.documents import DOC_ID, IDENTITY, TEXT, apply_findings, identity
 from namesieve.llm.line_features import LineFeatures
 from namesieve.operators.ranking import with_position
 from namesieve.workspace import write_scratch_with_totals
@@ -30,20 +31,22 @@ def bucket_gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(_SCALE * math.log(ratio)) for ratio in ratios], np.int64)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+def importance_weights(
+    docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_features`` and ``weight``, the floored mean of its `bucket_gains`.
 
     Buckets are counted over all rows and whole texts of `docs` and of `target`, which needs only a
     ``text``. Repeated rows count again, and each gets its result, whatever its id. A text without
     words, null too, has no features and the weight 0. An empty target is taken as uniform. Other
-    columns are ignored, and no documents give no rows.
+    columns are ignored unless `keep` names them, and no documents give no rows.
     """
-    features = LineFeatures(docs, n_buckets)
+    features = LineFeatures(docs, n_buckets, keep)
     wanted = LineFeatures(target.select(F.lit(0).alias(DOC_ID), TEXT), n_buckets)
     sums = features.sums(bucket_gains(features.bucket_counts(), wanted.bucket_counts()))
     floored_mean = F.expr("(total - pmod(total, n_features)) div n_features")
     weight = F.when(F.col("n_features") > 0, floored_mean).otherwise(0)
-    return sums.select(DOC_ID, "n_features", weight.alias("weight"))
+    return sums.select(DOC_ID, *keep, "n_features", weight.alias("weight"))
 
 
 def resample(weights: DataFrame, share: float, seed: int, min_words: int = 0) -> DataFrame:
@@ -56,10 +59,10 @@ def resample(weights: DataFrame, share: float, seed: int, min_words: int = 0) ->
     """
     if not 0 <= share <= 1:
         raise ValueError("the share to draw must be from 0 to 1")
-    score = (F.col("weight") + _gumbel_noise(seed)).alias("score")
+    score = F.col("weight") + _gumbel_noise(seed)
     takes_part = F.col("n_features") >= 2 * min_words - 1
     scored, totals = write_scratch_with_totals(
-        weights.select(DOC_ID, "n_features", "weight", score), n_rows=F.count_if(takes_part)
+        weights.drop("rank").withColumn("score", score), n_rows=F.count_if(takes_part)
     )
     n_drawn = math.floor(Fraction(str(share)) * totals["n_rows"])
     order = [F.desc("score"), F.asc_nulls_last(DOC_ID), F.desc("n_features")]
@@ -68,6 +71,26 @@ def resample(weights: DataFrame, share: float, seed: int, min_words: int = 0) ->
     return ranked.unionByName(scored.where(~takes_part), allowMissingColumns=True)
 
 
+def draw_documents(
+    docs: DataFrame,
+    target: DataFrame,
+    share: float,
+    seed: int,
+    min_words: int = 0,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """The documents that `resample` draws by their `importance_weights`, with all their columns.
+
+    Rows that agree in id and text all count towards the weights, but are one document in the draw,
+    and stay or go together. Different texts under one id, null too, are drawn one by one. Null and
+    empty texts take part only if `min_words` is 0, and no documents give no rows.
+    """
+    identified = docs.select(DOC_ID, TEXT, *identity())
+    weights = importance_weights(identified, target, n_buckets, IDENTITY).distinct()
+    drawn = resample(weights, share, seed, min_words).select(*IDENTITY, "rank").dropna()
+    return apply_findings(docs, drawn, keep=F.isnotnull("rank"))
+
+
 def _gumbel_noise(seed: int) -> Column:
     lot = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(DOC_ID).cast("string")), 256)
     uniform = (F.conv(F.substring(lot, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32

@@ -7,12 +7,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 
 from namesieve.llm import jobs
-from namesieve.llm.line_features import LineFeatures
-from namesieve.llm.resampling import importance_weights, resample
+from namesieve.llm.line_features import LINE_BYTES, LineFeatures
+from namesieve.llm.resampling import draw_documents, importance_weights, resample
 from tests.llm.corpus import awkward_texts, documents, in_order, prose, rows_of
 
 
@@ -27,18 +28,31 @@ def buckets_of(text: str | None, n_buckets: int) -> list[int]:
     return [zlib.crc32(feature.encode()) % n_buckets for feature in features]
 
 
-def brute_force(rows, target, percent=25, seed=7, min_words=20, n_buckets=10_000) -> list[tuple]:
+def scored_rows(rows, target, seed: int, n_buckets: int) -> Iterator[tuple]:
     s = Counter(bucket for _, text in rows for bucket in buckets_of(text, n_buckets))
     t = Counter(bucket for text in target for bucket in buckets_of(text, n_buckets))
     all_s, all_t = s.total() + n_buckets, t.total() + n_buckets
     gains = {b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in s}
-    long, short = [], []
     for id_, text in rows:
         buckets = buckets_of(text, n_buckets)
         weight = sum(map(gains.get, buckets)) // max(len(buckets), 1)
         lot = hashlib.sha256(f"{seed}:{'' if id_ is None else id_}".encode()).hexdigest()[:8]
         noise = math.floor(-1000 * math.log(-math.log((int(lot, 16) + 0.5) / 2**32)))
-        row = id_, len(buckets), weight, weight + noise
+        yield id_, len(buckets), weight, weight + noise
+
+
+def ranked_documents(rows, target, seed: int, min_words: int) -> list[tuple]:
+    scores = {
+        (id_, text or ""): row[3]
+        for (id_, text), row in zip(rows, scored_rows(rows, target, seed, 10_000))
+        if len(words_of(text)) >= min_words
+    }
+    return sorted(scores, key=scores.get, reverse=True)
+
+
+def brute_force(rows, target, percent=25, seed=7, min_words=20, n_buckets=10_000) -> list[tuple]:
+    long, short = [], []
+    for (_, text), row in zip(rows, scored_rows(rows, target, seed, n_buckets)):
         (long if len(words_of(text)) >= min_words else short).append(row)
     long.sort(key=lambda row: (-row[3], row[0] is None, row[0] or 0, -row[1]))
     ranks = range(1, len(long) * percent // 100 + 1)
@@ -73,6 +87,25 @@ def test_a_repeated_line_is_stored_once_and_counted_at_every_place(spark):
     assert features._lines.count() == 2 + 7
 
 
+def test_very_long_lines_are_wrapped_without_changing_any_weight(spark):
+    long, gap = prose(random.Random(8), 150_000), " " * (2 * LINE_BYTES)
+    rows = list(enumerate([long, f"a{gap}b\n{long}{gap}", "x" * LINE_BYTES + "y z", "short one"]))
+    weights = importance_weights(documents(spark, rows), documents(spark, rows[-1:]))
+    assert rows_of(resample(weights, 0.5, 7)) == brute_force(rows, ["short one"], 50, 7, 0)
+    stored = LineFeatures(documents(spark, rows[:1]), 97)._lines
+    assert stored.count() == math.ceil(len(long.encode()) / LINE_BYTES)
+
+
+@pytest.mark.parametrize("percent, min_words", [(60, 2), (100, 0)])
+def test_drawn_documents_keep_their_columns_and_repeats(spark, rows, percent, min_words):
+    docs, target = documents(spark, rows), [prose(random.Random(5), 300)]
+    drawn = draw_documents(docs, documents(spark, [(0, *target)]), percent / 100, 3, min_words)
+    ranked = ranked_documents(rows, target, 3, min_words)
+    chosen = ranked[: len(ranked) * percent // 100]
+    assert drawn.columns == docs.columns
+    assert rows_of(drawn) == [row for row in rows_of(docs) if (row[0], row[1] or "") in chosen]
+
+
 def test_documents_like_the_target_are_drawn_more_often(spark):
     generator = random.Random(7)
     texts = [prose(generator, 40).replace("a", "ao"[number % 2]) for number in range(1_000)]
