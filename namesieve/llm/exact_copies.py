@@ -3,6 +3,8 @@
 Each input partition counts its texts' fingerprints in quotient filters, one for each shard of the
 fingerprints, and each shard's filters are merged. Texts whose fingerprint was counted once are
 unique. The others are compared byte by byte, so a collision costs time but never joins two texts.
+
+Only if the repeated fingerprints are too many even for a runtime filter is every text shuffled.
 """
 
 import functools
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.batches import byte_strings
 from namesieve.llm.documents import DOC_ID, text_bytes
 from namesieve.llm.quotient_filter import CountingQuotientFilter
-from namesieve.operators.joins import lookup, salted_join
+from namesieve.operators.joins import Measured, lookup, measure, salted_join, sparse_lookup
 from namesieve.settings import shuffle_partitions
 from namesieve.workspace import write_scratch
 
@@ -41,14 +43,8 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     fingerprint = F.shiftrightunsigned(F.xxhash64(text_bytes()), 64 - fingerprint_bits)
     rows = docs.select(DOC_ID, text_bytes().alias("content"), fingerprint.alias("fingerprint"))
     repeated = repeated_fingerprints(rows.select("fingerprint"), fingerprint_bits)
-    routed = write_scratch(
-        lookup(rows, repeated, "fingerprint", "left", rescan=True).select(
-            F.struct(DOC_ID, F.monotonically_increasing_id().alias("number")).alias("row"),
-            F.sha2("content", 256).alias("text_sha256"),
-            "fingerprint",
-            F.when(F.isnotnull("count"), F.col("content")).alias("content"),
-        )
-    )
+    row = F.struct(DOC_ID, F.monotonically_increasing_id().alias("number"))
+    routed = write_scratch(_routed(rows, measure(repeated)).withColumn("row", row).drop(DOC_ID))
     suspects = routed.where(F.isnotnull("content"))
     groups = suspects.groupBy("fingerprint", "content").agg(
         F.max("row").alias("keeper"), F.count("*").alias("group_size")
@@ -93,6 +89,20 @@ def repeated_fingerprints(
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint bigint, count bigint")
 
 
+def _routed(rows: DataFrame, repeated: Measured) -> DataFrame:
+    """The rows with their ``text_sha256``. Only those of a repeated fingerprint keep their text."""
+    digest = F.sha2("content", 256).alias("text_sha256")
+    if not repeated.needs_filter:
+        suspect = F.when(F.isnotnull("count"), F.col("content")).alias("content")
+        marked = lookup(rows, repeated, "fingerprint", "left", rescan=True)
+        return marked.select(DOC_ID, "fingerprint", digest, suspect)
+    # Spark would move an anti join ahead of the hashing, and so shuffle the texts after all.
+    digests = rows.select(DOC_ID, "fingerprint", digest)
+    unique = lookup(digests, repeated, "fingerprint", "left", rescan=True).where(F.isnull("count"))
+    suspects = sparse_lookup(rows, repeated, "fingerprint").select("*", digest)
+    return suspects.unionByName(unique, allowMissingColumns=True).drop("count")
+
+
 def _count_partition(
     bits: int, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

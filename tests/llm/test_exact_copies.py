@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from namesieve.llm import jobs
 from namesieve.llm.exact_copies import find_exact_copies, repeated_fingerprints
 from namesieve.llm.quotient_filter import CountingQuotientFilter
-from tests.llm.corpus import documents, in_order, rows_of
-from tests.support import bag
+from namesieve.settings import BROADCAST_BYTES
+from namesieve.workspace import write_scratch
+from tests.llm.corpus import documents, in_order, odd_rows, rows_of
+from tests.support import bag, session_settings
 
 
 def brute_force(rows) -> list[tuple]:
@@ -56,6 +58,14 @@ def test_collisions_and_a_hot_text_when_nothing_fits(spark, nothing_fits, bits):
     assert rows_of(find_exact_copies(documents(spark, rows), bits)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("bits", [12, 48])
+def test_repeated_fingerprints_that_fit_only_a_runtime_filter(spark, bits):
+    rows = [(key, "hot" if key % 3 == 0 else f"text {key % 2_500}") for key in range(3_000)]
+    docs = write_scratch(documents(spark, rows + odd_rows()))
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        assert rows_of(find_exact_copies(docs, bits)) == brute_force(rows + odd_rows())
+
+
 def test_the_job_agrees_with_its_sql(spark, sample_dir, sample_sql):
     expected, actual = sample_sql(jobs.EXACT_COPIES_SQL), jobs.exact_copies(spark, sample_dir)
     assert (actual.columns, bag(actual)) == (expected.column_names, bag(expected))
