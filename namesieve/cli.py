@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 from namesieve.columns import KEY
 from namesieve.jobs import all_jobs
+from namesieve.learning.suggester import Suggester, Thresholds, suggestion_table, update_suggestions
 from namesieve.operators.dictionary import Dictionary, EntryList
+from namesieve.operators.keys import stack_sources
 from namesieve.plans.mapping import upkeep
 from namesieve.plans.mapping.database_runs import DatabaseLayout, run_in_database
 from namesieve.plans.mapping.publishing import run_publish
 from namesieve.plans.mapping.runs import run_incremental, run_rebuild
 from namesieve.sources.database import Database
 from namesieve.sources.stored import bucketed_copy, mapping_table
-from namesieve.sources.tables import read_table, term_column
+from namesieve.sources.tables import read_sources, read_table, term_column
 from namesieve.streaming.batches import LISTING_SCHEMA, Schedule, watch_folder
 from namesieve.streaming.mapping import COMPACT_EVERY, start_matching
 
@@ -113,6 +115,24 @@ def _compact(args: argparse.Namespace) -> None:
     print(json.dumps({"superseded_files": n_files}))
 
 
+def _learn(args: argparse.Namespace) -> None:
+    """Learn from people's reviews which terms misspelt names mean, and store that model."""
+    spark = _session()
+    sold, reviews = stack_sources(read_sources(spark, args.source)), read_table(spark, args.reviews)
+    entries = term_column(read_table(spark, args.master))
+    thresholds = Thresholds(args.min_chance, args.min_coverage, args.min_promise)
+    Suggester.fit(sold, reviews, entries, thresholds).save(args.model)
+
+
+def _suggest(args: argparse.Namespace) -> None:
+    """Keep a table with a stored model's suggestion for each unmatched key."""
+    spark = _session()
+    sold, model = stack_sources(read_sources(spark, args.source)), Suggester.load(spark, args.model)
+    entries = term_column(read_table(spark, args.master))
+    n_keys = update_suggestions(suggestion_table(spark, args.suggestions), sold, entries, model)
+    print(json.dumps({"searched_keys": n_keys}))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one of the listed jobs; it never changes its input tables."""
     result = all_jobs()[args.job](_session(), args.data)
@@ -173,6 +193,16 @@ def _parser() -> argparse.ArgumentParser:
     options = command("compact", _compact, "--mapping")
     options.add_argument("--whole", action="store_true", help="sort all files, also full ones")
 
+    options = command("learn", _learn, "--source", "--master")
+    options.add_argument("--reviews", required=True, help=f"people's verdicts: {_LOCATION}")
+    options.add_argument("--model", required=True, help="a new folder for the model")
+    for name, default in asdict(Thresholds()).items():
+        options.add_argument(f"--{name.replace('_', '-')}", type=float, default=default)
+
+    options = command("suggest", _suggest, "--source", "--master")
+    options.add_argument("--model", required=True, help="a folder that learn has written")
+    options.add_argument("--suggestions", required=True, help=f"the table to keep: {_LOCATION}")
+
     options = command("run", _run)
     options.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     options.add_argument("--data", required=True, help="a folder of tables or catalog:DATABASE")

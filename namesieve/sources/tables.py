@@ -50,6 +50,12 @@ def term_column(master_list: DataFrame) -> DataFrame:
     return master_list.select(F.col(NAME).alias(TERM))
 
 
+def decided_reviews(reviews: DataFrame) -> DataFrame:
+    """Each decided review once, however often it was delivered."""
+    rows = reviews.select("review_id", NAME, TERM, "accepted", "reviewed_at")
+    return rows.where(F.isnotnull("accepted")).distinct()
+
+
 class Tables:
     """The tables in a folder of ``<table>.parquet`` paths, or in a ``catalog:database``.
 
@@ -159,6 +165,5 @@ class Tables:
         return ParquetTable(self.spark, self.location(MAPPING), MAPPING_SCHEMA).read()
 
     def verdicts(self) -> DataFrame:
-        """Each decided review once, however often it was delivered."""
-        reviews = self.read(REVIEWS).select("review_id", NAME, TERM, "accepted", "reviewed_at")
-        return reviews.where(F.isnotnull("accepted")).distinct()
+        """The `decided_reviews`."""
+        return decided_reviews(self.read(REVIEWS))

@@ -18,7 +18,7 @@ from namesieve.learning.spelling_rules import (
     with_spelling_cost,
 )
 from namesieve.learning.strain_types import learned_strain_type
-from namesieve.learning.term_suggestions import contenders, learned_term_suggestions
+from namesieve.learning.term_suggestions import contenders, fit_screen, learned_term_suggestions
 from tests.support import (
     bag,
     edit_distance,
@@ -159,9 +159,10 @@ def test_chance_resemblances_are_set_aside_but_every_key_keeps_its_best(spark, e
         "strain string, master_strain string, label double, weight long",
     )
     wanted = [(key, "meant") for key in reviewed] + [("ambiguous", term) for term, _ in close]
-    kept = bag(row[:2] for row in contenders(proposals, votes).collect())
+    screen = fit_screen(proposals, votes)
+    kept = bag(row[:2] for row in contenders(proposals, screen).collect())
     assert kept == bag([*wanted, ("hopeless", "chancex")])
-    assert contenders(proposals, votes, min_promise=0).count() == proposals.count()
+    assert contenders(proposals, screen, min_promise=0).count() == proposals.count()
 
 
 def held_out_types_of(spark, data_dir) -> list:
