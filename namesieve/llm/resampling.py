@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.frames import union_all
 from namesieve.llm.documents import DOC_ID, IDENTITY, TEXT, apply_findings, identity
 from namesieve.llm.line_features import LineFeatures
 from namesieve.operators.ranking import with_position
@@ -31,6 +32,22 @@ def bucket_gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(_SCALE * math.log(ratio)) for ratio in ratios], np.int64)
 
 
+class SourceCorpus:
+    """Documents whose lines are hashed and counted once, to be weighed against several targets."""
+
+    def __init__(self, docs: DataFrame, n_buckets: int = N_BUCKETS, keep: Sequence[str] = ()):
+        self._features, self._keep = LineFeatures(docs, n_buckets, keep), keep
+        self._counts = self._features.bucket_counts()
+
+    def weights(self, target: DataFrame) -> DataFrame:
+        """The `importance_weights` against a target. The documents' texts are not read again."""
+        wanted = LineFeatures(target.select(F.lit(0).alias(DOC_ID), TEXT), len(self._counts))
+        sums = self._features.sums(bucket_gains(self._counts, wanted.bucket_counts()))
+        floored_mean = F.expr("(total - pmod(total, n_features)) div n_features")
+        weight = F.when(F.col("n_features") > 0, floored_mean).otherwise(0)
+        return sums.select(DOC_ID, *self._keep, "n_features", weight.alias("weight"))
+
+
 def importance_weights(
     docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -41,12 +58,7 @@ def importance_weights(
     words, null too, has no features and the weight 0. An empty target is taken as uniform. Other
     columns are ignored unless `keep` names them, and no documents give no rows.
     """
-    features = LineFeatures(docs, n_buckets, keep)
-    wanted = LineFeatures(target.select(F.lit(0).alias(DOC_ID), TEXT), n_buckets)
-    sums = features.sums(bucket_gains(features.bucket_counts(), wanted.bucket_counts()))
-    floored_mean = F.expr("(total - pmod(total, n_features)) div n_features")
-    weight = F.when(F.col("n_features") > 0, floored_mean).otherwise(0)
-    return sums.select(DOC_ID, *keep, "n_features", weight.alias("weight"))
+    return SourceCorpus(docs, n_buckets, keep).weights(target)
 
 
 def resample(weights: DataFrame, share: float, seed: int, min_words: int = 0) -> DataFrame:
@@ -60,7 +72,7 @@ def resample(weights: DataFrame, share: float, seed: int, min_words: int = 0) ->
     if not 0 <= share <= 1:
         raise ValueError("the share to draw must be from 0 to 1")
     score = F.col("weight") + _gumbel_noise(seed)
-    takes_part = F.col("n_features") >= 2 * min_words - 1
+    takes_part = _has_words(min_words)
     scored, totals = write_scratch_with_totals(
         weights.drop("rank").withColumn("score", score), n_rows=F.count_if(takes_part)
     )
@@ -85,10 +97,38 @@ def draw_documents(
     and stay or go together. Different texts under one id, null too, are drawn one by one. Null and
     empty texts take part only if `min_words` is 0, and no documents give no rows.
     """
-    identified = docs.select(DOC_ID, TEXT, *identity())
-    weights = importance_weights(identified, target, n_buckets, IDENTITY).distinct()
-    drawn = resample(weights, share, seed, min_words).select(*IDENTITY, "rank").dropna()
-    return apply_findings(docs, drawn, keep=F.isnotnull("rank"))
+    return draw_mixture(docs, [(target, share)], seed, min_words, n_buckets)[0]
+
+
+def draw_mixture(
+    docs: DataFrame,
+    targets: Sequence[tuple[DataFrame, float]],
+    seed: int,
+    min_words: int = 0,
+    n_buckets: int = N_BUCKETS,
+) -> list[DataFrame]:
+    """Like `draw_documents` for each pair of a target and its share, drawing no document twice.
+
+    The targets draw in their order from what the earlier ones left, with the seeds from `seed` on.
+    Each share is one of all documents that take part, so together they are at most 1. The corpus is
+    hashed once, however many targets there are. No targets give an empty list.
+    """
+    shares = [Fraction(str(share)) for _, share in targets]
+    if min(shares, default=0) < 0 or sum(shares) > 1:
+        raise ValueError("the shares to draw must be at least 0, and at most 1 together")
+    source, draws = SourceCorpus(docs.select(DOC_ID, TEXT, *identity()), n_buckets, IDENTITY), []
+    for (target, _), share in zip(targets, shares):
+        weights, totals = write_scratch_with_totals(
+            source.weights(target).where(_has_words(min_words)).distinct(), n_rows=F.count("*")
+        )
+        undrawn = weights.join(union_all(draws), IDENTITY, "left_anti") if draws else weights
+        ranks = resample(undrawn, 1, seed + len(draws)).select(*IDENTITY, "rank")
+        draws.append(ranks.where(F.col("rank") <= math.floor(share * totals["n_rows"])))
+    return [apply_findings(docs, drawn, keep=F.isnotnull("rank")) for drawn in draws]
+
+
+def _has_words(least: int) -> Column:
+    return F.col("n_features") >= 2 * least - 1
 
 
 def _gumbel_noise(seed: int) -> Column:

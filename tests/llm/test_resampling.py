@@ -13,7 +13,7 @@ import pytest
 
 from namesieve.llm import jobs
 from namesieve.llm.line_features import LINE_BYTES, LineFeatures
-from namesieve.llm.resampling import draw_documents, importance_weights, resample
+from namesieve.llm.resampling import draw_documents, draw_mixture, importance_weights, resample
 from tests.llm.corpus import awkward_texts, documents, in_order, prose, rows_of
 
 
@@ -106,6 +106,18 @@ def test_drawn_documents_keep_their_columns_and_repeats(spark, rows, percent, mi
     assert rows_of(drawn) == [row for row in rows_of(docs) if (row[0], row[1] or "") in chosen]
 
 
+def test_each_target_of_a_mixture_draws_its_share_from_what_is_left(spark, rows):
+    docs, wishes = documents(spark, rows), [([prose(random.Random(5), 300)], 30), ([], 45)]
+    targets = [(documents(spark, list(enumerate(texts))), part / 100) for texts, part in wishes]
+    mixture, taken = draw_mixture(docs, targets, seed=3, min_words=2), []
+    for seed, ((texts, percent), drawn) in enumerate(zip(wishes, mixture, strict=True), 3):
+        ranked = ranked_documents(rows, texts, seed, 2)
+        chosen = [each for each in ranked if each not in taken][: len(ranked) * percent // 100]
+        assert rows_of(drawn) == [row for row in rows_of(docs) if (row[0], row[1] or "") in chosen]
+        assert bool(chosen) == bool(rows)
+        taken += chosen
+
+
 def test_documents_like_the_target_are_drawn_more_often(spark):
     generator = random.Random(7)
     texts = [prose(generator, 40).replace("a", "ao"[number % 2]) for number in range(1_000)]
@@ -121,3 +133,5 @@ def test_impossible_parameters_are_refused(spark):
         importance_weights(docs, docs, 0)
     with pytest.raises(ValueError, match="share"):
         resample(docs, 25, 7)
+    with pytest.raises(ValueError, match="together"):
+        draw_mixture(docs, [(docs, 0.6), (docs, 0.5)], 7)
