@@ -5,7 +5,7 @@ They are sent to the executors with the job, so these need only the third-party
 
 import itertools
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,16 @@ from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# An automaton takes 25 to 50 bytes for each byte of its terms, and every worker has its own.
+_AUTOMATON_TEXT_BYTES = 1 << 18
+
+# Bound the memory for hashing the other terms, and the texts in which they are looked for.
+_TERMS_HASHED_TOGETHER = 1 << 12
+_OFFSETS_HASHED_TOGETHER = 1 << 15
+
+# Odd, so that it has an inverse modulo 2 ** 64.
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 # Bounds a task's memory while it collapses links: a million of them at Spark's usual batch size.
 _BATCHES_COLLAPSED_TOGETHER = 100
 
@@ -26,6 +36,35 @@ _CELLS_ALIGNED_TOGETHER = 1 << 22
 DROP, INSERT, REPLACE, SWAP = range(4)
 
 
+def index_terms(terms: pa.StringArray) -> dict:
+    """What `scan` needs to find these distinct, non-empty terms, in flat arrays.
+
+    The ``n_short`` shortest ``terms`` are left to an automaton. Each other term takes at most 32
+    bytes in two hash tables: its first ``width`` bytes lead to its length, and its text to its
+    number. So a beginning that many terms share costs one probe per length, not one per term.
+    """
+    terms = terms.take(pc.sort_indices(pc.binary_length(terms)))
+    lengths = np.asarray(pc.binary_length(terms))
+    n_short = int(np.searchsorted(np.cumsum(lengths), _AUTOMATON_TEXT_BYTES, side="right"))
+    index = {"terms": terms, "n_short": n_short}
+    if n_short == len(terms):
+        return index
+    width, beginnings, wholes = int(lengths[n_short]), [], []
+    for first in range(n_short, len(terms), _TERMS_HASHED_TOGETHER):
+        some = slice(first, first + _TERMS_HASHED_TOGETHER)
+        hash_of = _substring_hasher(b"".join(np.asarray(terms[some].cast(pa.binary()))))
+        starts = np.cumsum(lengths[some]) - lengths[some]
+        beginnings.append(hash_of(starts, width).astype(np.int64) << 32 | lengths[some])
+        wholes.append(hash_of(starts, lengths[some]))
+    beginnings = np.asarray(pc.unique(np.concatenate(beginnings)))
+    return index | {
+        "width": width,
+        "longest": int(lengths[-1]),
+        "lengths": _hash_table((beginnings >> 32).astype(np.uint32), beginnings % 2**32),
+        "numbers": _hash_table(np.concatenate(wholes), np.arange(n_short, len(terms))),
+    }
+
+
 def build_automaton(terms: pa.StringArray):
     """An automaton over bytes that finds all terms in one pass (Aho and Corasick, 1975)."""
     import ahocorasick
@@ -37,14 +76,22 @@ def build_automaton(terms: pa.StringArray):
     return automaton
 
 
-def scan(texts: pa.BinaryArray, terms: pa.StringArray, automaton) -> pa.ListArray:
-    """The (start, term) of every occurrence of the automaton's terms in each non-null text."""
+def scan(texts: pa.BinaryArray, index: dict) -> pa.ListArray:
+    """The (start, term) of every occurrence of the indexed terms in each non-null text.
+
+    The first call builds the automaton for the short terms, and keeps it in the index.
+    """
+    if "automaton" not in index:
+        index["automaton"] = build_automaton(index["terms"][: index["n_short"]])
     bounds = np.concatenate(([0], np.cumsum(pc.binary_length(texts), dtype=np.int64)))
     # One pass covers the whole batch; occurrences that straddle two texts are discarded.
-    found = automaton.iter(b"".join(np.asarray(texts)).decode("latin-1"))
-    last, number = np.fromiter(itertools.chain.from_iterable(found), np.int64).reshape(-1, 2).T
+    content = b"".join(np.asarray(texts))
+    short = index["automaton"].iter(content.decode("latin-1")) if index["n_short"] else ()
+    short = np.fromiter(itertools.chain.from_iterable(short), np.int64).reshape(-1, 2)
+    found = np.concatenate([*_hashed_occurrences(content, index), short])
+    last, number = found[np.argsort(found[:, 0], kind="stable")].T
     row = np.searchsorted(bounds, last, side="right") - 1
-    term = terms.take(number)
+    term = index["terms"].take(number)
     start = (last + 1 - np.asarray(pc.binary_length(term)) - bounds[row]).astype(np.int32)
     inside = start >= 0
     hits = pa.StructArray.from_arrays([start, term], ["start", "term"]).filter(inside)
@@ -52,6 +99,60 @@ def scan(texts: pa.BinaryArray, terms: pa.StringArray, automaton) -> pa.ListArra
     return pa.ListArray.from_arrays(offsets, hits)
 
 
+def _hashed_occurrences(content: bytes, index: dict) -> Iterator[np.ndarray]:
+    """The (offset of the last byte, term number) of each occurrence of a term that is not short."""
+    if "numbers" not in index:
+        return
+    width, step = index["width"], max(_OFFSETS_HASHED_TOGETHER, index["longest"])
+    for first in range(0, len(content) - width + 1, step):
+        stretch = content[first : first + step + index["longest"]]
+        hash_of = _substring_hasher(stretch)
+        offsets = np.arange(min(step, len(stretch) - width + 1))
+        start, length = _look_up(index["lengths"], hash_of(offsets, width))
+        fits = start + length <= len(stretch)
+        start, length = start[fits], length[fits]
+        which, number = _look_up(index["numbers"], hash_of(start, length))
+        start, end = start[which], start[which] + length[which]
+        # Hashes only propose a term; its bytes decide.
+        seen = pa.array([stretch[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
+        is_equal = pc.equal(seen, index["terms"].take(number).cast(pa.binary()))
+        yield np.column_stack((first + end - 1, number))[np.asarray(is_equal)]
+
+
+def _substring_hasher(content: bytes) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function from starts and lengths to 32-bit hashes, each in constant time (Karp-Rabin)."""
+    powers, inverses = (
+        np.cumprod(np.full(len(content), pow(_HASH_BASE, sign, 2**64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.zeros(len(content) + 1, np.uint64)
+    np.cumsum(np.frombuffer(content, np.uint8) * powers + powers, out=sums[1:])
+
+    def hash_of(start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        polynomial = (sums[start + length] - sums[start]) * inverses[start]
+        return (polynomial * np.uint64(_HASH_BASE) >> 32).astype(np.uint32)
+
+    return hash_of
+
+
+def _hash_table(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each slot begins, and the hashes and values by slot. A slot is a hash's first bits."""
+    order, bits = np.argsort(hashes), len(hashes).bit_length()
+    sizes = np.bincount((hashes >> 32 - bits) + 1, minlength=2**bits + 1)
+    return np.cumsum(sizes, dtype=np.int32), hashes[order], values[order].astype(np.int32)
+
+
+def _look_up(table: tuple[np.ndarray, ...], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The (place in `wanted`, value) of all entries of a `_hash_table` that have a wanted hash."""
+    firsts, hashes, values = table
+    slot = wanted >> 32 - len(hashes).bit_length()
+    first, end = firsts[slot], firsts[slot + 1]
+    which = np.repeat(np.arange(len(wanted)), end - first)
+    entry = np.arange(len(which)) + (end - np.cumsum(end - first))[which]
+    is_equal = hashes[entry] == wanted[which]
+    return which[is_equal], values[entry[is_equal]]
+
+
 def minhash_bands(keys: pa.BinaryArray, band_size: int, n_bands: int) -> pa.ListArray:
     """For each key of three or more characters, one hash per MinHash band of its trigrams."""
     generator = np.random.default_rng(0)

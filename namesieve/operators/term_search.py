@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from namesieve.columns import TERM
 from namesieve.frames import union_all
 from namesieve.functions.hits import HITS, HITS_TYPE
-from namesieve.functions.kernels import build_automaton, scan
+from namesieve.functions.kernels import index_terms, scan
 from namesieve.functions.text import fingerprint
 from namesieve.operators.joins import (
     Measured,
@@ -33,22 +33,20 @@ _TIER_STARTS = (1, 4, 8, 64)
 
 
 class AutomatonSearch:
-    """Scans texts where they lie with an Aho-Corasick automaton; nothing is shuffled.
+    """Scans texts where they lie; nothing is shuffled.
 
-    The terms are copied to every Python worker, so the caller must have checked their size.
+    An Aho-Corasick automaton of a bounded size finds the shortest terms, and compact hash tables
+    any others. These are copied to every Python worker, so the caller must have checked their size.
     """
 
     def __init__(self, terms: DataFrame):
-        # Only the terms travel. Each worker builds the much larger automaton once and keeps it.
+        # Only flat arrays travel. Each worker builds the automaton once and keeps it.
         context = terms.sparkSession.sparkContext
-        shared = context.broadcast({"terms": terms.toArrow()[TERM].unique()})
+        shared = context.broadcast(index_terms(terms.toArrow()[TERM].unique()))
 
         @F.arrow_udf(HITS_TYPE)
         def find_terms(texts: pa.Array) -> pa.Array:
-            worker = shared.value
-            if "automaton" not in worker:
-                worker["automaton"] = build_automaton(worker["terms"])
-            return scan(texts, worker["terms"], worker["automaton"])
+            return scan(texts, shared.value)
 
         # The flag stops the optimizer from copying the scan into every filter on its result.
         self._find_terms = find_terms.asNondeterministic()

@@ -21,9 +21,9 @@ _RUNTIME_FILTER = {
 
 
 def automaton_limit(spark: SparkSession) -> int:
-    """Most bytes of term text to hold in an automaton.
+    """Most bytes of term text to scan for in place.
 
-    Each Python worker needs 25 to 50 bytes of memory for every byte of text.
+    Each Python worker holds that text, up to 36 bytes per term, and an automaton of up to 13 MB.
     """
     return int(spark.conf.get(AUTOMATON_BYTES, str(16 * _MIB)))
 

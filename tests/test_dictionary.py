@@ -1,7 +1,10 @@
 """The containment join, through the automaton and through joins."""
 
+import pickle
 import random
+import string
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namesieve import settings
 from namesieve.columns import KEY, TERM
+from namesieve.functions import kernels
 from namesieve.functions.hits import HITS
 from namesieve.operators import dictionary
 from namesieve.operators.dictionary import Dictionary, EntryList
@@ -48,6 +52,37 @@ def test_arbitrary_texts(spark, keys, terms):
     assert found(spark, keys, terms) == bag(occurrences(keys, terms))
 
 
+def scanned(keys, index):
+    hits = kernels.scan(pa.array(keys, pa.binary()), index).to_pylist()
+    return bag((key, hit["start"], hit["term"]) for key, row in zip(keys, hits) for hit in row)
+
+
+def test_a_longer_list_takes_a_worker_little_more_memory_than_its_text():
+    text, memory = [], []
+    for n_terms in (30_000, 90_000):
+        terms = random_texts(random.Random(2), n_terms, string.ascii_lowercase, 12, 20)
+        index = kernels.index_terms(pa.array(terms))
+        arrays = len(pickle.dumps(index))
+        assert scanned(terms, index) == bag((term, 0, term) for term in terms)
+        text.append(sum(map(len, terms)))
+        memory.append(arrays + index["automaton"].get_stats()["total_size"])
+    assert memory[1] - memory[0] < 3 * (text[1] - text[0])
+
+
+@pytest.mark.parametrize("automaton_bytes", [0, 40])
+@pytest.mark.parametrize("base", [kernels._HASH_BASE, 1], ids=["good hashes", "equal hashes"])
+def test_terms_beyond_the_automaton_are_found_exactly(monkeypatch, automaton_bytes, base):
+    monkeypatch.setattr(kernels, "_AUTOMATON_TEXT_BYTES", automaton_bytes)
+    monkeypatch.setattr(kernels, "_HASH_BASE", base)
+    monkeypatch.setattr(kernels, "_TERMS_HASHED_TOGETHER", 7)
+    monkeypatch.setattr(kernels, "_OFFSETS_HASHED_TOGETHER", 7)
+    generator = random.Random(3)
+    terms = random_texts(generator, 120, "ab\x00ñ", 1, 8) + ["ab" * 32]
+    index = kernels.index_terms(pa.array(terms))
+    for keys in (random_texts(generator, 150, "ab\x00ñ", 0, 30) + ["ab" * 200], [""], ["a"], []):
+        assert scanned(keys, index) == bag(occurrences(keys, terms))
+
+
 def test_a_term_does_not_match_across_neighbouring_rows(spark):
     rows = texts(spark, KEY, ["blue", "dream"] * 50).coalesce(1)
     assert Dictionary(texts(spark, TERM, ["bluedream", "mb"])).matches(rows).isEmpty()
