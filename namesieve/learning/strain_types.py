@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namesieve.columns import KEY, NAME, TERM
 from namesieve.functions.text import to_key, words
-from namesieve.learning.models import before, detached
+from namesieve.learning.models import before, likeliest_class, with_margins
 from namesieve.operators.dictionary import Dictionary
 from namesieve.operators.joins import lookup
 from namesieve.operators.keys import distinct_keys
@@ -57,7 +57,8 @@ def with_predicted_type(products: DataFrame) -> DataFrame:
     ]
     types, hasher, classifier = Pipeline(stages=stages).fit(worded.where("trains")).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    return naming.transform(detached(classifier, worded).transform(hasher.transform(worded)))
+    scored = with_margins(classifier, hasher.transform(worded))
+    return naming.transform(scored.withColumn("prediction", likeliest_class()))
 
 
 def learned_strain_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,20 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
 from namesieve.columns import MAPPING_SCHEMA
 from namesieve.functions.kernels import SWAP, align
 from namesieve.learning.match_scores import learned_match_scores
+from namesieve.learning.models import Classifier
 from namesieve.learning.name_fields import learned_name_fields
 from namesieve.learning.spelling_rules import (
     learned_spelling_rules,
     with_rewrites,
     with_spelling_cost,
 )
-from namesieve.learning.strain_types import learned_strain_type
+from namesieve.learning.strain_types import learned_strain_type, with_predicted_type
 from namesieve.learning.term_suggestions import contenders, fit_screen, learned_term_suggestions
 from tests.support import (
     bag,
@@ -188,6 +191,31 @@ def test_the_types_of_held_out_products_shape_no_prediction(spark, sample_dir, f
     assert bag(results[0].drop("known_type")) == bag(results[1].drop("known_type"))
 
 
+def test_a_prediction_does_not_walk_through_the_weights_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(LogisticRegressionModel, "transform", lambda *_: pytest.fail("all weights"))
+    rows = [("calm", "indica", True), ("lively", "sativa", True), ("even", "hybrid", True)] * 20
+    products = spark.createDataFrame(rows, ["description", "known_type", "trains"]).coalesce(1)
+    predicted = with_predicted_type(products).select("known_type", "predicted_type")
+    assert bag(predicted) == bag((known, known) for _, known, _ in rows)
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_classes_and_probabilities_are_those_of_the_regression(spark, n_classes):
+    number = F.col("id")
+    examples = spark.range(200, numPartitions=1).select(
+        number,
+        F.when(number % 7 > 0, number % 30).cast("string").alias("word"),
+        F.pmod(F.hash(number), n_classes).cast("double").alias("label"),
+        F.lit(1).alias("weight"),
+    )
+    classifier = Classifier.fit(examples, ["word"], n_classes)
+    scored = classifier.with_class(classifier.with_probability(examples, "chance"), "class")
+    assert bag(scored.select("id", "class", "chance")) == bag(
+        (row.id, row.prediction, round(row.probability[1], 4))
+        for row in classifier.model.transform(examples).collect()
+    )
+
+
 def test_strain_types_on_awkward_tables(spark, awkward_dir):
     held_out_types_of(spark, awkward_dir)
 
