@@ -12,8 +12,17 @@ from namesieve.columns import KEY, TERM
 from namesieve.frames import prefixed
 from namesieve.functions.hits import HITS
 from namesieve.operators.dictionary import Dictionary
-from namesieve.operators.joins import lookup, measure, salted_join, self_join, spread
-from namesieve.workspace import materialize_with_ids
+from namesieve.operators.joins import (
+    Measured,
+    least_row_bytes,
+    lookup,
+    measure,
+    salted_join,
+    self_join,
+    spread,
+)
+from namesieve.settings import broadcast_limit
+from namesieve.workspace import materialize_with_ids, write_scratch
 
 # Shorter texts resemble too many others for a near miss to mean anything.
 MIN_FUZZY_LENGTH = 8
@@ -21,6 +30,9 @@ MIN_FUZZY_LENGTH = 8
 # Terms that share a half are checked one by one up to this number, and by signature beyond it.
 _CROWDED_HALF = 16
 
+# A filter this many times smaller than the index has about 25 bits for each signature.
+_INDEX_PER_FILTER = 4
+
 
 def close_pairs(texts: DataFrame, max_edits: int, most_variants: int = 10_000) -> DataFrame:
     """All pairs (a, b, n_edits), a < b, of a one-column frame of distinct texts within `max_edits`.
@@ -96,14 +108,19 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
     Keys and terms are distinct and in key form, and terms have at least four characters. One edit
     leaves one half of a term intact, so the halves are searched for literally, and only the text
     beside each hit is compared with the term's other half, its *rest*.
+
+    Most hits are chance ones, and a longer list has more of them per key. They are dropped where
+    they meet their half: a few rests are compared at once, and the signatures for a crowded half
+    pass a filter before they are stored or shuffled.
     """
     keys = materialize_with_ids(spread(keys), "key_id")
-    halves = measure(_halves(terms))
-    is_crowded = (F.count("*") > _CROWDED_HALF).alias("crowded")
-    blocks = halves.narrowed(halves.frame.groupBy("half", "forward").agg(is_crowded))
-    index = lookup(halves.frame, blocks, ["half", "forward"], rescan=True).select(
-        F.explode(_block_signatures(F.col("rest"))).alias("signature"), "rest", TERM
-    )
+    halves, block = measure(_halves(terms)), ["half", "forward"]
+    width = F.when(F.count("*") > _CROWDED_HALF, F.min(F.length("rest"))).alias("width")
+    crowds = halves.narrowed(halves.frame.groupBy(block).agg(width).dropna())
+    marked = lookup(halves.frame, crowds, block, "left", rescan=True)
+    is_crowded, forward, rest = F.isnotnull("width"), F.col("forward"), F.col("rest")
+    blocks = measure(marked.drop(TERM).withColumn("rest", F.when(~is_crowded, rest)).distinct())
+    index = measure(marked.select(F.explode(_signatures(rest)).alias("signature"), rest, TERM))
 
     hits = (
         Dictionary(halves.frame.select(F.col("half").alias(TERM)))
@@ -111,17 +128,20 @@ def one_edit_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
         .select("key_id", F.col(KEY).cast("binary"), F.inline(HITS).alias("start", "half"))
         .select("key_id", "half", *_texts_around_half())
     )
-    beside = F.when(F.col("forward"), F.col("after")).otherwise(F.reverse("before"))
-    probes = (
+    term = F.when(forward, F.concat("half", rest)).otherwise(F.concat(F.reverse(rest), "half"))
+    met = (
         lookup(hits, blocks, "half")
-        .withColumn("beside", beside)
-        .where(F.length("beside") >= F.length("half") - 2)
-        .withColumn("signature", F.explode(_block_signatures(F.col("beside"))))
-        .select("key_id", "beside", "signature")
+        .withColumn("beside", F.when(forward, F.col("after")).otherwise(F.col("before")))
+        .where(F.length("beside") >= F.coalesce("width", F.length(rest)) - 1)
+        .where(is_crowded | _opens_with_typo("beside", "rest"))
+        .withColumn("signature", F.explode_outer(_signatures(F.col("beside"))))
+        .select("key_id", "beside", "signature", term.alias(TERM))
     )
-    near = lookup(probes, index, "signature").where(_opens_with_typo("beside", "rest"))
-    pairs = near.select("key_id", TERM).distinct().join(keys, "key_id")
-    return pairs.where(~F.col(KEY).contains(F.col(TERM))).select(KEY, TERM)
+    met = write_scratch(_without_unknown_signatures(met, index))
+    settled, probes = met.dropna(subset=TERM), met.drop(TERM).dropna(subset="signature")
+    near = lookup(probes, index, "signature", rescan=True).where(_opens_with_typo("beside", "rest"))
+    pairs = settled.select("key_id", TERM).union(near.select("key_id", TERM)).distinct()
+    return pairs.join(keys, "key_id").where(~F.col(KEY).contains(F.col(TERM))).select(KEY, TERM)
 
 
 def _halves(terms: DataFrame) -> DataFrame:
@@ -137,22 +157,43 @@ def _halves(terms: DataFrame) -> DataFrame:
 
 
 def _texts_around_half() -> tuple[Column, Column]:
-    """As much of the key ``before`` and ``after`` a hit as a rest with an insertion can take up."""
+    """As much of the key ``before`` and ``after`` a hit as a rest with an insertion can take up.
+
+    Both read going away from the hit.
+    """
     start, reach = F.col("start"), F.length("half") + 2
     before = F.substring(KEY, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, reach))
     after = F.substring(KEY, start + F.length("half") + 1, reach)
-    return before.cast("string").alias("before"), after.cast("string").alias("after")
+    return F.reverse(before.cast("string")).alias("before"), after.cast("string").alias("after")
 
 
-def _block_signatures(text: Column) -> Column:
-    """One signature for a half that few terms share, and one per deletion variant otherwise."""
-    shortest_rest = F.length("half") - 1
+def _signatures(text: Column) -> Column:
+    """One signature per deletion variant of a text's first ``width`` characters, or null."""
     variants = F.transform(
-        F.sequence(F.lit(1), shortest_rest + 1),
-        lambda cut: F.xxhash64("half", "forward", _delete_at(F.left(text, shortest_rest), cut)),
+        F.sequence(F.lit(1), "width"),
+        lambda cut: F.xxhash64("half", "forward", _delete_at(F.left(text, "width"), cut)),
     )
-    whole_block = F.array(F.xxhash64("half", "forward"))
-    return F.when(F.col("crowded"), F.array_distinct(variants)).otherwise(whole_block)
+    return F.array_distinct(variants)
+
+
+def _without_unknown_signatures(rows: DataFrame, index: Measured) -> DataFrame:
+    """Drop most rows with a signature that is not in the index, and no others, without a shuffle.
+
+    Each signature sets three bits in one of as many numbers as may be broadcast (Bloom, 1970).
+    Spark's runtime filter would need all the rows in files first.
+    """
+    size = min(index.size // _INDEX_PER_FILTER, broadcast_limit(rows.sparkSession))
+    if size < least_row_bytes(2):
+        return rows
+    slot = F.pmod(F.shiftright("signature", 18), size // least_row_bytes(2))
+    one, mask = F.lit(1).cast("bigint"), F.lit(0)
+    for shift in (0, 6, 12):
+        bit = F.shiftright("signature", shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
+    known = index.frame.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    marked = rows.withColumn("slot", slot).join(F.broadcast(known), "slot", "left")
+    is_possible = F.isnull("signature") | (F.col("bits").bitwiseAND(mask) == mask)
+    return marked.where(is_possible).select(*rows.columns)
 
 
 def _opens_with_typo(text: str, rest: str) -> Column:

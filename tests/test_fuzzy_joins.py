@@ -7,12 +7,21 @@ from itertools import combinations
 import pytest
 
 from namesieve.columns import KEY, TERM
-from namesieve.operators import trigrams
+from namesieve.operators import joins, trigrams
 from namesieve.operators.edit_distance import close_pairs, one_edit_matches
 from namesieve.operators.trigrams import similar_pairs
 from namesieve.operators.word_runs import rotated_word_matches
 from namesieve.plans.curation.gaps import similar_unmatched_keys
-from tests.support import bag, edit_distance, random_texts, select, texts, trigrams_of
+from namesieve.settings import BROADCAST_BYTES
+from tests.support import (
+    bag,
+    edit_distance,
+    random_texts,
+    select,
+    session_settings,
+    texts,
+    trigrams_of,
+)
 
 
 def with_typo(generator: random.Random, text: str) -> str:
@@ -57,6 +66,27 @@ def test_one_edit_matches_also_where_many_terms_share_a_half(spark, either_plan)
     assert bag(found) == bag(expected)
 
 
+def test_chance_hits_of_a_half_stay_out_of_the_shuffle(spark, monkeypatch):
+    generator = random.Random(6)
+    stems = random_texts(generator, 1_300, string.ascii_lowercase, 6, 6)
+    generator.shuffle(stems)
+    terms = [f"velvet{stem}" for stem in stems[:300]] + ["orvailmarble"]
+    keys = {half + stem for half in ("velvet", "orvail") for stem in stems[300:]}
+    misspelt = [(term[:8] + "0" + term[9:], term) for term in terms[::30]]
+    frames = texts(spark, KEY, keys | dict(misspelt).keys()), texts(spark, TERM, terms)
+    join, shuffled = joins.salted_join, []
+
+    def counting(left, *others):
+        shuffled.extend([left.count()] if "key_id" in left.columns else [])
+        return join(left, *others)
+
+    expected = bag(one_edit_matches(*frames))
+    monkeypatch.setattr(joins, "salted_join", counting)
+    with session_settings(spark, {BROADCAST_BYTES: "80000"}):
+        assert bag(one_edit_matches(*frames)) == expected >= bag(misspelt)
+    assert 0 < sum(shuffled) < len(keys) / 10
+
+
 def assert_nearly_all_similar_pairs(found, keys):
     sets = {key: trigrams_of(key) for key in sorted(keys) if len(key) >= 3}
     expected = bag(
