@@ -6,15 +6,17 @@ Files have a bounded number of rows, so the bytes written follow the change and
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.columns import KEY
-from namesieve.operators.joins import Measured, lookup, total_bytes
+from namesieve.operators.joins import Measured, lookup, salted_join, total_bytes
+from namesieve.settings import rows_per_file
 from namesieve.sources.schemas import conformed
 from namesieve.sources.stored import Step, StoredTable
-from namesieve.workspace import materialize_with_totals
+from namesieve.workspace import materialize_with_totals, write_scratch
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class KeyedTable:
         """Store the rows, all or none, unless a change with this `label` was made before.
 
         They are computed in any case, because only that commits the state of a stream's batch.
+        Their keys are broadcast only if the rows fit one file, and are shuffled otherwise.
         """
         rows, leading = conformed(rows, self.table.schema), self.key[0]
         rows, totals = materialize_with_totals(
@@ -49,16 +52,22 @@ class KeyedTable:
             if not self.table.exists():
                 self.table.replace(rows)
             return
-        keys = Measured(rows, totals["size"]).narrowed(rows.select(*self.key).distinct())
+        keys = rows.select(*self.key).distinct()
+        # Each join below would fetch broadcast keys to the driver anew, in every batch of a stream.
+        if totals["n_rows"] <= rows_per_file(rows.sparkSession):
+            keys = Measured(rows, totals["size"]).narrowed(keys)
+            join_keys = partial(lookup, table=keys, on=self.key, rescan=True)
+        else:
+            join_keys = partial(salted_join, right=write_scratch(keys), on=list(self.key))
         ends = (F.lit(end).cast(rows.schema[leading].dataType) for end in totals["ends"])
         in_range = F.col(leading).between(*ends)
 
         def touched(stored: DataFrame) -> DataFrame:
-            return lookup(stored.where(in_range), keys, self.key, "left_semi", rescan=True)
+            return join_keys(stored.where(in_range), how="left_semi")
 
         def changed(old: DataFrame) -> DataFrame:
             new = self.combine(touched(old).unionByName(rows)) if self.combine else rows
-            others = lookup(old, keys, self.key, "left_anti", rescan=True)
+            others = join_keys(old, how="left_anti")
             return others.unionByName(new.sortWithinPartitions(*self.key))
 
         self.table.rewrite(touched, changed, totals["n_rows"], label)
