@@ -9,6 +9,7 @@ from tests.support import bag, defined
 JOBS = [
     "stream_unmatched_alerts",
     "infer_terms_from_products",
+    "strain_crosses",
 ]
 
 
