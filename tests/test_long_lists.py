@@ -10,6 +10,7 @@ JOBS = [
     "stream_unmatched_alerts",
     "infer_terms_from_products",
     "strain_crosses",
+    "term_monthly_trend",
 ]
 
 
