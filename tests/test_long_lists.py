@@ -11,6 +11,7 @@ JOBS = [
     "infer_terms_from_products",
     "strain_crosses",
     "term_monthly_trend",
+    "publish_mapping_table",
 ]
 
 
