@@ -12,6 +12,7 @@ JOBS = [
     "strain_crosses",
     "term_monthly_trend",
     "publish_mapping_table",
+    "stream_master_edits",
 ]
 
 
