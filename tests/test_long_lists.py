@@ -13,6 +13,7 @@ JOBS = [
     "term_monthly_trend",
     "publish_mapping_table",
     "stream_master_edits",
+    "nested_terms",
 ]
 
 
