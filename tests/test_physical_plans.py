@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from namesieve.columns import KEY, RAW_NAME
+from namesieve.operators import misspellings
 from namesieve.operators.joins import self_join
 from namesieve.plans.intake.quality import source_overlap
 from namesieve.plans.matching.literal import contains_left_join, longest_match, unmatched_keys
@@ -45,3 +47,10 @@ def test_costly_expressions_are_not_repeated_in_filters(spark, odd_dir, job):
 def test_a_self_join_shuffles_its_rows_once(spark):
     rows = spark.range(100).withColumn("signature", F.xxhash64("id"))
     assert "ReusedExchange" in final_plan(self_join(rows, "signature"))
+
+
+def test_names_pass_through_python_once_on_their_way_into_runs_of_words(spark):
+    names = spark.createDataFrame([("Piña Haze", "piahaze"), ("--", "")], [RAW_NAME, KEY])
+    runs = misspellings._runs(names, 20)
+    assert final_plan(runs).count("EvalPython") == 1
+    assert sorted(row.run for row in runs.collect()) == ["haze", "hazepina", "pina", "pinahaze"]
