@@ -35,6 +35,9 @@ _CELLS_ALIGNED_TOGETHER = 1 << 22
 # The steps of an alignment, in the order in which ties between them are settled.
 DROP, INSERT, REPLACE, SWAP = range(4)
 
+# Stands for any key with too few shops, as a frame of its own would cost time and memory.
+_NO_SHOPS = pd.DataFrame({"key": [""], "n_stores": 0, "moment": 0})
+
 
 def index_terms(terms: pa.StringArray) -> dict:
     """What `scan` needs to find these distinct, non-empty terms, in flat arrays.
@@ -204,7 +207,11 @@ def earliest_shops(key: str, most: int, batches: Iterable[pd.DataFrame]) -> Iter
 def track_spread(
     most: int, key: tuple, news: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add `earliest_shops` to a key's state, and give its shops and when it reached so many."""
+    """Add `earliest_shops` to a key's state, and give its shops and when it reached so many.
+
+    A key with fewer gives a row without shops, for the caller to drop. A worker hands its changed
+    states back only with a full batch of rows, so those of keys without a row would pile up in it.
+    """
     n_shops, shops, moments = state.get if state.exists else (0, [], [])
     earliest = dict(zip(shops, moments))
     for rows in news:
@@ -215,6 +222,8 @@ def track_spread(
     state.update((n_shops, kept, [earliest[shop] for shop in kept]))
     if n_shops >= most:
         yield pd.DataFrame({"key": key, "n_stores": n_shops, "moment": earliest[kept[-1]]})
+    else:
+        yield _NO_SHOPS
 
 
 def align(terms: pa.StringArray, keys: pa.StringArray) -> pa.ListArray:

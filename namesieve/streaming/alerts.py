@@ -54,6 +54,7 @@ def start_alerting(
             "update",
             "NoTimeout",
         )
+        .where(F.col("n_stores") >= STORES_FOR_ALERT)
         .withColumnRenamed("key", KEY)
     )
     reached_at = F.expr(f"{_EPOCH} + moment * INTERVAL 1 MICROSECOND")

@@ -1,12 +1,15 @@
 """Streaming jobs give the same tables however their rows arrive and wherever they are stopped."""
 
+import gc
 import random
 import uuid
 from datetime import datetime
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from namesieve.functions.kernels import track_spread
 from namesieve.operators.dictionary import Dictionary
 from namesieve.sources.stored import mapping_table
 from namesieve.sources.tables import Tables
@@ -20,7 +23,7 @@ from namesieve.streaming.batches import (
     watch_folder,
 )
 from tests.odd_rows import odd_tables
-from tests.support import bag, defined, stopped_at_write, write_rows, write_tables
+from tests.support import bag, defined, session_settings, stopped_at_write, write_rows, write_tables
 
 
 @pytest.fixture
@@ -221,3 +224,27 @@ def test_an_alert_comes_with_the_third_shop_and_late_rows_move_it_back(
     assert alerts_after("a.parquet", (1, 10), (1, 11), (2, 12)) == []
     assert alerts_after("b.parquet", (3, 20)) == [("mystery", 3, datetime(2025, 1, 20))]
     assert alerts_after("c.parquet", (4, 1)) == [("mystery", 4, datetime(2025, 1, 12))]
+
+
+def test_keys_with_too_few_shops_do_not_pile_up_in_a_worker(
+    spark, tmp_path, tables, schedule, monkeypatch
+):
+    def watched(most, key, news, state):
+        if key[0].endswith("00"):
+            gc.collect()
+            n_frames = sum(type(each) is pd.DataFrame for each in gc.get_objects())
+            if n_frames > 100:
+                raise MemoryError(f"a worker holds {n_frames} frames")
+        return track_spread(most, key, news, state)
+
+    monkeypatch.setattr(alerts, "track_spread", watched)
+    seen_at = datetime(2025, 1, 1)
+    sold = [(f"Mystery {number}", shop) for number in range(2_000) for shop in (1, 2)]
+    sold += [("Mystery", shop) for shop in (1, 2, 3)]
+    rows = [{"strain": name, "store_id": shop, "seen_at": seen_at} for name, shop in sold]
+    write_rows(tmp_path / "arrivals" / "a.parquet", "retail", rows)
+    stream = watch_folder(spark, str(tmp_path / "arrivals"), LISTING_SCHEMA, 1)
+    table = alerts.alerts_table(spark, tmp_path / "table")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        alerts.start_alerting(stream, tables.dictionary(), table, schedule).awaitTermination()
+    assert bag(table.read()) == bag([("mystery", 3, seen_at)])
