@@ -54,7 +54,8 @@ def folded_matches(names: DataFrame, dictionary: Dictionary) -> DataFrame:
     Only names outside ASCII can gain anything, and only they are decomposed.
     """
     accented = names.where(~is_ascii(RAW_NAME))
-    folded = accented.withColumn("folded_key", to_key(decompose(RAW_NAME)))
+    # Stored, as a task that both folded and searched would hold two Python workers at once.
+    folded = materialize(accented.withColumn("folded_key", to_key(decompose(RAW_NAME))))
     return dictionary.matches(folded, "folded_key").where(~F.contains(to_key(RAW_NAME), TERM))
 
 

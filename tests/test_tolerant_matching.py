@@ -5,7 +5,7 @@ import unicodedata
 import pytest
 
 from namesieve.plans.matching import tolerant, wordwise
-from tests.support import bag, defined, key_of, select, write_tables
+from tests.support import bag, defined, final_plan, key_of, select, write_tables
 
 
 def folded_by_brute_force(data_dir: str) -> list[tuple]:
@@ -27,6 +27,10 @@ def test_folded_accents_against_brute_force(spark, request, tables):
     assert bag(tolerant.match_folded_accents(spark, data_dir)) == bag(expected)
 
 
+def test_searching_folded_names_takes_one_python_worker_for_each_task(spark, odd_dir):
+    assert final_plan(tolerant.match_folded_accents(spark, odd_dir)).count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_recovery_against_the_definitions_of_its_methods(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
